@@ -86,9 +86,12 @@ def together(*actions: Callable[[], Any]) -> list[Any]:
 
     All of them have ended by the time an error of one is raised.
     """
+    spark = SparkSession.active()
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        # Each thread inherits the caller's job group, so that cancelling the group stops them all.
         pending = [
-            pool.submit(copy_context().run, inheritable_thread_target(action)) for action in actions
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
         ]
     return [outcome.result() for outcome in pending]
 
