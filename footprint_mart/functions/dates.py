@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import re
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What each part of a date pattern accepts. The calendar has no year 0.
-_PARTS = {
-    "yyyy": r"(?<year>(?!0000)\d{4})",
-    "MM": r"(?<month>\d{2})",
-    "M": r"(?<month>\d{1,2})",
-    "dd": r"(?<day>\d{2})",
-    "d": r"(?<day>\d{1,2})",
+# For each supported pattern: the exact shape of its text, and its year, month and day as SQL.
+# The calendar has no year 0.
+_YEAR = r"(?!0000)\d{4}"
+_SLASHED = rf"\d\d?/\d\d?/{_YEAR}"
+_FIRST, _SECOND = "substring_index({0}, '/', 1)", "split_part({0}, '/', 2)"
+_PATTERNS = {
+    "yyyy-MM-dd": (rf"{_YEAR}-\d\d-\d\d", ["{0}"]),
+    "yyyyMMdd": (rf"{_YEAR}\d\d\d\d", ["left({0}, 4)", "substr({0}, 5, 2)", "right({0}, 2)"]),
+    "d/M/yyyy": (_SLASHED, ["right({0}, 4)", _SECOND, _FIRST]),
+    "M/d/yyyy": (_SLASHED, ["right({0}, 4)", _FIRST, _SECOND]),
 }
 
 
@@ -22,15 +24,12 @@ def parse_day(column: str, pattern: str) -> Column:
     """The day that a text (or integer) column spells in ``pattern``, else null.
 
     The whole text must fit and name a real date: nothing is trimmed, guessed or rolled over.
-    The result does not depend on the session's time zone, ANSI mode or time parser policy.
+    A cast does the work, so the session's time zone and time parser policy play no part.
     """
-    pieces = re.split(r"(yyyy|MM?|dd?)", pattern)
-    shape = "".join(_PARTS.get(piece) or re.escape(piece) for piece in pieces)
-    # Text of any other shape falls into the second branch and becomes "--", which is no date.
-    iso = F.regexp_replace(
-        F.col(column).cast("string"), rf"(?s)\A(?:{shape}\z|.*)", "${year}-${month}-${day}"
-    )
-    return iso.try_cast("date")
+    shape, parts = _PATTERNS[pattern]
+    text = f"string(`{column}`)"
+    iso = " || '-' || ".join(parts).format(text)
+    return F.expr(rf"CASE WHEN {text} RLIKE r'\A{shape}\z' THEN try_cast({iso} AS DATE) END")
 
 
 def calendar_attributes(day: str = "full_date") -> dict[str, Column]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -19,19 +18,24 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def finite(value: Column | str) -> Column:
-    """A double, with NaN and the infinities turned to null."""
-    return F.when(F.abs(value) < math.inf, _column(value))
+def finite(column: str) -> Column:
+    """A double column, with NaN and the infinities turned to null."""
+    return F.expr(f"CASE WHEN abs(`{column}`) < double('Infinity') THEN `{column}` END")
 
 
-def parse_number(text: Column, kind: T.DataType) -> Column:
+def parse_number(text: str, kind: T.DataType) -> Column:
     """A plain decimal (sign, digits, optional fraction) as ``kind``, or null if it does not fit.
 
-    ``10.0`` is an integer; ``10.5`` is not, and ``1e3`` and `` 10`` are no plain decimals.
+    ``text`` is a column name or SQL. ``10.0`` is an integer and ``10.5`` is not; ``1e3`` and
+    `` 10`` are no plain decimals.
     """
     if kind == DOUBLE:
-        return F.when(text.rlike(_PLAIN_DECIMAL), finite(text.try_cast(kind)))
-    return F.when(text.rlike(_WHOLE_DECIMAL), F.substring_index(text, ".", 1).try_cast(kind))
+        # Only text of more than 300 digits can overflow to infinity.
+        number = f"try_cast({text} AS DOUBLE)"
+        fits = f"(octet_length({text}) <= 300 OR abs({number}) < double('Infinity'))"
+        return F.expr(f"CASE WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' AND {fits} THEN {number} END")
+    number = f"try_cast(substring_index({text}, '.', 1) AS {kind.simpleString()})"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_WHOLE_DECIMAL}' THEN {number} END")
 
 
 def round_half_even(value: Column, places: int) -> Column:

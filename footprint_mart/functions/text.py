@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 import pandas as pd
 from pyspark.sql import Column
@@ -31,6 +31,12 @@ def csv_fields(line: str) -> Column:
     )
 
 
+def is_one_of(text: str, values: Collection[str]) -> str:
+    """SQL for whether ``text``, itself SQL, is exactly one of ``values``."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    return f"{text} IN ('" + "', '".join(escaped) + "')" if values else "false"
+
+
 def normal_name(name: str) -> Column:
     """A name in Unicode NFC and lower case, with white space collapsed and trimmed."""
 

@@ -42,7 +42,7 @@ def with_feed_names(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def as_record(*columns: str) -> Column:
     """Columns as one JSON text, the form in which the quarantine keeps a row."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return F.expr(f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false'))")
 
 
 def screen_feed(rows: DataFrame, feed: Feed) -> DataFrame:

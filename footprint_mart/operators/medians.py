@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footprint_mart.functions.numbers import finite
 from footprint_mart.operators.joins import join_on
-from footprint_mart.runtime import materialize, stack
+from footprint_mart.runtime import stack, write_measured
 
 # A range that holds at most this many rows is settled by ordering its distinct values.
 SORTABLE_ROWS = 200_000
@@ -25,20 +25,20 @@ _CELLS_PER_DOUBLING = 64
 _SMALLEST_EXPONENT = -1075
 _CELLS_PER_RANGE = 16_384
 
+# A cell number that rises with the value and needs no knowledge of the data's range.
+_MAGNITUDE_CELL = (
+    "if(_value = 0, 0, signum(_value) * "
+    f"ceil((log2(abs(_value)) - ({_SMALLEST_EXPONENT})) * {_CELLS_PER_DOUBLING}))"
+)
 
-def _magnitude_cell(value: Column) -> Column:
-    """A cell number that rises with the value and needs no knowledge of the data's range."""
-    steps = F.ceil((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _CELLS_PER_DOUBLING)
-    return F.when(value == 0, 0.0).otherwise(F.signum(value) * steps)
 
-
-def _middle_range(points: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
+def _middle_range(points: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
     """Per group, the range ``_low``..``_high`` of the cell that holds the middle.
 
     ``_tilt`` is the weight below the range less the weight above it. ``_open`` counts the rows
     still to be examined; it is 0 once ``_low`` and ``_high`` are the two middle values.
     """
-    cells = points.groupBy(*keys, cell.alias("_cell")).agg(
+    cells = points.groupBy(*keys, F.expr(f"{cell} AS _cell")).agg(
         F.min("_value").alias("_low"),
         F.max("_value").alias("_high"),
         F.sum("_weight").alias("_weight"),
@@ -77,28 +77,25 @@ def middle_values(
     of an exact type; rows count once without it. A null key is a group like any other, and a
     group without values gives no row.
     """
-    points = rows.select(
-        *keys,
-        finite(value).alias("_value"),
-        (F.lit(1) if weight is None else weight).alias("_weight"),
-    ).where("_value IS NOT NULL")
-    point, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    narrower_cell = F.when(F.col("_open") <= sortable_rows, point).otherwise(
-        F.floor((point - low) / (high - low) * _CELLS_PER_RANGE)
+    points = (
+        rows.select(*keys, value, F.lit(1) if weight is None else weight)
+        .toDF(*keys, "_value", "_weight")
+        .where(finite("_value").isNotNull())
+    )
+    narrower_cell = (
+        f"if(_open <= {sortable_rows}, _value, "
+        f"floor((_value - _low) / (_high - _low) * {_CELLS_PER_RANGE}))"
     )
 
-    everything = points.selectExpr("*", "0 AS _tilt", "bigint(NULL) AS row_count")
-    passes = [materialize(_middle_range(everything, keys, _magnitude_cell(point)))]
-    while widest := passes[-1].agg(F.max("_open")).first()[0]:
-        unsettled = passes[-1].where("_open > 0")
-        inside = join_on(points, unsettled, keys, "inner", match_nulls=True).where(
-            point.between(low, high)
-        )
-        passes.append(materialize(_middle_range(inside, keys, narrower_cell)))
-        if widest <= sortable_rows:
-            break
-    settled = stack(passes).where("_open = 0")
-    return settled.select(*keys, "row_count", low.alias("lower"), high.alias("upper"))
+    passes = []
+    inside, cell = points.selectExpr("*", "0 AS _tilt", "bigint(NULL) AS row_count"), _MAGNITUDE_CELL
+    while True:
+        ranges, widest = write_measured(_middle_range(inside, keys, cell), "max(_open)")
+        passes.append(ranges.where("_open = 0"))
+        if not widest:
+            return stack(passes).selectExpr(*keys, "row_count", "_low AS lower", "_high AS upper")
+        within = join_on(points, ranges.where("_open > 0"), keys, "inner", match_nulls=True)
+        inside, cell = within.where("_value >= _low AND _value <= _high"), narrower_cell
 
 
 def group_medians(

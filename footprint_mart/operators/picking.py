@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``keys`` and the ``order`` columns of each key's first row, ascending with nulls last."""
-    fields = [part for name in order for part in (F.isnull(name).alias(f"_no_{name}"), name)]
-    first = rows.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"))
+    fields = ", ".join(f"isnull({name}), {name}" for name in order)
+    first = rows.groupBy(*keys).agg(F.expr(f"min(struct({fields})) AS _first"))
     return first.select(*keys, *(f"_first.{name}" for name in order))
 
 

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footprint_mart.operators.dimensions import distinct_days
-from footprint_mart.operators.facts import as_facts, stamped, with_date_id
+from footprint_mart.operators.facts import stamped, with_date_id
 from footprint_mart.operators.joins import join_on
-from footprint_mart.operators.ordering import number_saved_rows
 from footprint_mart.runtime import stack
 from footprint_mart.schemas import DIM_DATE, FACT_DAILY, FACT_GRAIN, MEASURES
 from footprint_mart.sources.store import Periods, Run
@@ -27,38 +24,30 @@ class FactMode(Enum):
     UPSERT = "upsert"  # Those of the same day, warehouse and product take the new measures.
 
 
-@dataclass(frozen=True)
-class FactWriter:
-    """Writes a load's accepted rows as facts, with keys that follow ``after_key``."""
+def write_facts(run: Run, new: DataFrame, mode: FactMode, run_time: datetime) -> DataFrame:
+    """Write keyed facts of known days; return the ``fact_id`` and ``action`` of each change."""
+    facts = stamped(with_date_id(new, run.read(DIM_DATE.name)), run_time)
+    if mode is FactMode.UPSERT:
+        return _upsert(run, facts)
+    if mode is FactMode.APPEND:
+        written = run.append(FACT_DAILY.name, facts)
+    elif mode is FactMode.REPLACE:
+        written = run.replace(FACT_DAILY.name, facts)
+    else:
+        written = run.replace_periods(FACT_DAILY.name, facts, Periods.of(facts, "date_id"))
+    return written.select("fact_id", F.lit("inserted").alias("action"))
 
-    run: Run
-    run_time: datetime
-    after_key: int
 
-    def write(self, accepted: DataFrame, mode: FactMode) -> DataFrame:
-        """Write the saved rows ``accepted``; return the ``fact_id`` and ``action`` of each change."""
-        dates = self.run.read(DIM_DATE.name)
-        numbered = number_saved_rows(accepted, "fact_id", self.after_key)
-        facts = stamped(with_date_id(as_facts(numbered, "fact_id"), dates), self.run_time)
-        if mode is FactMode.APPEND:
-            written = self.run.append(FACT_DAILY.name, facts)
-        elif mode is FactMode.REPLACE:
-            written = self.run.replace(FACT_DAILY.name, facts)
-        else:
-            days = Periods.of(with_date_id(distinct_days(accepted), dates), "date_id")
-            if mode is FactMode.UPSERT:
-                return self._upsert(facts, days)
-            written = self.run.replace_periods(FACT_DAILY.name, facts, days)
-        return written.select("fact_id", F.lit("inserted").alias("action"))
-
-    def _upsert(self, facts: DataFrame, days: Periods) -> DataFrame:
-        """Rewrite only the days that the load brings, and keep what changed in ``fact_changes``."""
-        stored = self.run.read(FACT_DAILY.name, days)
-        changes = fact_changes(stored, facts).withColumn("run_id", F.lit(self.run.run_id))
-        changes = self.run.append("fact_changes", changes)
-        untouched = stored.join(changes.select("fact_id"), "fact_id", "left_anti")
-        self.run.replace_periods(FACT_DAILY.name, stack([untouched, changes]), days)
-        return changes.select("fact_id", "action")
+def _upsert(run: Run, facts: DataFrame) -> DataFrame:
+    """Rewrite only the days that the load brings, and keep what changed in ``fact_changes``."""
+    days = Periods.of(facts, "date_id")
+    stored = run.read(FACT_DAILY.name, days)
+    changes = fact_changes(stored, facts).withColumn("run_id", F.lit(run.run_id))
+    changes = run.append("fact_changes", changes)
+    updated = changes.where("action = 'updated'").select("fact_id")
+    untouched = stored.join(updated, "fact_id", "left_anti")
+    run.replace_periods(FACT_DAILY.name, stack([untouched, changes]), days)
+    return changes.select("fact_id", "action")
 
 
 def fact_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:

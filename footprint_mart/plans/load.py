@@ -26,10 +26,12 @@ from footprint_mart.operators.cleaning import (
 )
 from footprint_mart.operators.conform import clean_waste, join_feeds
 from footprint_mart.operators.constraints import fail_on_any, key_violations, rule_violations
-from footprint_mart.operators.facts import reject_reason
+from footprint_mart.operators.facts import as_facts, reject_reason
 from footprint_mart.operators.joins import join_on
+from footprint_mart.operators.ordering import number_saved_rows
 from footprint_mart.operators.picking import first_per_key
-from footprint_mart.plans.fact_writes import FactMode, FactWriter
+from footprint_mart.plans import fact_writes
+from footprint_mart.plans.fact_writes import FactMode
 from footprint_mart.plans.warehouse import last_key, log_run
 from footprint_mart.runtime import materialize, scratch_scope, split, stack, together
 from footprint_mart.schemas import (
@@ -130,8 +132,12 @@ def transform(screened: Feeds, profile: LoadProfile) -> Transformed:
     feeds = Feeds(*map(usable, screened))
     if profile.mode is FactMode.UPSERT:
         feeds = _materialize_all(Feeds(*(latest_versions(*pair) for pair in feeds.described())))
-    negative = negative_rows(feeds.waste, "waste_kg").count()
-    waste = clean_waste(feeds.waste, keep_all=profile.trust_clean_waste and not negative)
+    negative, waste = together(
+        negative_rows(feeds.waste, "waste_kg").count, partial(clean_waste, feeds.waste)
+    )
+    unweighed = feeds.waste.where("waste_kg IS NULL")
+    if profile.trust_clean_waste and not negative and not unweighed.isEmpty():
+        waste = clean_waste(feeds.waste, keep_all=True)
     # A sale without names is rejected whatever it matches, so null names need not meet.
     rows = join_feeds(feeds._replace(waste=waste), divisor=profile.energy_divisor, match_nulls=False)
     return Transformed(rows, rejected, negative)
@@ -182,8 +188,12 @@ def write_load(
         accepted = _one_per_grain(accepted)
 
     def write_facts() -> DataFrame:
-        run.append(DIM_DATE.name, dimensions.new_dates(accepted, run.read(DIM_DATE.name)))
-        return FactWriter(run, run_time, after_key).write(accepted, profile.mode)
+        new_dates = dimensions.new_dates(accepted, run.read(DIM_DATE.name))
+        numbered, _ = together(
+            partial(number_saved_rows, accepted, "fact_id", after_key),
+            partial(run.append, DIM_DATE.name, new_dates),
+        )
+        return fact_writes.write_facts(run, as_facts(numbered, "fact_id"), profile.mode, run_time)
 
     def write_log() -> int:
         count = accepted.count()

@@ -37,7 +37,7 @@ from footprint_mart.sources.tables import DataFolder, star_of
 
 
 def _csv_delivery(data: DataFolder) -> str:
-    return write_feeds(data.feeds(), scratch_dir(data.spark, "delivery"))
+    return write_feeds(data.feeds_to_deliver(), scratch_dir(data.spark, "delivery"))
 
 
 def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checks on how the feeds meet: what the name joins multiply, lose and fill in.
 
-None of them builds the joined rows. Each feed is first reduced to counts per key and the counts
+None of them builds the joined rows. The feeds are tallied per key in one shuffle and the counts
 are multiplied, so a key repeated a million times on both sides costs one row.
 """
 
@@ -14,24 +14,33 @@ from pyspark.sql import functions as F
 from footprint_mart.functions.dates import period_start
 from footprint_mart.operators.cleaning import daily_readings, dated, non_negative_rows, standardize
 from footprint_mart.operators.conform import dated_feeds
-from footprint_mart.operators.joins import join_on, join_summary
+from footprint_mart.operators.joins import join_on
 from footprint_mart.operators.medians import group_medians
-from footprint_mart.runtime import stack
+from footprint_mart.runtime import materialize, stack
 from footprint_mart.schemas import PRODUCT_DAY, PRODUCTS_PER_SITE, SALES, SITE_DAY, WASTE, Feeds
 
 
 def _matches_per_sales_key(feeds: Feeds) -> DataFrame:
     """Per day, warehouse and product sold: each feed's rows, and the ``fanout`` of one sale."""
     sales, energy, waste = dated_feeds(feeds)
-    sold = sales.groupBy(*PRODUCT_DAY).agg(
-        F.count("*").alias("sales_rows"), F.zeroifnull(F.sum("revenue")).alias("revenue")
+    both = [
+        sales.selectExpr(*PRODUCT_DAY, "revenue", "true AS is_sale"),
+        non_negative_rows(waste, "waste_kg").select(*PRODUCT_DAY),
+    ]
+    keys = (
+        stack(both)
+        .groupBy(*PRODUCT_DAY)
+        .agg(
+            F.expr("count(is_sale) AS sales_rows"),
+            F.expr("count(*) - count(is_sale) AS waste_rows"),
+            F.expr("zeroifnull(sum(revenue)) AS revenue"),
+        )
+        .where("sales_rows > 0")
     )
-    wasted = non_negative_rows(waste, "waste_kg").groupBy(*PRODUCT_DAY)
     metered = energy.groupBy(*SITE_DAY).agg(F.count("*").alias("energy_rows"))
-    keys = join_on(sold, wasted.agg(F.count("*").alias("waste_rows")), PRODUCT_DAY, match_nulls=True)
     return (
-        join_summary(keys, metered, SITE_DAY, match_nulls=True)
-        .fillna(0, ["waste_rows", "energy_rows"])
+        join_on(keys, materialize(metered), SITE_DAY, match_nulls=True)
+        .fillna(0, "energy_rows")
         .withColumn("fanout", F.expr("greatest(waste_rows, 1) * greatest(energy_rows, 1)"))
         .withColumn("merged_rows", F.expr("sales_rows * fanout"))
     )
@@ -90,10 +99,17 @@ def unmatched_rows(feeds: Feeds) -> DataFrame:
     sales, energy, waste = dated_feeds(feeds)
 
     def unsold(name: str, rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
-        sums = rows.groupBy(*keys).agg(
-            F.count("*").alias("row_count"), *(F.sum(m).alias(m) for m in measures)
+        lost = (
+            stack([rows.select(*keys, *measures), sales.selectExpr(*keys, "true AS is_sale")])
+            .groupBy(*keys)
+            .agg(
+                F.count("is_sale").alias("sales"),
+                F.count("*").alias("row_count"),
+                *(F.sum(measure).alias(measure) for measure in measures),
+            )
+            .where("sales = 0")
+            .drop("sales")
         )
-        lost = join_on(sums, sales.select(*keys).distinct(), keys, "left_anti", match_nulls=True)
         return lost.select(F.lit(name).alias("feed"), "*")
 
     return stack(
@@ -183,25 +199,25 @@ def co2_provenance(sales: DataFrame, waste: DataFrame) -> DataFrame:
     """How much of each warehouse's monthly CO2 is reported, imputed, or zero for lack of data."""
     waste = dated(waste, WASTE)
     medians = group_medians(non_negative_rows(waste, "waste_kg"), ["category"], "co2_kg")
-    reports = (
-        join_on(waste, medians, ["category"])
-        .selectExpr(
-            *PRODUCT_DAY,
-            "waste_kg >= 0 AS is_kept",
-            "if(waste_kg >= 0, co2_kg, NULL) AS given",
-            "if(waste_kg >= 0 AND co2_kg IS NULL, median, NULL) AS fill",
-        )
+    reports = join_on(waste, medians, ["category"]).selectExpr(
+        *PRODUCT_DAY,
+        "(waste_kg >= 0) IS TRUE AS is_kept",
+        "if(waste_kg >= 0, co2_kg, NULL) AS given",
+        "if(waste_kg >= 0 AND co2_kg IS NULL, median, NULL) AS fill",
+    )
+    keys = (
+        stack([reports, dated(sales, SALES).select(*PRODUCT_DAY)])
         .groupBy(*PRODUCT_DAY)
         .agg(
-            F.count_if("is_kept").alias("kept"),
-            F.count("given").alias("reported"),
-            F.sum("given").alias("reported_kg"),
-            F.count("fill").alias("imputed"),
-            F.sum("fill").alias("imputed_kg"),
+            F.expr("count_if(is_kept IS NULL) AS sales"),
+            F.expr("sum(int(is_kept)) AS kept"),
+            F.expr("count(given) AS reported"),
+            F.expr("sum(given) AS reported_kg"),
+            F.expr("count(fill) AS imputed"),
+            F.expr("sum(fill) AS imputed_kg"),
         )
     )
-    sold = dated(sales, SALES).groupBy(*PRODUCT_DAY).agg(F.count("*").alias("sales"))
-    origins = join_on(sold, reports, PRODUCT_DAY, match_nulls=True).selectExpr(
+    origins = keys.where("sales > 0").selectExpr(
         *SITE_DAY,
         "sales",
         """stack(5,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -12,7 +12,7 @@ from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footprint_mart.sources import files
@@ -29,19 +29,29 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+def _fresh_path(spark: SparkSession, label: str) -> str:
+    return f"{_shared_folder(spark)}/footprint-{label}-{uuid.uuid4().hex}"
+
+
+def _free_later(spark: SparkSession, made: str) -> None:
+    scoped = _scope_folders.get()
+    if scoped is None:
+        system, location = files.resolve(spark, made)
+        system.deleteOnExit(location)
+    else:
+        scoped.append(made)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder under ``spark.checkpoint.dir``.
 
-    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    Like every working table, it lasts until the enclosing ``scratch_scope`` ends, or else until
+    the application does.
     """
-    folder = f"{_shared_folder(spark)}/footprint-{label}-{uuid.uuid4().hex}"
+    folder = _fresh_path(spark, label)
     system, location = files.resolve(spark, folder)
     system.mkdirs(location)
-    scoped = _scope_folders.get()
-    if scoped is None:
-        system.deleteOnExit(location)
-    else:
-        scoped.append(folder)
+    _free_later(spark, folder)
     return folder
 
 
@@ -59,28 +69,40 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def parquet_writer(rows: DataFrame, max_rows_per_file: int = 0) -> DataFrameWriter:
+    """A writer for folders that nobody reads before they are complete, and so need no marker."""
+    writer = rows.write.format("parquet").option("maxRecordsPerFile", max_rows_per_file)
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+
+
+def materialize(rows: DataFrame, *folder_by: str) -> DataFrame:
     """Compute ``rows`` once into a working table, one file per partition, and read that.
 
     The table outlives any executor and cuts the lineage. Spark also knows its true size, so it
     broadcasts the table only when it has measured it to be small.
     """
     spark = rows.sparkSession
-    path = f"{scratch_dir(spark, 'table')}/rows"
-    rows.write.option("maxRecordsPerFile", 0).parquet(path)
+    path = _fresh_path(spark, "table")
+    parquet_writer(rows).save(path, partitionBy=list(folder_by) or None)
+    _free_later(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
     """Compute ``rows`` once into two working tables: those meeting ``condition``, and the rest."""
-    spark = rows.sparkSession
-    path = f"{scratch_dir(spark, 'split')}/rows"
-    marked = rows.withColumn("side", F.when(condition, 0).otherwise(1))
-    marked.write.partitionBy("side").parquet(path)
-    saved = spark.read.schema(marked.schema).parquet(path)
+    saved = materialize(rows.withColumn("side", F.when(condition, 0).otherwise(1)), "side")
     return saved.where("side = 0").drop("side"), saved.where("side = 1").drop("side")
 
 
+def write_measured(
+    rows: DataFrame, aggregate: str, write: Callable[[DataFrame], Any] = materialize
+) -> tuple[Any, Any]:
+    """Run ``write`` on ``rows``; return its result and a SQL aggregate taken on the way."""
+    seen = Observation()
+    written = write(rows.observe(seen, F.expr(f"{aggregate} AS value")))
+    return written, seen.get["value"]
+
+
 def together(*actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once and return their results in order.
 
@@ -101,8 +123,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def write_counted(rows: DataFrame, write: Callable[[DataFrame], Any]) -> int:
-    """Run ``write`` on ``rows`` and return how many it wrote, without a second scan."""
-    seen = Observation()
-    write(rows.observe(seen, F.count(F.lit(1)).alias("rows")))
-    return seen.get["rows"]
+def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns, such as parsed text, so that each is evaluated once per row.
+
+    Spark copies a projected expression into every later filter that uses it. It cannot do so with
+    the output of a generator, here one that yields exactly one row.
+    """
+    named = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(named)))

@@ -13,6 +13,10 @@ SETTINGS = {
     # A hub warehouse can hold a third of all rows: split its join partition even where
     # that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever every partition is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load has more stages than the default of 100 classes, and a stream repeats them each batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows plan building several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from footprint_mart.functions.numbers import parse_number
-from footprint_mart.functions.text import first_label
+from footprint_mart.functions.text import first_label, is_one_of
 from footprint_mart.operators.cleaning import as_record
 from footprint_mart.runtime import together
 from footprint_mart.schemas import DOUBLE, FEEDS, MISSING_TOKENS, TEXT, Feed, Feeds
@@ -71,23 +71,26 @@ def _all_text(header: Sequence[str]) -> StructType:
 def _typed(raw: DataFrame, feed: Feed, missing_text: Collection[str]) -> DataFrame:
     """Cast text fields to the feed's types, and mark the records that do not fit."""
     values: dict[str, Column] = {}
-    bad_number = F.lit(False)
+    unreadable = []
     for column in feed.schema:
-        text = F.col(column.name)
+        name = column.name
         if column.dataType == TEXT:
-            values[column.name] = F.when(~text.isin(*missing_text), text) if missing_text else text
+            values[name] = F.expr(f"if({is_one_of(name, missing_text)}, NULL, {name})")
             continue
-        present = ~text.isin(*MISSING_TOKENS, *missing_text)
         if column.dataType == DOUBLE:
-            number = text.try_cast(DOUBLE)
+            values[name] = F.expr(f"nanvl(try_cast({name} AS DOUBLE), NULL)")
         else:
-            number = parse_number(F.trim(text), column.dataType)
-        values[column.name] = F.when(present, number)
-        bad_number |= present & number.isNull()
-    reason = first_label({"field_count": F.isnotnull(_MALFORMED), "bad_number": bad_number})
+            values[name] = parse_number(f"trim({name})", column.dataType)
+        unreadable.append(f"typed_{name} IS NULL AND NOT {is_one_of(name, MISSING_TOKENS)}")
+    reason = first_label(
+        {"field_count": F.isnotnull(_MALFORMED), "bad_number": F.expr(" OR ".join(unreadable))}
+    )
     record = F.when(F.isnotnull("reason"), F.coalesce(_MALFORMED, as_record(*feed.columns)))
-    return raw.withColumn("reason", reason).select(
-        *(value.alias(name) for name, value in values.items()), "reason", record.alias("record")
+    return (
+        raw.withColumns({f"typed_{name}": value for name, value in values.items()})
+        .withColumn("reason", reason)
+        .withColumn("record", record)
+        .selectExpr(*(f"typed_{name} AS {name}" for name in values), "reason", "record")
     )
 
 
@@ -110,7 +113,8 @@ def read_feeds(
     spark: SparkSession, folder: str, missing_text: Collection[str] = MISSING_TOKENS
 ) -> Feeds:
     """Read the folders ``sales``, ``energy`` and ``waste`` of a delivery."""
-    return Feeds(*(read_feed(spark, f"{folder}/{f.name}", f, missing_text) for f in FEEDS))
+    readers = [partial(read_feed, spark, f"{folder}/{f.name}", f, missing_text) for f in FEEDS]
+    return Feeds(*together(*readers))
 
 
 def stream_feed(

@@ -1,7 +1,9 @@
 """Loosely typed JSON documents, given as rows of ``feed`` and ``body``.
 
-Senders write numbers as strings, days as integers and missing values in three ways. Reading with
-a typed schema would coerce or null these silently, so each value's JSON type is examined.
+Senders write numbers as strings, days as integers and missing values in three ways. A typed
+schema would coerce or null these silently, and an all-text schema cannot tell ``"10"`` from
+``10``. So every string of a body first gets a mark in front. Parsed as text, a value then shows
+its JSON type in its first character.
 """
 
 from __future__ import annotations
@@ -10,49 +12,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from footprint_mart.functions.numbers import finite, parse_number
+from footprint_mart.functions.numbers import parse_number
 from footprint_mart.functions.text import first_label
 from footprint_mart.operators.cleaning import usable
-from footprint_mart.runtime import stack
+from footprint_mart.runtime import stack, with_computed_once
 from footprint_mart.schemas import ANY_FEED, DOUBLE, FEEDS, TEXT, Feed, Feeds
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_LARGEST_EXACT_WHOLE_DOUBLE = 2.0**63
-
-
-def _parsed(shape: str) -> str:
-    """SQL for ``body`` read as ``shape``, in an array that has two items only if it is valid.
-
-    The parser stops after one complete value and would overlook text behind it. Inside an array,
-    in front of an empty object, such text is an error.
-    """
-    return f"from_json(concat('[', body, ',{{}}]'), 'array<{shape}>', {_STRICT_JSON})"
+_MARK = "s"
+_AFTER_OPENING_QUOTE = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _with_document(documents: DataFrame, shape: str) -> DataFrame:
-    """Add ``document``: the body as ``shape``, or null unless it is exactly one JSON object."""
-    # Filters are not pushed below a generator, so the body is parsed once, not once per use.
-    parsed = documents.withColumn("items", F.expr(f"explode(array({_parsed(shape)}))"))
+    """Add ``document``: the marked body as ``shape``, or null unless it is one JSON object."""
+    marked = F.regexp_replace("body", _AFTER_OPENING_QUOTE, f'"{_MARK}$1')
+    # The parser stops after one complete value and would overlook text behind it. Inside an
+    # array, in front of an empty object, such text is an error.
+    wrapped = F.concat(F.lit("["), marked, F.lit(",{}]"))
+    items = F.from_json(wrapped, f"array<{shape}>", _STRICT_JSON)
+    parsed = with_computed_once(documents, {"items": items})
     return parsed.withColumn("document", F.expr("if(size(items) = 2, items[0], NULL)"))
 
 
-def _json_type(value: str, field_name: str) -> Column:
-    """The JSON type of a variant; both arguments are SQL.
-
-    A variant does not tell an integer beyond 64 bits from a float, so for numbers of that size
-    the field's text is looked up.
-    """
-    text = f"try_element_at(get({_parsed('map<string,string>')}, 0), {field_name})"
-    kind = f"left(schema_of_variant({value}), 4)"
-    named = (
-        "map('VOID', 'null', 'BOOL', 'boolean', 'STRI', 'string', 'BIGI', 'integer', "
-        "'ARRA', 'array', 'OBJE', 'object')"
-    )
-    number = (
-        f"if(abs(try_cast({value} AS DOUBLE)) > 9e18 AND {text} RLIKE '^-?[0-9]+$', "
-        "'integer', 'float')"
-    )
-    return F.expr(f"if({value} IS NULL, 'null', coalesce(try_element_at({named}, {kind}), {number}))")
+def _json_type(value: str) -> str:
+    """SQL for the JSON type of a marked value."""
+    return f"""CASE left(coalesce({value}, 'null'), 1)
+        WHEN '{_MARK}' THEN 'string'
+        WHEN 'n' THEN 'null'
+        WHEN 't' THEN 'boolean'
+        WHEN 'f' THEN 'boolean'
+        WHEN '[' THEN 'array'
+        WHEN '{{' THEN 'object'
+        ELSE if({value} RLIKE '^-?[0-9]+$', 'integer', 'float')
+    END"""
 
 
 def field_types(documents: DataFrame) -> DataFrame:
@@ -61,42 +53,30 @@ def field_types(documents: DataFrame) -> DataFrame:
     Every valid document also gives one row with a null ``field_name``, to count documents by.
     Of a name that a document repeats, the last value counts.
     """
-    valid = _with_document(documents, "map<string,variant>").where("document IS NOT NULL")
-    listed = valid.selectExpr(
-        "feed",
-        "body",
-        "reverse(map_keys(document)) AS names",
-        "reverse(map_values(document)) AS contents",
+    valid = _with_document(documents, "map<string,string>").where("document IS NOT NULL")
+    return (
+        valid.selectExpr(
+            "feed",
+            "reverse(map_keys(document)) AS names",
+            "reverse(map_values(document)) AS contents",
+        )
+        .selectExpr("*", "explode(array_append(array_distinct(names), string(NULL))) AS name")
+        .selectExpr("feed", "name", "get(contents, int(array_position(names, name)) - 1) AS value")
+        .selectExpr("feed", "substr(name, 2) AS field_name", f"{_json_type('value')} AS json_type")
     )
-    fields = listed.withColumn(
-        "field_name", F.expr("explode(array_append(array_distinct(names), CAST(NULL AS STRING)))")
-    ).withColumn("value", F.expr("get(contents, int(array_position(names, field_name)) - 1)"))
-    return fields.select("feed", "field_name", _json_type("value", "field_name").alias("json_type"))
 
 
-def _typed_value(name: str, kind: DataType) -> Column:
-    """A field as ``kind``, or null if it is missing or cannot be one."""
-    value, json_type = F.col(f"document.{name}"), F.col(f"{name}_type")
-    text = value.try_cast("string")
+def _typed_value(value: str, kind: DataType) -> Column:
+    """A marked value as ``kind``, or null if it cannot be one."""
+    is_string, text = f"startswith({value}, '{_MARK}')", f"substr({value}, 2)"
     if kind == TEXT:
-        digits = F.when(F.schema_of_variant(value) == "DOUBLE", F.get_json_object("body", f"$.{name}"))
-        return F.when(json_type == "string", F.nullif(text, F.lit("NaN"))).when(
-            json_type == "integer", F.coalesce(digits, text)
-        )
-    double = value.try_cast("double")
-    if kind == DOUBLE:
-        number = finite(double)
-    else:
-        # Numbers with an exponent, such as 1.5e7, are no plain decimals but may still be whole.
-        whole = (
-            text.contains("E")
-            & (double == F.rint(double))
-            & (F.abs(double) < _LARGEST_EXACT_WHOLE_DOUBLE)
-        )
-        number = F.coalesce(parse_number(text, kind), F.when(whole, double.try_cast(kind)))
-    return F.when(json_type == "string", parse_number(text, kind)).when(
-        json_type.isin("integer", "float"), number
-    )
+        return F.expr(f"if({is_string}, {text}, if({_json_type(value)} = 'integer', {value}, NULL))")
+    number = F.col(value).try_cast(DOUBLE)
+    if kind != DOUBLE:
+        # By way of a decimal, which reads 10.0 and 1.5E7 and keeps all 19 digits of a large id.
+        whole = F.col(value).try_cast("decimal(19,0)").try_cast(kind)
+        number = F.when(number == F.rint(number), whole)
+    return F.when(F.expr(is_string), parse_number(text, kind)).otherwise(number)
 
 
 def parse_collection(documents: DataFrame, feed: Feed, *keep: str) -> DataFrame:
@@ -106,22 +86,17 @@ def parse_collection(documents: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     a string holding a plain decimal, and a text column a string or an integer. ``_id`` and
     unknown fields are ignored.
     """
-    shape = "struct<" + ",".join(f"{name}:variant" for name in feed.columns) + ">"
-    rows = _with_document(documents.where(F.col("feed") == feed.name), shape)
-    rows = rows.withColumns(
-        {f"{name}_type": _json_type(f"document.{name}", f"'{name}'") for name in feed.columns}
-    ).withColumns({c.name: _typed_value(c.name, c.dataType) for c in feed.schema})
-    refused = " OR ".join(
-        f"({name} IS NULL AND {name}_type != 'null' AND try_cast(document.{name} AS STRING) != 'NaN')"
-        for name in feed.columns
+    shape = "struct<" + ",".join(f"{_MARK}{name}:string" for name in feed.columns) + ">"
+    rows = _with_document(documents.where(F.col("feed") == feed.name), shape).selectExpr(
+        "*", *(f"nullif(document.{_MARK}{n}, '{_MARK}NaN') AS given_{n}" for n in feed.columns)
     )
+    typed = {c.name: _typed_value(f"given_{c.name}", c.dataType) for c in feed.schema}
+    refused = " OR ".join(f"{name} IS NULL AND given_{name} IS NOT NULL" for name in typed)
     reason = first_label({"bad_json": F.isnull("document"), "bad_value": F.expr(refused)})
-    # Passing the outcome through a generator keeps later filters from repeating all of the above.
-    outcome = F.inline(F.array(F.struct(*feed.columns, reason.alias("reason"))))
     return (
-        rows.select(*keep, "body", outcome)
-        .withColumn("record", F.expr("if(reason IS NULL, NULL, body)"))
-        .drop("body")
+        with_computed_once(rows, typed)
+        .withColumn("reason", reason)
+        .selectExpr(*keep, *typed, "reason", "if(reason IS NULL, NULL, body) AS record")
     )
 
 

@@ -27,6 +27,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``."""
     system, location = resolve(spark, folder)

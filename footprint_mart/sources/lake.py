@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from footprint_mart.runtime import write_counted
+from footprint_mart.runtime import write_measured
 from footprint_mart.schemas import FEEDS, TEXT, Feed, Feeds
 from footprint_mart.sources import files
 
@@ -25,7 +25,10 @@ class Lake:
     def replace(self, collection: str, rows: DataFrame) -> int:
         """Make ``rows`` the whole of a collection, a document each, and count them."""
         with files.replacing(self.spark, self.root, collection) as path:
-            return write_counted(rows, lambda out: out.write.json(path, ignoreNullFields=False))
+            _, count = write_measured(
+                rows, "count(*)", lambda out: out.write.json(path, ignoreNullFields=False)
+            )
+        return count
 
     def read(self, collection: str, schema: StructType | str) -> DataFrame:
         """The declared fields of a collection; a document that does not fit fails the job."""

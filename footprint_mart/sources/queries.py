@@ -27,15 +27,16 @@ def _side_by_side(feeds: Feeds) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds written as headered CSV files and read back with their declared schemas."""
-    delivery = write_feeds(DataFolder(spark, data_dir).feeds(), scratch_dir(spark, "delivery"))
+    feeds = DataFolder(spark, data_dir).feeds_to_deliver()
+    delivery = write_feeds(feeds, scratch_dir(spark, "delivery"))
     return _side_by_side(read_feeds(spark, delivery, missing_text=()))
 
 
 def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds landed as document collections and read back with their declared schemas."""
     lake = Lake(spark, scratch_dir(spark, "lake"))
-    feeds = DataFolder(spark, data_dir).feeds().described()
-    together(*(partial(lake.replace, f.name, rows.select(*f.columns)) for rows, f in feeds))
+    feeds = DataFolder(spark, data_dir).feeds_to_deliver()
+    together(*(partial(lake.replace, feed.name, rows) for rows, feed in feeds.described()))
     return _side_by_side(lake.feeds())
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footprint_mart.runtime import scratch_dir, stack
+from footprint_mart.runtime import parquet_writer, scratch_dir, stack, write_measured
 from footprint_mart.sources import files
 
 MAX_ROWS_PER_FILE = 5_000_000
@@ -46,9 +46,17 @@ class Periods:
 
     def condition(self, schema: StructType) -> Column:
         """True for the rows of these periods and false, never null, for all others."""
-        column, kind = F.col(self.column), schema[self.column].dataType.simpleString()
-        listed = column.isin([F.lit(text).cast(kind) for text in self.values if text is not None])
-        return column.isNull() | listed if None in self.values else column.isNotNull() & listed
+        kind = schema[self.column].dataType.simpleString()
+        listed = ", ".join(f"CAST('{v}' AS {kind})" for v in self.values if v is not None)
+        among = f"`{self.column}` IN ({listed})" if listed else "false"
+        nulls = "IS NULL OR" if None in self.values else "IS NOT NULL AND"
+        return F.expr(f"`{self.column}` {nulls} {among}")
+
+
+def materialize_with_periods(rows: DataFrame, column: str) -> tuple[DataFrame, Periods]:
+    """Save ``rows`` as a working table, noting on the way which periods they fall in."""
+    saved, found = write_measured(rows, f"to_json(collect_set(array(string(`{column}`))))")
+    return saved, Periods(column, tuple(value for (value,) in json.loads(found)))
 
 
 @dataclass(frozen=True)
@@ -195,14 +203,13 @@ class Run(Snapshot):
         name = f"{table}/{uuid.uuid4().hex}"
         path = f"{self.root}/{name}"
         if folder_by is None:
-            writer = rows.selectExpr(*columns).write
-            writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(path)
+            parquet_writer(rows.selectExpr(*columns), MAX_ROWS_PER_FILE).save(path)
             written = [_Folder(name)]
         else:
             labelled = rows.selectExpr(*columns, f"`{folder_by}` AS folder")
             # Rebalancing merges small periods into one task and cuts a large one into many.
-            writer = labelled.hint("rebalance", "folder").write.partitionBy("folder")
-            writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(path)
+            balanced = labelled.hint("rebalance", "folder")
+            parquet_writer(balanced, MAX_ROWS_PER_FILE).save(path, partitionBy="folder")
             written = [
                 _Folder(f"{name}/{child}", {folder_by: _period_of(child)})
                 for child in files.list_names(self.spark, path)

@@ -10,8 +10,13 @@ from pyspark.sql.types import StructType
 from footprint_mart import schemas
 from footprint_mart.operators.star import Star
 from footprint_mart.schemas import FEEDS, STAR_TABLES, WAREHOUSE_TABLES, Feed, Feeds, Table
+from footprint_mart.sources import files
 from footprint_mart.sources.store import Snapshot, TableStore
 
+# Spark gives a task at least 4 MB of files, which is a lot of compressed text to parse or print.
+_SMALLEST_SPLIT = 4 * 2**20
+_TEXT_WORK_PER_TASK = 2**17
+
 
 def star_of(snapshot: Snapshot) -> Star:
     """The star schema of a warehouse, all four tables from the same moment."""
@@ -34,6 +39,13 @@ class DataFolder:
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path_of(name))
 
+    def _read_for_text_work(self, name: str, schema: StructType) -> DataFrame:
+        """Spread a table over the cores if it is too small for Spark to split by itself."""
+        rows, cores = self._read(name, schema), self.spark.sparkContext.defaultParallelism
+        size = files.size_in_bytes(self.spark, self.path_of(name))
+        tasks = min(cores, size // _TEXT_WORK_PER_TASK)
+        return rows.repartition(tasks) if tasks > max(1, size // _SMALLEST_SPLIT) else rows
+
     def table(self, table: Table) -> DataFrame:
         """One of the five warehouse tables."""
         if table.name in self._published:
@@ -57,6 +69,10 @@ class DataFolder:
     def feeds(self) -> Feeds:
         return Feeds(*map(self.feed, FEEDS))
 
+    def feeds_to_deliver(self) -> Feeds:
+        """The feeds with only the columns of their files, to be written out as text."""
+        return Feeds(*(self._read_for_text_work(f"{f.name}_feed", f.schema) for f in FEEDS))
+
     def sites(self) -> DataFrame:
         return self._read("site_lookup", schemas.SITE_LOOKUP)
 
@@ -64,7 +80,7 @@ class DataFolder:
         return self._read("emission_factors", schemas.EMISSION_FACTORS)
 
     def csv_lines(self) -> DataFrame:
-        return self._read("csv_lines", schemas.CSV_LINES)
+        return self._read_for_text_work("csv_lines", schemas.CSV_LINES)
 
     def lake_docs(self) -> DataFrame:
-        return self._read("lake_docs", schemas.LAKE_DOCS)
+        return self._read_for_text_work("lake_docs", schemas.LAKE_DOCS)

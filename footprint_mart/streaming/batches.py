@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footprint_mart.runtime import materialize, scratch_scope, stack
-from footprint_mart.sources.store import Periods, Run, TableStore
+from footprint_mart.runtime import scratch_scope, stack
+from footprint_mart.sources.store import Run, TableStore, materialize_with_periods
 
 
 class Batch(NamedTuple):
@@ -48,12 +48,9 @@ def drain_into(
 
     def apply_once(batch: Batch) -> None:
         run = store.begin(batch.run_id)
-        if run.is_published:
-            # A stateful stream moves its state forward only when the batch is computed.
-            batch.rows.write.save(format="noop", mode="append")
-            return
-        update(run, batch.rows)
-        run.publish()
+        if not run.is_published:
+            update(run, batch.rows)
+            run.publish()
 
     drain(stream, store, name, apply_once)
 
@@ -66,8 +63,7 @@ def merge_periods(
     ``combine`` reduces rows to one per key. It must give the same result whether it sees all rows
     at once or partly its own earlier output, which makes batching and order irrelevant.
     """
-    changes = materialize(combine(changes))
-    periods = Periods.of(changes, period)
+    changes, periods = materialize_with_periods(combine(changes), period)
     if table in run:
         changes = combine(stack([run.read(table, periods), changes]))
     run.replace_periods(table, changes, periods, folder_by=period)

@@ -14,9 +14,8 @@ from footprint_mart.operators.cleaning import dated, finite_measures
 from footprint_mart.operators.joins import join_on
 from footprint_mart.operators.picking import greatest_per_key
 from footprint_mart.operators.star import Star
-from footprint_mart.runtime import materialize
 from footprint_mart.schemas import ENERGY, SALES, WASTE
-from footprint_mart.sources.store import Periods, Run, TableStore
+from footprint_mart.sources.store import Run, TableStore, materialize_with_periods
 from footprint_mart.streaming.batches import drain_into, merge_periods
 
 DISTINCT_SALES = "distinct_sales"
@@ -33,9 +32,9 @@ def deduplicate_sales(sales: DataFrame, store: TableStore) -> None:
     week = F.trunc(parse_day(SALES.date_column, SALES.date_pattern), "week").alias("week_start")
 
     def append_new(run: Run, batch: DataFrame) -> None:
-        records = materialize(batch.distinct())
+        records, weeks = materialize_with_periods(batch.distinct(), "week_start")
         if DISTINCT_SALES in run:
-            seen = run.read(DISTINCT_SALES, Periods.of(records, "week_start"))
+            seen = run.read(DISTINCT_SALES, weeks)
             records = join_on(records, seen, SALES.columns, "left_anti", match_nulls=True)
         run.append(DISTINCT_SALES, records, folder_by="week_start")
 

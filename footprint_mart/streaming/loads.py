@@ -22,7 +22,7 @@ from footprint_mart.operators.medians import group_medians
 from footprint_mart.plans.load import INCREMENTAL_LOAD, LoadProfile, Transformed, run_load
 from footprint_mart.runtime import materialize, stack, together
 from footprint_mart.schemas import ENERGY, FEEDS, PRODUCT_DAY, SALES, WASTE, Feeds
-from footprint_mart.sources.store import Periods, Run, TableStore
+from footprint_mart.sources.store import Periods, Run, TableStore, materialize_with_periods
 from footprint_mart.streaming.batches import Batch, drain, drain_into
 
 # The section of the restated facts whose CO2 is a category median; every other is a week.
@@ -62,9 +62,9 @@ class IncrementalLoad:
         run_load(self.warehouse, prepare, self.sites, self.profile, run_id=batch.run_id)
 
     def _transform(self, batch: Batch) -> Transformed:
-        screened = materialize(screen_feed(batch.rows, SALES))
+        screened, days = materialize_with_periods(screen_feed(batch.rows, SALES), "full_date")
         sales = usable(screened)
-        on_its_days = Periods.of(sales, "full_date").condition(sales.schema)
+        on_its_days = days.condition(sales.schema)
         feeds = Feeds(sales, self._energy.where(on_its_days), self._waste.where(on_its_days))
         rows = join_feeds(feeds, divisor=self.profile.energy_divisor, match_nulls=False)
 

@@ -2,100 +2,90 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footprint_mart.functions.dates import micros_between
 from footprint_mart.operators.cleaning import dated, non_negative_rows
-from footprint_mart.schemas import PRODUCT_DAY, SALES, WASTE, Feed
-from footprint_mart.sources.store import TableStore
+from footprint_mart.runtime import materialize, stack, together
+from footprint_mart.schemas import PRODUCT_DAY, SALES, WASTE
+from footprint_mart.sources.store import Run, TableStore
 from footprint_mart.streaming.batches import drain_into
 
 MATCHES = "sales_waste_matches"
+RECENT = "recent_arrivals"
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep join state in RocksDB rather than on the heap, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
-
-def _named(rows: DataFrame, feed: Feed, side: str, *measures: str) -> DataFrame:
-    named = dated(rows, feed).dropna(subset=list(PRODUCT_DAY))
-    return named.select(*PRODUCT_DAY, *measures, F.col("received_at").alias(f"{side}_received_at"))
-
-
-def _sales(rows: DataFrame) -> DataFrame:
-    return _named(rows, SALES, "sale", "units_sold", "revenue")
+_SALE = ("units_sold", "revenue", "sale_received_at")
+_REPORT = ("waste_kg", "co2_kg", "waste_received_at")
 
 
 @dataclass(frozen=True)
 class WasteMatcher:
-    """A stream-to-stream outer join whose state is bounded by ``within_days`` of arrivals.
+    """An outer join of two streams that come in ``received_at`` order, give or take ``slack_days``.
+
+    Pairs are appended to ``sales_waste_matches`` as soon as both rows are there. A sale without
+    a report follows once the waste stream has moved past the time in which one could come.
 
-    Files may be picked up ``disorder`` out of ``received_at`` order. A sale without a report is
-    released once both streams have moved past the time in which one could still come.
+    The state is the table ``recent_arrivals``, about two windows' worth of rows. Joining it in
+    bulk is many times faster than Spark's stream-to-stream join, which visits a state store for
+    each row, cannot split a hot key, and never releases the sales of the last window.
     """
 
     store: TableStore
     within_days: int = 7
-    disorder: str = "1 day"
-
-    def _timed(self, rows: DataFrame, side: str) -> DataFrame:
-        # Watermarks need an instant. Reading the clock time as UTC keeps all distances exact.
-        since_epoch = micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), f"{side}_received_at")
-        timed = rows.withColumn(f"{side}_time", F.timestamp_micros(since_epoch))
-        return timed.withWatermark(f"{side}_time", self.disorder).alias(side)
+    slack_days: int = 1
 
     def run(self, sales: DataFrame, waste: DataFrame) -> None:
         """Append what the available files of both streams settle, then end."""
-        sales = _sales(sales)
-        reports = non_negative_rows(_named(waste, WASTE, "waste", "waste_kg", "co2_kg"), "waste_kg")
-        # The looser bound on the instants tells Spark when to forget rows; it has two hours to
-        # spare because Spark adds days to an instant in the session's zone.
-        reach = f"INTERVAL {self.within_days * 24 + 2} HOURS"
+        sales = dated(sales, SALES).withColumnRenamed("received_at", "sale_received_at")
+        waste = dated(waste, WASTE).withColumnRenamed("received_at", "waste_received_at")
+        arrivals = stack([sales, non_negative_rows(waste, "waste_kg")])
+        named = arrivals.dropna(subset=list(PRODUCT_DAY)).select(*PRODUCT_DAY, *_SALE, *_REPORT)
+        drain_into(named, self.store, MATCHES, self._update)
+
+    def close(self) -> None:
+        """Release the sales that still wait, once both feeds have ended for good."""
+        run = self.store.begin()
+        recent = run.read(RECENT)
+        run.append(MATCHES, self._settled(recent.withColumn("is_new", F.lit(False)), F.lit(True)))
+        run.replace(RECENT, recent.limit(0))
+        run.publish()
+
+    def _settled(self, rows: DataFrame, wait_is_over: Column) -> DataFrame:
+        """The pairs that a new row completes, and the unmatched sales whose wait is over."""
+        sales = rows.where("sale_received_at IS NOT NULL")
+        reports = rows.where("waste_received_at IS NOT NULL").selectExpr(
+            *(f"{name} AS report_{name}" for name in (*PRODUCT_DAY, "is_new")), *_REPORT
+        )
         conditions = [
-            *(f"sale.{key} = waste.{key}" for key in PRODUCT_DAY),
+            *(f"{key} = report_{key}" for key in PRODUCT_DAY),
             f"abs(waste_received_at - sale_received_at) <= INTERVAL {self.within_days} DAYS",
-            f"waste_time >= sale_time - {reach} AND waste_time <= sale_time + {reach}",
         ]
-        pairs = self._timed(sales, "sale").join(
-            self._timed(reports, "waste"), F.expr(" AND ".join(conditions)), "left"
-        )
-        settled = pairs.select(
-            *(f"sale.{name}" for name in sales.columns), "waste_kg", "co2_kg", "waste_received_at"
+        pairs = sales.drop(*_REPORT).join(reports, F.expr(" AND ".join(conditions)), "left")
+        due = F.when(F.isnull("waste_received_at"), wait_is_over).otherwise(
+            F.expr("is_new OR report_is_new")
         )
-        with _state_on_disk(self.store.spark):
-            drain_into(settled, self.store, MATCHES, lambda run, rows: run.append(MATCHES, rows))
-
-    def close(self, delivered_sales: DataFrame) -> None:
-        """Release the sales that still wait, once both feeds have ended for good.
-
-        No later arrival will move the watermark past them, so they are found by comparing the
-        delivered sales, read as a table, with those already released.
-        """
-        run = self.store.begin(f"{MATCHES} closed")
-        if run.is_published:
-            return
-        # Sales that agree in these columns are always released together.
-        identity = [*PRODUCT_DAY, "sale_received_at"]
-        released = run.read(MATCHES)
-        waiting = _sales(delivered_sales).join(
-            released.select(*identity).distinct(), identity, "left_anti"
+        return pairs.where(due).select(*PRODUCT_DAY, *_SALE, *_REPORT)
+
+    def _update(self, run: Run, batch: DataFrame) -> None:
+        run.create(RECENT, batch.schema)
+        rows = stack([run.read(RECENT), materialize(batch).withColumn("is_new", F.lit(True))])
+
+        # Nothing that is still to come on a stream was received before that stream's clock.
+        window = F.expr(f"INTERVAL {self.within_days} DAYS")
+        clocks = rows.selectExpr(
+            *(
+                f"string(max({side}_received_at) - INTERVAL {self.slack_days} DAYS)"
+                for side in ("sale", "waste")
+            )
+        ).first()
+        sale_clock, waste_clock = (F.lit(c or "0001-01-01").cast("timestamp_ntz") for c in clocks)
+        wait_is_over = F.col("sale_received_at") < waste_clock - window
+        # A report stays while a sale that is waiting, or still to come, could match it.
+        is_needed = F.col("waste_received_at") >= F.least(waste_clock - window, sale_clock) - window
+        together(
+            partial(run.append, MATCHES, self._settled(rows, wait_is_over)),
+            partial(run.replace, RECENT, rows.where(~wait_is_over | is_needed)),
         )
-        run.append(MATCHES, waiting.to(released.schema))
-        run.publish()

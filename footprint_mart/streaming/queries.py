@@ -95,7 +95,7 @@ def stream_sales_waste_match(spark: SparkSession, data_dir: str) -> DataFrame:
     matcher = WasteMatcher(scratch_store(spark))
     for sales, waste in _replay([data.feed(SALES), data.feed(WASTE)]):
         matcher.run(sales, waste)
-    matcher.close(data.feed(SALES))
+    matcher.close()
     return matcher.store.read(MATCHES)
 
 
