@@ -5,9 +5,16 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from footprint_mart.plans.warehouse import create_tables
+from footprint_mart.schemas import SITE_LOOKUP
 from footprint_mart.session import build_session
+from footprint_mart.sources.store import TableStore
+from footprint_mart.sources.tables import DataFolder
+from tests.building import frame, write_tables
+from tests.odd_tables import odd_tables
+from tests.small_delivery import SITES
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +24,8 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tests run thousands of tiny jobs, for which the optimising compiler only costs time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with clock changes, on which no result may depend.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -31,3 +40,18 @@ def spark() -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory) -> DataFolder:
+    return DataFolder(spark, write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> TableStore:
+    return create_tables(TableStore(spark, str(tmp_path / "warehouse")))
+
+
+@pytest.fixture(scope="session")
+def sites(spark) -> DataFrame:
+    return frame(spark, SITE_LOOKUP, SITES)

@@ -9,7 +9,6 @@ import pytest
 from footprint_mart.catalog import all_queries, expected_sql
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql
-from tests.odd_tables import odd_tables
 
 QUERIES = all_queries()
 
@@ -26,11 +25,11 @@ def _check(spark, name: str, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_root, tmp_path_factory):
+def outcomes(request, spark, data_root, odd, tmp_path_factory):
     """The selected checks, started a few at a time since one small query leaves cores idle."""
     folders = {
         "ordinary": str(data_root / "sf0.001"),
-        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "odd": odd.path,
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
     selected = [
