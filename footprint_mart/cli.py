@@ -24,6 +24,7 @@ from footprint_mart.schemas import (
     SALES,
     SITE_LOOKUP,
     WASTE,
+    Feeds,
 )
 from footprint_mart.session import build_session
 from footprint_mart.sources import csv_files, csv_lines
@@ -31,11 +32,24 @@ from footprint_mart.sources.database import SETTINGS_PREFIX, configured_database
 from footprint_mart.sources.lake import Lake
 from footprint_mart.sources.store import TableStore
 from footprint_mart.sources.tables import DataFolder
-from footprint_mart.streaming.loads import IncrementalLoad
+from footprint_mart.streaming import current_tables
+from footprint_mart.streaming.loads import IncrementalLoad, restate_facts
+from footprint_mart.streaming.matching import WasteMatcher
+from footprint_mart.streaming.silence import SilenceWatch
 
 Args = argparse.Namespace
 Handler = Callable[[SparkSession, Args], None]
 
+# The streaming jobs on the feeds: the inboxes that each watches, and how it starts on them.
+_STREAM_JOBS = {
+    "facts": ((SALES, ENERGY, WASTE), lambda *feeds, store: restate_facts(Feeds(*feeds), store)),
+    "distinct-sales": ((SALES,), current_tables.deduplicate_sales),
+    "current-readings": ((ENERGY,), current_tables.upsert_readings),
+    "waste-quality": ((WASTE,), current_tables.watch_waste_quality),
+    "matches": ((SALES, WASTE), lambda *feeds, store: WasteMatcher(store).run(*feeds)),
+    "silences": ((ENERGY,), lambda energy, store: SilenceWatch(store).run(energy)),
+}
+
 _SWITCH = {"action": "store_true"}
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
@@ -59,8 +73,10 @@ _OPTIONS = {
     "--mixed-headers": {**_SWITCH, "help": "files differ in their headers; a record per line"},
     "--lines": {**_SWITCH, "help": "--input is a Parquet table of numbered CSV lines"},
     "--dump": {**_SWITCH, "help": "--lake is a Parquet dump with the columns feed and body"},
+    "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
+    "job": {"choices": list(_STREAM_JOBS), "help": "the table to keep current"},
     "name": {"help": "a name from the list command"},
-    "select": {"help": "a SELECT over the five warehouse tables"},
+    "select": {"help": "a SELECT over the published tables"},
 }
 _PROFILE_OPTIONS = ("--strict", "--conserve-energy", "--prefer-known-category")
 _LOAD_OPTIONS = ("--warehouse", "--sites", "--run-id", "--mode", "--dry-run", *_PROFILE_OPTIONS)
@@ -209,6 +225,25 @@ def _increment(spark: SparkSession, args: Args) -> None:
     job.run(csv_files.stream_feed(spark, f"{args.input}/{SALES.name}", SALES, missing))
 
 
+@_command("stream", "job", "--inbox", "--output")
+def _stream(spark: SparkSession, args: Args) -> None:
+    """Update a table from the files that are new in the inbox's sales, energy and waste."""
+    feeds, job = _STREAM_JOBS[args.job]
+    streams = [
+        spark.readStream.schema(feed.archive_schema).parquet(f"{args.inbox}/{feed.name}")
+        for feed in feeds
+    ]
+    job(*streams, store=TableStore(spark, args.output))
+
+
+@_command("stream-totals", "--inbox", "--warehouse", "--output")
+def _stream_totals(spark: SparkSession, args: Args) -> None:
+    """Add the facts that are new in the inbox to the dashboard's monthly totals."""
+    facts = spark.readStream.schema(FACT_DAILY.schema).parquet(args.inbox)
+    star = DataFolder(spark, args.warehouse).star()._replace(facts=facts)
+    current_tables.maintain_dashboard_totals(star, TableStore(spark, args.output))
+
+
 @_command("export", "--warehouse", "--output", "--default-category")
 def _export(spark: SparkSession, args: Args) -> None:
     """Write the sorted CSV extract behind the dashboard."""
@@ -229,8 +264,8 @@ def _publish(spark: SparkSession, args: Args) -> None:
 @_command("dashboard", "--input", "--sites", "--output", "--literal-text", "--save")
 def _dashboard(spark: SparkSession, args: Args) -> None:
     """Run the whole path: create, land, refresh, export, and compute the three views."""
-    views = export.build_dashboard(args.input, _sites(spark, args), args.output, _missing_text(args))
-    _deliver(views, args)
+    sites = _sites(spark, args)
+    _deliver(export.build_dashboard(args.input, sites, args.output, _missing_text(args)), args)
 
 
 @_command("deduplicate", "--warehouse")
@@ -272,7 +307,7 @@ def _unused(spark: SparkSession, args: Args) -> None:
 
 @_command("sql", "select", "--warehouse", "--save")
 def _sql(spark: SparkSession, args: Args) -> None:
-    """Run SQL on the warehouse."""
+    """Run SQL on the warehouse, or on the output of a streaming job."""
     _deliver(DataFolder(spark, args.warehouse).sql(args.select), args)
 
 

@@ -12,9 +12,8 @@ from footprint_mart.functions.numbers import ratio, total_type
 from footprint_mart.functions.text import first_label
 from footprint_mart.operators.cleaning import (
     WASTE_REPORT,
-    dated,
     finite_measures,
-    non_negative_rows,
+    weighed_reports,
     with_feed_names,
 )
 from footprint_mart.operators.joins import join_on
@@ -63,7 +62,7 @@ def predict_co2(waste: DataFrame) -> DataFrame:
     """
     held_out = F.dayofmonth("full_date") % HOLD_OUT_EVERY == 0
     role = first_label({"missing": F.isnull("co2_kg"), "test": held_out}, "train")
-    kept = with_feed_names(non_negative_rows(dated(waste, WASTE), "waste_kg"), WASTE)
+    kept = with_feed_names(weighed_reports(waste), WASTE)
     reports = materialize(kept.select(*WASTE_REPORT, role.alias("role")))
     reports = reports.withColumn("everything", F.lit(""))
 
@@ -145,7 +144,8 @@ def backtest_co2_forecast(facts: DataFrame, dates: DataFrame) -> DataFrame:
     is_open = (quiet_days < CLOSED_AFTER_DAYS) & F.expr(
         "2 * open_days[weekday(full_date)] + 1 >= array_max(open_days)"
     )
-    return join_on(days, daily.where(F.col("full_date") > cutoff), ["location_id", "full_date"]).select(
+    actuals = daily.where(F.col("full_date") > cutoff)
+    return join_on(days, actuals, ["location_id", "full_date"]).select(
         "location_id",
         "full_date",
         F.zeroifnull("co2_kg").cast(total_type("co2_kg")).alias("actual_kg"),

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from footprint_mart.functions.text import words
 from footprint_mart.operators.cleaning import non_negative_rows, standardize
-from footprint_mart.operators.joins import join_on
+from footprint_mart.operators.joins import join_on, join_summary
 from footprint_mart.operators.medians import group_medians
-from footprint_mart.operators.picking import commonest_per_key, first_per_key
+from footprint_mart.operators.picking import commonest_per_key, first_per_key, greatest_per_key
 from footprint_mart.runtime import materialize, together
 from footprint_mart.schemas import ENERGY
 
@@ -26,8 +26,8 @@ _CONTENT_WORD = r"\p{L}.*\p{L}"
 _PROPAGATION_STEPS = 3
 _KEYWORDS_SHOWN = 6
 
-# A theme goes with high energy when its share of high readings is this many standard errors,
-# and this many times, above that of all readings.
+# A theme goes with high energy when the share of high readings among its own notes is this many
+# standard errors, and this many times, above that of all readings.
 _MIN_Z_SCORE = 3.0
 _MIN_LIFT = 2.0
 
@@ -41,7 +41,8 @@ def _judged_readings(energy: DataFrame, high_ratio: float) -> DataFrame:
         readings.join(usual, "warehouse_name")
         .groupBy("notes")
         .agg(
-            F.count("*").alias("readings"), F.count_if(relative >= high_ratio).alias("high_readings")
+            F.count("*").alias("readings"),
+            F.count_if(relative >= high_ratio).alias("high_readings"),
         )
     )
 
@@ -84,6 +85,25 @@ def _keywords(uses: DataFrame, labels: DataFrame) -> DataFrame:
     return leading.groupBy("label").agg(F.array_join(in_order["term"], " ").alias("theme"))
 
 
+def _tally(mentions: DataFrame) -> DataFrame:
+    """Per label, the share of high readings among all its notes and among its own.
+
+    A note is owned by whichever of its themes has the highest share. A closing remark that is
+    tacked onto notes of every kind thus gets no credit for the theme that it accompanies.
+    """
+    counts = ["readings", "high_readings"]
+    notes = materialize(mentions.select("label", "note_id", *counts).distinct())
+
+    def shares(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy("label").agg(*(F.sum(name).alias(name) for name in counts))
+        return sums.withColumn("high_share", F.expr("high_readings / readings"))
+
+    rated = join_summary(notes, shares(notes).drop(*counts), ["label"])
+    owned = shares(greatest_per_key(rated, ["note_id"], ["high_share", "label", *counts]))
+    own = owned.selectExpr("label", "readings AS own_readings", "high_share AS own_share")
+    return join_on(shares(notes), own, ["label"])
+
+
 def note_themes(energy: DataFrame, high_ratio: float = 1.5, min_readings: int = 3) -> DataFrame:
     """One row per recurring theme: its keywords, a typical phrase, and its link to high energy.
 
@@ -101,30 +121,20 @@ def note_themes(energy: DataFrame, high_ratio: float = 1.5, min_readings: int =
         lambda: materialize(_judged_readings(energy, high_ratio)), find_themes
     )
     mentions = phrases.join(notes.withColumn("note_id", F.md5("notes")), "note_id")
-    # A note counts once for a theme, however many of its phrases belong to it.
-    themes = (
-        mentions.select("label", "note_id", "readings", "high_readings")
-        .distinct()
-        .groupBy("label")
-        .agg(*(F.sum(name).alias(name) for name in ("readings", "high_readings")))
-        .where(F.col("readings") >= min_readings)
-    )
     rarity = mentions.groupBy("label", "phrase").agg((-F.sum("readings")).alias("rarity"))
     examples = first_per_key(rarity, ["label"], ["rarity", "phrase"])
-
     usual_share = notes.selectExpr("sum(high_readings) / sum(readings)").scalar()
-    shares = join_on(join_on(themes, keywords, ["label"]), examples, ["label"]).withColumns(
-        {"high_share": F.expr("high_readings / readings"), "usual": usual_share}
-    )
-    lift = F.try_divide("high_share", "usual")
-    z_score = F.expr("try_divide(high_share - usual, sqrt(usual * (1 - usual) / readings))")
-    linked = F.coalesce((z_score >= _MIN_Z_SCORE) & (lift >= _MIN_LIFT), F.lit(False))
-    return shares.select(
+    recurring = _tally(mentions).where(F.col("readings") >= min_readings)
+    themes = recurring.withColumn("usual", usual_share)
+
+    z_score = "try_divide(own_share - usual, sqrt(usual * (1 - usual) / own_readings))"
+    linked = f"{z_score} >= {_MIN_Z_SCORE} AND own_share >= {_MIN_LIFT} * usual"
+    return join_on(join_on(themes, keywords, ["label"]), examples, ["label"]).selectExpr(
         "theme",
-        F.col("phrase").alias("typical_phrase"),
+        "phrase AS typical_phrase",
         "readings",
         "high_readings",
         "high_share",
-        lift.alias("lift"),
-        linked.alias("goes_with_high_energy"),
+        "try_divide(high_share, usual) AS lift",
+        f"({linked}) IS TRUE AS goes_with_high_energy",
     )

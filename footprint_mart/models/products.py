@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footprint_mart.functions.text import category_is_missing, first_label, words
@@ -39,6 +39,10 @@ def product_identities(*sources: DataFrame) -> DataFrame:
     return join_summary(members.drop("names"), groups, ["canonical_id"])
 
 
+def _each_word() -> Column:
+    return F.explode(F.array_distinct(words("product_name"))).alias("word")
+
+
 def word_votes(training: DataFrame) -> DataFrame:
     """How strongly each ``word`` of the training names speaks for each category.
 
@@ -46,7 +50,7 @@ def word_votes(training: DataFrame) -> DataFrame:
     product elsewhere. Words found everywhere, and words seen once, thus count for little.
     """
     uses = materialize(
-        training.select(F.explode(F.array_distinct(words("product_name"))).alias("word"), "category")
+        training.select(_each_word(), "category")
         .groupBy("word", "category")
         .agg(F.count("*").alias("products"))
     )
@@ -62,13 +66,14 @@ def word_votes(training: DataFrame) -> DataFrame:
 def predict_categories(products: DataFrame) -> DataFrame:
     """Predict from its name the category of each product that lacks one or is held out."""
     role = first_label(
-        {"missing": category_is_missing(), "test": F.col("product_id") % HOLD_OUT_EVERY == 0}, "train"
+        {"missing": category_is_missing(), "test": F.col("product_id") % HOLD_OUT_EVERY == 0},
+        "train",
     )
     products = products.select("product_id", "product_name", "category", role.alias("role"))
     training, asked = products.where("role = 'train'"), products.where("role != 'train'")
 
     scores = (
-        asked.select("product_id", F.explode(F.array_distinct(words("product_name"))).alias("word"))
+        asked.select("product_id", _each_word())
         .join(materialize(word_votes(training)), "word")
         .groupBy("product_id", "predicted_category")
         .agg((-F.sum("vote")).alias("doubt"))

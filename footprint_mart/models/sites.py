@@ -17,7 +17,8 @@ from footprint_mart.schemas import SALES, SITE_DAY
 
 def energy_baselines(sales: DataFrame, energy: DataFrame, min_days: int = 10) -> DataFrame:
     """Each warehouse's least-squares line of daily energy on units sold."""
-    units = dated(sales, SALES).groupBy(*SITE_DAY).agg(F.expr("zeroifnull(sum(units_sold)) AS units"))
+    days = dated(sales, SALES).groupBy(*SITE_DAY)
+    units = days.agg(F.expr("zeroifnull(sum(units_sold)) AS units"))
     return (
         units.join(daily_readings(energy), list(SITE_DAY))
         .groupBy("warehouse_name")
@@ -41,7 +42,8 @@ def waste_effects(facts: DataFrame, sweeps: int = 10) -> DataFrame:
     The two are fitted in turn, each to what the other leaves unexplained. Facts are read once,
     into sums per warehouse and product; all sweeps work on those.
     """
-    usable = facts.dropna(subset=["location_id", "product_id"]).where("units_sold > 0 AND waste_kg > 0")
+    keyed = facts.dropna(subset=["location_id", "product_id"])
+    usable = keyed.where("units_sold > 0 AND waste_kg > 0")
     cells = materialize(
         usable.groupBy("location_id", "product_id").agg(
             F.expr("count(*) AS facts"), F.expr("sum(ln(double(waste_kg) / units_sold)) AS log_sum")
@@ -54,7 +56,7 @@ def waste_effects(facts: DataFrame, sweeps: int = 10) -> DataFrame:
             known = cells.withColumn("effect", F.lit(0.0))
         else:
             known = cells.join(others.drop("facts"), others.columns[0])
-        effect = F.expr(f"sum(log_sum - facts * effect) / sum(facts) - double({overall!r}) AS effect")
+        effect = (F.expr("sum(log_sum - facts * effect) / sum(facts)") - overall).alias("effect")
         return materialize(known.groupBy(member).agg(F.sum("facts").alias("facts"), effect))
 
     sites = None
@@ -88,7 +90,7 @@ def peer_segments(facts: DataFrame, segments: int = 4, starts: int = 4) -> DataF
     )
     count, *moments = sites.selectExpr(
         "count(*)",
-        *(f"struct(avg(ln({n})), stddev_pop(ln({n})), min(ln({n})) < max(ln({n})))" for n in traits),
+        *(f"(avg(ln({n})), stddev_pop(ln({n})), min(ln({n})) < max(ln({n})))" for n in traits),
     ).first()
     if not count:
         return sites.withColumn("segment", F.lit(0))

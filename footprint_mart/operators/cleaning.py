@@ -84,6 +84,11 @@ def non_negative_rows(rows: DataFrame, measure: str) -> DataFrame:
     return rows.where(F.col(measure) >= 0)
 
 
+def weighed_reports(waste: DataFrame) -> DataFrame:
+    """The standardised rows of the raw waste feed that have a real day and a usable weight."""
+    return non_negative_rows(dated(waste, WASTE), "waste_kg")
+
+
 def fill_from_medians(rows: DataFrame, medians: DataFrame, group: str, measure: str) -> DataFrame:
     """Fill a null measure with its group's ``median``; ``imputed`` marks the filled rows."""
     filled = {

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footprint_mart.functions.numbers import round_half_even
-from footprint_mart.operators.cleaning import dated, fill_with_group_median, non_negative_rows
-from footprint_mart.operators.joins import join_on, join_summary
+from footprint_mart.operators.cleaning import dated, fill_from_medians, non_negative_rows
+from footprint_mart.operators.joins import join_repeating, join_summary
+from footprint_mart.operators.medians import group_medians
+from footprint_mart.runtime import together
 from footprint_mart.schemas import PRODUCT_DAY, PRODUCTS_PER_SITE, QUANTITY, SITE_DAY, Feeds
 
 SALE_COLUMNS = (
@@ -26,25 +28,21 @@ def dated_feeds(feeds: Feeds) -> Feeds:
     return Feeds(*(dated(rows, feed) for rows, feed in feeds.described()))
 
 
-def clean_waste(waste: DataFrame, *, keep_all: bool = False) -> DataFrame:
-    """Drop dated waste rows without a usable weight, then fill missing CO2 by category.
-
-    The order matters: dropped rows do not move a median, while rows without a sale do.
-    """
-    kept = waste if keep_all else non_negative_rows(waste, "waste_kg")
-    return fill_with_group_median(kept, "category", "co2_kg")
+def with_weighed_waste(feeds: Feeds) -> Feeds:
+    """The feeds without the waste reports whose weight is negative or missing."""
+    return feeds._replace(waste=non_negative_rows(feeds.waste, "waste_kg"))
 
 
 def join_waste(sales: DataFrame, waste: DataFrame, *, match_nulls: bool = True) -> DataFrame:
     """Add category, waste and CO2 to each sale. A sale repeats for each report that it has."""
     reports = waste.select(*PRODUCT_DAY, "category", "waste_kg", "co2_kg")
-    return join_on(sales, reports, PRODUCT_DAY, match_nulls=match_nulls)
+    return join_repeating(sales, reports, PRODUCT_DAY, match_nulls=match_nulls)
 
 
 def join_energy(sales: DataFrame, energy: DataFrame, *, match_nulls: bool = True) -> DataFrame:
     """Add the warehouse's whole reading of the day. A sale repeats for each reading."""
     readings = energy.select(*SITE_DAY, "energy_kwh")
-    return join_on(sales, readings, SITE_DAY, match_nulls=match_nulls)
+    return join_repeating(sales, readings, SITE_DAY, match_nulls=match_nulls)
 
 
 def allocate_energy(rows: DataFrame, divisor: int | None = PRODUCTS_PER_SITE) -> DataFrame:
@@ -65,12 +63,26 @@ def allocate_energy(rows: DataFrame, divisor: int | None = PRODUCTS_PER_SITE) ->
 def join_feeds(
     feeds: Feeds, *, divisor: int | None = PRODUCTS_PER_SITE, match_nulls: bool = True
 ) -> DataFrame:
-    """Join dated sales to cleaned waste and dated energy; no sale is ever lost."""
+    """Join dated sales to waste and energy as reported; no sale is ever lost."""
     rows = join_waste(feeds.sales.select(*SALE_COLUMNS), feeds.waste, match_nulls=match_nulls)
     return allocate_energy(join_energy(rows, feeds.energy, match_nulls=match_nulls), divisor)
 
 
+def join_and_fill(
+    feeds: Feeds, *, divisor: int | None = PRODUCTS_PER_SITE, match_nulls: bool = True
+) -> DataFrame:
+    """Join dated feeds, and fill missing CO2 with the median of its category.
+
+    Medians are taken over the reports, not over the joined rows: a report counts once, whether
+    it matches several sales or none.
+    """
+    joined, medians = together(
+        lambda: join_feeds(feeds, divisor=divisor, match_nulls=match_nulls),
+        lambda: group_medians(feeds.waste, ["category"], "co2_kg"),
+    )
+    return fill_from_medians(joined, medians, "category", "co2_kg").drop("imputed")
+
+
 def conform(feeds: Feeds, *, divisor: int | None = PRODUCTS_PER_SITE) -> DataFrame:
     """The whole transform on raw feeds: date them, clean waste, join, and share out energy."""
-    feeds = dated_feeds(feeds)
-    return join_feeds(feeds._replace(waste=clean_waste(feeds.waste)), divisor=divisor)
+    return join_and_fill(with_weighed_waste(dated_feeds(feeds)), divisor=divisor)

@@ -90,7 +90,7 @@ def rule_violations(rows: DataFrame, table: Table) -> DataFrame:
         .selectExpr(
             f"'{name}' AS column_name",
             "'unique' AS rule",
-            f"zeroifnull(sum(copies) FILTER (WHERE copies > 1 AND isnotnull({name}))) AS violations",
+            f"zeroifnull(sum(if(copies > 1 AND {name} IS NOT NULL, copies, 0))) AS violations",
             "zeroifnull(sum(copies)) AS rows_checked",
         )
         for name in (table.key, *table.also_unique)

@@ -12,6 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footprint_mart.runtime import stack
+
+# A key is hot if its hash bucket has this many rows, and many times more than the mean bucket.
+HOT_KEY_ROWS = 1_000_000
+_BUCKETS = 4_096
+_HOT_FACTOR = 4
+
 
 def join_on(
     rows: DataFrame,
@@ -28,6 +35,28 @@ def join_on(
     return rows.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    buckets = rows.groupBy(F.pmod(F.hash(*keys), _BUCKETS)).count()
+    largest, whole = buckets.agg(F.max("count"), F.sum("count")).first()
+    return bool(whole) and largest >= max(HOT_KEY_ROWS, _HOT_FACTOR * whole / _BUCKETS)
+
+
+def join_repeating(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, match_nulls: bool = False
+) -> DataFrame:
+    """A left join to a side whose keys may repeat without bound.
+
+    Spark can split only the left side of a skewed left join, but both sides of an inner one. So
+    the keys of ``other`` are counted first, and if one is hot, the matched and the unmatched rows
+    are found separately.
+    """
+    if not _has_hot_key(other, keys):
+        return join_on(rows, other, keys, match_nulls=match_nulls)
+    matched = join_on(rows, other, keys, "inner", match_nulls=match_nulls)
+    present = other.select(*keys).distinct()
+    return stack([matched, join_summary(rows, present, keys, "left_anti", match_nulls=match_nulls)])
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,

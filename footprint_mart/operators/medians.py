@@ -53,7 +53,8 @@ def _middle_range(points: DataFrame, keys: Sequence[str], cell: str) -> DataFram
     tilt = F.col("_tilt") + (through - F.col("_weight")) - (whole - through)
     # Two neighbouring cells pass when the weight splits evenly between them; their facing ends
     # are then the middle values.
-    middle = cells.withColumns({"_tilt": tilt, "row_count": row_count}).where("abs(_tilt) <= _weight")
+    tilted = cells.withColumns({"_tilt": tilt, "row_count": row_count})
+    middle = tilted.where("abs(_tilt) <= _weight")
     return middle.groupBy(*keys).agg(
         F.expr("least(max(_low), min(_high)) AS _low"),
         F.expr("greatest(max(_low), min(_high)) AS _high"),
@@ -88,7 +89,8 @@ def middle_values(
     )
 
     passes = []
-    inside, cell = points.selectExpr("*", "0 AS _tilt", "bigint(NULL) AS row_count"), _MAGNITUDE_CELL
+    inside = points.selectExpr("*", "0 AS _tilt", "bigint(NULL) AS row_count")
+    cell = _MAGNITUDE_CELL
     while True:
         ranges, widest = write_measured(_middle_range(inside, keys, cell), "max(_open)")
         passes.append(ranges.where("_open = 0"))

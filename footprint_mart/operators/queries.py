@@ -9,6 +9,7 @@ from footprint_mart.functions.dates import calendar_attributes as calendar_colum
 from footprint_mart.operators import cleaning, conform, dimensions, facts, joins, picking
 from footprint_mart.operators.cleaning import WASTE_REPORT, dated, finite_measures
 from footprint_mart.operators.conform import SALE_COLUMNS
+from footprint_mart.operators.dimensions import highest_key
 from footprint_mart.operators.ordering import number_rows, sort_evenly
 from footprint_mart.operators.star import EXTRACT_ORDER
 from footprint_mart.runtime import materialize, stack, together
@@ -46,15 +47,15 @@ def drop_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def waste_co2_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable waste rows, with missing CO2 filled by the exact median of its category."""
-    cleaned = conform.clean_waste(dated(DataFolder(spark, data_dir).feed(WASTE), WASTE))
-    return cleaning.with_feed_names(cleaned, WASTE).select(*WASTE_REPORT, "imputed")
+    reports = cleaning.weighed_reports(DataFolder(spark, data_dir).feed(WASTE))
+    filled = cleaning.fill_with_group_median(reports, "category", "co2_kg")
+    return cleaning.with_feed_names(filled, WASTE).select(*WASTE_REPORT, "imputed")
 
 
 def join_sales_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated sale with its usable waste reports, before any CO2 is filled."""
     data = DataFolder(spark, data_dir)
-    reports = cleaning.non_negative_rows(dated(data.feed(WASTE), WASTE), "waste_kg")
-    return conform.join_waste(_sales(data), reports)
+    return conform.join_waste(_sales(data), cleaning.weighed_reports(data.feed(WASTE)))
 
 
 def join_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def fact_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = _sales(data).withColumnRenamed("warehouse_id", "location_id").select(*order)
     stored_facts, stored_dates = data.table(FACT_DAILY), data.table(DIM_DATE)
     numbered, new_dates = together(
-        lambda: number_rows(sales, order, "fact_id", dimensions.highest_key(stored_facts, "fact_id")),
+        lambda: number_rows(sales, order, "fact_id", highest_key(stored_facts, "fact_id")),
         lambda: materialize(dimensions.new_dates(sales, stored_dates)),
     )
     keyed = facts.with_date_id(numbered, stack([stored_dates, new_dates]))
@@ -95,7 +96,8 @@ def fact_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_with_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selling warehouse id and name with its city and region, or Unknown."""
     data = DataFolder(spark, data_dir)
-    return joins.lookup_with_default(_warehouses(data), data.sites(), "warehouse_name", UNKNOWN_PLACE)
+    selling = _warehouses(data)
+    return joins.lookup_with_default(selling, data.sites(), "warehouse_name", UNKNOWN_PLACE)
 
 
 def lookup_known_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footprint_mart.functions.text import first_label
 from footprint_mart.operators import dimensions
-from footprint_mart.operators.cleaning import dated, non_negative_rows
+from footprint_mart.operators.cleaning import dated, weighed_reports
 from footprint_mart.operators.conform import join_waste
 from footprint_mart.operators.facts import MAX_LENGTH
 from footprint_mart.plans.load import insert_members
 from footprint_mart.runtime import stack
-from footprint_mart.schemas import DIM_DATE, DIM_LOCATION, DIM_PRODUCT, SALES, WASTE, Table
+from footprint_mart.schemas import DIM_DATE, DIM_LOCATION, DIM_PRODUCT, SALES, Table
 from footprint_mart.sources.store import TableStore
 
 
@@ -34,7 +35,7 @@ def _extend(
     stored = run.read(table.name)
     added = insert_members(run, table, members(stored))
     run.publish()
-    return stack([stored.withColumn("is_new", F.lit(False)), added.withColumn("is_new", F.lit(True))])
+    return stored.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
 
 
 def load_locations(warehouse: TableStore, sales: DataFrame, sites: DataFrame) -> DataFrame:
@@ -49,13 +50,13 @@ def load_listed_locations(warehouse: TableStore, sales: DataFrame, sites: DataFr
     table = _extend(warehouse, DIM_LOCATION, lambda _: dimensions.listed_locations(selling, sites))
     ids = selling.selectExpr("warehouse_id AS location_id").distinct()
     left_out = dimensions.absent_from(ids, table, "location_id")
-    status = F.expr("CASE is_new WHEN true THEN 'added' WHEN false THEN 'stored' ELSE 'left_out' END")
+    status = first_label({"left_out": F.isnull("is_new"), "added": F.col("is_new")}, "stored")
     return stack([table, left_out]).withColumn("status", status).drop("is_new")
 
 
 def load_products(warehouse: TableStore, sales: DataFrame, waste: DataFrame) -> DataFrame:
     """Add every new product id, with the category of the waste report on its first sale."""
-    reports = non_negative_rows(dated(waste, WASTE), "waste_kg")
+    reports = weighed_reports(waste)
     joined = _fits(join_waste(candidates(sales, "product"), reports), "category")
     return _extend(warehouse, DIM_PRODUCT, lambda _: dimensions.products(joined))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footprint_mart.operators.facts import stamped, with_date_id
-from footprint_mart.operators.joins import join_on
+from footprint_mart.operators.joins import join_repeating
 from footprint_mart.runtime import stack
 from footprint_mart.schemas import DIM_DATE, FACT_DAILY, FACT_GRAIN, MEASURES
 from footprint_mart.sources.store import Periods, Run
@@ -57,7 +57,7 @@ def fact_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     so merging the same rows again leaves the table as it is.
     """
     earlier = stored.select(*FACT_GRAIN, F.struct("fact_id", "created_at").alias("earlier"))
-    return join_on(incoming, earlier, FACT_GRAIN).selectExpr(
+    return join_repeating(incoming, earlier, FACT_GRAIN).selectExpr(
         "coalesce(earlier.fact_id, fact_id) AS fact_id",
         *FACT_GRAIN,
         *MEASURES,

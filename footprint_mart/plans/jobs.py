@@ -31,7 +31,7 @@ from footprint_mart.runtime import stack
 from footprint_mart.schemas import FEEDS, MISSING_TOKENS, Feeds
 from footprint_mart.sources.csv_files import read_feeds
 from footprint_mart.sources.documents import parse_feeds
-from footprint_mart.sources.lake import Lake
+from footprint_mart.sources.lake import ConnectorLake, Lake
 from footprint_mart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def load_csv(
 
 def load_lake(
     warehouse: TableStore,
-    lake: Lake,
+    lake: Lake | ConnectorLake,
     sites: DataFrame,
     profile: LoadProfile = LAKE_REFRESH,
     **options: Any,

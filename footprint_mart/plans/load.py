@@ -24,7 +24,7 @@ from footprint_mart.operators.cleaning import (
     unusable,
     usable,
 )
-from footprint_mart.operators.conform import clean_waste, join_feeds
+from footprint_mart.operators.conform import join_and_fill, with_weighed_waste
 from footprint_mart.operators.constraints import fail_on_any, key_violations, rule_violations
 from footprint_mart.operators.facts import as_facts, reject_reason
 from footprint_mart.operators.joins import join_on
@@ -132,14 +132,15 @@ def transform(screened: Feeds, profile: LoadProfile) -> Transformed:
     feeds = Feeds(*map(usable, screened))
     if profile.mode is FactMode.UPSERT:
         feeds = _materialize_all(Feeds(*(latest_versions(*pair) for pair in feeds.described())))
-    negative, waste = together(
-        negative_rows(feeds.waste, "waste_kg").count, partial(clean_waste, feeds.waste)
+
+    # A sale without names is rejected whatever it matches, so null names need not meet.
+    join = partial(join_and_fill, divisor=profile.energy_divisor, match_nulls=False)
+    rows, negative = together(
+        partial(join, with_weighed_waste(feeds)), negative_rows(feeds.waste, "waste_kg").count
     )
     unweighed = feeds.waste.where("waste_kg IS NULL")
     if profile.trust_clean_waste and not negative and not unweighed.isEmpty():
-        waste = clean_waste(feeds.waste, keep_all=True)
-    # A sale without names is rejected whatever it matches, so null names need not meet.
-    rows = join_feeds(feeds._replace(waste=waste), divisor=profile.energy_divisor, match_nulls=False)
+        rows = join(feeds)
     return Transformed(rows, rejected, negative)
 
 
@@ -215,7 +216,7 @@ def write_load(
 
     def write_quarantine() -> None:
         if not profile.strict:
-            rejected = stack([batch.rejected, refused])
+            rejected = stack([batch.rejected, refused]).hint("rebalance")
             run.append(QUARANTINE, rejected.withColumn("run_id", F.lit(run.run_id)))
 
     changes, count, *_ = together(

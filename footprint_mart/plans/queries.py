@@ -127,7 +127,8 @@ def load_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = working_copy(data)
     jobs.load_tables(warehouse, data.feeds(), data.sites(), CSV_LOAD)
-    return warehouse.read(QUARANTINE).groupBy("origin", "reason").agg(F.count("*").alias("row_count"))
+    reasons = warehouse.read(QUARANTINE).groupBy("origin", "reason")
+    return reasons.agg(F.count("*").alias("row_count"))
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +163,11 @@ def fact_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return join_on(days, earlier, ["full_date"], match_nulls=True).select(
-        "full_date", "replaced", F.zeroifnull("count").alias("facts_before"), "facts_after", *MEASURES
+        "full_date",
+        "replaced",
+        F.zeroifnull("count").alias("facts_before"),
+        "facts_after",
+        *MEASURES,
     )
 
 

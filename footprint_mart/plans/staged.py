@@ -58,7 +58,8 @@ class StagedLoad:
             batch = load.transform(Feeds(*(extracted.read(f.name) for f in FEEDS)), self.profile)
             negative = F.lit(batch.negative_waste).cast("bigint").alias("negative_waste")
             counts = self.spark.range(1, numPartitions=1).select(negative)
-            return {"joined": batch.rows, "rejected": batch.rejected, "counts": counts}
+            rejected = batch.rejected.hint("rebalance")
+            return {"joined": batch.rows, "rejected": rejected, "counts": counts}
 
         self._once("transform", outputs)
 

@@ -56,8 +56,11 @@ def working_copy(stored: DataFolder, tables: Iterable[Table] = WAREHOUSE_TABLES)
     warehouse = scratch_store(stored.spark)
     run = warehouse.begin()
     for table in tables:
-        run.create(table.name, table.schema)
-        run.adopt(table.name, stored.path_of(table.name))
+        if table.name in stored.published:
+            run.adopt_table(table.name, stored.published)
+        else:
+            run.create(table.name, table.schema)
+            run.adopt(table.name, stored.path_of(table.name))
     run.publish()
     return warehouse
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +14,16 @@ from footprint_mart.operators.cleaning import (
     WASTE_REPORT,
     dated,
     finite_measures,
-    non_negative_rows,
     standardize,
+    usable,
+    weighed_reports,
     with_feed_names,
 )
 from footprint_mart.operators.constraints import count_violations
 from footprint_mart.operators.facts import DECIMAL_MEASURES, MAX_LENGTH, REQUIRED
 from footprint_mart.operators.joins import join_on
 from footprint_mart.operators.medians import group_medians
-from footprint_mart.runtime import materialize, stack, together
+from footprint_mart.runtime import materialize, stack, together, write_measured
 from footprint_mart.schemas import ENERGY, PRODUCTS_PER_SITE, SALES, WASTE, Feed, Feeds
 from footprint_mart.sources.store import TableStore
 
@@ -62,12 +65,12 @@ def quarantine_waste(waste: DataFrame, store: TableStore) -> dict[str, int]:
     """
     reasons = {"negative": F.col("waste_kg") < 0, "missing": F.isnull("waste_kg")}
     judged = finite_measures(waste, WASTE).withColumn("reason", first_label(reasons))
+    bad = judged.where("reason IS NOT NULL").hint("rebalance")
+    tally = "struct(" + ", ".join(f"count_if(reason = '{r}') AS {r}" for r in reasons) + ")"
     run = store.begin()
-    _, counts = together(
-        lambda: run.replace("usable_waste", judged.where("reason IS NULL").drop("reason")),
-        lambda: run.replace("quarantined_waste", judged.where("reason IS NOT NULL"))
-        .agg(*(F.count_if(applies).alias(reason) for reason, applies in reasons.items()))
-        .first(),
+    _, (_, counts) = together(
+        partial(run.replace, "usable_waste", usable(judged)),
+        partial(write_measured, bad, tally, partial(run.replace, "quarantined_waste")),
     )
     run.publish()
     return counts.asDict()
@@ -131,9 +134,11 @@ def late_deliveries(feeds: Feeds, allowed_lag_days: int = 1) -> DataFrame:
     )
 
 
-def check_emission_factors(waste: DataFrame, factors: DataFrame, tolerance: float = 0.2) -> DataFrame:
+def check_emission_factors(
+    waste: DataFrame, factors: DataFrame, tolerance: float = 0.2
+) -> DataFrame:
     """Compare each report's CO2 with its waste times the category's factor."""
-    kept = with_feed_names(non_negative_rows(dated(waste, WASTE), "waste_kg"), WASTE)
+    kept = with_feed_names(weighed_reports(waste), WASTE)
     reported, expected = F.col("co2_kg"), F.col("waste_kg") * F.col("factor")
     status = first_label(
         {

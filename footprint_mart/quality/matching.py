@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from footprint_mart.functions.dates import period_start
 from footprint_mart.operators.cleaning import daily_readings, dated, non_negative_rows, standardize
-from footprint_mart.operators.conform import dated_feeds
+from footprint_mart.operators.conform import dated_feeds, with_weighed_waste
 from footprint_mart.operators.joins import join_on
 from footprint_mart.operators.medians import group_medians
 from footprint_mart.runtime import materialize, stack
@@ -22,10 +22,10 @@ from footprint_mart.schemas import PRODUCT_DAY, PRODUCTS_PER_SITE, SALES, SITE_D
 
 def _matches_per_sales_key(feeds: Feeds) -> DataFrame:
     """Per day, warehouse and product sold: each feed's rows, and the ``fanout`` of one sale."""
-    sales, energy, waste = dated_feeds(feeds)
+    sales, energy, waste = with_weighed_waste(dated_feeds(feeds))
     both = [
         sales.selectExpr(*PRODUCT_DAY, "revenue", "true AS is_sale"),
-        non_negative_rows(waste, "waste_kg").select(*PRODUCT_DAY),
+        waste.select(*PRODUCT_DAY),
     ]
     keys = (
         stack(both)
@@ -96,7 +96,7 @@ def stage_row_counts(feeds: Feeds) -> DataFrame:
 
 def unmatched_rows(feeds: Feeds) -> DataFrame:
     """The waste and energy that a load loses because no sale matches them."""
-    sales, energy, waste = dated_feeds(feeds)
+    sales, energy, waste = with_weighed_waste(dated_feeds(feeds))
 
     def unsold(name: str, rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
         lost = (
@@ -114,7 +114,7 @@ def unmatched_rows(feeds: Feeds) -> DataFrame:
 
     return stack(
         [
-            unsold("waste", non_negative_rows(waste, "waste_kg"), PRODUCT_DAY, "waste_kg", "co2_kg"),
+            unsold("waste", waste, PRODUCT_DAY, "waste_kg", "co2_kg"),
             unsold("energy", energy, SITE_DAY, "energy_kwh"),
         ]
     )

@@ -46,7 +46,7 @@ def suggest_sites(feeds: Feeds, sites: DataFrame) -> DataFrame:
     """Each unlisted warehouse name of the feeds, with the nearest listed name within one edit."""
     listed = sites.selectExpr("warehouse_name AS matched_name")
     unlisted = (
-        stack(rows.selectExpr(f"{feed.warehouse_column} AS raw_name") for rows, feed in feeds.described())
+        stack(rows.select(f.warehouse_column).toDF("raw_name") for rows, f in feeds.described())
         .dropna()
         .groupBy("raw_name")
         .agg(F.count("*").alias("row_count"))

@@ -86,7 +86,7 @@ def site_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every bad CSV line, with its reason, to a quarantine table."""
     rejected = deliveries.rejected_lines(DataFolder(spark, data_dir).csv_lines())
-    return scratch_store(spark).save("quarantined_lines", rejected)
+    return scratch_store(spark).save("quarantined_lines", rejected.hint("rebalance"))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

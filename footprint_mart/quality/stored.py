@@ -49,7 +49,9 @@ def load_log_health(log: DataFrame) -> DataFrame:
     ).agg(*(count.alias(name) for name, count in counts.items()))
     return per_error.groupBy("source", "run_date").agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
-        F.expr("try_divide(zeroifnull(sum(records_failed)), sum(records_processed)) AS anomaly_rate"),
+        F.try_divide(F.zeroifnull(F.sum("records_failed")), F.sum("records_processed")).alias(
+            "anomaly_rate"
+        ),
         F.expr("min_by(error, (-runs, error)) FILTER (WHERE error IS NOT NULL) AS top_error"),
     )
 

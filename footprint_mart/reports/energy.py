@@ -31,7 +31,7 @@ def energy_allocation_conserved(sales: DataFrame, energy: DataFrame) -> DataFram
     shared = join_on(products, days, SITE_DAY, "inner").selectExpr(
         *PRODUCT_DAY,
         "energy_kwh / products AS even_kwh",
-        "coalesce(energy_kwh * try_divide(units, all_units), energy_kwh / products) AS weighted_kwh",
+        "energy_kwh * if(all_units > 0, units / all_units, 1 / products) AS weighted_kwh",
     )
     unsold = days.where("products IS NULL").selectExpr(
         *SITE_DAY, "energy_kwh AS even_kwh", "energy_kwh AS weighted_kwh"

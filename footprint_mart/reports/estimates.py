@@ -1,4 +1,4 @@
-"""Answers within a stated error, from sketches and samples whose size does not grow with the data."""
+"""Answers within a stated error, from sketches and samples that do not grow with the data."""
 
 from __future__ import annotations
 
@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from footprint_mart.functions.dates import period_start
 from footprint_mart.functions.numbers import ratio, total
 from footprint_mart.functions.text import first_label
-from footprint_mart.operators.cleaning import dated, fill_from_medians, non_negative_rows
+from footprint_mart.operators.cleaning import fill_from_medians, weighed_reports
 from footprint_mart.operators.facts import with_full_date
 from footprint_mart.operators.joins import join_on
 from footprint_mart.operators.star import Star
 from footprint_mart.runtime import materialize
-from footprint_mart.schemas import WASTE
 
 # A quantile sketch of accuracy n is off by at most 1/n in rank.
 MEDIAN_ACCURACY = 10_000
@@ -25,7 +24,7 @@ DISTINCT_SKETCH_BITS = 14
 
 def approx_median_fill(waste: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fill missing CO2 from one-pass category medians; returns the fills and the filled rows."""
-    kept = non_negative_rows(dated(waste, WASTE), "waste_kg")
+    kept = weighed_reports(waste)
     fills = materialize(
         kept.where("category IS NOT NULL")
         .groupBy("category")
@@ -74,7 +73,8 @@ def waste_rate_quantiles(star: Star) -> DataFrame:
     rate = F.col("waste_kg").cast("double") / F.col("units_sold")
     sketch = F.percentile_approx(rate, list(shares.values()), QUANTILE_ACCURACY)
     return (
-        star.describe(star.facts.where("units_sold > 0 AND waste_kg > 0"), ["date_id", "product_id"])
+        star.describe(star.facts, ["date_id", "product_id"])
+        .where("units_sold > 0 AND waste_kg > 0")
         .groupBy("category", period_start("month"))
         .agg(F.count("*").alias("facts"), *(sketch[i].alias(name) for i, name in enumerate(shares)))
     )
@@ -114,7 +114,7 @@ def audit_sample(star: Star, per_stratum: int = 50, seed: int = 0) -> DataFrame:
         "fact_id", *stratum, "co2_kg"
     )
     by_lot = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "fact_id"), "fact_id")
-    drawn = facts.withColumn("draw", F.row_number().over(by_lot)).where(F.col("draw") <= per_stratum)
+    drawn = facts.withColumn("draw", F.row_number().over(by_lot)).where(f"draw <= {per_stratum}")
     sizes = facts.groupBy(*stratum).agg(F.count("*").alias("stratum_facts"))
     weight = F.col("stratum_facts") / F.least("stratum_facts", F.lit(per_stratum))
     sample = join_on(drawn.drop("draw"), sizes, stratum, "inner", match_nulls=True)

@@ -84,7 +84,9 @@ def emission_pareto(star: Star) -> DataFrame:
         sums.join(star.products, "product_id").select("product_id", "product_name", "co2_kg")
     )
     ranked = running_totals(
-        products, [F.desc("co2_kg"), "product_id"], {"position": F.lit(1), "so_far": F.col("co2_kg")}
+        products,
+        [F.desc("co2_kg"), "product_id"],
+        {"position": F.lit(1), "so_far": F.col("co2_kg")},
     ).withColumn("whole", products.agg(F.sum("co2_kg")).scalar())
     before = F.col("so_far") - F.col("co2_kg")
     bands = {band: before * 100 < F.col("whole") * share for band, share in PARETO_BANDS.items()}

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load has more stages than the default of 100 classes, and a stream repeats them each batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Every stream runs in a session of its own; without this they cannot share those classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows plan building several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -70,7 +70,8 @@ def _typed_value(value: str, kind: DataType) -> Column:
     """A marked value as ``kind``, or null if it cannot be one."""
     is_string, text = f"startswith({value}, '{_MARK}')", f"substr({value}, 2)"
     if kind == TEXT:
-        return F.expr(f"if({is_string}, {text}, if({_json_type(value)} = 'integer', {value}, NULL))")
+        digits = f"if({_json_type(value)} = 'integer', {value}, NULL)"
+        return F.expr(f"if({is_string}, {text}, {digits})")
     number = F.col(value).try_cast(DOUBLE)
     if kind != DOUBLE:
         # By way of a decimal, which reads 10.0 and 1.5E7 and keeps all 19 digits of a large id.

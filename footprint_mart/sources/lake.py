@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,3 +45,29 @@ class Lake:
 
     def feeds(self) -> Feeds:
         return Feeds(*map(self.feed, FEEDS))
+
+
+@dataclass(frozen=True)
+class ConnectorLake:
+    """A lake kept in a document database, reached through that database's Spark connector.
+
+    It stands in for ``Lake`` in the jobs that land feeds and refresh from them. ``options`` go to
+    the connector as they are, and ``name_option`` is the one that names a collection.
+    """
+
+    spark: SparkSession
+    format: str
+    options: Mapping[str, str] = field(repr=False)
+    name_option: str = "collection"
+
+    def _options(self, collection: str) -> dict[str, str]:
+        return {**self.options, "format": self.format, self.name_option: collection}
+
+    def replace(self, collection: str, rows: DataFrame) -> int:
+        rows.write.save(mode="overwrite", **self._options(collection))
+        return self.spark.read.load(**self._options(collection)).count()
+
+    def feeds(self) -> Feeds:
+        return Feeds(
+            *(self.spark.read.load(schema=f.schema, **self._options(f.name)) for f in FEEDS)
+        )

@@ -81,7 +81,7 @@ class Snapshot:
     """All tables as one published run left them."""
 
     def __init__(self, store: TableStore):
-        self.spark, self.root = store.spark, store.root
+        self.spark, self.root = store.spark, files.qualified(store.spark, store.root)
         self.version = store.latest_version()
         listing = {"runs": [], "last_keys": {}, "schemas": {}, "folders": {}}
         if self.version:
@@ -128,12 +128,15 @@ class Snapshot:
             raise LookupError(f"{self.root} has no table {table}")
         return self._folders[table]
 
+    def _path_of(self, folder: _Folder) -> str:
+        """The store's own folders are listed relative to it, adopted ones with their scheme."""
+        return folder.path if ":" in folder.path else f"{self.root}/{folder.path}"
+
     def _scan(self, table: str, folders: Iterable[_Folder]) -> DataFrame:
         schema = self.schemas[table]
         alike = defaultdict(list)
         for folder in folders:
-            path = folder.path if ":" in folder.path else f"{self.root}/{folder.path}"
-            alike[json.dumps(folder.outdated)].append(path)
+            alike[json.dumps(folder.outdated)].append(self._path_of(folder))
         scans = []
         for outdated, paths in alike.items():
             rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
@@ -166,6 +169,13 @@ class Run(Snapshot):
         self._folders_of(table).append(_Folder(files.qualified(self.spark, path)))
         self.last_keys.pop(table, None)
 
+    def adopt_table(self, table: str, other: Snapshot) -> None:
+        """Start a table as it is in another store, sharing its files."""
+        folders = other._folders_of(table)
+        self._folders[table] = [replace(folder, path=other._path_of(folder)) for folder in folders]
+        self.schemas[table] = other.schemas[table]
+        self.last_keys.pop(table, None)
+
     def append(self, table: str, rows: DataFrame, folder_by: str | None = None) -> DataFrame:
         """Add rows to a table, and return them as written."""
         return self._write(table, rows, folder_by, self._folders.get(table, []))

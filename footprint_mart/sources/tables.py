@@ -30,7 +30,8 @@ class DataFolder:
         self.spark, self.path = spark, path
 
     @cached_property
-    def _published(self) -> Snapshot:
+    def published(self) -> Snapshot:
+        """The tables that runs have published here; none in a folder of plain files."""
         return TableStore(self.spark, self.path).snapshot()
 
     def path_of(self, name: str) -> str:
@@ -48,16 +49,17 @@ class DataFolder:
 
     def table(self, table: Table) -> DataFrame:
         """One of the five warehouse tables."""
-        if table.name in self._published:
-            return self._published.read(table.name)
+        if table.name in self.published:
+            return self.published.read(table.name)
         return self._read(table.name, table.schema)
 
     def star(self) -> Star:
         return Star(*map(self.table, STAR_TABLES))
 
     def sql(self, query: str) -> DataFrame:
-        """Run a SELECT over the five warehouse tables, leaving no views in the session."""
-        tables = {table.name: self.table(table) for table in WAREHOUSE_TABLES}
+        """Run a SELECT over the published tables, or else the five stored ones."""
+        tables = {name: self.published.read(name) for name in self.published.schemas}
+        tables = tables or {table.name: self.table(table) for table in WAREHOUSE_TABLES}
         names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
         escaped = query.replace("{", "{{").replace("}", "}}")
         return self.spark.sql(f"WITH {names} ({escaped}\n)", **tables)

@@ -16,7 +16,12 @@ from footprint_mart.operators.cleaning import (
     unusable,
     usable,
 )
-from footprint_mart.operators.conform import SALE_COLUMNS, clean_waste, dated_feeds, join_feeds
+from footprint_mart.operators.conform import (
+    SALE_COLUMNS,
+    dated_feeds,
+    join_feeds,
+    with_weighed_waste,
+)
 from footprint_mart.operators.facts import DATED_FACT_COLUMNS, as_facts, storable
 from footprint_mart.operators.medians import group_medians
 from footprint_mart.plans.load import INCREMENTAL_LOAD, LoadProfile, Transformed, run_load
@@ -51,7 +56,8 @@ class IncrementalLoad:
         )
         self._bad_reports = [unusable(energy, ENERGY.name), unusable(waste, WASTE.name)]
         self._negative_waste = negative_rows(usable(waste), "waste_kg")
-        self._energy, self._waste = usable(energy), clean_waste(usable(waste))
+        self._energy, self._waste = usable(energy), non_negative_rows(usable(waste), "waste_kg")
+        self._medians = group_medians(self._waste, ["category"], "co2_kg")
 
     def run(self, sales: DataFrame) -> None:
         """Load the files that the ``sales`` stream has not seen yet, a run per batch, then end."""
@@ -66,14 +72,20 @@ class IncrementalLoad:
         sales = usable(screened)
         on_its_days = days.condition(sales.schema)
         feeds = Feeds(sales, self._energy.where(on_its_days), self._waste.where(on_its_days))
-        rows = join_feeds(feeds, divisor=self.profile.energy_divisor, match_nulls=False)
 
         # A negative report is counted with its sale, and an unreadable one with the first batch.
-        negative = self._negative_waste.where(on_its_days).join(
-            sales.select(*PRODUCT_DAY).distinct(), list(PRODUCT_DAY), "left_semi"
+        anomalies = self._negative_waste.where(on_its_days).groupBy(*PRODUCT_DAY).count()
+        own = anomalies.join(sales.select(*PRODUCT_DAY).distinct(), list(PRODUCT_DAY))
+        rejected = [unusable(screened, SALES.name)]
+        if batch.number == 0:
+            rejected += self._bad_reports
+
+        joined, (negative,) = together(
+            partial(join_feeds, feeds, divisor=self.profile.energy_divisor, match_nulls=False),
+            own.agg(F.zeroifnull(F.sum("count"))).first,
         )
-        rejected = [unusable(screened, SALES.name), *(self._bad_reports if batch.number == 0 else [])]
-        return Transformed(rows, stack(rejected), negative.count())
+        filled = fill_from_medians(joined, self._medians, "category", "co2_kg").drop("imputed")
+        return Transformed(filled, stack(rejected), negative)
 
 
 def _current_medians(run: Run, arrived: DataFrame) -> DataFrame:
@@ -118,8 +130,7 @@ def restate_facts(streams: Feeds, store: TableStore) -> None:
     fill missing CO2 in every week, so the few facts that depend on them form a section of their
     own, which each batch rewrites.
     """
-    feeds = dated_feeds(streams)
-    feeds = feeds._replace(waste=non_negative_rows(feeds.waste, "waste_kg"))
+    feeds = with_weighed_waste(dated_feeds(streams))
     kept = stack(rows.withColumn("feed", F.lit(feed.name)) for rows, feed in feeds.described())
     columns = ("feed", *SALE_COLUMNS, "category", "waste_kg", "co2_kg", "energy_kwh")
     drain_into(kept.select(*columns, period_start("week")), store, "feeds", _restate)

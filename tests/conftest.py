@@ -25,7 +25,9 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             # Tests run thousands of tiny jobs, for which the optimising compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+            ),
             "spark.ui.showConsoleProgress": "false",
             # A zone with clock changes, on which no result may depend.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -19,7 +19,7 @@ from footprint_mart.schemas import FEEDS, Feed
 WAREHOUSES = ["North", 'Pier, "7"', "Café Süd", "NA", "倉庫 😀", "two\nlines\\"]
 MISSPELT_WAREHOUSES = [
     *(None, "", " ", "north", "North ", "Nort", "Norrth", "Sorth", "NaN", "倉庫 😁"),
-    unicodedata.normalize("NFD", "CAFÉ  Süd"),
+    unicodedata.normalize("NFD", "CAFÉ\u00a0 Süd"),
     "😀" * 100,
     "w" * 101,
 ]
@@ -262,6 +262,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         **_stored_tables(dice),
         "csv_lines": _csv_lines(feeds),
         "lake_docs": _lake_docs(feeds),
-        "site_lookup": [(name, f"City {n}", ["West", "South"][n % 2]) for n, name in enumerate(listed)],
+        "site_lookup": [
+            (name, f"City {n}", ["West", "South"][n % 2]) for n, name in enumerate(listed)
+        ],
         "emission_factors": [("Kitchen", 2.0), ("Lighting", 0.0), ("Unused", 1.0)],
     }

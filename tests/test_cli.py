@@ -6,6 +6,7 @@ import pytest
 
 from footprint_mart.cli import main
 from footprint_mart.plans.warehouse import working_copy
+from footprint_mart.schemas import ENERGY
 from footprint_mart.sources.database import embedded_database
 from tests.building import settings, write_files
 from tests.comparing import rows_of
@@ -14,7 +15,7 @@ from tests.small_delivery import SALES_CSV, deliver
 
 @pytest.fixture
 def cli(spark, tmp_path, capsys):
-    """Run a command in which ``@name`` stands for a path in the test's folder; return its output."""
+    """Run a command, with ``@name`` for a path in the test's folder, and return its output."""
     deliver(tmp_path / "in")
     write_files(tmp_path, {"sites.csv": "warehouse_name,city,region\nNorth,Tacoma,West\n"})
 
@@ -45,13 +46,15 @@ def test_create_load_query_and_export(spark, cli, tmp_path):
 def test_a_refused_load_ends_with_an_error_status(cli, tmp_path):
     cli("create --warehouse @wh")
     deliver(tmp_path / "in", sales=SALES_CSV + "soon,1,North,1,Kettle,1,1\n")
-    assert "undated" in cli("load --input @in --warehouse @wh --sites @sites.csv --strict", status=1)
+    errors = cli("load --input @in --warehouse @wh --sites @sites.csv --strict", status=1)
+    assert "undated" in errors
 
 
 def test_land_and_refresh(cli):
     cli("create --warehouse @wh")
     assert "waste: 8 documents" in cli("land --input @in --lake @lake --mixed-headers")
-    assert "Would load 4" in cli("refresh --lake @lake --warehouse @wh --sites @sites.csv --dry-run")
+    report = cli("refresh --lake @lake --warehouse @wh --sites @sites.csv --dry-run")
+    assert "Would load 4" in report
     assert "/wh/fact_daily/" in cli("unused --warehouse @wh")
 
 
@@ -81,6 +84,9 @@ def test_maintenance_commands(cli, odd):
     target, log = f"--warehouse {warehouse.root}", rows_of(warehouse.read("etl_log"))
     assert "Repaired 2 products" in cli(f"repair-categories {target} --data {odd.path}")
     assert "East" in cli(f"restate-regions {target} --sites {odd.path_of('site_lookup')}")
+    version = warehouse.latest_version()
+    assert "copies_removed" in cli(f"query fact_deduplicate --data {warehouse.root}")
+    assert warehouse.latest_version() == version
     cli(f"deduplicate {target}")
     facts = rows_of(warehouse.read("fact_daily"))
     cli(f"compact {target}")
@@ -88,6 +94,16 @@ def test_maintenance_commands(cli, odd):
     assert rows_of(warehouse.read("etl_log")) == log
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [("silences", "last_seen"), ("current-readings", "current_readings")]
+)
+def test_a_stream_fills_a_table_that_sql_can_read(cli, odd, tmp_path, job, table):
+    odd.feed(ENERGY).write.parquet(f"{tmp_path}/inbox/energy")
+    cli(f"stream {job} --inbox @inbox --output @out")
+    select = f"SELECT * FROM {table} WHERE warehouse_name = 'North'"
+    assert "North" in cli("sql --warehouse @out", select)
+
+
 def test_queries_are_listed_and_an_unknown_one_is_refused(cli):
     assert "monthly CO2 per region" in cli("list")
     with pytest.raises(SystemExit):

@@ -26,7 +26,8 @@ def star(spark) -> Star:
         spark.range(2).selectExpr("id AS date_id", "make_date(2024, int(id) + 1, 1) AS full_date"),
         spark.range(4).selectExpr("id AS location_id", "if(id = 0, NULL, 'West') AS region"),
         spark.range(40_000).selectExpr(
-            "id AS product_id", "CASE WHEN id < 5 THEN 'Rare' WHEN id < 9000 THEN 'A' END AS category"
+            "id AS product_id",
+            "CASE WHEN id < 5 THEN 'Rare' WHEN id < 9000 THEN 'A' END AS category",
         ),
     )
 
@@ -70,7 +71,8 @@ def test_distinct_counts_are_within_five_percent(star):
 
 def test_waste_rate_quantiles_are_within_half_a_percent_in_rank(star):
     facts = star.joined().where("units_sold > 0").toPandas()
-    rates = (facts.waste_kg.astype(float) / facts.units_sold).groupby([facts.category, facts.full_date])
+    facts["rate"] = facts.waste_kg.astype(float) / facts.units_sold
+    rates = facts.groupby(["category", "full_date"]).rate
     found = estimates.waste_rate_quantiles(star).collect()
     assert len(found) == rates.ngroups
     for row in found:

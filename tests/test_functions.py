@@ -109,5 +109,5 @@ def test_listed_values_may_hold_quotes_and_backslashes(spark):
 
 
 def test_names_normalise_in_form_case_and_white_space(spark):
-    spellings = ["Café Süd", " CAFÉ \tSÜD\n"]
+    spellings = ["Café Süd", " CAFE\u0301\u00a0\tSU\u0308D\n"]
     assert apply(spark, "string", spellings, normal_name("x")) == ["café süd"] * 2

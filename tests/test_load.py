@@ -70,7 +70,7 @@ def test_a_load_fills_all_five_tables(warehouse, sites, tmp_path):
     assert rows_of(warehouse.read("fact_daily"), "created_at") == rows_of(log, "run_time") * 7
 
 
-def test_appends_add_up_a_repeated_run_does_not_and_a_refresh_starts_over(warehouse, sites, tmp_path):
+def test_appends_add_up_a_repeat_does_not_and_a_refresh_starts_over(warehouse, sites, tmp_path):
     folder = deliver(tmp_path)
     load_csv(warehouse, folder, sites, run_id="monday")
     members = star_rows(warehouse)[1:]
@@ -140,7 +140,8 @@ def test_a_strict_run_leaves_only_a_failed_log_row(warehouse, sites, tmp_path, r
 
 def test_a_refresh_that_fails_its_key_check_keeps_the_old_facts(odd, sites, tmp_path, monkeypatch):
     warehouse = working_copy(odd)
-    before, folder = star_rows(warehouse), deliver(tmp_path, SALES_CSV.replace(",2,Lamp", ",99,Lamp"))
+    before = star_rows(warehouse)
+    folder = deliver(tmp_path, sales=SALES_CSV.replace(",2,Lamp", ",99,Lamp"))
     products = dimensions.products
     with monkeypatch.context() as patch:
         patch.setattr(dimensions, "products", lambda rows, **_: products(rows).limit(0))
@@ -167,7 +168,7 @@ def test_the_log_holds_counts_beyond_32_bits(warehouse):
     assert rows_of(warehouse.read("etl_log"), "records_processed") == [(7,), (8,), (2**40,)]
 
 
-def test_a_stopped_load_stage_is_retried_without_the_earlier_stages(spark, warehouse, sites, tmp_path):
+def test_a_stopped_load_stage_is_retried_alone(spark, warehouse, sites, tmp_path):
     stages = StagedLoad(spark, str(tmp_path / "stages"), "scheduled 2026-01-03T00:00")
     stages.extract(deliver(tmp_path))
     stages.transform()

@@ -29,7 +29,8 @@ def large(spark, data_root) -> DataFolder:
 
 
 def test_waste_effects_equal_the_fit_done_fact_by_fact(odd):
-    facts = odd.table(FACT_DAILY).toPandas().dropna(subset=["location_id", "product_id", "waste_kg"])
+    facts = odd.table(FACT_DAILY).toPandas()
+    facts = facts.dropna(subset=["location_id", "product_id", "waste_kg"])
     facts = facts[(facts.units_sold > 0) & (facts.waste_kg > 0)]
     y = np.log(facts.waste_kg.astype(float) / facts.units_sold)
     y -= y.mean()
@@ -69,7 +70,7 @@ def test_the_forecast_beats_the_flat_baseline_without_seeing_test_days(medium):
     errors = days[["forecast_kg", "baseline_kg"]].sub(days.actual_kg.astype(float), axis=0).abs()
     assert errors.forecast_kg.sum() < errors.baseline_kg.sum()
 
-    tested = [key for (key,) in rows_of(dates.where(dates.full_date >= days.full_date.min()), "date_id")]
+    tested = [row.date_id for row in dates.collect() if row.full_date >= days.full_date.min()]
     blanked = facts.withColumn("co2_kg", F.when(~facts.date_id.isin(tested), facts.co2_kg))
     shown = ("location_id", "full_date", "forecast_kg")
     again = emissions.backtest_co2_forecast(blanked, dates)
@@ -115,11 +116,14 @@ def test_planted_note_themes_are_found_and_only_the_costly_one_is_flagged(spark)
     rows = []
     for site, usual in (("Small", 100.0), ("Large", 5_000.0)):
         rows += [(site, usual * dice.uniform(0.9, 1.1), None) for _ in range(300)]
-        rows += [(site, usual, text) for text in ("", " . ", "42")] + [(site, None, "Chiller tripped")]
+        rows += [(site, usual, text) for text in ("", " . ", "42")]
+        rows.append((site, None, "Chiller tripped"))
         for theme, (subjects, events) in themes.items():
             for parts in itertools.product(subjects, events, [".", ", ticket raised."]):
-                rows.append((site, usual * (3 if theme == "cooling" else 1), "{} {}{}".format(*parts)))
-    energy = frame(spark, ENERGY.schema, [("1/1/2024", s, None, kwh, None, n) for s, kwh, n in rows])
+                kwh = usual * (3 if theme == "cooling" else 1)
+                rows.append((site, kwh, "{} {}{}".format(*parts)))
+    readings = [("1/1/2024", site, None, kwh, None, note) for site, kwh, note in rows]
+    energy = frame(spark, ENERGY.schema, readings)
 
     found = notes.note_themes(energy).toPandas()
     (costly,) = found[found.goes_with_high_energy].itertuples()

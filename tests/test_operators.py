@@ -149,7 +149,7 @@ def test_column_rules_count_the_rows_that_break_them(spark):
     rows = frame(
         spark,
         "date_id bigint, full_date date, year bigint, month int, quarter int, day_of_week string",
-        [(1, DAY, 2**31, 1, 1, "x" * 21), (1, None, 1, 1, 1, "x" * 20), (None, None, 1, 1, 1, None)],
+        [(1, DAY, 2**31, 1, 1, "x" * 21), (1, None, 1, 1, 1, "x" * 20), (None,) * 6],
     )
     found = rows_of(rule_violations(rows, DIM_DATE))
     assert {(row[0], row[4]) for row in found} == {("dim_date", 3)}

@@ -7,11 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from footprint_mart.operators import joins
 from footprint_mart.operators.conform import join_energy
 from footprint_mart.operators.joins import join_summary
 from footprint_mart.operators.ordering import sort_evenly
 from footprint_mart.reports import dashboard, estimates, rankings
-from tests.building import settings
+from tests.building import frame, settings
+from tests.comparing import rows_of
 
 # Makes a few thousand rows look as large to the planner as terabytes would.
 NOTHING_IS_SMALL = {
@@ -53,6 +55,18 @@ def test_a_hub_is_split_when_it_meets_its_reading(spark, hub_heavy, final_plan):
         assert "skew=true" in final_plan(join_energy(hub_heavy, energy))
 
 
+def test_a_flood_of_repeated_reports_is_split_and_nothing_is_lost(
+    spark, hub_heavy, final_plan, monkeypatch
+):
+    sales = frame(spark, "warehouse_name string", [("Hub",), ("Hub",), ("1",), ("Quiet",), (None,)])
+    expected = rows_of(joins.join_on(sales, hub_heavy, ["warehouse_name"]))
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1_000)
+    with settings(spark, NOTHING_IS_SMALL):
+        joined = joins.join_repeating(sales, hub_heavy, ["warehouse_name"])
+        assert "skew=true" in final_plan(joined)
+        assert rows_of(joined) == expected
+
+
 def test_a_hub_is_split_when_it_meets_its_own_aggregate(spark, hub_heavy, final_plan):
     sizes = hub_heavy.groupBy("warehouse_name").count()
     with settings(spark, NOTHING_IS_SMALL):

@@ -7,19 +7,20 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from footprint_mart.plans.landing import land_lines, landed_lines
+from footprint_mart.plans.landing import land_delivery, land_lines, landed_lines
 from footprint_mart.schemas import DIM_LOCATION, DIM_PRODUCT, SALES, WASTE
 from footprint_mart.sources.csv_files import read_csv, read_feed, write_csv
 from footprint_mart.sources.csv_lines import read_lines
 from footprint_mart.sources.database import Database, configured_database, embedded_database
 from footprint_mart.sources.documents import field_types, parse_collection
-from footprint_mart.sources.lake import Lake
+from footprint_mart.sources.lake import ConnectorLake, Lake
 from tests.building import frame, settings, write_files
 from tests.comparing import assert_same_rows, rows_of
+from tests.small_delivery import deliver
 
 AWKWARD_TEXTS = [
     *(None, "", " ", " a\t", "NA", "NaN", "\\N", "a\\", '\\"', '"', '""', '"a",b', "#x", "😀"),
-    *("a\nb", "a\r\nb", "\r", "a\x00b", "﻿x", "long " * 5_000),
+    *("a\nb", "a\r\nb", "\r", "a\x00b", "\ufeffx", "long " * 5_000),
 ]
 WASTE_HEADER = ",".join(WASTE.columns)
 
@@ -173,6 +174,14 @@ def test_rows_that_a_repeated_task_inserts_twice_are_published_once(spark, datab
     assert database.query("SELECT * FROM dim_product").count() == 2
 
 
+def test_a_lake_can_live_behind_a_connector(spark, database, tmp_path):
+    lake = ConnectorLake(spark, "jdbc", {"url": database.url}, name_option="dbtable")
+    for _ in range(2):
+        counts = land_delivery(lake, deliver(tmp_path))
+    assert counts == {"sales": 7, "energy": 4, "waste": 8, "quarantine": 0}
+    assert rows_of(lake.feeds().sales)[0] == ("2025-12-31", 1, "North", 1, "Kettle", 10, 100.0)
+
+
 def test_connection_settings_come_from_the_session_and_are_not_shown(spark):
     assert configured_database(spark) is None
     # The address and the password are made up for the test.

@@ -82,7 +82,7 @@ def test_increments_and_replays_equal_one_load(spark, warehouse, sites, tmp_path
 def test_facts_are_restated_whatever_the_order_of_arrival(spark, odd, arrive):
     store, seen = scratch_store(spark), []
     for part in (0, 1):
-        streams = [arrive(feed.name, scattered(rows, part)) for rows, feed in odd.feeds().described()]
+        streams = [arrive(f.name, scattered(rows, part)) for rows, f in odd.feeds().described()]
         loads.restate_facts(Feeds(*streams), store)
         seen.append(set(rows_of(loads.restated_facts(store))))
     assert seen[0] - seen[1], "no early fact was revised"
