@@ -156,7 +156,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:footprint_{uuid.uuid4().hex}"
     jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(spark, url)
+        # More writers than this only queue for Derby's page locks.
+        yield Database(spark, url, connections=2)
     finally:
         # Derby reports a successful drop by raising.
         with suppress(Py4JJavaError):
