@@ -65,6 +65,7 @@ _OPTIONS = {
     "--save": {"help": "write the whole result to this new Parquet folder"},
     "--mode": {"choices": [mode.value for mode in FactMode], "help": "fate of the stored facts"},
     "--default-category": {"default": DEFAULT_CATEGORY, "help": "shown where a product has none"},
+    "--collation": {"help": "sort names by this collation, such as UNICODE, not by code point"},
     "--strict": {**_SWITCH, "help": "fail on a bad row instead of quarantining it"},
     "--dry-run": {**_SWITCH, "help": "write and check everything, but do not publish"},
     "--conserve-energy": {**_SWITCH, "help": "share a reading among the rows really sold"},
@@ -78,6 +79,7 @@ _OPTIONS = {
     "name": {"help": "a name from the list command"},
     "select": {"help": "a SELECT over the published tables"},
 }
+_STAGE_OPTIONS = ("--warehouse", "--stages", "--run")
 _PROFILE_OPTIONS = ("--strict", "--conserve-energy", "--prefer-known-category")
 _LOAD_OPTIONS = ("--warehouse", "--sites", "--run-id", "--mode", "--dry-run", *_PROFILE_OPTIONS)
 
@@ -189,28 +191,29 @@ def _backfill(spark: SparkSession, args: Args) -> None:
     _load(jobs.load_tables, DataFolder(spark, args.data).feeds(), load.BACKFILL, spark, args)
 
 
-@_command("stage-extract", "--input", "--stages", "--run", "--literal-text")
+def _stages(spark: SparkSession, args: Args) -> StagedLoad:
+    warehouse = TableStore(spark, args.warehouse)
+    return StagedLoad(warehouse, args.stages, args.run, _profile(load.STAGED_LOAD, args))
+
+
+@_command("stage-extract", *_STAGE_OPTIONS, "--input", "--literal-text")
 def _stage_extract(spark: SparkSession, args: Args) -> None:
     """First stage of the daily load: read the CSV delivery."""
-    StagedLoad(spark, args.stages, args.run).extract(args.input, _missing_text(args))
+    _stages(spark, args).extract(args.input, _missing_text(args))
 
 
-@_command("stage-transform", "--stages", "--run", "--conserve-energy")
+@_command("stage-transform", *_STAGE_OPTIONS, "--conserve-energy")
 def _stage_transform(spark: SparkSession, args: Args) -> None:
     """Second stage of the daily load: clean and join."""
-    StagedLoad(spark, args.stages, args.run, _profile(load.STAGED_LOAD, args)).transform()
+    _stages(spark, args).transform()
 
 
 @_command(
-    "stage-load",
-    *("--stages", "--run", "--warehouse", "--sites"),
-    *("--strict", "--prefer-known-category", "--dry-run"),
+    "stage-load", *_STAGE_OPTIONS, "--sites", "--strict", "--prefer-known-category", "--dry-run"
 )
 def _stage_load(spark: SparkSession, args: Args) -> None:
     """Last stage of the daily load: write the warehouse."""
-    stages = StagedLoad(spark, args.stages, args.run, _profile(load.STAGED_LOAD, args))
-    warehouse = TableStore(spark, args.warehouse)
-    _report(stages.load(warehouse, _sites(spark, args), publish=not args.dry_run), args)
+    _report(_stages(spark, args).load(_sites(spark, args), publish=not args.dry_run), args)
 
 
 @_command("increment", "--input", "--warehouse", "--sites", "--literal-text", *_PROFILE_OPTIONS)
@@ -244,11 +247,11 @@ def _stream_totals(spark: SparkSession, args: Args) -> None:
     current_tables.maintain_dashboard_totals(star, TableStore(spark, args.output))
 
 
-@_command("export", "--warehouse", "--output", "--default-category")
+@_command("export", "--warehouse", "--output", "--default-category", "--collation")
 def _export(spark: SparkSession, args: Args) -> None:
     """Write the sorted CSV extract behind the dashboard."""
     star = DataFolder(spark, args.warehouse).star()
-    written = export.export_extract(star, args.output, args.default_category)
+    written = export.export_extract(star, args.output, args.default_category, args.collation)
     print(f"{written.path}: {written.row_count} rows")
 
 
@@ -278,9 +281,11 @@ def _deduplicate(spark: SparkSession, args: Args) -> None:
 def _compact(spark: SparkSession, args: Args) -> None:
     """Rewrite the facts by month, and the other tables in well-sized files."""
     warehouse = TableStore(spark, args.warehouse)
-    maintenance.compact_facts_by_month(warehouse)
-    for table in warehouse.snapshot().schemas.keys() - {FACT_DAILY.name}:
-        maintenance.compact_table(warehouse, table)
+    for table in warehouse.snapshot().schemas:
+        if table == FACT_DAILY.name:
+            maintenance.compact_facts_by_month(warehouse)
+        else:
+            maintenance.compact_table(warehouse, table)
 
 
 @_command("repair-categories", "--warehouse", "--data")

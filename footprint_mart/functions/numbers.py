@@ -74,5 +74,6 @@ def ratio(top: Column | str, bottom: Column | str) -> Column:
 
     Both are scaled to whole numbers first, so that equal fractions give the very same double.
     """
-    top, bottom = ((_column(side) * 10**QUANTITY.scale).cast("double") for side in (top, bottom))
+    scale = Decimal(10**QUANTITY.scale)
+    top, bottom = ((_column(side) * scale).cast("double") for side in (top, bottom))
     return F.try_divide(top, bottom)

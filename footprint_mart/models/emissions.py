@@ -19,7 +19,7 @@ from footprint_mart.operators.cleaning import (
 from footprint_mart.operators.joins import join_on
 from footprint_mart.operators.medians import group_medians, middle_values
 from footprint_mart.reports.trends import site_co2
-from footprint_mart.runtime import materialize
+from footprint_mart.runtime import materialize, write_measured
 from footprint_mart.schemas import WASTE
 
 # Reports whose day of the month is a multiple of this are held out to test the CO2 model.
@@ -108,16 +108,14 @@ def _weekday_effects(history: DataFrame) -> list[float]:
     return [effect or 0.0 for effect in effects.first()]
 
 
-def backtest_co2_forecast(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """Forecast the last four stored weeks from the eight before them, beside what happened.
+def _daily_co2(facts: DataFrame, dates: DataFrame) -> tuple[DataFrame, date]:
+    """Each warehouse's daily CO2, saved, and the last day with facts (today if there is none)."""
+    daily, last_day = write_measured(site_co2(facts, dates), "string(max(full_date))")
+    return daily, date.fromisoformat(last_day) if last_day else date.today()
 
-    A forecast is the warehouse's median level times the weekday pattern of all warehouses. It is
-    0 on the weekdays on which the warehouse is mostly shut, and for one that has gone quiet.
-    """
-    daily = materialize(site_co2(facts, dates))
-    last_day = daily.agg(F.max("full_date")).first()[0] or date.max
-    cutoff = last_day - timedelta(HORIZON_DAYS)
 
+def _forecast_after(daily: DataFrame, cutoff: date) -> DataFrame:
+    """``baseline_kg`` and ``forecast_kg`` of the days after ``cutoff``, from the days up to it."""
     # At most HISTORY_DAYS rows per warehouse remain, so windows and medians over one are small.
     history = daily.withColumns(
         {
@@ -137,18 +135,36 @@ def backtest_co2_forecast(facts: DataFrame, dates: DataFrame) -> DataFrame:
         last_active.alias("quiet_days"),
     )
 
-    horizon = F.sequence(F.lit(cutoff + timedelta(1)), F.lit(last_day))
+    horizon = F.sequence(F.lit(cutoff + timedelta(1)), F.lit(cutoff + timedelta(HORIZON_DAYS)))
     days = sites.where("baseline_kg IS NOT NULL").withColumn("full_date", F.explode(horizon))
     # Days on which nothing at all was loaded say nothing about any one warehouse.
     quiet_days = F.col("quiet_days") - history.agg(last_active).scalar()
     is_open = (quiet_days < CLOSED_AFTER_DAYS) & F.expr(
         "2 * open_days[weekday(full_date)] + 1 >= array_max(open_days)"
     )
+    forecast = F.when(is_open, F.exp(F.col("level") + effect)).otherwise(0.0)
+    return days.select("location_id", "full_date", "baseline_kg", forecast.alias("forecast_kg"))
+
+
+def forecast_co2(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """Forecast each active warehouse's daily CO2 for the four weeks after the last stored day.
+
+    A forecast is the warehouse's median level over eight weeks times the weekday pattern of all
+    warehouses. It is 0 on weekdays on which the warehouse is mostly shut, and for one that has gone
+    quiet. ``baseline_kg`` is the plain daily mean of the last four weeks.
+    """
+    return _forecast_after(*_daily_co2(facts, dates))
+
+
+def backtest_co2_forecast(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """What ``forecast_co2`` would have said of the last four stored weeks, and what happened."""
+    daily, last_day = _daily_co2(facts, dates)
+    cutoff = last_day - timedelta(HORIZON_DAYS)
     actuals = daily.where(F.col("full_date") > cutoff)
-    return join_on(days, actuals, ["location_id", "full_date"]).select(
+    return join_on(_forecast_after(daily, cutoff), actuals, ["location_id", "full_date"]).select(
         "location_id",
         "full_date",
         F.zeroifnull("co2_kg").cast(total_type("co2_kg")).alias("actual_kg"),
         "baseline_kg",
-        F.when(is_open, F.exp(F.col("level") + effect)).otherwise(0.0).alias("forecast_kg"),
+        "forecast_kg",
     )

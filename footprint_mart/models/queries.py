@@ -37,6 +37,12 @@ def co2_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return emissions.backtest_co2_forecast(data.table(FACT_DAILY), data.table(DIM_DATE))
 
 
+def co2_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each warehouse's forecast daily CO2 for the four weeks that follow the last stored day."""
+    data = DataFolder(spark, data_dir)
+    return emissions.forecast_co2(data.table(FACT_DAILY), data.table(DIM_DATE))
+
+
 def site_energy_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's idle energy use and its energy per unit sold."""
     data = DataFolder(spark, data_dir)

@@ -77,7 +77,7 @@ def peer_segments(facts: DataFrame, segments: int = 4, starts: int = 4) -> DataF
     K-means can settle on a poor grouping, so it starts several times and the tightest one wins.
     """
     traits = {
-        "units_per_fact": ratio(F.col("units_sold").cast("decimal(20,0)"), "facts"),
+        "units_per_fact": ratio("units_sold", "facts"),
         "waste_per_unit": ratio("waste_kg", "units_sold"),
         "kwh_per_unit": ratio("energy_kwh", "units_sold"),
     }

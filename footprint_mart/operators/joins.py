@@ -52,7 +52,8 @@ def join_repeating(
     """
     if not _has_hot_key(other, keys):
         return join_on(rows, other, keys, match_nulls=match_nulls)
-    matched = join_on(rows, other, keys, "inner", match_nulls=match_nulls)
+    # Copies compress so well that their file size could mislead Spark into a broadcast.
+    matched = join_on(rows, other.hint("merge"), keys, "inner", match_nulls=match_nulls)
     present = other.select(*keys).distinct()
     return stack([matched, join_summary(rows, present, keys, "left_anti", match_nulls=match_nulls)])
 

@@ -7,7 +7,8 @@ rows and the log row of a run become visible together; a run that fails leaves o
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
@@ -42,6 +43,7 @@ from footprint_mart.schemas import (
     FAILED,
     PRODUCTS_PER_SITE,
     SUCCESS,
+    WAREHOUSE_TABLES,
     Feeds,
     Table,
 )
@@ -234,14 +236,20 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def log_failure(warehouse: TableStore, source: str, error: Exception) -> None:
-    """Publish a FAILED row. If that fails too, the first error is still the one to report."""
+@contextmanager
+def audited(warehouse: TableStore, source: str) -> Iterator[None]:
+    """Publish a FAILED log row for an error in the block, and raise the error again."""
     try:
-        run = warehouse.begin()
-        log_run(run, _now(), source, FAILED, str(error) or type(error).__name__)
-        run.publish()
-    except Exception:
-        log.exception("could not record a failed run in %s", warehouse.root)
+        with scratch_scope(warehouse.spark):
+            yield
+    except Exception as error:
+        try:
+            run = warehouse.begin()
+            log_run(run, _now(), source, FAILED, str(error) or type(error).__name__)
+            run.publish()
+        except Exception:
+            log.exception("could not record a failed run in %s", warehouse.root)
+        raise
 
 
 def run_load(
@@ -262,13 +270,11 @@ def run_load(
     if run.is_published:
         log.info("run %s is already published", run.run_id)
         return None
-    try:
-        with scratch_scope(warehouse.spark):
-            result = write_load(run, prepare(), sites, profile, _now())
+    if absent := [table.name for table in WAREHOUSE_TABLES if table.name not in run]:
+        raise LookupError(f"{warehouse.root} lacks the tables {absent}; create them first")
+    with audited(warehouse, profile.source):
+        result = write_load(run, prepare(), sites, profile, _now())
         if publish:
             run.publish()
-    except Exception as error:
-        log_failure(warehouse, profile.source, error)
-        raise
     log.info("run %s wrote %d facts", run.run_id, result.facts_loaded)
     return result

@@ -74,7 +74,8 @@ def _publish_rewrite(run: Run, table: str, rows: DataFrame, folder_by: str | Non
 def compact_table(warehouse: TableStore, table: str) -> None:
     """Rewrite a table that grew by many small appends, such as the log, in well-sized files."""
     run = warehouse.begin()
-    _publish_rewrite(run, table, run.read(table).hint("rebalance"))
+    rows, folder_by = run.read(table), run.folder_column(table)
+    _publish_rewrite(run, table, rows if folder_by else rows.hint("rebalance"), folder_by)
 
 
 def _with_month(facts: DataFrame, tables: Snapshot) -> DataFrame:

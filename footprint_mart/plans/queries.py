@@ -79,11 +79,11 @@ def staged_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, transform, stop the load short and retry it alone; returns the new facts."""
     data = DataFolder(spark, data_dir)
     warehouse = working_copy(data)
-    stages = StagedLoad(spark, scratch_dir(spark, "stages"), run_id="daily")
+    stages = StagedLoad(warehouse, scratch_dir(spark, "stages"), run_id="daily")
     stages.extract(_csv_delivery(data), missing_text=())
     stages.transform()
-    stages.load(warehouse, data.sites(), publish=False)
-    result = stages.load(warehouse, data.sites())
+    stages.load(data.sites(), publish=False)
+    result = stages.load(data.sites())
     return facts_after_key(warehouse.snapshot(), result.after_key)
 
 

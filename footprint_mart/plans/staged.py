@@ -1,7 +1,7 @@
 """The daily load as three stages that a scheduler can run, and retry, one by one.
 
 Stages hand over typed tables in a folder per run, never data in messages. Each is published all
-or nothing and does nothing when it is called again.
+or nothing, logs its failures in the warehouse, and does nothing when it is called again.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footprint_mart.plans import load
 from footprint_mart.plans.load import STAGED_LOAD, LoadProfile, LoadResult, Transformed
-from footprint_mart.runtime import scratch_scope, together
+from footprint_mart.runtime import together
 from footprint_mart.schemas import FEEDS, MISSING_TOKENS, Feeds
 from footprint_mart.sources.csv_files import read_feeds
 from footprint_mart.sources.store import TableStore
@@ -26,11 +26,15 @@ from footprint_mart.sources.store import TableStore
 class StagedLoad:
     """One run of the daily load, whose hand-over tables live under ``stage_root``."""
 
-    spark: SparkSession
+    warehouse: TableStore
     stage_root: str
     run_id: str
     profile: LoadProfile = STAGED_LOAD
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
+
     @property
     def handover(self) -> TableStore:
         return TableStore(self.spark, f"{self.stage_root}/{quote(self.run_id, safe='')}")
@@ -39,9 +43,9 @@ class StagedLoad:
         run = self.handover.begin(stage)
         if run.is_published:
             return
-        with scratch_scope(self.spark):
+        with load.audited(self.warehouse, self.profile.source):
             together(*(partial(run.replace, name, rows) for name, rows in outputs().items()))
-        run.publish()
+            run.publish()
 
     def extract(self, folder: str, missing_text: Collection[str] = MISSING_TOKENS) -> None:
         """Read the delivered CSV files into the tables ``sales``, ``energy`` and ``waste``."""
@@ -63,9 +67,7 @@ class StagedLoad:
 
         self._once("transform", outputs)
 
-    def load(
-        self, warehouse: TableStore, sites: DataFrame, *, publish: bool = True
-    ) -> LoadResult | None:
+    def load(self, sites: DataFrame, *, publish: bool = True) -> LoadResult | None:
         """Write the transformed rows to the warehouse."""
 
         def saved() -> Transformed:
@@ -74,5 +76,5 @@ class StagedLoad:
             return Transformed(tables.read("joined"), tables.read("rejected"), negative)
 
         return load.run_load(
-            warehouse, saved, sites, self.profile, run_id=self.run_id, publish=publish
+            self.warehouse, saved, sites, self.profile, run_id=self.run_id, publish=publish
         )

@@ -26,7 +26,7 @@ _EQUAL, _RAW_IS_LONGER, _LISTED_IS_LONGER = 0, -1, -2
 
 
 def _edit_keys(names: DataFrame, column: str, when_longer: int, when_shorter: int) -> DataFrame:
-    """Each row once per key of its name, as ``kind`` and a fixed-size ``digest``."""
+    """Each row once per key of its name, as ``kind`` and a 128-bit digest of the text."""
     places = names.withColumn("form", normal_name(column)).withColumn(
         "place", F.expr("explode(sequence(0, length(form)))")
     )
@@ -37,8 +37,11 @@ def _edit_keys(names: DataFrame, column: str, when_longer: int, when_shorter: in
         WHEN place > 1 AND substr(form, place, 1) = substr(form, place - 1, 1) THEN array(place)
         ELSE array(place, {when_longer})
     END"""
-    return places.selectExpr(
-        *names.columns, f"unhex(sha2({rest}, 256)) AS digest", f"explode({kinds}) AS kind"
+    return places.withColumn("rest", F.expr(rest)).selectExpr(
+        *names.columns,
+        "xxhash64(1, rest) AS high_bits",
+        "xxhash64(2, rest) AS low_bits",
+        f"explode({kinds}) AS kind",
     )
 
 
@@ -52,7 +55,7 @@ def suggest_sites(feeds: Feeds, sites: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .join(listed, F.expr("raw_name = matched_name"), "left_anti")
     )
-    key = ["kind", "digest"]
+    key = ["high_bits", "low_bits", "kind"]
     offers = (
         _edit_keys(listed, "matched_name", _LISTED_IS_LONGER, _RAW_IS_LONGER)
         .groupBy(*key)

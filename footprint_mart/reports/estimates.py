@@ -12,7 +12,7 @@ from footprint_mart.operators.cleaning import fill_from_medians, weighed_reports
 from footprint_mart.operators.facts import with_full_date
 from footprint_mart.operators.joins import join_on
 from footprint_mart.operators.star import Star
-from footprint_mart.runtime import materialize
+from footprint_mart.runtime import materialize, write_measured
 
 # A quantile sketch of accuracy n is off by at most 1/n in rank.
 MEDIAN_ACCURACY = 10_000
@@ -21,6 +21,9 @@ QUANTILE_ACCURACY = 2_000
 # 2**14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
+# The audit sample first looks at about this many times the facts that it needs.
+SHORTLIST_FACTOR = 4
+
 
 def approx_median_fill(waste: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fill missing CO2 from one-pass category medians; returns the fills and the filled rows."""
@@ -106,16 +109,25 @@ def heavy_emitters(facts: DataFrame, min_share: float = 0.005) -> DataFrame:
 def audit_sample(star: Star, per_stratum: int = 50, seed: int = 0) -> DataFrame:
     """A repeatable random sample of facts per region and category, with weights to scale it up.
 
-    The facts with the lowest hash of their key are drawn. Spark keeps only the lowest of each
-    task before the shuffle, so no task sees a whole stratum.
+    Each fact's lot is a hash of its key, and the lowest lots are drawn. Only the few facts whose
+    lot is low for the size of their stratum need sorting. Should those ever be too few, the draw
+    is repeated over all facts, with the limit applied in each task before the shuffle.
     """
     stratum = ["region", "category"]
-    facts = star.describe(star.facts, ["location_id", "product_id"]).select(
-        "fact_id", *stratum, "co2_kg"
+    facts = star.describe(star.facts, ["location_id", "product_id"]).selectExpr(
+        "fact_id", *stratum, "co2_kg", f"xxhash64({seed}, fact_id) / pow(2, 64) + 0.5 AS lot"
+    )
+    quota = f"least(stratum_facts, {per_stratum})"
+    sizes, wanted = write_measured(
+        facts.groupBy(*stratum).agg(F.count("*").alias("stratum_facts")), f"sum({quota})"
     )
-    by_lot = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "fact_id"), "fact_id")
-    drawn = facts.withColumn("draw", F.row_number().over(by_lot)).where(f"draw <= {per_stratum}")
-    sizes = facts.groupBy(*stratum).agg(F.count("*").alias("stratum_facts"))
-    weight = F.col("stratum_facts") / F.least("stratum_facts", F.lit(per_stratum))
-    sample = join_on(drawn.drop("draw"), sizes, stratum, "inner", match_nulls=True)
-    return sample.withColumn("weight", weight)
+    facts = join_on(facts, sizes, stratum, "inner", match_nulls=True)
+
+    def draw(pool: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*stratum).orderBy("lot", "fact_id"))
+        drawn = pool.withColumn("place", place).where(F.col("place") <= per_stratum)
+        return drawn.drop("lot", "place").withColumn("weight", F.expr(f"stratum_facts / {quota}"))
+
+    likely = facts.where(F.expr("lot * stratum_facts") <= per_stratum * SHORTLIST_FACTOR)
+    sample, drawn = write_measured(draw(likely), "count(*)")
+    return sample if drawn == wanted else draw(facts)

@@ -51,6 +51,11 @@ def co2_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.co2_period_change(DataFolder(spark, data_dir).star())
 
 
+def co2_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each region's CO2 moved from month to month: volume, intensity or assortment."""
+    return trends.co2_change_causes(DataFolder(spark, data_dir).star())
+
+
 def co2_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, and how fast, daily CO2 falls or rises in each region and category."""
     return trends.co2_trend_slope(DataFolder(spark, data_dir).star())

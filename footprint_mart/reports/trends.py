@@ -44,6 +44,48 @@ def co2_period_change(star: Star) -> DataFrame:
     )
 
 
+def co2_change_causes(star: Star) -> DataFrame:
+    """Split each region's change in CO2 from one month to the next into three causes.
+
+    ``volume_kg`` comes from selling more or less of the same products, ``intensity_kg`` from their
+    CO2 per unit, and ``assortment_kg`` from products that sold in only one of the two months.
+    Volume and intensity are valued at the mean of both months, so the three add up to the change.
+    """
+    product = ["region", "product_id"]
+    months = star.totals([period_start("month")], ["units_sold", "co2_kg"])
+    # A month's sums count as "now" for that month and as "before" for the next.
+    sides = months.selectExpr(
+        *product,
+        "units_sold",
+        "co2_kg",
+        "stack(2, month_start, 'now', add_months(month_start, 1), 'before') AS (month_start, side)",
+    )
+    pairs = sides.groupBy(*product, "month_start").agg(
+        *(
+            F.expr(f"sum(zeroifnull({measure})) FILTER (WHERE side = '{side}') AS {name}_{side}")
+            for side in ("before", "now")
+            for name, measure in (("units", "units_sold"), ("kg", "co2_kg"))
+        )
+    )
+    change = F.zeroifnull("kg_now") - F.zeroifnull("kg_before")
+    in_both = F.expr("units_before > 0 AND units_now > 0")
+    mean_intensity = (ratio("kg_before", "units_before") + ratio("kg_now", "units_now")) / 2
+    volume = F.expr("units_now - units_before") * mean_intensity
+    causes = {
+        "volume_kg": F.when(in_both, volume).otherwise(0.0),
+        "intensity_kg": F.when(in_both, change - volume).otherwise(0.0),
+        "assortment_kg": F.when(in_both, 0.0).otherwise(change),
+    }
+    return (
+        pairs.groupBy("region", "month_start")
+        .agg(
+            F.expr("sum(kg_now) - sum(kg_before)").cast(total_type("co2_kg")).alias("change_kg"),
+            *(F.sum(cause).alias(name) for name, cause in causes.items()),
+        )
+        .where("change_kg IS NOT NULL")
+    )
+
+
 def rolling_site_emissions(star: Star) -> DataFrame:
     """Each warehouse's daily CO2 with its trailing 7-day, 28-day and year-to-date totals."""
     day = F.col("day_number")

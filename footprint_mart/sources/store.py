@@ -5,7 +5,7 @@ to new folders that no reader knows of, and ends by creating one small numbered
 the folders of every table. Readers follow the highest-numbered list. A run that stops early has
 changed nothing, and a run id that is already listed need not be run again.
 
-Data files are never changed or removed. Runs take turns: of two that start from the same list,
+No file is ever changed or removed. Runs take turns: of two that start from the same list,
 the second to publish is refused.
 """
 
@@ -108,6 +108,11 @@ class Snapshot:
         """A table without the folders that are known to hold only other periods."""
         return self._scan(table, (f for f in self._folders_of(table) if f.may_hold(periods)))
 
+    def folder_column(self, table: str) -> str | None:
+        """The column of a table by which it is laid out in folders, if any."""
+        columns = {column for folder in self._folders_of(table) for column in folder.holds}
+        return next((name for name in self.schemas[table].names if name in columns), None)
+
     def unused_folders(self) -> list[str]:
         """Folders of stopped or superseded runs, for a retention job to clear."""
         used = {

@@ -70,7 +70,7 @@ def merge_periods(
 
 
 def in_slices(tables: Sequence[DataFrame], column: str, slices: int) -> Iterator[list[DataFrame]]:
-    """Cut tables into consecutive ranges of a time or key, to replay an archive in its order."""
+    """Cut tables into consecutive ranges of a non-null time or key, to replay them in order."""
     keys = stack(rows.select(column) for rows in tables)
     first, last = keys.agg(F.min(column), F.max(column)).first()
     cuts = [] if first is None else [first + (last - first) * i // slices for i in range(1, slices)]

@@ -60,8 +60,8 @@ def test_land_and_refresh(cli):
 
 def test_stages_and_increments(cli):
     cli("create --warehouse @wh")
-    cli("stage-extract --input @in --stages @stages --run monday")
-    cli("stage-transform --stages @stages --run monday")
+    cli("stage-extract --input @in --stages @stages --run monday --warehouse @wh")
+    cli("stage-transform --stages @stages --run monday --warehouse @wh")
     target = "--warehouse @wh --sites @sites.csv"
     assert "Loaded 4 facts" in cli(f"stage-load --stages @stages --run monday {target}")
     cli(f"increment --input @in {target}")

@@ -92,3 +92,9 @@ def test_the_audit_sample_is_repeatable_even_and_weighs_up_to_the_whole(star):
     assert sum(row[-1] for row in sample) == pytest.approx(120_000)
     quarters, _ = np.histogram(keys, bins=4, range=(0, 120_000))
     assert quarters.min() > len(keys) / 6
+
+
+def test_a_shortlist_that_falls_short_does_not_change_the_sample(star, monkeypatch):
+    sample = rows_of(estimates.audit_sample(star))
+    monkeypatch.setattr(estimates, "SHORTLIST_FACTOR", 0.5)
+    assert rows_of(estimates.audit_sample(star)) == sample

@@ -18,6 +18,7 @@ from footprint_mart.plans.staged import StagedLoad
 from footprint_mart.plans.summaries import facts_after_key
 from footprint_mart.plans.warehouse import copy_in, create_tables, log_run, working_copy
 from footprint_mart.schemas import FACT_DAILY, SALES, STAR_TABLES, WAREHOUSE_TABLES, WASTE
+from footprint_mart.sources.store import TableStore
 from tests.comparing import rows_of
 from tests.small_delivery import (
     DECEMBER,
@@ -157,7 +158,14 @@ def test_a_refresh_that_fails_its_key_check_keeps_the_old_facts(odd, sites, tmp_
 def test_a_missing_delivery_is_logged_too(warehouse, sites, tmp_path):
     with pytest.raises(Exception, match="nowhere"):
         load_csv(warehouse, str(tmp_path / "nowhere"), sites)
-    assert rows_of(warehouse.read("etl_log"), "status") == [("FAILED",)]
+    with pytest.raises(Exception, match="nowhere"):
+        StagedLoad(warehouse, str(tmp_path), "monday").extract(str(tmp_path / "nowhere"))
+    assert rows_of(warehouse.read("etl_log"), "status") == [("FAILED",)] * 2
+
+
+def test_a_load_needs_a_created_warehouse(spark, sites, tmp_path):
+    with pytest.raises(LookupError, match="create them first"):
+        load_csv(TableStore(spark, str(tmp_path / "typo")), deliver(tmp_path), sites)
 
 
 def test_the_log_holds_counts_beyond_32_bits(warehouse):
@@ -168,18 +176,18 @@ def test_the_log_holds_counts_beyond_32_bits(warehouse):
     assert rows_of(warehouse.read("etl_log"), "records_processed") == [(7,), (8,), (2**40,)]
 
 
-def test_a_stopped_load_stage_is_retried_alone(spark, warehouse, sites, tmp_path):
-    stages = StagedLoad(spark, str(tmp_path / "stages"), "scheduled 2026-01-03T00:00")
+def test_a_stopped_load_stage_is_retried_alone(warehouse, sites, tmp_path):
+    stages = StagedLoad(warehouse, str(tmp_path / "stages"), "scheduled 2026-01-03T00:00")
     stages.extract(deliver(tmp_path))
     stages.transform()
-    stages.load(warehouse, sites, publish=False)
+    stages.load(sites, publish=False)
     assert star_rows(warehouse) == [[]] * 4
 
     stages.extract(str(tmp_path / "nowhere"))
     stages.transform()
     assert stages.handover.latest_version() == 2
-    stages.load(warehouse, sites)
-    assert stages.load(warehouse, sites) is None
+    stages.load(sites)
+    assert stages.load(sites) is None
     assert facts_of(warehouse) == LISTED_FACTS
     assert rows_of(warehouse.read("quarantine"), "reason") == [("unlisted_warehouse",)] * 3
     assert rows_of(warehouse.read("etl_log"), *LOGGED) == [

@@ -7,6 +7,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from footprint_mart.operators.constraints import ConstraintError
 from footprint_mart.operators.star import EXTRACT_COLUMNS
@@ -15,7 +16,7 @@ from footprint_mart.plans.export import export_extract
 from footprint_mart.plans.warehouse import working_copy
 from footprint_mart.quality.feeds import quarantine_waste
 from footprint_mart.schemas import DIM_DATE, DIM_LOCATION, FACT_DAILY, WASTE
-from footprint_mart.sources.store import scratch_store
+from footprint_mart.sources.store import Periods, scratch_store
 from tests.building import settings
 from tests.comparing import rows_of
 
@@ -85,3 +86,24 @@ def test_the_export_replaces_the_last_one_and_is_sorted_across_its_files(spark,
     assert len(files) > 1 and order == sorted(order)
     assert len(records) == export.row_count == odd.star().joined().count()
     assert "Earlier" not in {row["category"] for row in records}
+
+
+@pytest.mark.parametrize(("collation", "expected"), [(None, "Bab"), ("UNICODE", "abB")])
+def test_names_sort_by_code_point_or_by_a_collation(odd, tmp_path, collation, expected):
+    star = odd.star()
+    renamed = star.locations.withColumn("warehouse_name", F.expr("substr('bBa', location_id, 1)"))
+    one_day = star.dates.withColumn("full_date", F.lit(date(2024, 1, 1)))
+    star = star._replace(locations=renamed, dates=one_day)
+    exported = export_extract(star, str(tmp_path), collation=collation).rows.collect()
+    assert "".join(dict.fromkeys(row.warehouse_name for row in exported)) == expected
+
+
+def test_compacting_a_table_merges_its_appends_and_keeps_its_folders_by_period(spark):
+    store = scratch_store(spark)
+    for _ in range(3):
+        run = store.begin()
+        run.append("t", spark.range(2).toDF("week"), folder_by="week")
+        run.publish()
+    maintenance.compact_table(store, "t")
+    first_week = store.snapshot().read_folders("t", Periods("week", ("0",)))
+    assert rows_of(first_week) == [(0,)] * 3 and len(first_week.inputFiles()) == 1

@@ -75,6 +75,8 @@ def test_the_forecast_beats_the_flat_baseline_without_seeing_test_days(medium):
     shown = ("location_id", "full_date", "forecast_kg")
     again = emissions.backtest_co2_forecast(blanked, dates)
     assert rows_of(again, *shown) == rows_of(forecast, *shown)
+    outlook = emissions.forecast_co2(facts.where(~facts.date_id.isin(tested)), dates)
+    assert rows_of(outlook, *shown) == rows_of(forecast, *shown)
 
 
 @pytest.mark.parametrize("scale", ["medium", "large"])

@@ -13,7 +13,12 @@ from tests.comparing import assert_matches_sql
 QUERIES = all_queries()
 
 # These have tests of their own against hand-worked or brute-force results.
-WITHOUT_SQL = {"check_column_rules", "energy_note_themes", "waste_site_product_effects"}
+WITHOUT_SQL = {
+    "check_column_rules",
+    "co2_outlook",
+    "energy_note_themes",
+    "waste_site_product_effects",
+}
 
 
 def _check(spark, name: str, data_dir: str) -> None:

@@ -94,5 +94,7 @@ def test_no_dimension_is_broadcast_against_its_measured_size(spark, odd, final_p
 
 
 @pytest.mark.parametrize("report", [rankings.top_emitting_products, estimates.audit_sample])
-def test_limits_per_group_apply_before_the_shuffle(odd, final_plan, report):
+def test_limits_per_group_apply_before_the_shuffle(odd, final_plan, report, monkeypatch):
+    # With no shortlist the audit sample has to draw from all facts.
+    monkeypatch.setattr(estimates, "SHORTLIST_FACTOR", 0)
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(report(odd.star())))

@@ -59,6 +59,19 @@ def test_a_feed_that_lacks_a_column_is_refused(spark, tmp_path):
         read_feed(spark, folder, WASTE)
 
 
+def test_files_with_different_headers_are_refused_rather_than_misread(spark, tmp_path):
+    swapped = WASTE_HEADER.replace("waste_kg,co2_kg", "co2_kg,waste_kg")
+    record = "\n20240101,North,Kettle,Kitchen,1,2\n"
+    folder = write_files(tmp_path, {"a.csv": WASTE_HEADER + record, "b.csv": swapped + record})
+    with pytest.raises(Exception, match="header does not conform"):
+        read_feed(spark, folder, WASTE).collect()
+
+
+def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": f"\ufeff{WASTE_HEADER}\n20240101,N,K,C,1,2\n"})
+    assert read_feed(spark, folder, WASTE).first().trans_date == "20240101"
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     texts = {
         "sales/big.csv": [f"line {n}" if n % 7 else "" for n in range(1, 3_000)],
