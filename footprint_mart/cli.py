@@ -30,7 +30,7 @@ from footprint_mart.session import build_session
 from footprint_mart.sources import csv_files, csv_lines
 from footprint_mart.sources.database import SETTINGS_PREFIX, configured_database
 from footprint_mart.sources.lake import Lake
-from footprint_mart.sources.store import TableStore
+from footprint_mart.sources.store import MissingTableError, TableStore
 from footprint_mart.sources.tables import DataFolder
 from footprint_mart.streaming import current_tables
 from footprint_mart.streaming.loads import IncrementalLoad, restate_facts
@@ -350,7 +350,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     handler, _ = _commands[args.command]
     try:
         handler(SparkSession.getActiveSession() or build_session(args.master), args)
-    except ConstraintError as error:
+    except (ConstraintError, MissingTableError) as error:
         print(f"The run was refused: {error}", file=sys.stderr)
         return 1
     return 0

@@ -2,9 +2,11 @@
 
 Notes are cut into phrases, and phrases that share vocabulary are drawn together by label
 propagation: a phrase takes the label that most of its words have, and a word the label that most
-of its phrases have. A word used in two senses is outvoted rather than merging its themes, and the
-number of themes comes from the data. Each distinct phrase counts once, so a rare theme is found
-as readily as a common one.
+of its phrases have. Labels that still share much of their vocabulary are then merged.
+
+A word used in two senses is outvoted rather than joining its themes, and the number of themes
+comes from the data. Each distinct phrase counts once, so a rare theme is found as readily as a
+common one.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from footprint_mart.functions.text import words
 from footprint_mart.operators.cleaning import non_negative_rows, standardize
+from footprint_mart.operators.components import lowest_connected
 from footprint_mart.operators.joins import join_on, join_summary
 from footprint_mart.operators.medians import group_medians
 from footprint_mart.operators.picking import commonest_per_key, first_per_key, greatest_per_key
@@ -24,6 +27,7 @@ from footprint_mart.schemas import ENERGY
 _PHRASE_BREAK = r"[.,;:!?()\r\n–—]|\s-\s"
 _CONTENT_WORD = r"\p{L}.*\p{L}"
 _PROPAGATION_STEPS = 3
+_MIN_BORROWED_SHARE = 0.3
 _KEYWORDS_SHOWN = 6
 
 # A theme goes with high energy when the share of high readings among its own notes is this many
@@ -76,6 +80,25 @@ def _propagate(uses: DataFrame) -> DataFrame:
     return materialize(labels.select("phrase_id", "label"))
 
 
+def _merge_related(uses: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fold each label into the one from which it borrows a good part of its vocabulary."""
+    labelled = uses.join(labels, "phrase_id")
+    owners = commonest_per_key(labelled, ["term"], "label").selectExpr("term", "label AS owner")
+    vocabulary = labelled.select("label", "term").distinct()
+    loans = (
+        join_summary(vocabulary, owners, ["term"])
+        .groupBy("label", "owner")
+        .agg(F.expr("count(*) AS terms"), F.expr("count_if(owner != label) AS borrowed"))
+    )
+    all_terms = F.sum("terms").alias("terms")
+    largest = greatest_per_key(loans, ["label"], ["borrowed", "owner"], all_terms)
+    related = largest.where(F.col("borrowed") >= F.col("terms") * _MIN_BORROWED_SHARE)
+    merged = lowest_connected(related, "label", "owner").toDF("label", "merged")
+    return materialize(
+        join_on(labels, merged, ["label"]).selectExpr("phrase_id", "nvl(merged, label) AS label")
+    )
+
+
 def _keywords(uses: DataFrame, labels: DataFrame) -> DataFrame:
     """Per label, the words that most of its phrases have, as one text."""
     counts = uses.join(labels, "phrase_id").groupBy("label", "term").count()
@@ -114,7 +137,7 @@ def note_themes(energy: DataFrame, high_ratio: float = 1.5, min_readings: int =
     def find_themes() -> tuple[DataFrame, DataFrame]:
         phrases = materialize(_phrases(energy))
         uses = materialize(phrases.select("phrase_id", F.explode("terms").alias("term")).distinct())
-        labels = _propagate(uses)
+        labels = _merge_related(uses, _propagate(uses))
         return phrases.join(labels, "phrase_id"), _keywords(uses, labels)
 
     notes, (phrases, keywords) = together(

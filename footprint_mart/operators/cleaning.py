@@ -51,14 +51,12 @@ def screen_feed(rows: DataFrame, feed: Feed) -> DataFrame:
     Rows that a reader has already marked this way keep their reason.
     """
     if "reason" not in rows.columns:
-        rows = rows.withColumns(dict.fromkeys(("reason", "record"), F.lit(None).cast("string")))
-    undated = F.expr("reason IS NULL AND full_date IS NULL")
+        rows = rows.selectExpr("*", "string(NULL) AS reason", "string(NULL) AS record")
+    undated = F.isnull("full_date")
     return standardize(rows, feed).withColumns(
         {
-            "reason": F.when(undated, "undated").otherwise(F.col("reason")),
-            "record": F.when(undated, as_record(*feed.shared_names.values())).otherwise(
-                F.col("record")
-            ),
+            "reason": F.coalesce("reason", F.when(undated, "undated")),
+            "record": F.coalesce("record", F.when(undated, as_record(*feed.shared_names.values()))),
         }
     )
 
@@ -107,9 +105,13 @@ def fill_with_group_median(rows: DataFrame, group: str, measure: str) -> DataFra
 
 
 def latest_versions(rows: DataFrame, feed: Feed) -> DataFrame:
-    """One dated row per day and names: the last received, then the one with the greatest values."""
+    """One dated row per day and names: the last received, then the one with the greatest values.
+
+    Rows without ``received_at``, such as those of a single delivery, count as received together.
+    """
     others = [name for name in feed.shared_names.values() if name not in (*feed.grain, "date_text")]
-    return greatest_per_key(rows, feed.grain, ["received_at", *others])
+    arrival = ["received_at"] if "received_at" in rows.columns else []
+    return greatest_per_key(rows, feed.grain, [*arrival, *others])
 
 
 def daily_readings(energy: DataFrame, *, allow_negative: bool = False) -> DataFrame:

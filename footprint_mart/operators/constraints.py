@@ -33,7 +33,7 @@ def key_violations(star: Star) -> DataFrame:
     All keys are tallied in one aggregate: the facts are scanned once and nothing is joined.
     """
     declared = [
-        rows.select(F.lit(table.key).alias("column_name"), F.col(table.key).alias("key"))
+        rows.selectExpr(f"'{table.key}' AS column_name", f"{table.key} AS key")
         for rows, table in zip(star, STAR_TABLES)
     ]
     days = star.dates.selectExpr("'full_date' AS column_name", "unix_date(full_date) AS key")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footprint_mart.functions.numbers import finite
@@ -39,18 +39,18 @@ def _middle_range(points: DataFrame, keys: Sequence[str], cell: str) -> DataFram
     still to be examined; it is 0 once ``_low`` and ``_high`` are the two middle values.
     """
     cells = points.groupBy(*keys, F.expr(f"{cell} AS _cell")).agg(
-        F.min("_value").alias("_low"),
-        F.max("_value").alias("_high"),
-        F.sum("_weight").alias("_weight"),
-        F.max("_tilt").alias("_tilt"),
-        F.max("row_count").alias("row_count"),
-        F.count("*").alias("_rows"),
+        F.expr("min(_value) AS _low"),
+        F.expr("max(_value) AS _high"),
+        F.expr("sum(_weight) AS _weight"),
+        F.expr("max(_tilt) AS _tilt"),
+        F.expr("max(row_count) AS row_count"),
+        F.expr("count(*) AS _rows"),
     )
-    in_order = Window.partitionBy(*keys).orderBy("_cell")
-    all_cells = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    through, whole = F.sum("_weight").over(in_order), F.sum("_weight").over(all_cells)
-    row_count = F.coalesce("row_count", F.sum("_rows").over(all_cells))
-    tilt = F.col("_tilt") + (through - F.col("_weight")) - (whole - through)
+    up_to_here = f"PARTITION BY {', '.join(keys)} ORDER BY _cell"
+    all_cells = f"{up_to_here} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    through, whole = f"sum(_weight) OVER ({up_to_here})", f"sum(_weight) OVER ({all_cells})"
+    tilt = F.expr(f"_tilt + ({through} - _weight) - ({whole} - {through})")
+    row_count = F.expr(f"coalesce(row_count, sum(_rows) OVER ({all_cells}))")
     # Two neighbouring cells pass when the weight splits evenly between them; their facing ends
     # are then the middle values.
     tilted = cells.withColumns({"_tilt": tilt, "row_count": row_count})

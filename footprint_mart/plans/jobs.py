@@ -9,6 +9,7 @@ import logging
 from collections.abc import Collection, Iterator
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ from footprint_mart.plans.load import (
     screen_feeds,
     transform,
 )
-from footprint_mart.runtime import stack
+from footprint_mart.runtime import materialize, stack, together
 from footprint_mart.schemas import FEEDS, MISSING_TOKENS, Feeds
 from footprint_mart.sources.csv_files import read_feeds
 from footprint_mart.sources.documents import parse_feeds
@@ -102,11 +103,17 @@ def load_by_delivery_month(
     Yields each month after its run, with the error if it was refused. Later months go ahead.
     """
     month = period_start("month", "received_at")
-    months = stack(rows.select(month) for rows in feeds).distinct().collect()
+    # Filed by month once, so that a run reads its own deliveries rather than the whole archive.
+    labelled = [rows.select("*", month) for rows in screen_feeds(feeds)]
+    *filed, months = together(
+        *(partial(materialize, rows, "month_start") for rows in labelled),
+        stack(rows.select(month) for rows in feeds).distinct().collect,
+    )
     for (start,) in sorted(months):
-        delivery = Feeds(*(rows.where(month == start) for rows in feeds))
+        delivery = Feeds(*(rows.where(F.col("month_start") == start) for rows in filed))
+        prepare = partial(transform, delivery, profile)
         try:
-            load_tables(warehouse, delivery, sites, profile, run_id=f"{profile.source} {start}")
+            run_load(warehouse, prepare, sites, profile, run_id=f"{profile.source} {start}")
         except ConstraintError as error:
             log.warning("the deliveries of %s were refused", f"{start:%Y-%m}")
             yield start, error

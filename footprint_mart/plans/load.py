@@ -47,7 +47,7 @@ from footprint_mart.schemas import (
     Feeds,
     Table,
 )
-from footprint_mart.sources.store import Run, TableStore
+from footprint_mart.sources.store import MissingTableError, Run, TableStore
 from footprint_mart.sources.tables import star_of
 
 QUARANTINE = "quarantine"
@@ -271,7 +271,7 @@ def run_load(
         log.info("run %s is already published", run.run_id)
         return None
     if absent := [table.name for table in WAREHOUSE_TABLES if table.name not in run]:
-        raise LookupError(f"{warehouse.root} lacks the tables {absent}; create them first")
+        raise MissingTableError(f"{warehouse.root} lacks the tables {absent}; create them first")
     with audited(warehouse, profile.source):
         result = write_load(run, prepare(), sites, profile, _now())
         if publish:

@@ -31,6 +31,10 @@ MAX_ROWS_PER_FILE = 5_000_000
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+class MissingTableError(LookupError):
+    """A store lacks a table that a job needs."""
+
+
 @dataclass(frozen=True)
 class Periods:
     """Some days, weeks or months: values, as text, of a column that the calendar keeps few."""
@@ -130,7 +134,7 @@ class Snapshot:
 
     def _folders_of(self, table: str) -> list[_Folder]:
         if table not in self:
-            raise LookupError(f"{self.root} has no table {table}")
+            raise MissingTableError(f"{self.root} has no table {table}")
         return self._folders[table]
 
     def _path_of(self, folder: _Folder) -> str:

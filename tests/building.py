@@ -1,4 +1,4 @@
-"""Small inputs that tests build for themselves."""
+"""The session and the small inputs that tests build for themselves."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from footprint_mart import schemas
+from footprint_mart.session import build_session
 
 TABLE_SCHEMAS = {
     **{f"{feed.name}_feed": feed.archive_schema for feed in schemas.FEEDS},
@@ -24,6 +25,25 @@ TABLE_SCHEMAS = {
 }
 
 
+def start_session() -> SparkSession:
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            # Tests run thousands of tiny jobs, for which the optimising compiler only costs time.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+            ),
+            "spark.ui.showConsoleProgress": "false",
+            # A zone with clock changes, on which no result may depend.
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
     records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

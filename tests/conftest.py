@@ -1,7 +1,8 @@
 from __future__ import annotations
 
+import multiprocessing
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -9,33 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footprint_mart.plans.warehouse import create_tables
 from footprint_mart.schemas import SITE_LOOKUP
-from footprint_mart.session import build_session
 from footprint_mart.sources.store import TableStore
 from footprint_mart.sources.tables import DataFolder
-from tests.building import frame, write_tables
+from tests.building import frame, start_session, write_tables
 from tests.odd_tables import odd_tables
+from tests.query_checks import failures_of
 from tests.small_delivery import SITES
 
+_CHECKS_TIMEOUT_SECONDS = 3_600
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            # Tests run thousands of tiny jobs, for which the optimising compiler only costs time.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
-            ),
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with clock changes, on which no result may depend.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    with start_session() as session:
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -45,8 +33,17 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def odd(spark, tmp_path_factory) -> DataFolder:
-    return DataFolder(spark, write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()))
+def folders(data_root, tmp_path_factory) -> dict[str, str]:
+    return {
+        "ordinary": str(data_root / "sf0.001"),
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="session")
+def odd(spark, folders) -> DataFolder:
+    return DataFolder(spark, folders["odd"])
 
 
 @pytest.fixture
@@ -57,3 +54,29 @@ def warehouse(spark, tmp_path) -> TableStore:
 @pytest.fixture(scope="session")
 def sites(spark) -> DataFrame:
     return frame(spark, SITE_LOOKUP, SITES)
+
+
+def _is_query_check(item: pytest.Item) -> bool:
+    return item.get_closest_marker("query_check") is not None
+
+
+def pytest_configure(config) -> None:
+    config.addinivalue_line("markers", "query_check: computed in a second process, reported last")
+
+
+def pytest_collection_modifyitems(items) -> None:
+    items.sort(key=_is_query_check)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def failure_of(request, folders) -> Iterator[Callable[[str, str], str | None] | None]:
+    """The outcomes of the selected query checks, which run alongside the other tests."""
+    chosen = [item.callspec.params for item in request.session.items if _is_query_check(item)]
+    if not chosen:
+        yield None
+        return
+    with multiprocessing.get_context("spawn").Pool(1) as worker:
+        pending = worker.apply_async(
+            failures_of, [[(params["name"], folders[params["tables"]]) for params in chosen]]
+        )
+        yield lambda name, tables: pending.get(_CHECKS_TIMEOUT_SECONDS)[name, folders[tables]]

@@ -32,6 +32,7 @@ def test_create_load_query_and_export(spark, cli, tmp_path):
     load = "load --input @in --warehouse @wh --sites @sites.csv --run-id monday"
     assert "Loaded 7 facts; 1 waste rows were negative" in cli(load)
     assert "already published" in cli(load)
+    cli("load --input @in --warehouse @wh --sites @sites.csv --mode upsert")
     assert "extract: 7 rows" in cli("export --warehouse @wh --output @out")
     assert "640.00" in cli("sql --warehouse @wh", "SELECT sum(revenue), '{}' FROM fact_daily")
 
@@ -44,6 +45,7 @@ def test_create_load_query_and_export(spark, cli, tmp_path):
 
 
 def test_a_refused_load_ends_with_an_error_status(cli, tmp_path):
+    assert "create them" in cli("load --input @in --warehouse @wh --sites @sites.csv", status=1)
     cli("create --warehouse @wh")
     deliver(tmp_path / "in", sales=SALES_CSV + "soon,1,North,1,Kettle,1,1\n")
     errors = cli("load --input @in --warehouse @wh --sites @sites.csv --strict", status=1)

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from footprint_mart.catalog import all_queries, expected_sql
-from tests.building import write_tables
 from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
@@ -21,36 +18,12 @@ WITHOUT_SQL = {
 }
 
 
-def _check(spark, name: str, data_dir: str) -> None:
-    result = QUERIES[name](spark, data_dir)
-    if name in WITHOUT_SQL:
-        result.collect()
-    else:
-        assert_matches_sql(result, expected_sql(QUERIES[name]), data_dir)
-
-
-@pytest.fixture(scope="module")
-def outcomes(request, spark, data_root, odd, tmp_path_factory):
-    """The selected checks, started a few at a time since one small query leaves cores idle."""
-    folders = {
-        "ordinary": str(data_root / "sf0.001"),
-        "odd": odd.path,
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if "outcomes" in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(name, kind): pool.submit(_check, spark, name, folders[kind]) for name, kind in selected}
-    pool.shutdown(cancel_futures=True)
-
-
+@pytest.mark.query_check
 @pytest.mark.parametrize("tables", ["ordinary", "odd", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_returns_what_its_sql_states(outcomes, name, tables):
-    outcomes[name, tables].result()
+def test_query_returns_what_its_sql_states(failure_of, name, tables):
+    if failure := failure_of(name, tables):
+        pytest.fail(failure, pytrace=False)
 
 
 def test_only_the_known_queries_lack_sql():
