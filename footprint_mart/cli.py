@@ -239,6 +239,12 @@ def _stream(spark: SparkSession, args: Args) -> None:
     job(*streams, store=TableStore(spark, args.output))
 
 
+@_command("close-matches", "--output")
+def _close_matches(spark: SparkSession, args: Args) -> None:
+    """Release the sales that the matches stream still holds, once its feeds have ended."""
+    WasteMatcher(TableStore(spark, args.output)).close()
+
+
 @_command("stream-totals", "--inbox", "--warehouse", "--output")
 def _stream_totals(spark: SparkSession, args: Args) -> None:
     """Add the facts that are new in the inbox to the dashboard's monthly totals."""

@@ -49,7 +49,9 @@ def normal_name(name: str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-case words of a text; a hyphenated code such as ``x9-4n`` is one word."""
-    return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"(?U)\w++(?:-\w++)*+"), 0)
+    # Going through upper case makes ß equal SS. Without the trim between them, Spark would skip it.
+    folded = F.lower(F.trim(F.upper(text)))
+    return F.regexp_extract_all(folded, F.lit(r"(?U)\w++(?:-\w++)*+"), 0)
 
 
 def reported_category(default: str = DEFAULT_CATEGORY) -> Column:

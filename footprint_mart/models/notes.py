@@ -36,7 +36,7 @@ _MIN_Z_SCORE = 3.0
 _MIN_LIFT = 2.0
 
 
-def _judged_readings(energy: DataFrame, high_ratio: float) -> DataFrame:
+def _readings_by_note(energy: DataFrame, high_ratio: float) -> DataFrame:
     """Per distinct note, null included: its readings, and how many of them are high."""
     readings = non_negative_rows(standardize(energy, ENERGY), "energy_kwh")
     usual = group_medians(readings, ["warehouse_name"], "energy_kwh").where("median > 0")
@@ -141,7 +141,7 @@ def note_themes(energy: DataFrame, high_ratio: float = 1.5, min_readings: int =
         return phrases.join(labels, "phrase_id"), _keywords(uses, labels)
 
     notes, (phrases, keywords) = together(
-        lambda: materialize(_judged_readings(energy, high_ratio)), find_themes
+        lambda: materialize(_readings_by_note(energy, high_ratio)), find_themes
     )
     mentions = phrases.join(notes.withColumn("note_id", F.md5("notes")), "note_id")
     rarity = mentions.groupBy("label", "phrase").agg((-F.sum("readings")).alias("rarity"))

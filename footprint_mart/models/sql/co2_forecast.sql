@@ -1,4 +1,4 @@
--- forecast_kg is left out: it is judged by its error on the held-out days.
+-- forecast_kg is left out: it is tested by its error on the held-out days.
 WITH days AS (
     SELECT location_id, full_date, coalesce(sum(co2_kg), 0) AS co2_kg, max(full_date) OVER () AS last_day
     FROM fact_daily JOIN dim_date USING (date_id) WHERE location_id IS NOT NULL

@@ -1,4 +1,4 @@
--- predicted_co2_kg is left out: it is judged by its error on the held-out rows.
+-- predicted_co2_kg is left out: it is tested by its error on the held-out rows.
 WITH reports AS (
     SELECT full_date, wh_name, prod_name, category, waste_kg, co2_kg,
         CASE WHEN co2_kg IS NULL THEN 'missing' WHEN day(full_date) % 5 = 0 THEN 'test'

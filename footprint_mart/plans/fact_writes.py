@@ -8,6 +8,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footprint_mart.functions.dates import period_start
 from footprint_mart.operators.facts import stamped, with_date_id
 from footprint_mart.operators.joins import join_repeating
 from footprint_mart.runtime import stack
@@ -25,7 +26,7 @@ class FactMode(Enum):
 
 
 def write_facts(run: Run, new: DataFrame, mode: FactMode, run_time: datetime) -> DataFrame:
-    """Write keyed facts of known days; return the ``fact_id`` and ``action`` of each change."""
+    """Write keyed facts of known days; return each changed fact as written, with its ``action``."""
     facts = stamped(with_date_id(new, run.read(DIM_DATE.name)), run_time)
     if mode is FactMode.UPSERT:
         return _upsert(run, facts)
@@ -35,19 +36,20 @@ def write_facts(run: Run, new: DataFrame, mode: FactMode, run_time: datetime) ->
         written = run.replace(FACT_DAILY.name, facts)
     else:
         written = run.replace_periods(FACT_DAILY.name, facts, Periods.of(facts, "date_id"))
-    return written.select("fact_id", F.lit("inserted").alias("action"))
+    return written.withColumn("action", F.lit("inserted"))
 
 
 def _upsert(run: Run, facts: DataFrame) -> DataFrame:
     """Rewrite only the days that the load brings, and keep what changed in ``fact_changes``."""
     days = Periods.of(facts, "date_id")
-    stored = run.read(FACT_DAILY.name, days)
+    months = Periods.of(run.read(DIM_DATE.name, days).select(period_start("month")), "month_start")
+    stored = run.read_folders(FACT_DAILY.name, months).where(days.condition(FACT_DAILY.schema))
     changes = fact_changes(stored, facts).withColumn("run_id", F.lit(run.run_id))
     changes = run.append("fact_changes", changes)
     updated = changes.where("action = 'updated'").select("fact_id")
     untouched = stored.join(updated, "fact_id", "left_anti")
     run.replace_periods(FACT_DAILY.name, stack([untouched, changes]), days)
-    return changes.select("fact_id", "action")
+    return changes.drop("run_id")
 
 
 def fact_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from footprint_mart.operators.facts import as_facts, reject_reason
 from footprint_mart.operators.joins import join_on
 from footprint_mart.operators.ordering import number_saved_rows
 from footprint_mart.operators.picking import first_per_key
+from footprint_mart.operators.star import Star
 from footprint_mart.plans import fact_writes
 from footprint_mart.plans.fact_writes import FactMode
 from footprint_mart.plans.warehouse import last_key, log_run
@@ -39,6 +40,7 @@ from footprint_mart.schemas import (
     DIM_DATE,
     DIM_LOCATION,
     DIM_PRODUCT,
+    DIMENSIONS,
     FACT_DAILY,
     FAILED,
     PRODUCTS_PER_SITE,
@@ -48,7 +50,6 @@ from footprint_mart.schemas import (
     Table,
 )
 from footprint_mart.sources.store import MissingTableError, Run, TableStore
-from footprint_mart.sources.tables import star_of
 
 QUARANTINE = "quarantine"
 
@@ -151,9 +152,9 @@ def insert_members(run: Run, table: Table, members: DataFrame) -> DataFrame:
     return run.append(table.name, dimensions.absent_from(members, run.read(table.name), table.key))
 
 
-def _set_aside(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _set_aside(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Save joined rows, parted by their ``reason`` into accepted and quarantined ones."""
-    accepted, refused = split(judged, F.isnull("reason"))
+    accepted, refused = split(marked, F.isnull("reason"))
     accepted = accepted.drop("reason")
     return accepted, unusable(refused.withColumn("record", as_record(*accepted.columns)), "joined")
 
@@ -161,9 +162,9 @@ def _set_aside(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _admit_listed_sites(run: Run, rows: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
     insert_members(run, DIM_LOCATION, dimensions.listed_locations(rows, sites))
     known = run.read(DIM_LOCATION.name).selectExpr("location_id AS warehouse_id", "true AS known")
-    judged = join_on(rows, known, ["warehouse_id"])
+    marked = join_on(rows, known, ["warehouse_id"])
     reason = F.when(F.isnull("known"), "unlisted_warehouse")
-    return _set_aside(judged.withColumn("reason", reason).drop("known"))
+    return _set_aside(marked.withColumn("reason", reason).drop("known"))
 
 
 def _one_per_grain(rows: DataFrame) -> DataFrame:
@@ -172,16 +173,13 @@ def _one_per_grain(rows: DataFrame) -> DataFrame:
     return materialize(first_per_key(rows, grain, names + rest))
 
 
-def write_load(
-    run: Run, batch: Transformed, sites: DataFrame, profile: LoadProfile, run_time: datetime
-) -> LoadResult:
-    """Write and check everything that a load changes. Publishing is left to the caller."""
+def _admit(
+    run: Run, batch: Transformed, sites: DataFrame, profile: LoadProfile
+) -> tuple[DataFrame, DataFrame]:
+    """The saved rows that become facts, and everything that goes to the quarantine."""
     if profile.strict:
         fail_on_any(batch.rejected, "the feeds have rows that cannot be read")
-    (accepted, refused), after_key = together(
-        lambda: _set_aside(batch.rows.withColumn("reason", reject_reason())),
-        lambda: 0 if profile.mode is FactMode.REPLACE else last_key(run, FACT_DAILY),
-    )
+    accepted, refused = _set_aside(batch.rows.withColumn("reason", reject_reason()))
     if profile.listed_sites_only:
         accepted, unlisted = _admit_listed_sites(run, accepted, sites)
         refused = stack([refused, unlisted])
@@ -189,6 +187,17 @@ def write_load(
         fail_on_any(refused, "the warehouse cannot hold some rows")
     if profile.mode is FactMode.UPSERT:
         accepted = _one_per_grain(accepted)
+    return accepted, stack([batch.rejected, refused])
+
+
+def write_load(
+    run: Run, batch: Transformed, sites: DataFrame, profile: LoadProfile, run_time: datetime
+) -> LoadResult:
+    """Write and check everything that a load changes. Publishing is left to the caller."""
+    (accepted, rejected), after_key = together(
+        partial(_admit, run, batch, sites, profile),
+        lambda: 0 if profile.mode is FactMode.REPLACE else last_key(run, FACT_DAILY),
+    )
 
     def write_facts() -> DataFrame:
         new_dates = dimensions.new_dates(accepted, run.read(DIM_DATE.name))
@@ -218,17 +227,16 @@ def write_load(
 
     def write_quarantine() -> None:
         if not profile.strict:
-            rejected = stack([batch.rejected, refused]).hint("rebalance")
-            run.append(QUARANTINE, rejected.withColumn("run_id", F.lit(run.run_id)))
+            labelled = rejected.withColumn("run_id", F.lit(run.run_id))
+            run.append(QUARANTINE, labelled.hint("rebalance"))
 
     changes, count, *_ = together(
         write_facts, write_log, write_locations, write_products, write_quarantine
     )
     run.last_keys[FACT_DAILY.name] = after_key + count
 
-    star = star_of(run)
-    new_facts = star.facts.where(F.col("fact_id") > after_key)
-    fail_on_any(key_violations(star._replace(facts=new_facts)), "the load breaks key rules")
+    written = Star(changes, *(run.read(table.name) for table in DIMENSIONS))
+    fail_on_any(key_violations(written), "the load breaks key rules")
     return LoadResult(run.run_id, count, batch.negative_waste, after_key, changes)
 
 

@@ -63,11 +63,13 @@ def deduplicate_facts(warehouse: TableStore) -> DataFrame:
 
 
 def _publish_rewrite(run: Run, table: str, rows: DataFrame, folder_by: str | None = None) -> None:
+    last_keys = dict(run.last_keys)
     before, after = together(
         run.read(table).count, lambda: run.replace(table, rows, folder_by).count()
     )
     if before != after:
         raise ConstraintError(f"the new layout of {table} has {after} rows instead of {before}")
+    run.last_keys.update(last_keys)
     run.publish()
 
 

@@ -137,7 +137,8 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(data)
     result = jobs.load_tables(warehouse, data.feeds(), data.sites(), UPSERT)
     star = star_of(warehouse.snapshot())
-    return join_on(with_full_date(star.facts, star.dates), result.changes, ["fact_id"]).selectExpr(
+    actions = result.changes.select("fact_id", "action")
+    return join_on(with_full_date(star.facts, star.dates), actions, ["fact_id"]).selectExpr(
         "if(action = 'inserted', NULL, fact_id) AS stored_fact_id",
         *DATED_FACT_COLUMNS,
         "coalesce(action, 'unchanged') AS action",

@@ -64,12 +64,12 @@ def quarantine_waste(waste: DataFrame, store: TableStore) -> dict[str, int]:
     Returns how many rows were quarantined as ``negative`` and how many as ``missing``.
     """
     reasons = {"negative": F.col("waste_kg") < 0, "missing": F.isnull("waste_kg")}
-    judged = finite_measures(waste, WASTE).withColumn("reason", first_label(reasons))
-    bad = judged.where("reason IS NOT NULL").hint("rebalance")
+    marked = finite_measures(waste, WASTE).withColumn("reason", first_label(reasons))
+    bad = marked.where("reason IS NOT NULL").hint("rebalance")
     tally = "struct(" + ", ".join(f"count_if(reason = '{r}') AS {r}" for r in reasons) + ")"
     run = store.begin()
     _, (_, counts) = together(
-        partial(run.replace, "usable_waste", usable(judged)),
+        partial(run.replace, "usable_waste", usable(marked)),
         partial(write_measured, bad, tally, partial(run.replace, "quarantined_waste")),
     )
     run.publish()

@@ -14,6 +14,7 @@ from footprint_mart.operators.facts import DATED_FACT_COLUMNS
 from footprint_mart.plans import dimension_loads
 from footprint_mart.plans.jobs import load_csv, load_lake_dump, load_tables
 from footprint_mart.plans.load import BACKFILL, CSV_LOAD, FULL_REFRESH, STAGED_LOAD, UPSERT
+from footprint_mart.plans.maintenance import compact_facts_by_month
 from footprint_mart.plans.staged import StagedLoad
 from footprint_mart.plans.summaries import facts_after_key
 from footprint_mart.plans.warehouse import copy_in, create_tables, log_run, working_copy
@@ -207,6 +208,7 @@ def test_merging_again_leaves_the_table_the_same(odd):
     warehouse = working_copy(odd)
     load_tables(warehouse, odd.feeds(), odd.sites(), UPSERT)
     once = star_rows(warehouse)
+    compact_facts_by_month(warehouse)
     again = load_tables(warehouse, odd.feeds(), odd.sites(), UPSERT)
     assert star_rows(warehouse) == once
     assert set(rows_of(again.changes, "action")) == {("updated",)}

@@ -1,4 +1,4 @@
-"""Repairs, compaction and the export, judged by what they leave behind."""
+"""Repairs, compaction and the export, tested by what they leave behind."""
 
 from __future__ import annotations
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -62,6 +64,44 @@ def test_predicted_co2_halves_the_error_of_the_median_without_seeing_test_rows(m
     assert sorted(again.predicted_co2_kg) == sorted(predicted.predicted_co2_kg)
 
 
+def test_predicted_co2_follows_the_product_and_ignores_gross_errors(spark):
+    training = [("20240101", "N", "Kettle", "Kitchen", kg, kg * 2) for kg in (1.0, 2.0, 3.0, 4.0)]
+    training += [("20240102", "N", "Kettle", None, 1.0, 9e5), ("20240102", "N", None, "", 0.0, 1.0)]
+    training += [("20240103", "N", "Lamp", "Lighting", 1.0, 7.0)] * 7
+    asked = [
+        ("20240105", "wrong category", "Kettle", "Lighting", 10.0, 1.0),
+        ("20240101", "new product", "Torch", "Lighting", 10.0, math.nan),
+        ("20240101", "no names", None, None, 1.0, None),
+        ("20240101", "no waste", "Lamp", "Lighting", 0.0, None),
+        ("20240101", "negative", "Lamp", "Lighting", -1.0, None),
+    ]
+    predicted = emissions.predict_co2(frame(spark, WASTE.schema, training + asked))
+    assert dict(rows_of(predicted, "wh_name", "predicted_co2_kg")) == {
+        "wrong category": 20,
+        "new product": 70,
+        "no names": 7,
+        "no waste": 0,
+    }
+
+
+def test_the_outlook_continues_weekly_patterns_and_notices_closures(spark):
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(70)]
+
+    def kg(site: int, day: date) -> int:
+        shut = (site == 2 and day.weekday() == 6) or (site == 3 and day >= days[56])
+        return 0 if shut else site * (30 if day.weekday() == 5 else 10)
+
+    rows = [(n, site, kg(site, day)) for n, day in enumerate(days) for site in (1, 2, 3)]
+    rows = [row for row in rows if row[2]] + [(60, None, 5), (None, 1, 5), (60, 4, None)]
+    facts = frame(spark, "date_id bigint, location_id bigint, co2_kg bigint", rows)
+    dates = frame(spark, "date_id bigint, full_date date", enumerate(days))
+    outlook = emissions.forecast_co2(facts, dates).collect()
+    assert len(outlook) == 4 * 28
+    for site, day, _, forecast in outlook:
+        assert day > days[-1]
+        assert forecast == pytest.approx(0 if site == 4 else kg(site, day), rel=0.02)
+
+
 def test_the_forecast_beats_the_flat_baseline_without_seeing_test_days(medium):
     facts, dates = medium.table(FACT_DAILY), medium.table(DIM_DATE)
     forecast = emissions.backtest_co2_forecast(facts, dates)
@@ -91,6 +131,28 @@ def test_peer_segments_are_tight_and_all_used(request, scale):
     assert distances[np.arange(len(found)), found.segment].sum() <= 0.55 * points.size
 
 
+def test_planted_peer_groups_are_found_even_with_a_constant_trait(spark):
+    kinds = [(10, 1), (10, 50), (1_000, 1), (1_000, 50)]
+    rows = [(n, units + n, (units + n) * kg, units + n) for n, (units, kg) in enumerate(kinds * 3)]
+    rows += [(None, 1, 1, 1), (90, 0, 1, 1), (91, 5, None, 1)]
+    facts = frame(spark, "location_id int, units_sold int, waste_kg int, energy_kwh int", rows)
+    found = [row[-1] for row in rows_of(sites.peer_segments(facts))]
+    assert sorted(found[:4]) == [0, 1, 2, 3] and found == found[:4] * 3
+
+
+def test_the_telling_word_decides_and_unknown_names_get_the_commonest_category(spark):
+    training = [(1, "Red Kettle", "Kitchen"), (2, "Big Kettle", "Kitchen"), (3, "Mug", "Kitchen")]
+    training += [(4, "Red Maß-Lamp", "Lighting"), (6, "Big Maß-Lamp", "Lighting")]
+    asked = [(5, "RED MASS-LAMP", "Secret"), (7, "big red kettle", None), (8, "", "NaN")]
+    schema = "product_id int, product_name string, category string"
+    catalogue = frame(spark, schema, training + asked)
+    assert rows_of(products.predict_categories(catalogue), "product_id", "predicted_category") == [
+        (5, "Lighting"),
+        (7, "Kitchen"),
+        (8, "Kitchen"),
+    ]
+
+
 def test_categories_are_predicted_from_names_alone(large):
     catalogue = large.table(DIM_PRODUCT)
     predicted = products.predict_categories(catalogue)
