@@ -55,7 +55,7 @@ class WasteMatcher:
 
     def _settled(self, rows: DataFrame, wait_is_over: Column) -> DataFrame:
         """The pairs that a new row completes, and the unmatched sales whose wait is over."""
-        sales = rows.where("sale_received_at IS NOT NULL")
+        sales = rows.where("sale_received_at IS NOT NULL").drop(*_REPORT)
         reports = rows.where("waste_received_at IS NOT NULL").selectExpr(
             *(f"{name} AS report_{name}" for name in (*PRODUCT_DAY, "is_new")), *_REPORT
         )
@@ -63,11 +63,12 @@ class WasteMatcher:
             *(f"{key} = report_{key}" for key in PRODUCT_DAY),
             f"abs(waste_received_at - sale_received_at) <= INTERVAL {self.within_days} DAYS",
         ]
-        pairs = sales.drop(*_REPORT).join(reports, F.expr(" AND ".join(conditions)), "left")
-        due = F.when(F.isnull("waste_received_at"), wait_is_over).otherwise(
-            F.expr("is_new OR report_is_new")
-        )
-        return pairs.where(due).select(*PRODUCT_DAY, *_SALE, *_REPORT)
+        belong_together = F.expr(" AND ".join(conditions))
+        # Two joins instead of one outer join, of which Spark could split only the sales side.
+        pairs = sales.join(reports, belong_together).where("is_new OR report_is_new")
+        arrivals = reports.drop("waste_kg", "co2_kg", "report_is_new").distinct()
+        alone = sales.where(wait_is_over).join(arrivals, belong_together, "left_anti")
+        return stack([pairs, alone]).select(*PRODUCT_DAY, *_SALE, *_REPORT)
 
     def _update(self, run: Run, batch: DataFrame) -> None:
         run.create(RECENT, batch.schema)
