@@ -24,7 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
@@ -69,6 +69,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+@contextmanager
+def outside_scratch_scope() -> Iterator[None]:
+    """Let the scratch folders made inside the block last as long as the application."""
+    token = _scope_folders.set(None)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+
+
 def parquet_writer(rows: DataFrame, max_rows_per_file: int = 0) -> DataFrameWriter:
     """A writer for folders that nobody reads before they are complete, and so need no marker."""
     writer = rows.write.format("parquet").option("maxRecordsPerFile", max_rows_per_file)

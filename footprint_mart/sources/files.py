@@ -54,18 +54,22 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot rename {source} to {target}")
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
     """Create a small file that appears complete or not at all; it must not exist yet."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     system, location = resolve(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(contents))
     finally:
         stream.close()
     rename(spark, draft, path)
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_bytes(spark, path, text.encode())
+
+
 @contextmanager
 def replacing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     """Yield a new folder to write, which then takes the place of ``parent/name``.
