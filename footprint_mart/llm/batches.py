@@ -8,6 +8,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,33 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(step, batches), schema)
 
 
+def flat_map_batches(
+    rows: DataFrame, step: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Like ``map_batches``, for a step that yields its output bit by bit."""
+    return map_partitions(rows, lambda batches: chain.from_iterable(map(step, batches)), schema)
+
+
+def sum_arrays(
+    rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of an integer array of fixed ``shape`` that ``count`` makes from each batch.
+
+    Tasks add up their batches and Spark adds up the tasks, so at most one array is collected.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums = np.zeros(shape, np.int64)
+        for batch in batches:
+            sums += count(batch)
+        yield [np.flatnonzero(sums), sums[sums != 0]]
+
+    cells = map_partitions(rows, tally, "cell long, amount long").groupBy("cell").sum("amount")
+    found, total = cells.toArrow(), np.zeros(shape, np.int64)
+    total.flat[found[0].to_numpy()] = found[1].to_numpy()
+    return total
+
+
 def offsets_from(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -88,6 +88,7 @@ class ByteDecoder:
 
     def __init__(self, contents: bytes):
         self._tokens = _tokens_by_rank(parse_ranks(contents))
+        self.first_free_id = len(self._tokens)
 
     def decode(self, encoded: pa.BinaryArray) -> pa.BinaryArray:
         ids, offsets = from_binary(encoded, ID_TYPE)
@@ -104,6 +105,7 @@ class ByteEncoder:
     def __init__(self, contents: bytes):
         self._ranks = parse_ranks(contents)
         self._tokens = _tokens_by_rank(self._ranks)
+        self.first_free_id = len(self._tokens)
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = PairTable(self._ranks)
         self._by_piece = WordCache(self._encode_pieces)

@@ -14,9 +14,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def whole_text() -> Column:
-    """The ``text`` column with null as empty, and U+FFFD for bytes that are no UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+def whole_text(column: str = "text") -> Column:
+    """A text column with null as empty, and U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def doc_id() -> Column:

@@ -12,9 +12,12 @@ from footprint_mart.llm.byte_bpe import decode_documents, encode_documents
 from footprint_mart.llm.corpus import read_table
 from footprint_mart.llm.exact_dedup import find_exact_duplicates
 from footprint_mart.llm.packing import list_pieces, pack_documents
+from footprint_mart.llm.pivot_search import PivotIndex, quantized
 from footprint_mart.llm.sharding import assign_shards
+from footprint_mart.llm.simhash import find_near_duplicates
 from footprint_mart.llm.token_shards import write_token_shards
 from footprint_mart.llm.tokenizing import tokenizer_path
+from footprint_mart.llm.toxicity import is_held_out, score_toxicity, train_on_open_folds
 from footprint_mart.runtime import scratch_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -22,6 +25,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_ID = 1
 WINDOW = 2048
 SHARDS = 24
+NEIGHBOURS = 20
 
 
 def token_shard_contents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +72,23 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those that equal it but for white space."""
     return find_exact_duplicates(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and the smallest id of its group."""
+    groups = find_near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "fingerprint", "component_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, train_on_open_folds(docs, read_table(spark, data_dir, "labels")))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each id divisible by 20, the 20 other embeddings of highest inner product, in 64ths."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding", 64).alias("vector"))
+    return PivotIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), NEIGHBOURS)

@@ -17,7 +17,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footprint_mart.llm.batches import Columns, map_partitions, offsets_from, to_binary
+from footprint_mart.llm.batches import (
+    Columns,
+    flat_map_batches,
+    map_partitions,
+    offsets_from,
+    to_binary,
+)
 from footprint_mart.llm.corpus import texts_of
 from footprint_mart.llm.tokenizing import ID_TYPE, TextEncoder, Vocabulary
 from footprint_mart.llm.wavelet import BitPlane, WaveletMatrix
@@ -199,9 +205,8 @@ def _in_runs(start: int, stop: int) -> Iterator[np.ndarray]:
 def _map_shards(
     files: DataFrame, read: Callable[[_Shard], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for row in batch.to_struct_array():
-                yield from read(_Shard.from_row(row))
+    def step(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for row in batch.to_struct_array():
+            yield from read(_Shard.from_row(row))
 
-    return map_partitions(files, task, schema)
+    return flat_map_batches(files, step, schema)
