@@ -6,7 +6,8 @@ the path through this lattice with the least sum of channel cost and character-m
 
 The model forgets at word ends, so spans between white space are decoded independently, and each
 distinct span once. Three or more single characters in a row form one span. White space between
-longer fragments is always taken as a real boundary.
+longer fragments is always taken as a real boundary, and a stretched letter shrinks to whichever of
+one or two is likelier after the three letters before it, which may turn ``ssss`` into one ``s``.
 """
 
 from __future__ import annotations
@@ -39,12 +40,13 @@ LOOKALIKES = {
     "р": "p", "с": "c", "у": "y", "х": "x", "ѕ": "s", "і": "i",
 }
 
-# Channel costs, in nats.
+# Channel costs, in nats. Spaces occur only between single characters, where few end a word.
 _LOOKALIKE = 2.0
 _DIGIT_IN_WORD = 5.0
 _SIGN_AS_BOUNDARY = 1.0
 _SIGN_AS_FILLER = 2.0
-_SPACE_AS_FILLER = 0.5
+_SPACE_AS_BOUNDARY = 3.0
+_SPACE_AS_FILLER = 0.05
 _DOUBLED = 6.0
 _STRETCHED = 0.2
 
@@ -69,7 +71,7 @@ def _readings(character: str) -> list[tuple[int, float]]:
     elif character.isdigit():
         plain = [(ord(character), _DIGIT_IN_WORD)]
     elif character == " ":
-        plain = [(ord(" "), 0.0), (_NOTHING, _SPACE_AS_FILLER)]
+        plain = [(ord(" "), _SPACE_AS_BOUNDARY), (_NOTHING, _SPACE_AS_FILLER)]
     else:
         plain = [(ord(" "), _SIGN_AS_BOUNDARY), (_NOTHING, _SIGN_AS_FILLER)]
     return plain + [(ord(letter), _LOOKALIKE) for letter in letters]

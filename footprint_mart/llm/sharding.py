@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footprint_mart.operators.ordering import number_saved_rows, sort_evenly
-from footprint_mart.runtime import materialize
+from footprint_mart.runtime import materialize, with_computed_once
 
 # An even number, so that the two halves end with the moduli that they began with.
 _ROUNDS = 6
@@ -98,7 +98,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
         .withField("slot", _div(F.col("place"), shards))
         .withField("row_number", F.col("number"))
     )
-    return numbered.withColumn("place", place).select(extended.alias("row")).select("row.*")
+    placed = with_computed_once(numbered, {"place": place})
+    return placed.select(extended.alias("row")).select("row.*")
 
 
 def row_number_at(shard: Column, slot: Column, rows: int, shards: int, seed: int = 0) -> Column:

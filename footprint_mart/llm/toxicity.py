@@ -37,6 +37,11 @@ _LEAST_SHARE = 0.4
 # Every term is fitted as if it had also occurred in this many clean examples.
 _CLEAN_PRIOR = 2.5
 _FIT_STEPS = 400
+# A word that is this pure, between this many different neighbours, is an offence in its own right
+# even if it always came with others. Its least chance is its share with a cautious prior.
+_PROVEN_SHARE = 0.9
+_PROVEN_CONTEXTS = 8
+_PROVEN_PRIOR = 12
 
 
 def is_held_out() -> Column:
@@ -131,7 +136,25 @@ def _term_counts(examples: DataFrame, terms: list[str]) -> pa.Table:
     return map_batches(examples, count, "terms array<int>, counts array<int>").toArrow()
 
 
-def _fit_rates(toxic: pa.Table, uses: np.ndarray, examples: int) -> tuple[float, np.ndarray]:
+def _least_rates(toxic: DataFrame, candidates: pa.Table) -> np.ndarray:
+    """The rate below which each term is not fitted; 0 unless it is a proven word.
+
+    Contexts are counted rather than examples, so copies of a toxic text prove none of its words.
+    """
+    in_context = "transform(words, (word, i) -> struct(word, get(words, i - 1), get(words, i + 1)))"
+    seen = toxic.selectExpr("split(text, ' ') AS words").select(F.inline(F.expr(in_context)))
+    terms = toxic.sparkSession.createDataFrame(candidates.select(["term"])).toDF("word")
+    counted = seen.join(F.broadcast(terms), "word").distinct().groupBy("word").count()
+    found = dict(counted.collect())
+    hits, uses = candidates["hits"].to_numpy(), candidates["uses"].to_numpy()
+    contexts = np.minimum([found.get(term, 0) for term in candidates["term"].to_pylist()], hits)
+    is_proven = (contexts >= np.maximum(_PROVEN_CONTEXTS, hits / 2)) & (hits >= _PROVEN_SHARE * uses)
+    return -np.log1p(-contexts * is_proven / (uses + _PROVEN_PRIOR))
+
+
+def _fit_rates(
+    toxic: pa.Table, uses: np.ndarray, examples: int, least: np.ndarray
+) -> tuple[float, np.ndarray]:
     """The base rate and each term's rate, by expectation maximisation.
 
     Each use of a term causes offences at its rate, and a document is toxic if it has any. So clean
@@ -144,6 +167,7 @@ def _fit_rates(toxic: pa.Table, uses: np.ndarray, examples: int) -> tuple[float,
     for _ in range(_FIT_STEPS):
         chances = -np.expm1(-base - np.bincount(example, counts * rates[term], len(toxic)))
         rates *= np.bincount(term, counts / chances[example], len(uses)) / (uses + _CLEAN_PRIOR)
+        rates = np.maximum(rates, least)
         base *= np.sum(1 / chances) / (examples + _CLEAN_PRIOR)
     return float(base), rates
 
@@ -172,9 +196,9 @@ class ToxicityModel:
             labelled = _examples(docs, labels, max_examples).select(restored, "toxic")
             examples, count = write_measured(labelled, "count(*)")
             candidates = _candidate_terms(examples, max_terms)
-            terms = candidates["term"].to_pylist()
-            toxic = _term_counts(examples.where("toxic"), terms)
-        base, rates = _fit_rates(toxic, candidates["uses"].to_numpy(), count)
+            terms, toxic = candidates["term"].to_pylist(), examples.where("toxic")
+            counts, least = _term_counts(toxic, terms), _least_rates(toxic, candidates)
+        base, rates = _fit_rates(counts, candidates["uses"].to_numpy(), count, least)
         return cls(characters, base, {t: r for t, r in zip(terms, rates.round(4).tolist()) if r})
 
     def score(self, spark: SparkSession) -> Column:
