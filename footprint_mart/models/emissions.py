@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footprint_mart.functions.numbers import ratio, total_type
@@ -28,10 +28,26 @@ HOLD_OUT_EVERY = 5
 MIN_REPORTS = 5
 
 HORIZON_DAYS = 28
-HISTORY_DAYS = 56
+# A day counts half as much for every this many days of its age: for a warehouse's level, and for
+# the weekly pattern of all warehouses, which changes more slowly.
+LEVEL_HALF_LIFE = 21
+PATTERN_HALF_LIFE = 180
 # A warehouse that has reported no CO2 for this long is taken to have closed.
 CLOSED_AFTER_DAYS = 7
 
+_FULL_WEIGHT = 2**40
+
+
+def _exact_weight(value: str, largest: str) -> Column:
+    """A positive double as a whole number, on a scale at which ``largest`` has 24 digits.
+
+    Moving the decimal exponent keeps every digit, so weights that add up to exactly half still do.
+    """
+    exponent = f"nvl(try_cast(split_part(string({value}), 'E', 2) AS INT), 0)"
+    shifted = f"{exponent} + 23 - floor(log10({largest}))"
+    scaled = f"CAST(substring_index(string({value}), 'E', 1) || 'E' || ({shifted}) AS DECIMAL(38))"
+    return F.expr(f"greatest({scaled}, 1)")
+
 
 def learn_emission_factors(waste: DataFrame, listed: DataFrame) -> DataFrame:
     """Each category's CO2 per kilogram of waste, beside the listed factor.
@@ -42,15 +58,19 @@ def learn_emission_factors(waste: DataFrame, listed: DataFrame) -> DataFrame:
     reports = finite_measures(waste, WASTE).where(
         "category IS NOT NULL AND waste_kg > 0 AND co2_kg IS NOT NULL"
     )
-    # Weights are summed exactly, to the microgram, so that the half-way point is well defined.
-    weight = F.expr("CAST(least(greatest(waste_kg, 1e-9), 1e15) AS DECIMAL(25, 9))")
-    fitted = middle_values(reports, ["category"], F.expr("try_divide(co2_kg, waste_kg)"), weight)
-    return join_on(fitted, listed, ["category"]).selectExpr(
+    heaviest = materialize(reports.groupBy("category").agg(F.max("waste_kg").alias("heaviest")))
+    weight = _exact_weight("waste_kg", "heaviest")
+    # A ratio that overflows takes its place in the order as the largest double.
+    most = F.lit(sys.float_info.max)
+    ratios = F.greatest(F.least(F.col("co2_kg") / F.col("waste_kg"), most), -most)
+    middle = middle_values(reports.join(heaviest, "category"), ["category"], ratios, weight)
+    fitted = F.when(F.abs("lower") == most, F.col("lower") * 2).otherwise(F.col("lower"))
+    return join_on(middle.withColumn("fitted_factor", fitted), listed, ["category"]).selectExpr(
         "category",
         "row_count",
-        "`lower` AS fitted_factor",
+        "fitted_factor",
         "factor AS listed_factor",
-        "try_divide(`lower`, factor) AS factor_ratio",
+        "try_divide(fitted_factor, factor) AS factor_ratio",
     )
 
 
@@ -99,13 +119,20 @@ def predict_co2(waste: DataFrame) -> DataFrame:
     )
 
 
+def _recency(half_life: int) -> Column:
+    """A day's weight as a whole number, which sums exactly and never falls to 0."""
+    return F.floor(_FULL_WEIGHT * F.pow(F.lit(0.5), F.col("age") / half_life)) + 1
+
+
 def _weekday_effects(history: DataFrame) -> list[float]:
-    """How far each weekday, from Monday on, lies above a warehouse's usual level, in logs."""
-    above_usual = F.col("log_kg") - F.avg("log_kg").over(Window.partitionBy("location_id"))
-    effects = history.withColumn("above", above_usual).selectExpr(
-        *(f"round(avg(above) FILTER (WHERE weekday = {day}), 6)" for day in range(7))
+    """How far each weekday, from Monday on, lies above a warehouse's level that month, in logs."""
+    month = Window.partitionBy("location_id", F.expr(f"age DIV {HORIZON_DAYS}"))
+    weighted = history.where("log_kg IS NOT NULL").withColumns(
+        {"above": F.col("log_kg") - F.avg("log_kg").over(month), "weight": _recency(PATTERN_HALF_LIFE)}
     )
-    return [effect or 0.0 for effect in effects.first()]
+    means = weighted.groupBy("weekday").agg(F.expr("round(sum(above * weight) / sum(double(weight)), 6)"))
+    effects = dict(means.collect())
+    return [effects.get(day, 0.0) for day in range(7)]
 
 
 def _daily_co2(facts: DataFrame, dates: DataFrame) -> tuple[DataFrame, date]:
@@ -116,21 +143,25 @@ def _daily_co2(facts: DataFrame, dates: DataFrame) -> tuple[DataFrame, date]:
 
 def _forecast_after(daily: DataFrame, cutoff: date) -> DataFrame:
     """``baseline_kg`` and ``forecast_kg`` of the days after ``cutoff``, from the days up to it."""
-    # At most HISTORY_DAYS rows per warehouse remain, so windows and medians over one are small.
+    # A warehouse has one row per day, so the calendar bounds the windows over it.
     history = daily.withColumns(
         {
             "age": F.datediff(F.lit(cutoff), "full_date"),
             "weekday": F.weekday("full_date"),
             "log_kg": F.log(F.col("co2_kg").cast("double")),
         }
-    ).where(F.col("age").between(0, HISTORY_DAYS - 1))
+    ).where("age >= 0")
     effect = F.lit(_weekday_effects(history))[F.weekday("full_date")]
+    weight = F.when(F.isnotnull("log_kg"), _recency(LEVEL_HALF_LIFE)).otherwise(0)
+    site = Window.partitionBy("location_id")
+    past_half = 2 * F.sum("weight").over(site.orderBy("level")) >= F.sum("weight").over(site)
+    levels = history.withColumns({"weight": weight, "level": F.col("log_kg") - effect})
     recent_kg = F.sum(F.when(F.col("age") < HORIZON_DAYS, F.col("co2_kg")))
     last_active = F.expr("min(age) FILTER (WHERE log_kg IS NOT NULL)")
-    open_days = [F.expr(f"count(log_kg) FILTER (WHERE weekday = {day})") for day in range(7)]
-    sites = history.groupBy("location_id").agg(
+    open_days = [F.expr(f"sum(if(weekday = {day}, weight, 0))") for day in range(7)]
+    sites = levels.withColumn("past_half", past_half).groupBy("location_id").agg(
         ratio(recent_kg, F.lit(HORIZON_DAYS)).alias("baseline_kg"),
-        F.median(F.col("log_kg") - effect).alias("level"),
+        F.expr("min(level) FILTER (WHERE past_half) AS level"),
         F.array(*open_days).alias("open_days"),
         last_active.alias("quiet_days"),
     )
@@ -139,9 +170,8 @@ def _forecast_after(daily: DataFrame, cutoff: date) -> DataFrame:
     days = sites.where("baseline_kg IS NOT NULL").withColumn("full_date", F.explode(horizon))
     # Days on which nothing at all was loaded say nothing about any one warehouse.
     quiet_days = F.col("quiet_days") - history.agg(last_active).scalar()
-    is_open = (quiet_days < CLOSED_AFTER_DAYS) & F.expr(
-        "2 * open_days[weekday(full_date)] + 1 >= array_max(open_days)"
-    )
+    opens_that_day = F.expr(f"2 * open_days[weekday(full_date)] + {_FULL_WEIGHT} >= array_max(open_days)")
+    is_open = (quiet_days < CLOSED_AFTER_DAYS) & opens_that_day
     forecast = F.when(is_open, F.exp(F.col("level") + effect)).otherwise(0.0)
     return days.select("location_id", "full_date", "baseline_kg", forecast.alias("forecast_kg"))
 
@@ -149,9 +179,10 @@ def _forecast_after(daily: DataFrame, cutoff: date) -> DataFrame:
 def forecast_co2(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Forecast each active warehouse's daily CO2 for the four weeks after the last stored day.
 
-    A forecast is the warehouse's median level over eight weeks times the weekday pattern of all
-    warehouses. It is 0 on weekdays on which the warehouse is mostly shut, and for one that has gone
-    quiet. ``baseline_kg`` is the plain daily mean of the last four weeks.
+    A forecast is the warehouse's median level times the weekday pattern of all warehouses, both
+    learned from every earlier day, with more weight on recent ones. It is 0 on weekdays on which
+    the warehouse is mostly shut, and for one that has gone quiet. ``baseline_kg`` is the plain
+    daily mean of the last four weeks.
     """
     return _forecast_after(*_daily_co2(facts, dates))
 

@@ -21,14 +21,15 @@ from footprint_mart.operators.components import lowest_connected
 from footprint_mart.operators.joins import join_on, join_summary
 from footprint_mart.operators.medians import group_medians
 from footprint_mart.operators.picking import commonest_per_key, first_per_key, greatest_per_key
-from footprint_mart.runtime import materialize, together
+from footprint_mart.runtime import materialize, together, write_measured
 from footprint_mart.schemas import ENERGY
 
 _PHRASE_BREAK = r"[.,;:!?()\r\n–—]|\s-\s"
 _CONTENT_WORD = r"\p{L}.*\p{L}"
-_PROPAGATION_STEPS = 3
 _MIN_BORROWED_SHARE = 0.3
 _KEYWORDS_SHOWN = 6
+# A theme that opens fewer of its notes than this is a closing remark, not a subject.
+_MIN_OPENING_SHARE = 0.1
 
 # A theme goes with high energy when the share of high readings among its own notes is this many
 # standard errors, and this many times, above that of all readings.
@@ -60,9 +61,10 @@ def _phrases(energy: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
         .select(F.md5("notes").alias("note_id"), F.split("notes", _PHRASE_BREAK).alias("phrases"))
-        .select("note_id", F.explode(F.array_distinct("phrases")).alias("phrase"))
+        .select("note_id", F.posexplode(F.array_distinct("phrases")).alias("place", "phrase"))
         .select(
             "note_id",
+            "place",
             F.trim("phrase").alias("phrase"),
             F.array_except(content, F.split(F.lit(" ".join(stop_words)), " ")).alias("terms"),
         )
@@ -72,12 +74,20 @@ def _phrases(energy: DataFrame) -> DataFrame:
 
 
 def _propagate(uses: DataFrame) -> DataFrame:
-    """The ``label`` of each phrase, from rows of ``phrase_id`` and ``term``."""
-    labels = uses.groupBy("phrase_id").agg(F.min("term").alias("label"))
-    for _ in range(_PROPAGATION_STEPS):
+    """The ``label`` of each phrase, from rows of ``phrase_id`` and ``term``, once none changes.
+
+    A change makes more phrases agree with their words, or as many under a smaller label, so the
+    labels do settle.
+    """
+    labels = materialize(uses.groupBy("phrase_id").agg(F.min("term").alias("label")))
+    while True:
         of_terms = commonest_per_key(uses.join(labels, "phrase_id"), ["term"], "label")
-        labels = commonest_per_key(uses.join(materialize(of_terms), "term"), ["phrase_id"], "label")
-    return materialize(labels.select("phrase_id", "label"))
+        elected = commonest_per_key(join_summary(uses, of_terms, ["term"]), ["phrase_id"], "label")
+        compared = elected.join(labels.withColumnRenamed("label", "before"), "phrase_id")
+        saved, changed = write_measured(compared, "count_if(label != before)")
+        labels = saved.select("phrase_id", "label")
+        if not changed:
+            return labels
 
 
 def _merge_related(uses: DataFrame, labels: DataFrame) -> DataFrame:
@@ -99,9 +109,10 @@ def _merge_related(uses: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _keywords(uses: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per label, the words that most of its phrases have, as one text."""
-    counts = uses.join(labels, "phrase_id").groupBy("label", "term").count()
+def _keywords(mentions: DataFrame) -> DataFrame:
+    """Per label, the words that most of its readings have, as one text."""
+    terms = mentions.select("label", "readings", F.explode("terms").alias("term"))
+    counts = terms.groupBy("label", "term").agg(F.sum("readings").alias("count"))
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("count"), "term"))
     leading = counts.withColumn("place", place).where(F.col("place") <= _KEYWORDS_SHOWN)
     in_order = F.array_sort(F.collect_list(F.struct("place", "term")))
@@ -131,19 +142,22 @@ def note_themes(energy: DataFrame, high_ratio: float = 1.5, min_readings: int =
     """One row per recurring theme: its keywords, a typical phrase, and its link to high energy.
 
     A reading is high at ``high_ratio`` times its warehouse's median. ``lift`` is the theme's
-    ``high_share`` over that of all readings, with or without a note.
+    ``high_share`` over that of all readings, with or without a note. ``is_closing_remark`` marks
+    phrases such as sign-offs, which only ever follow another theme.
     """
 
-    def find_themes() -> tuple[DataFrame, DataFrame]:
+    def labelled_phrases() -> DataFrame:
         phrases = materialize(_phrases(energy))
         uses = materialize(phrases.select("phrase_id", F.explode("terms").alias("term")).distinct())
-        labels = _merge_related(uses, _propagate(uses))
-        return phrases.join(labels, "phrase_id"), _keywords(uses, labels)
+        return phrases.join(_merge_related(uses, _propagate(uses)), "phrase_id")
 
-    notes, (phrases, keywords) = together(
-        lambda: materialize(_readings_by_note(energy, high_ratio)), find_themes
+    notes, phrases = together(
+        lambda: materialize(_readings_by_note(energy, high_ratio)), labelled_phrases
     )
-    mentions = phrases.join(notes.withColumn("note_id", F.md5("notes")), "note_id")
+    counted = notes.withColumn("note_id", F.md5("notes")).drop("notes")
+    mentions = materialize(phrases.join(counted, "note_id"))
+    openers = first_per_key(mentions, ["note_id"], ["place", "label", "readings"])
+    openings = openers.groupBy("label").agg(F.sum("readings").alias("openings"))
     rarity = mentions.groupBy("label", "phrase").agg((-F.sum("readings")).alias("rarity"))
     examples = first_per_key(rarity, ["label"], ["rarity", "phrase"])
     usual_share = notes.selectExpr("sum(high_readings) / sum(readings)").scalar()
@@ -152,7 +166,9 @@ def note_themes(energy: DataFrame, high_ratio: float = 1.5, min_readings: int =
 
     z_score = "try_divide(own_share - usual, sqrt(usual * (1 - usual) / own_readings))"
     linked = f"{z_score} >= {_MIN_Z_SCORE} AND own_share >= {_MIN_LIFT} * usual"
-    return join_on(join_on(themes, keywords, ["label"]), examples, ["label"]).selectExpr(
+    for detail in (_keywords(mentions), examples, openings):
+        themes = join_on(themes, detail, ["label"])
+    return themes.selectExpr(
         "theme",
         "phrase AS typical_phrase",
         "readings",
@@ -160,4 +176,5 @@ def note_themes(energy: DataFrame, high_ratio: float = 1.5, min_readings: int =
         "high_share",
         "try_divide(high_share, usual) AS lift",
         f"({linked}) IS TRUE AS goes_with_high_energy",
+        f"nvl(openings, 0) < {_MIN_OPENING_SHARE} * readings AS is_closing_remark",
     )

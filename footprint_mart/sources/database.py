@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from footprint_mart.operators.constraints import ConstraintError
 from footprint_mart.runtime import together
 from footprint_mart.schemas import TEXT, TIMESTAMP, Table
 
@@ -30,6 +32,7 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_rows: int = 10_000
+    # Where the database has a type without a length, such as TEXT, naming it lifts the limit.
     text_type: str = "VARCHAR(32672)"
 
     def insert(self, table: str, rows: DataFrame, key: str) -> None:
@@ -61,13 +64,13 @@ class Database:
         """Replace the contents of several tables, so that clients see all of them change or none.
 
         Executors fill staging tables in parallel; one transaction in the database then moves the
-        rows over.
+        rows over. Text that is too long for ``text_type`` is refused before anything is sent.
         """
+        counts = together(*(partial(self._count_fitting, *pair) for pair in tables.items()))
         token = uuid.uuid4().hex[:12]
         staging = {table: f"{table.name}_staging_{token}" for table in tables}
         try:
             together(*(partial(self.insert, staging[t], rows, t.key) for t, rows in tables.items()))
-            counts = together(*(rows.count for rows in tables.values()))
             with self._transaction() as connection:
                 for table, count in zip(tables, counts):
                     self._move_in(connection, table, staging[table], count)
@@ -77,6 +80,18 @@ class Database:
                     if _has_table(connection, name):
                         connection.createStatement().execute(f"DROP TABLE {name}")
 
+    def _count_fitting(self, table: Table, rows: DataFrame) -> int:
+        """Count the rows, and raise if the database's cast would silently cut a text short."""
+        texts = [column.name for column in table.schema if column.dataType == TEXT]
+        # Some databases count UTF-16 units, of which a code point may take two.
+        longest = (F.max(F.length(F.encode(name, "UTF-16BE")) / 2) for name in texts)
+        count, *lengths = rows.agg(F.count("*"), *longest).first()
+        limit = re.search(r"\((\d+)", self.text_type)
+        for name, length in zip(texts, lengths):
+            if limit and (length or 0) > int(limit[1]):
+                raise ConstraintError(f"{table.name}.{name} has text too long for {self.text_type}")
+        return count
+
     def _sql_type(self, column: StructField) -> str:
         special = {TEXT: self.text_type, TIMESTAMP: "TIMESTAMP"}
         return special.get(column.dataType) or column.dataType.simpleString().upper()

@@ -102,6 +102,17 @@ def test_the_outlook_continues_weekly_patterns_and_notices_closures(spark):
         assert forecast == pytest.approx(0 if site == 4 else kg(site, day), rel=0.02)
 
 
+def test_a_weekly_pattern_seen_only_long_ago_still_shapes_the_outlook(spark):
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(210)]
+    long_ago = [(n, 1, 30 if day.weekday() == 5 else 10) for n, day in enumerate(days[:98])]
+    rows = long_ago + [(n, 2, 10) for n in range(196, 210)]
+    facts = frame(spark, "date_id bigint, location_id bigint, co2_kg bigint", rows)
+    dates = frame(spark, "date_id bigint, full_date date", enumerate(days))
+    outlook = emissions.forecast_co2(facts, dates).collect()
+    by_weekday = {row.full_date.weekday(): row.forecast_kg for row in outlook}
+    assert by_weekday[5] > 1.5 * by_weekday[0]
+
+
 def test_the_forecast_beats_the_flat_baseline_without_seeing_test_days(medium):
     facts, dates = medium.table(FACT_DAILY), medium.table(DIM_DATE)
     forecast = emissions.backtest_co2_forecast(facts, dates)
@@ -194,6 +205,13 @@ def test_planted_note_themes_are_found_and_only_the_costly_one_is_flagged(spark)
     assert {"chiller", "freezer", "compressor"} <= set(costly.theme.split())
     assert (costly.readings, costly.high_readings) == (36, 36)
     assert found.theme.str.contains("meter").any() and found.theme.str.contains("overtime").any()
+    assert list(found[found.is_closing_remark].typical_phrase) == ["ticket raised"]
+
+
+def test_labels_spread_until_they_settle_however_long_the_chain(spark):
+    links = [(f"phrase {n}", f"word {n + side}") for n in range(7) for side in (0, 1)]
+    labels = notes._propagate(frame(spark, "phrase_id string, term string", links))
+    assert rows_of(labels, "label") == [("word 0",)] * 7
 
 
 def test_note_themes_in_the_feed_single_out_refrigeration(large):
@@ -201,6 +219,8 @@ def test_note_themes_in_the_feed_single_out_refrigeration(large):
     assert 3 <= len(found) <= 30
     assert "chiller" in " ".join(found[found.goes_with_high_energy].theme)
     assert "meter" not in " ".join(found[found.goes_with_high_energy].theme)
+    subjects = " ".join(found[~found.is_closing_remark].theme).split()
+    assert "chiller" in subjects and not {"action", "signed", "recheck", "ticket"} & set(subjects)
 
 
 def _edits(a: str, b: str) -> int:
