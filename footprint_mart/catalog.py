@@ -34,19 +34,21 @@ def _sql_file(package: str, name: str) -> Traversable:
     return resources.files(f"footprint_mart.{package}") / "sql" / f"{name}.sql"
 
 
-def _sql_text(package: str, name: str) -> str:
-    """A file's SQL, with each ``-- include <package>/<name>`` line replaced by that file's."""
-    text = _sql_file(package, name).read_text("utf-8")
-    return re.sub(r"-- include (\w+)/(\w+)\n", lambda line: _sql_text(*line.groups()), text)
+def _with_includes(sql: str) -> str:
+    """SQL with each ``-- include <package>/<name>`` line replaced by that file's."""
+
+    def included(line: re.Match) -> str:
+        return _with_includes(_sql_file(*line.groups()).read_text("utf-8"))
+
+    return re.sub(r"-- include (\w+)/(\w+)\n", included, sql)
+
+
+def complete_sql(statement: str) -> str:
+    """A statement with its includes, after the steps that ``operators/sql/shared_steps.sql`` names."""
+    return _with_includes(f"-- include operators/shared_steps\nSELECT * FROM (\n{statement})")
 
 
 def expected_sql(query: Query) -> str | None:
-    """DuckDB SQL for what ``query`` returns, over views named after the tables, if there is any.
-
-    Every statement may use the steps that ``operators/sql/shared_steps.sql`` names.
-    """
-    package = query.__module__.split(".")[1]
-    if not _sql_file(package, query.__name__).is_file():
-        return None
-    shared = _sql_text("operators", "shared_steps")
-    return f"{shared}SELECT * FROM (\n{_sql_text(package, query.__name__)})"
+    """DuckDB SQL for what ``query`` returns, over views named after the tables, if there is any."""
+    stated = _sql_file(query.__module__.split(".")[1], query.__name__)
+    return complete_sql(stated.read_text("utf-8")) if stated.is_file() else None

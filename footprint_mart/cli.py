@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +15,15 @@ from footprint_mart import catalog
 from footprint_mart.operators.constraints import ConstraintError
 from footprint_mart.plans import export, jobs, landing, load, maintenance
 from footprint_mart.plans.fact_writes import FactMode
+from footprint_mart.plans.replay import REPLAY, replay_quarantine
 from footprint_mart.plans.staged import StagedLoad
 from footprint_mart.plans.warehouse import copy_in, create_tables
+from footprint_mart.quality.recovery import recover_reports
 from footprint_mart.schemas import (
     DEFAULT_CATEGORY,
     ENERGY,
     FACT_DAILY,
+    FEEDS,
     MISSING_TOKENS,
     SALES,
     SITE_LOOKUP,
@@ -27,9 +31,11 @@ from footprint_mart.schemas import (
     Feeds,
 )
 from footprint_mart.session import build_session
-from footprint_mart.sources import csv_files, csv_lines
+from footprint_mart.sources import csv_files, files
+from footprint_mart.sources.csv_files import Delivery
+from footprint_mart.sources.csv_lines import Spelling
 from footprint_mart.sources.database import SETTINGS_PREFIX, configured_database
-from footprint_mart.sources.lake import Lake
+from footprint_mart.sources.lake import ConnectorLake, Lake
 from footprint_mart.sources.store import MissingTableError, TableStore
 from footprint_mart.sources.tables import DataFolder
 from footprint_mart.streaming import current_tables
@@ -53,7 +59,23 @@ _STREAM_JOBS = {
 _SWITCH = {"action": "store_true"}
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
-    "--input": {"required": True, "help": "folder with the CSV folders sales, energy and waste"},
+    "--input": {"help": "folder with a subfolder per feed, or with files like *sales*.csv"},
+    **{f"--{f.name}": {"help": f"file, folder or glob of the {f.name} feed"} for f in FEEDS},
+    "--multiline": {
+        "nargs": "*",
+        "choices": [feed.name for feed in FEEDS],
+        "default": Delivery.multiline,
+        "help": "the feeds whose quoted values may hold line breaks; by default energy",
+    },
+    "--collections": {
+        "nargs": len(FEEDS),
+        "metavar": tuple(feed.name.upper() for feed in FEEDS),
+        "default": (),
+        "help": "the lake's own names for the three collections",
+    },
+    "--format": {"help": "Spark connector of a document store; by default the lake is JSON files"},
+    "--option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "for --format"},
+    "--name-option": {"default": "collection", "help": "the connector's option for a collection"},
     "--lake": {"required": True, "help": "root folder of the document lake"},
     "--data": {"required": True, "help": "folder of <table>.parquet files, or a warehouse"},
     "--sites": {"required": True, "help": "the site lookup: Parquet, or a headered .csv file"},
@@ -71,14 +93,21 @@ _OPTIONS = {
     "--conserve-energy": {**_SWITCH, "help": "share a reading among the rows really sold"},
     "--prefer-known-category": {**_SWITCH, "help": "skip a new product's rows without category"},
     "--literal-text": {**_SWITCH, "help": "keep NA, null, None and NaN in text columns as text"},
-    "--mixed-headers": {**_SWITCH, "help": "files differ in their headers; a record per line"},
+    "--plain-numbers": {**_SWITCH, "help": "reject numbers with exponents or spaces"},
+    "--wide-counts": {**_SWITCH, "help": "64-bit counts in the log, for runs of billions of facts"},
     "--lines": {**_SWITCH, "help": "--input is a Parquet table of numbered CSV lines"},
     "--dump": {**_SWITCH, "help": "--lake is a Parquet dump with the columns feed and body"},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
+    "folder": {"help": "a warehouse, a lake, or the output of an export, dashboard or stream"},
     "job": {"choices": list(_STREAM_JOBS), "help": "the table to keep current"},
     "name": {"help": "a name from the list command"},
     "select": {"help": "a SELECT over the published tables"},
 }
+_CSV_OPTIONS = (
+    *("--input", "--sales", "--energy", "--waste"),
+    *("--multiline", "--literal-text", "--plain-numbers"),
+)
+_LAKE_OPTIONS = ("--lake", "--collections", "--format", "--option", "--name-option")
 _STAGE_OPTIONS = ("--warehouse", "--stages", "--run")
 _PROFILE_OPTIONS = ("--strict", "--conserve-energy", "--prefer-known-category")
 _LOAD_OPTIONS = ("--warehouse", "--sites", "--run-id", "--mode", "--dry-run", *_PROFILE_OPTIONS)
@@ -100,8 +129,22 @@ def _sites(spark: SparkSession, args: Args) -> DataFrame:
     return spark.read.parquet(args.sites).select(*SITE_LOOKUP.fieldNames())
 
 
-def _missing_text(args: Args) -> Sequence[str]:
-    return () if args.literal_text else MISSING_TOKENS
+def _delivery(args: Args) -> Delivery:
+    paths = {feed.name: path for feed in FEEDS if (path := getattr(args, feed.name))}
+    if not args.input and len(paths) < len(FEEDS):
+        raise SystemExit("give --input, or all of --sales, --energy and --waste")
+    spelling = Spelling(() if args.literal_text else MISSING_TOKENS, args.plain_numbers)
+    return Delivery(args.input or ".", paths, spelling, args.multiline)
+
+
+def _lake(spark: SparkSession, args: Args) -> Lake:
+    names = {feed.name: name for feed, name in zip(FEEDS, args.collections)}
+    if not args.format:
+        return Lake(spark, args.lake, names)
+    options = dict(option.split("=", 1) for option in args.option)
+    return ConnectorLake(
+        spark, args.lake, names, format=args.format, options=options, name_option=args.name_option
+    )
 
 
 def _profile(preset: load.LoadProfile, args: Args) -> load.LoadProfile:
@@ -119,8 +162,11 @@ def _report(result: load.LoadResult | None, args: Args) -> None:
     if result is None:
         print("This run is already published; nothing was loaded.")
         return
-    verb = "Would load" if args.dry_run else "Loaded"
-    print(f"{verb} {result.facts_loaded} facts; {result.negative_waste} waste rows were negative.")
+    read = result.extracted
+    verb = "Would load" if vars(args).get("dry_run") else "Loaded"
+    print(f"Extracted {read.sales_rows} sales, {read.energy_rows} energy, {read.waste_rows} waste.")
+    print(f"Merged {result.merged_rows} rows; quarantined {result.quarantined}.")
+    print(f"{verb} {result.facts_loaded} facts; {read.negative_waste} waste rows were negative.")
 
 
 def _load(
@@ -138,45 +184,43 @@ def _deliver(result: DataFrame, args: Args) -> None:
         result.show(truncate=40)
 
 
-@_command("create", "--warehouse", "--copy-from")
+@_command("create", "--warehouse", "--copy-from", "--wide-counts")
 def _create(spark: SparkSession, args: Args) -> None:
     """Create the five warehouse tables if they are absent."""
-    warehouse = create_tables(TableStore(spark, args.warehouse))
+    warehouse = create_tables(TableStore(spark, args.warehouse), wide_counts=args.wide_counts)
     if args.copy_from:
         copy_in(warehouse, DataFolder(spark, args.copy_from))
 
 
-@_command("load", "--input", "--literal-text", *_LOAD_OPTIONS)
+@_command("load", *_CSV_OPTIONS, *_LOAD_OPTIONS)
 def _load_csv(spark: SparkSession, args: Args) -> None:
     """Clean and join a CSV delivery, and append it to the warehouse."""
+    _load(jobs.load_csv, _delivery(args), load.CSV_LOAD, spark, args)
 
-    def job(*given: object, **options: object) -> load.LoadResult | None:
-        return jobs.load_csv(*given, _missing_text(args), **options)
 
-    _load(job, args.input, load.CSV_LOAD, spark, args)
-
-
-@_command("land", "--input", "--lake", "--literal-text", "--mixed-headers", "--lines")
+@_command("land", *_CSV_OPTIONS, "--lines", *_LAKE_OPTIONS)
 def _land(spark: SparkSession, args: Args) -> None:
-    """Replace the lake's collections with a CSV delivery, uncleaned."""
-    lake = Lake(spark, args.lake)
+    """Replace the lake's collections, all or none, with a CSV delivery, uncleaned."""
     if args.lines:
-        counts = landing.land_lines(lake, spark.read.parquet(args.input))
-    elif args.mixed_headers:
-        counts = landing.land_lines(lake, csv_lines.read_lines(spark, args.input))
+        counts = landing.land_lines(_lake(spark, args), spark.read.parquet(args.input))
     else:
-        counts = landing.land_delivery(lake, args.input, _missing_text(args))
+        counts = landing.land_delivery(_lake(spark, args), _delivery(args))
     for collection, count in counts.items():
         print(f"{collection}: {count} documents")
 
 
-@_command("refresh", "--lake", "--dump", *_LOAD_OPTIONS)
+@_command("refresh", *_LAKE_OPTIONS, "--dump", "--literal-text", *_LOAD_OPTIONS)
 def _refresh(spark: SparkSession, args: Args) -> None:
     """Rebuild the facts from the lake, keeping the dimensions and the log."""
-    if args.dump:
-        _load(jobs.load_lake_dump, spark.read.parquet(args.lake), load.LAKE_REFRESH, spark, args)
-    else:
-        _load(jobs.load_lake, Lake(spark, args.lake), load.LAKE_REFRESH, spark, args)
+    lake = spark.read.parquet(args.lake) if args.dump else _lake(spark, args)
+    job = partial(jobs.load_lake, literal_text=args.literal_text)
+    _load(job, lake, load.LAKE_REFRESH, spark, args)
+
+
+@_command("replay", "--data", "--warehouse", "--sites", "--run-id", "--dry-run")
+def _replay(spark: SparkSession, args: Args) -> None:
+    """Repair quarantined sales from the archived feeds, and load them."""
+    _load(replay_quarantine, DataFolder(spark, args.data).feeds(), REPLAY, spark, args)
 
 
 @_command("upsert", "--data", *_LOAD_OPTIONS)
@@ -196,10 +240,10 @@ def _stages(spark: SparkSession, args: Args) -> StagedLoad:
     return StagedLoad(warehouse, args.stages, args.run, _profile(load.STAGED_LOAD, args))
 
 
-@_command("stage-extract", *_STAGE_OPTIONS, "--input", "--literal-text")
+@_command("stage-extract", *_STAGE_OPTIONS, *_CSV_OPTIONS)
 def _stage_extract(spark: SparkSession, args: Args) -> None:
     """First stage of the daily load: read the CSV delivery."""
-    _stages(spark, args).extract(args.input, _missing_text(args))
+    _stages(spark, args).extract(_delivery(args))
 
 
 @_command("stage-transform", *_STAGE_OPTIONS, "--conserve-energy")
@@ -216,16 +260,12 @@ def _stage_load(spark: SparkSession, args: Args) -> None:
     _report(_stages(spark, args).load(_sites(spark, args), publish=not args.dry_run), args)
 
 
-@_command("increment", "--input", "--warehouse", "--sites", "--literal-text", *_PROFILE_OPTIONS)
+@_command("increment", *_CSV_OPTIONS, "--warehouse", "--sites", *_PROFILE_OPTIONS)
 def _increment(spark: SparkSession, args: Args) -> None:
-    """Load only the sales files that have arrived since the last call."""
-    missing = _missing_text(args)
-    energy, waste = (
-        csv_files.read_feed(spark, f"{args.input}/{f.name}", f, missing) for f in (ENERGY, WASTE)
-    )
+    """Load only the files that have arrived since the last call."""
     warehouse, profile = TableStore(spark, args.warehouse), _profile(load.INCREMENTAL_LOAD, args)
-    job = IncrementalLoad(warehouse, energy, waste, _sites(spark, args), profile)
-    job.run(csv_files.stream_feed(spark, f"{args.input}/{SALES.name}", SALES, missing))
+    for result in IncrementalLoad(warehouse, _sites(spark, args), profile).run(_delivery(args)):
+        _report(result, args)
 
 
 @_command("stream", "job", "--inbox", "--output")
@@ -270,11 +310,11 @@ def _publish(spark: SparkSession, args: Args) -> None:
     export.publish_star(DataFolder(spark, args.warehouse).star(), database)
 
 
-@_command("dashboard", "--input", "--sites", "--output", "--literal-text", "--save")
+@_command("dashboard", *_CSV_OPTIONS, "--sites", "--output")
 def _dashboard(spark: SparkSession, args: Args) -> None:
-    """Run the whole path: create, land, refresh, export, and compute the three views."""
-    sites = _sites(spark, args)
-    _deliver(export.build_dashboard(args.input, sites, args.output, _missing_text(args)), args)
+    """Run the whole path: create, land, refresh, export, and write the three views."""
+    views = export.build_dashboard(_delivery(args), _sites(spark, args), args.output)
+    print(f"{args.output}/{export.VIEWS_FOLDER}: {views.count()} rows")
 
 
 @_command("deduplicate", "--warehouse")
@@ -285,13 +325,10 @@ def _deduplicate(spark: SparkSession, args: Args) -> None:
 
 @_command("compact", "--warehouse")
 def _compact(spark: SparkSession, args: Args) -> None:
-    """Rewrite the facts by month, and the other tables in well-sized files."""
+    """Rewrite every table in well-sized files, the facts in their folders by month and day."""
     warehouse = TableStore(spark, args.warehouse)
     for table in warehouse.snapshot().schemas:
-        if table == FACT_DAILY.name:
-            maintenance.compact_facts_by_month(warehouse)
-        else:
-            maintenance.compact_table(warehouse, table)
+        maintenance.compact_table(warehouse, table)
 
 
 @_command("repair-categories", "--warehouse", "--data")
@@ -302,18 +339,28 @@ def _repair_categories(spark: SparkSession, args: Args) -> None:
     print(f"Repaired {products.where('repaired').count()} products.")
 
 
-@_command("restate-regions", "--warehouse", "--sites", "--save")
+@_command("recover-reports", "--data", "--output")
+def _recover_reports(spark: SparkSession, args: Args) -> None:
+    """Write the reports that no sale matches, with the ids of their sales where those are found."""
+    traced = recover_reports(DataFolder(spark, args.data).feeds(), TableStore(spark, args.output))
+    for status, count in sorted(traced.groupBy("status").count().collect()):
+        print(f"{status}: {count} reports")
+
+
+@_command("restate-regions", "--warehouse", "--sites")
 def _restate_regions(spark: SparkSession, args: Args) -> None:
     """Bring cities and regions up to date with the site lookup."""
-    warehouse = TableStore(spark, args.warehouse)
-    _deliver(maintenance.restate_regions(warehouse, _sites(spark, args)), args)
+    moves = maintenance.restate_regions(TableStore(spark, args.warehouse), _sites(spark, args))
+    print(f"Added {moves.count()} rows to the table region_moves.")
 
 
-@_command("unused", "--warehouse")
+@_command("unused", "folder")
 def _unused(spark: SparkSession, args: Args) -> None:
-    """List the folders of stopped and superseded runs, which are no longer read."""
-    for folder in TableStore(spark, args.warehouse).snapshot().unused_folders():
-        print(folder)
+    """List the folders of stopped and superseded runs, landings and exports."""
+    for root in (args.folder, f"{args.folder}/warehouse", f"{args.folder}/lake"):
+        tables, lake = TableStore(spark, root).snapshot(), Lake(spark, root)
+        for folder in tables.unused_folders() + lake.unused_folders() + files.superseded(spark, root):
+            print(folder)
 
 
 @_command("sql", "select", "--warehouse", "--save")

@@ -11,24 +11,30 @@ from pyspark.sql import functions as F
 from footprint_mart.schemas import DEFAULT_CATEGORY
 
 # One RFC 4180 field. Possessive quantifiers keep matching linear and off the stack on long lines.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+CSV_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+CSV_FIELD = rf'(?:"{CSV_QUOTED_TEXT}"|[^",]*+)'
 
 
-def csv_fields(line: str) -> Column:
-    """The unquoted fields of a one-line CSV record, or null if it breaks RFC 4180 quoting.
+def quoted_csv_fields(record: str) -> Column:
+    """The fields of a CSV record as they are written, or null if it breaks RFC 4180 quoting.
 
     Spark's own CSV parser repairs broken quoting silently, so it cannot tell good lines from bad.
     """
-    text = F.col(line)
+    text = F.col(record)
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({CSV_FIELD}),"))
+    is_valid = text.rlike(rf"\A{CSV_FIELD}(?:,{CSV_FIELD})*+\z")
+    return F.when(~text.contains('"'), F.split(text, ",")).when(is_valid, fields)
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
 
-    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    return F.when(~text.contains('"'), F.split(text, ",")).when(
-        text.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"), F.transform(quoted_fields, unquote)
-    )
+def unquoted(field: Column) -> Column:
+    """The value of a CSV field; null if it is empty and has no quotes."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)
+
+
+def csv_fields(record: str) -> Column:
+    """The unquoted fields of a CSV record, or null if it breaks RFC 4180 quoting."""
+    return F.transform(quoted_csv_fields(record), lambda f: F.coalesce(unquoted(f), F.lit("")))
 
 
 def is_one_of(text: str, values: Collection[str]) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from footprint_mart.functions.numbers import finite
 from footprint_mart.operators.joins import join_on
 from footprint_mart.operators.medians import group_medians
 from footprint_mart.operators.picking import greatest_per_key
-from footprint_mart.schemas import DOUBLE, ENERGY, SITE_DAY, WASTE, Feed
+from footprint_mart.runtime import stack
+from footprint_mart.schemas import DOUBLE, ENERGY, FEEDS, SITE_DAY, WASTE, Feed, Feeds
 
 # A dated waste row under the feed's own column names.
 WASTE_REPORT = ("full_date", *WASTE.columns[1:])
@@ -45,18 +48,36 @@ def as_record(*columns: str) -> Column:
     return F.expr(f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false'))")
 
 
-def screen_feed(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Standardise a feed, and give each row that cannot be used a ``reason`` and a ``record``.
+def side_by_side(feeds: Feeds) -> DataFrame:
+    """Typed feeds in the layout that the readers of text give: ``feed`` and ``ANY_FEED``."""
+    return stack(
+        finite_measures(rows, feed)
+        .withColumnsRenamed(feed.shared_names)
+        .selectExpr("*", f"'{feed.name}' AS feed", "string(NULL) AS reason", "string(NULL) AS record")
+        for rows, feed in feeds.described()
+    )
+
+
+def _by_feed(value: Callable[[Feed], Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("feed") == feed.name, value(feed)) for feed in FEEDS))
+
+
+def day_of_any_feed() -> Column:
+    """The day that ``date_text`` spells in the pattern of the row's ``feed``, else null."""
+    return _by_feed(lambda feed: parse_day("date_text", feed.date_pattern))
+
+
+def screen(mixed: DataFrame) -> DataFrame:
+    """Give rows of any feed their ``full_date``, and undated ones a ``reason`` and a ``record``.
 
     Rows that a reader has already marked this way keep their reason.
     """
-    if "reason" not in rows.columns:
-        rows = rows.selectExpr("*", "string(NULL) AS reason", "string(NULL) AS record")
     undated = F.isnull("full_date")
-    return standardize(rows, feed).withColumns(
+    record = _by_feed(lambda feed: as_record(*feed.shared_names.values()))
+    return mixed.withColumn("full_date", day_of_any_feed()).withColumns(
         {
             "reason": F.coalesce("reason", F.when(undated, "undated")),
-            "record": F.coalesce("record", F.when(undated, as_record(*feed.shared_names.values()))),
+            "record": F.coalesce("record", F.when(undated, record)),
         }
     )
 
@@ -66,10 +87,9 @@ def usable(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NULL").drop("reason", "record")
 
 
-def unusable(screened: DataFrame, origin: str) -> DataFrame:
-    """The rows that screening set aside, as ``origin``, ``reason`` and ``record``."""
-    bad = screened.where("reason IS NOT NULL")
-    return bad.select(F.lit(origin).alias("origin"), "reason", "record")
+def unusable(screened: DataFrame) -> DataFrame:
+    """The rows that screening set aside: their feed as ``origin``, ``reason`` and ``record``."""
+    return screened.where("reason IS NOT NULL").selectExpr("feed AS origin", "reason", "record")
 
 
 def negative_rows(rows: DataFrame, measure: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footprint_mart.functions.numbers import round_half_even
 from footprint_mart.operators.cleaning import dated, fill_from_medians, non_negative_rows
-from footprint_mart.operators.joins import join_repeating, join_summary
+from footprint_mart.operators.joins import join_each, join_summary
 from footprint_mart.operators.medians import group_medians
 from footprint_mart.runtime import together
 from footprint_mart.schemas import PRODUCT_DAY, PRODUCTS_PER_SITE, QUANTITY, SITE_DAY, Feeds
@@ -33,16 +35,22 @@ def with_weighed_waste(feeds: Feeds) -> Feeds:
     return feeds._replace(waste=non_negative_rows(feeds.waste, "waste_kg"))
 
 
-def join_waste(sales: DataFrame, waste: DataFrame, *, match_nulls: bool = True) -> DataFrame:
+def _reports(waste: DataFrame) -> tuple[DataFrame, Sequence[str]]:
+    return waste.select(*PRODUCT_DAY, "category", "waste_kg", "co2_kg"), PRODUCT_DAY
+
+
+def _readings(energy: DataFrame) -> tuple[DataFrame, Sequence[str]]:
+    return energy.select(*SITE_DAY, "energy_kwh"), SITE_DAY
+
+
+def join_waste(sales: DataFrame, waste: DataFrame) -> DataFrame:
     """Add category, waste and CO2 to each sale. A sale repeats for each report that it has."""
-    reports = waste.select(*PRODUCT_DAY, "category", "waste_kg", "co2_kg")
-    return join_repeating(sales, reports, PRODUCT_DAY, match_nulls=match_nulls)
+    return join_each(sales, _reports(waste), match_nulls=True)
 
 
-def join_energy(sales: DataFrame, energy: DataFrame, *, match_nulls: bool = True) -> DataFrame:
+def join_energy(sales: DataFrame, energy: DataFrame) -> DataFrame:
     """Add the warehouse's whole reading of the day. A sale repeats for each reading."""
-    readings = energy.select(*SITE_DAY, "energy_kwh")
-    return join_repeating(sales, readings, SITE_DAY, match_nulls=match_nulls)
+    return join_each(sales, _readings(energy), match_nulls=True)
 
 
 def allocate_energy(rows: DataFrame, divisor: int | None = PRODUCTS_PER_SITE) -> DataFrame:
@@ -64,8 +72,9 @@ def join_feeds(
     feeds: Feeds, *, divisor: int | None = PRODUCTS_PER_SITE, match_nulls: bool = True
 ) -> DataFrame:
     """Join dated sales to waste and energy as reported; no sale is ever lost."""
-    rows = join_waste(feeds.sales.select(*SALE_COLUMNS), feeds.waste, match_nulls=match_nulls)
-    return allocate_energy(join_energy(rows, feeds.energy, match_nulls=match_nulls), divisor)
+    sales = feeds.sales.select(*SALE_COLUMNS, *{"row_id"}.intersection(feeds.sales.columns))
+    sides = _reports(feeds.waste), _readings(feeds.energy)
+    return allocate_energy(join_each(sales, *sides, match_nulls=match_nulls), divisor)
 
 
 def join_and_fill(

@@ -31,13 +31,16 @@ def key_violations(star: Star) -> DataFrame:
     """One row per key that is null, repeated, or used by facts without a dimension row.
 
     All keys are tallied in one aggregate: the facts are scanned once and nothing is joined.
+    The facts may be given as just some of their key columns, which are then the ones checked.
     """
     declared = [
         rows.selectExpr(f"'{table.key}' AS column_name", f"{table.key} AS key")
         for rows, table in zip(star, STAR_TABLES)
+        if table.key in rows.columns
     ]
     days = star.dates.selectExpr("'full_date' AS column_name", "unix_date(full_date) AS key")
-    used = star.facts.unpivot([], list(FACT_GRAIN), "column_name", "key").where("key IS NOT NULL")
+    foreign = [key for key in FACT_GRAIN if key in star.facts.columns]
+    used = star.facts.unpivot([], foreign, "column_name", "key").where("key IS NOT NULL")
     tally = (
         stack([stack([*declared, days]).withColumn("owner", F.lit(True)), used])
         .groupBy("column_name", "key")

@@ -27,6 +27,20 @@ def highest_key(stored: DataFrame, key: str) -> int:
     return stored.agg(F.zeroifnull(F.max(key))).first()[0]
 
 
+def sightings(joined: DataFrame) -> DataFrame:
+    """What the three dimensions need to know of joined rows, from one scan.
+
+    A row that ``is_first`` has the first day of a combination of ids, names and category, and
+    stands for all joined rows of it. The others list the days on which each warehouse id sold.
+    """
+    members = ["warehouse_id", "warehouse_name", "product_id", "product_name", "category"]
+    sets = joined.withColumn("day", F.col("full_date")).groupingSets(
+        [members, ["warehouse_id", "day"]], *members, "day"
+    )
+    found = sets.agg(F.min("full_date").alias("full_date"))
+    return found.select(*members, "full_date", F.isnull("day").alias("is_first"))
+
+
 def _as_locations(members: DataFrame, country: str) -> DataFrame:
     named = members.withColumns({"location_id": F.col("warehouse_id"), "country": F.lit(country)})
     return named.select(*DIM_LOCATION.columns)

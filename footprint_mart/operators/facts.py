@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from footprint_mart.functions.dates import moment
+from footprint_mart.functions.dates import moment, period_start
 from footprint_mart.functions.numbers import overflows
 from footprint_mart.functions.text import first_label
 from footprint_mart.operators.joins import join_on
@@ -72,6 +72,11 @@ def with_full_date(facts: DataFrame, dates: DataFrame, how: str = "left") -> Dat
     return join_on(facts, dates.select("date_id", "full_date"), ["date_id"], how)
 
 
+def with_month(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """Add the ``month_start`` of each fact's day; null if the day is unknown."""
+    return join_on(facts, dates.select("date_id", period_start("month")), ["date_id"])
+
+
 def stamped(facts: DataFrame, run_time: datetime) -> DataFrame:
     """Mark facts with the time of the run that loads them."""
     return facts.withColumn("created_at", moment(run_time))

@@ -1,23 +1,27 @@
 """Equi-joins in the shapes that let Spark split a hot key.
 
-No join here carries a broadcast hint. Lookups and dimensions grow with the business, so Spark
-broadcasts a side only when its measured size allows, and otherwise shuffles and splits the
-partitions that turn out skewed.
+Lookups and dimensions grow with the business, so a side is broadcast only when its measured size
+allows. Otherwise Spark shuffles, and splits the partitions that turn out skewed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footprint_mart.runtime import stack
+from footprint_mart.runtime import materialize, stack, together, write_measured
 
-# A key is hot if its hash bucket has this many rows, and many times more than the mean bucket.
-HOT_KEY_ROWS = 1_000_000
-_BUCKETS = 4_096
-_HOT_FACTOR = 4
+# Up to this many matches per row, a join's output is in proportion to its input, by which Spark
+# splits skewed partitions. Beyond it, keys are counted on both sides.
+MANY_REPEATS = 32
+# A key that would give more rows than this is joined in tiles of about this size.
+TILE_ROWS = 250_000
+_MOST_TILE_TASKS = 20_000
+_BROADCAST_BYTES = 32 * 2**20
 
 
 def join_on(
@@ -35,27 +39,90 @@ def join_on(
     return rows.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    buckets = rows.groupBy(F.pmod(F.hash(*keys), _BUCKETS)).count()
-    largest, whole = buckets.agg(F.max("count"), F.sum("count")).first()
-    return bool(whole) and largest >= max(HOT_KEY_ROWS, _HOT_FACTOR * whole / _BUCKETS)
-
-
-def join_repeating(
+def most_repeats(*sides: tuple[DataFrame, Sequence[str]]) -> list[int]:
+    """How often the commonest key of each table occurs, from one shuffle of hashes."""
+    hashes = stack(
+        rows.select(F.lit(side).alias("side"), F.xxhash64(*keys).alias("key"))
+        for side, (rows, keys) in enumerate(sides)
+    )
+    most = dict(hashes.groupBy("side", "key").count().groupBy("side").max("count").collect())
+    return [most.get(side, 0) for side in range(len(sides))]
+
+
+def _hot_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """The keys too large for one tile, with the slices of each side; and the number of tiles."""
+    sides = stack([rows.selectExpr(*keys, "true AS _is_left"), other.select(*keys)])
+    sizes = sides.groupBy(*keys).agg(
+        F.expr("double(greatest(count(_is_left), 1)) AS _left"),
+        F.expr("count_if(_is_left IS NULL) AS _matches"),
+    )
+    grids = (
+        sizes.withColumn("_tiles", F.expr(f"ceil(_left * greatest(_matches, 1) / {TILE_ROWS})"))
+        .where("_tiles > 1")
+        .withColumn("_across", F.expr(f"least(ceil(_left / sqrt({TILE_ROWS})), _tiles)"))
+        .selectExpr(*keys, "_matches", "_across", "ceil(_tiles / _across) AS _down")
+    )
+    size = f"sum(octet_length(concat_ws('', {', '.join(keys)})) + 64)"
+    hot, (tiles, size) = write_measured(grids, f"struct(sum(_across * _down), nvl({size}, 0))")
+    return F.broadcast(hot) if size <= _BROADCAST_BYTES else hot, tiles
+
+
+def join_in_tiles(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], *, match_nulls: bool = False
 ) -> DataFrame:
-    """A left join to a side whose keys may repeat without bound.
+    """A left join in which no task makes much more than its share, however keys repeat.
 
-    Spark can split only the left side of a skewed left join, but both sides of an inner one. So
-    the keys of ``other`` are counted first, and if one is hot, the matched and the unmatched rows
-    are found separately.
+    A key with l rows on the left and r on the right gives l * r rows, which Spark cannot foresee
+    from the bytes that it shuffles. Both sides of such a key are cut into slices, and each pair of
+    slices is joined on its own.
     """
-    if not _has_hot_key(other, keys):
-        return join_on(rows, other, keys, match_nulls=match_nulls)
+    join = partial(join_on, match_nulls=match_nulls)
+    if not match_nulls:
+        other = other.dropna(subset=list(keys))
+    hot, tiles = _hot_keys(rows, other, keys)
+    if not tiles:
+        return join(rows, other, keys)
+    tasks = max(min(tiles, _MOST_TILE_TASKS), rows.sparkSession.sparkContext.defaultParallelism)
+
+    def tiled(side: DataFrame, own: str, opposite: str) -> DataFrame:
+        # Copies can only be told apart by position, so their slices are saved before they move.
+        sliced = join_on(side, hot, keys, "inner", match_nulls=True)
+        saved = materialize(sliced.withColumn(own, F.monotonically_increasing_id() % F.col(own)))
+        copied = saved.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
+        tile = F.struct(*keys, "_across", "_down")
+        return copied.withColumn("_tile", tile).repartition(tasks, "_tile")
+
+    left, right = together(
+        partial(tiled, rows, "_across", "_down"), partial(tiled, other, "_down", "_across")
+    )
     # Copies compress so well that their file size could mislead Spark into a broadcast.
-    matched = join_on(rows, other.hint("merge"), keys, "inner", match_nulls=match_nulls)
-    present = other.select(*keys).distinct()
-    return stack([matched, join_summary(rows, present, keys, "left_anti", match_nulls=match_nulls)])
+    right = right.drop(*hot.columns).withColumn("_found", F.lit(True)).hint("merge")
+    paired = left.join(right, "_tile", "left").where("_found OR _matches = 0")
+    is_cool = partial(join_on, other=hot.select(*keys), keys=keys, how="left_anti", match_nulls=True)
+    cool = join(is_cool(rows), is_cool(other), keys)
+    return cool.union(paired.select(*cool.columns))
+
+
+def join_each(
+    rows: DataFrame, *sides: tuple[DataFrame, Sequence[str]], match_nulls: bool = False
+) -> DataFrame:
+    """Left joins to tables whose keys may repeat without bound, each on its own keys of ``rows``.
+
+    The table that repeats most is joined last, so that the rows it multiplies are not moved again.
+    """
+    added = [name for other, keys in sides for name in other.columns if name not in keys]
+    joined = rows
+    for repeats, side in sorted(zip(most_repeats(*sides), sides), key=itemgetter(0)):
+        join = join_in_tiles if repeats > MANY_REPEATS else join_on
+        joined = join(joined, *side, match_nulls=match_nulls)
+    return joined.select(*rows.columns, *added)
+
+
+def join_repeating(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, match_nulls: bool = False
+) -> DataFrame:
+    """A left join to a side whose keys may repeat without bound."""
+    return join_each(rows, (other, keys), match_nulls=match_nulls)
 
 
 def join_summary(

@@ -25,11 +25,11 @@ _CELLS_PER_DOUBLING = 64
 _SMALLEST_EXPONENT = -1075
 _CELLS_PER_RANGE = 16_384
 
-# A cell number that rises with the value and needs no knowledge of the data's range.
-_MAGNITUDE_CELL = (
-    "if(_value = 0, 0, signum(_value) * "
-    f"ceil((log2(abs(_value)) - ({_SMALLEST_EXPONENT})) * {_CELLS_PER_DOUBLING}))"
-)
+
+def magnitude_cell(value: str) -> str:
+    """SQL for a cell number that rises with the value and needs no knowledge of the data's range."""
+    doublings = f"log2(abs({value})) - ({_SMALLEST_EXPONENT})"
+    return f"if({value} = 0, 0, signum({value}) * ceil(({doublings}) * {_CELLS_PER_DOUBLING}))"
 
 
 def _middle_range(points: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
@@ -90,7 +90,7 @@ def middle_values(
 
     passes = []
     inside = points.selectExpr("*", "0 AS _tilt", "bigint(NULL) AS row_count")
-    cell = _MAGNITUDE_CELL
+    cell = magnitude_cell("_value")
     while True:
         ranges, widest = write_measured(_middle_range(inside, keys, cell), "max(_open)")
         passes.append(ranges.where("_open = 0"))

@@ -7,7 +7,7 @@ are fixed once written, so a task that is run again gives the same numbers.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,12 +48,22 @@ def _with_earlier_blocks(
     return join_on(blocks, materialize(offsets), [*groups, "_block"], "inner", match_nulls=True)
 
 
-def number_saved_rows(saved: DataFrame, name: str, after: int = 0) -> DataFrame:
+def number_saved_rows(
+    saved: DataFrame,
+    name: str,
+    after: int = 0,
+    choose: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Number rows ``after + 1``, ``after + 2``, ... in the order in which they are stored.
 
-    ``saved`` must be an unfiltered result of ``materialize`` or ``split``.
+    ``saved`` must be an unfiltered result of ``materialize`` or ``split``. To number only some of
+    its rows, give the filter as ``choose``; closing the gaps then takes a shuffle.
     """
-    placed = _with_earlier_blocks(_in_blocks(saved), {name: F.lit(1)})
+    blocks = _in_blocks(saved)
+    if choose:
+        in_block = Window.partitionBy("_block").orderBy("_place")
+        blocks = choose(blocks).withColumn("_place", F.row_number().over(in_block) - 1)
+    placed = _with_earlier_blocks(blocks, {name: F.lit(1)})
     number = F.col(name) + F.col("_place") + (after + 1)
     return placed.withColumn(name, number).drop("_block", "_place")
 

@@ -5,16 +5,20 @@ from __future__ import annotations
 from datetime import datetime
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footprint_mart.functions.dates import period_start
-from footprint_mart.operators.facts import stamped, with_date_id
+from footprint_mart.operators.constraints import ConstraintError
+from footprint_mart.operators.facts import stamped, with_date_id, with_month
 from footprint_mart.operators.joins import join_repeating
-from footprint_mart.runtime import stack
+from footprint_mart.plans.warehouse import partition_facts
+from footprint_mart.runtime import materialize, stack
 from footprint_mart.schemas import DIM_DATE, FACT_DAILY, FACT_GRAIN, MEASURES
 from footprint_mart.sources.store import Periods, Run
 
+_KEY_FIGURES = ("count(*)", "min(fact_id)", "max(fact_id)", "sum(CAST(fact_id AS DECIMAL(38)))")
+
 
 class FactMode(Enum):
     """What happens to the stored facts."""
@@ -25,30 +29,52 @@ class FactMode(Enum):
     UPSERT = "upsert"  # Those of the same day, warehouse and product take the new measures.
 
 
-def write_facts(run: Run, new: DataFrame, mode: FactMode, run_time: datetime) -> DataFrame:
-    """Write keyed facts of known days; return each changed fact as written, with its ``action``."""
-    facts = stamped(with_date_id(new, run.read(DIM_DATE.name)), run_time)
-    if mode is FactMode.UPSERT:
-        return _upsert(run, facts)
-    if mode is FactMode.APPEND:
-        written = run.append(FACT_DAILY.name, facts)
-    elif mode is FactMode.REPLACE:
-        written = run.replace(FACT_DAILY.name, facts)
-    else:
-        written = run.replace_periods(FACT_DAILY.name, facts, Periods.of(facts, "date_id"))
-    return written.withColumn("action", F.lit("inserted"))
+class _KeyCheck:
+    """Checks, from figures taken during a write, that new keys follow ``after_key`` without gaps."""
+
+    def __init__(self, after_key: int):
+        self._after_key, self._seen = after_key, Observation()
+
+    def watch(self, facts: DataFrame) -> DataFrame:
+        return facts.observe(self._seen, *map(F.expr, _KEY_FIGURES))
+
+    def count(self) -> int:
+        count, *found = self._seen.get.values()
+        first, last = self._after_key + 1, self._after_key + count
+        if count and found != [first, last, (first + last) * count // 2]:
+            raise ConstraintError(f"the keys of the {count} new facts are not {first} to {last}")
+        return count
+
+
+def write_facts(
+    run: Run, new: DataFrame, days: DataFrame, after_key: int, mode: FactMode, run_time: datetime
+) -> tuple[DataFrame, int]:
+    """Write facts keyed from ``after_key`` on, whose ``days`` the date dimension has.
+
+    Returns each changed fact as written, with its ``action``, and the number of facts given.
+    """
+    dates, keys = run.read(DIM_DATE.name), _KeyCheck(after_key)
+    facts = stamped(with_date_id(new, dates), run_time).select("*", period_start("month"))
+    if mode is FactMode.REPLACE:
+        run.clear(FACT_DAILY.name)
+    elif mode is not FactMode.APPEND:
+        partition_facts(run)
+        brought = Periods.of(with_date_id(days, dates), "date_id")
+        if mode is FactMode.UPSERT:
+            return _upsert(run, materialize(keys.watch(facts)), brought), keys.count()
+        run.drop_periods(FACT_DAILY.name, brought)
+    written = run.append(FACT_DAILY.name, facts, watch=keys.watch)
+    return written.withColumn("action", F.lit("inserted")), keys.count()
 
 
-def _upsert(run: Run, facts: DataFrame) -> DataFrame:
+def _upsert(run: Run, facts: DataFrame, days: Periods) -> DataFrame:
     """Rewrite only the days that the load brings, and keep what changed in ``fact_changes``."""
-    days = Periods.of(facts, "date_id")
-    months = Periods.of(run.read(DIM_DATE.name, days).select(period_start("month")), "month_start")
-    stored = run.read_folders(FACT_DAILY.name, months).where(days.condition(FACT_DAILY.schema))
+    stored = run.read(FACT_DAILY.name, days)
     changes = fact_changes(stored, facts).withColumn("run_id", F.lit(run.run_id))
     changes = run.append("fact_changes", changes)
     updated = changes.where("action = 'updated'").select("fact_id")
-    untouched = stored.join(updated, "fact_id", "left_anti")
-    run.replace_periods(FACT_DAILY.name, stack([untouched, changes]), days)
+    merged = stack([stored.join(updated, "fact_id", "left_anti"), changes])
+    run.replace_periods(FACT_DAILY.name, with_month(merged, run.read(DIM_DATE.name)), days)
     return changes.drop("run_id")
 
 

@@ -6,8 +6,7 @@ All take the ``run_id`` and ``publish`` options of ``run_load``.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator
-from dataclasses import replace
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial
 from typing import Any
@@ -16,83 +15,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footprint_mart.functions.dates import period_start
+from footprint_mart.operators.cleaning import side_by_side
 from footprint_mart.operators.constraints import ConstraintError
+from footprint_mart.plans.extract import Extracted, extract
 from footprint_mart.plans.load import (
     CSV_LOAD,
     LAKE_REFRESH,
     LoadProfile,
     LoadResult,
     Transformed,
-    extract,
     run_load,
-    screen_feeds,
     transform,
 )
-from footprint_mart.runtime import materialize, stack, together
-from footprint_mart.schemas import FEEDS, MISSING_TOKENS, Feeds
-from footprint_mart.sources.csv_files import read_feeds
-from footprint_mart.sources.documents import parse_feeds
-from footprint_mart.sources.lake import ConnectorLake, Lake
-from footprint_mart.sources.store import TableStore
+from footprint_mart.runtime import materialize
+from footprint_mart.schemas import Feeds
+from footprint_mart.sources.csv_files import Delivery, read_delivery
+from footprint_mart.sources.documents import parse_documents
+from footprint_mart.sources.lake import Lake
+from footprint_mart.sources.store import Run, TableStore
 
 log = logging.getLogger(__name__)
 
 
-def load_csv(
+def _load(
     warehouse: TableStore,
-    folder: str,
+    read: Callable[[], DataFrame],
     sites: DataFrame,
-    profile: LoadProfile = CSV_LOAD,
-    missing_text: Collection[str] = MISSING_TOKENS,
+    profile: LoadProfile,
     **options: Any,
 ) -> LoadResult | None:
-    """The main job: load the CSV files in ``folder``'s ``sales``, ``energy`` and ``waste``."""
-
-    def prepare() -> Transformed:
-        return transform(extract(read_feeds(warehouse.spark, folder, missing_text)), profile)
-
-    return run_load(warehouse, prepare, sites, profile, **options)
+    """Reading happens inside the run, so that a missing input is logged like any other failure."""
+    return run_load(
+        warehouse, lambda _: transform(extract(read()), profile), sites, profile, **options
+    )
 
 
-def load_lake(
+def load_csv(
     warehouse: TableStore,
-    lake: Lake | ConnectorLake,
+    delivery: Delivery | str,
     sites: DataFrame,
-    profile: LoadProfile = LAKE_REFRESH,
+    profile: LoadProfile = CSV_LOAD,
     **options: Any,
 ) -> LoadResult | None:
-    """Rebuild the facts from the lake's three collections."""
-    return run_load(
-        warehouse, lambda: transform(extract(lake.feeds()), profile), sites, profile, **options
-    )
+    """The main job: load a delivery of CSV files, which may be given as just its folder."""
+    read = partial(read_delivery, warehouse.spark, delivery)
+    return _load(warehouse, read, sites, profile, **options)
 
 
-def load_lake_dump(
+def load_lake(
     warehouse: TableStore,
-    documents: DataFrame,
+    lake: Lake | DataFrame,
     sites: DataFrame,
     profile: LoadProfile = LAKE_REFRESH,
+    *,
+    literal_text: bool = False,
     **options: Any,
 ) -> LoadResult | None:
-    """Rebuild the facts from a dump of loosely typed documents, rows of ``feed`` and ``body``."""
-    strays = documents.where(~F.col("feed").isin([feed.name for feed in FEEDS])).selectExpr(
-        "feed AS origin", "'unknown_feed' AS reason", "body AS record"
-    )
+    """Rebuild the facts from the lake, or from a dump of it as rows of ``feed`` and ``body``."""
 
-    def prepare() -> Transformed:
-        batch = transform(extract(parse_feeds(documents)), profile)
-        return replace(batch, rejected=stack([batch.rejected, strays]))
+    def read() -> DataFrame:
+        return parse_documents(lake.documents() if isinstance(lake, Lake) else lake, literal_text)
 
-    return run_load(warehouse, prepare, sites, profile, **options)
+    return _load(warehouse, read, sites, profile, **options)
 
 
 def load_tables(
     warehouse: TableStore, feeds: Feeds, sites: DataFrame, profile: LoadProfile, **options: Any
 ) -> LoadResult | None:
     """Load feeds that are already typed tables, such as the feed archive."""
-    return run_load(
-        warehouse, lambda: transform(screen_feeds(feeds), profile), sites, profile, **options
-    )
+    return _load(warehouse, partial(side_by_side, feeds), sites, profile, **options)
 
 
 def load_by_delivery_month(
@@ -102,18 +93,17 @@ def load_by_delivery_month(
 
     Yields each month after its run, with the error if it was refused. Later months go ahead.
     """
-    month = period_start("month", "received_at")
+    labelled = side_by_side(feeds).select("*", period_start("month", "received_at"))
     # Filed by month once, so that a run reads its own deliveries rather than the whole archive.
-    labelled = [rows.select("*", month) for rows in screen_feeds(feeds)]
-    *filed, months = together(
-        *(partial(materialize, rows, "month_start") for rows in labelled),
-        stack(rows.select(month) for rows in feeds).distinct().collect,
-    )
-    for (start,) in sorted(months):
-        delivery = Feeds(*(rows.where(F.col("month_start") == start) for rows in filed))
-        prepare = partial(transform, delivery, profile)
+    filed = extract(labelled, lambda rows: materialize(rows, "month_start", "section")).rows
+
+    def prepare(start: date, _: Run) -> Transformed:
+        return transform(Extracted.recount(filed.where(F.col("month_start") == start)), profile)
+
+    for (start,) in sorted(filed.select("month_start").distinct().collect()):
+        run_id = f"{profile.source} {start}"
         try:
-            run_load(warehouse, prepare, sites, profile, run_id=f"{profile.source} {start}")
+            run_load(warehouse, partial(prepare, start), sites, profile, run_id=run_id)
         except ConstraintError as error:
             log.warning("the deliveries of %s were refused", f"{start:%Y-%m}")
             yield start, error

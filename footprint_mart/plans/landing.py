@@ -2,52 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footprint_mart.operators.cleaning import unusable, usable, with_feed_names
-from footprint_mart.runtime import materialize, scratch_scope, stack, together
-from footprint_mart.schemas import ANY_FEED, FEEDS, MISSING_TOKENS, Feeds
-from footprint_mart.sources.csv_files import read_feeds
+from footprint_mart.runtime import materialize, scratch_scope, stack
+from footprint_mart.schemas import ANY_FEED, FEEDS
+from footprint_mart.sources.csv_files import Delivery, read_delivery
 from footprint_mart.sources.csv_lines import bad_lines, parse_lines
-from footprint_mart.sources.lake import QUARANTINE, ConnectorLake, Lake
+from footprint_mart.sources.lake import QUARANTINE, Lake
 
 
-def _replace_all(lake: Lake | ConnectorLake, feeds: Feeds, rejected: DataFrame) -> dict[str, int]:
+def _replace_all(lake: Lake, parsed: DataFrame, rejected: DataFrame, *keep: str) -> dict[str, int]:
+    collections = {
+        feed.name: with_feed_names(usable(parsed), feed)
+        .where(F.col("feed") == feed.name)
+        .select(*keep, *feed.columns)
+        for feed in FEEDS
+    }
     # Rejected rows are few and scattered; rebalancing spares a tiny file per task.
-    collections = {**feeds._asdict(), QUARANTINE: rejected.hint("rebalance")}
-    counts = together(*(partial(lake.replace, name, rows) for name, rows in collections.items()))
-    return dict(zip(collections, counts))
+    return lake.replace({**collections, QUARANTINE: rejected.hint("rebalance")})
 
 
-def land_delivery(
-    lake: Lake | ConnectorLake, folder: str, missing_text: Collection[str] = MISSING_TOKENS
-) -> dict[str, int]:
-    """Replace the lake's collections with a CSV delivery, uncleaned; count each one's documents."""
+def land_delivery(lake: Lake, delivery: Delivery | str) -> dict[str, int]:
+    """Replace the lake's collections, all or none, with a CSV delivery; count their documents."""
     with scratch_scope(lake.spark):
-        feeds = read_feeds(lake.spark, folder, missing_text)
-        parsed = Feeds(*together(*(partial(materialize, rows) for rows in feeds)))
-        rejected = stack(unusable(rows, feed.name) for rows, feed in parsed.described())
-        return _replace_all(lake, Feeds(*map(usable, parsed)), rejected)
+        parsed = materialize(read_delivery(lake.spark, delivery), "feed")
+        return _replace_all(lake, parsed, unusable(parsed))
 
 
-def land_lines(lake: Lake | ConnectorLake, lines: DataFrame) -> dict[str, int]:
-    """Like ``land_delivery``, for files with headers of their own, given as a table of lines.
+def land_lines(lake: Lake, lines: DataFrame) -> dict[str, int]:
+    """Like ``land_delivery``, for files that are given as a table of numbered lines.
 
     Each document also records the ``file_name`` and ``line_no`` that it came from.
     """
     with scratch_scope(lake.spark):
         parsed = materialize(parse_lines(lines))
-        collections = [
-            with_feed_names(usable(parsed), feed)
-            .where(F.col("feed") == feed.name)
-            .select("file_name", "line_no", *feed.columns)
-            for feed in FEEDS
-        ]
-        return _replace_all(lake, Feeds(*collections), bad_lines(parsed))
+        return _replace_all(lake, parsed, bad_lines(parsed), "file_name", "line_no")
 
 
 def landed_lines(lake: Lake) -> DataFrame:
@@ -58,4 +49,4 @@ def landed_lines(lake: Lake) -> DataFrame:
         .withColumn("feed", F.lit(feed.name))
         for feed in FEEDS
     ]
-    return stack(collections).select("file_name", "line_no", "feed", *ANY_FEED.fieldNames())
+    return stack(collections).select("file_name", "line_no", "feed", *ANY_FEED.names)

@@ -17,14 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footprint_mart.operators import dimensions
-from footprint_mart.operators.cleaning import (
-    as_record,
-    latest_versions,
-    negative_rows,
-    screen_feed,
-    unusable,
-    usable,
-)
+from footprint_mart.operators.cleaning import as_record, latest_versions
 from footprint_mart.operators.conform import join_and_fill, with_weighed_waste
 from footprint_mart.operators.constraints import fail_on_any, key_violations, rule_violations
 from footprint_mart.operators.facts import as_facts, reject_reason
@@ -33,9 +26,17 @@ from footprint_mart.operators.ordering import number_saved_rows
 from footprint_mart.operators.picking import first_per_key
 from footprint_mart.operators.star import Star
 from footprint_mart.plans import fact_writes
+from footprint_mart.plans.extract import Extracted, FeedCounts
 from footprint_mart.plans.fact_writes import FactMode
 from footprint_mart.plans.warehouse import last_key, log_run
-from footprint_mart.runtime import materialize, scratch_scope, split, stack, together
+from footprint_mart.runtime import (
+    materialize,
+    scratch_scope,
+    split,
+    stack,
+    together,
+    write_measured,
+)
 from footprint_mart.schemas import (
     DIM_DATE,
     DIM_LOCATION,
@@ -52,6 +53,8 @@ from footprint_mart.schemas import (
 from footprint_mart.sources.store import MissingTableError, Run, TableStore
 
 QUARANTINE = "quarantine"
+# The origin of quarantined rows that were refused after the joins; others name their feed.
+JOINED = "joined"
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +78,9 @@ class LoadProfile:
     # Take a new product's category from its first row that has one.
     prefer_known_category: bool = False
 
+    def keeps_unweighed_waste(self, counts: FeedCounts) -> bool:
+        return self.trust_clean_waste and not counts.negative_waste
+
 
 # The labels and messages are those that the stored audit log already uses for these jobs.
 CSV_LOAD = LoadProfile("all_sources", "Loaded {} fact records", trust_clean_waste=True)
@@ -98,53 +104,55 @@ class Transformed:
 
     rows: DataFrame
     rejected: DataFrame
-    negative_waste: int
+    counts: FeedCounts
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a run did. Its new facts have keys above ``after_key``."""
+    """What a run did, counted during its writes. Its new facts have keys above ``after_key``."""
 
     run_id: str
+    extracted: FeedCounts
+    waste_removed: int
+    merged_rows: int
+    merged_rejected: int
     facts_loaded: int
-    negative_waste: int
     after_key: int
     changes: DataFrame
 
-
-def screen_feeds(feeds: Feeds) -> Feeds:
-    """Date and standardise all three feeds, marking the rows that cannot be used."""
-    return Feeds(*(screen_feed(rows, feed) for rows, feed in feeds.described()))
+    @property
+    def quarantined(self) -> int:
+        return self.extracted.unreadable + self.merged_rejected
 
 
-def _materialize_all(feeds: Feeds) -> Feeds:
-    return Feeds(*together(*(partial(materialize, rows) for rows in feeds)))
+def _join(feeds: Feeds, counts: FeedCounts, profile: LoadProfile) -> DataFrame:
+    kept = feeds if profile.keeps_unweighed_waste(counts) else with_weighed_waste(feeds)
+    return join_and_fill(kept, divisor=profile.energy_divisor)
 
 
-def extract(feeds: Feeds) -> Feeds:
-    """Screen feeds that come as text and save them, so that the text is parsed only once."""
-    return _materialize_all(screen_feeds(feeds))
+def join_extracted(
+    extracted: Extracted, profile: LoadProfile, sales: DataFrame | None = None
+) -> DataFrame:
+    """Join the extracted sales, or other dated ones, to the extracted energy and waste."""
+    feeds = extracted.feeds()
+    return _join(feeds if sales is None else feeds._replace(sales=sales), extracted.counts, profile)
 
 
-def transform(screened: Feeds, profile: LoadProfile) -> Transformed:
-    """Clean and join screened feeds.
+def transform(extracted: Extracted, profile: LoadProfile) -> Transformed:
+    """Clean and join extracted feeds.
 
     An upsert first reduces them to the last version of each row, by ``received_at``.
     """
-    rejected = stack(unusable(rows, feed.name) for rows, feed in screened.described())
-    feeds = Feeds(*map(usable, screened))
+    feeds, counts = extracted.feeds(), extracted.counts
     if profile.mode is FactMode.UPSERT:
-        feeds = _materialize_all(Feeds(*(latest_versions(*pair) for pair in feeds.described())))
-
-    # A sale without names is rejected whatever it matches, so null names need not meet.
-    join = partial(join_and_fill, divisor=profile.energy_divisor, match_nulls=False)
-    rows, negative = together(
-        partial(join, with_weighed_waste(feeds)), negative_rows(feeds.waste, "waste_kg").count
-    )
-    unweighed = feeds.waste.where("waste_kg IS NULL")
-    if profile.trust_clean_waste and not negative and not unweighed.isEmpty():
-        rows = join(feeds)
-    return Transformed(rows, rejected, negative)
+        sales, energy, waste = (latest_versions(*pair) for pair in feeds.described())
+        sales, energy, (waste, negative) = together(
+            partial(materialize, sales),
+            partial(materialize, energy),
+            partial(write_measured, waste, "count_if(waste_kg < 0)"),
+        )
+        feeds, counts = Feeds(sales, energy, waste), counts._replace(negative_waste=negative)
+    return Transformed(_join(feeds, counts, profile), extracted.rejected(), counts)
 
 
 def insert_members(run: Run, table: Table, members: DataFrame) -> DataFrame:
@@ -152,92 +160,109 @@ def insert_members(run: Run, table: Table, members: DataFrame) -> DataFrame:
     return run.append(table.name, dimensions.absent_from(members, run.read(table.name), table.key))
 
 
-def _set_aside(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Save joined rows, parted by their ``reason`` into accepted and quarantined ones."""
-    accepted, refused = split(marked, F.isnull("reason"))
-    accepted = accepted.drop("reason")
-    return accepted, unusable(refused.withColumn("record", as_record(*accepted.columns)), "joined")
-
-
-def _admit_listed_sites(run: Run, rows: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
-    insert_members(run, DIM_LOCATION, dimensions.listed_locations(rows, sites))
-    known = run.read(DIM_LOCATION.name).selectExpr("location_id AS warehouse_id", "true AS known")
-    marked = join_on(rows, known, ["warehouse_id"])
-    reason = F.when(F.isnull("known"), "unlisted_warehouse")
-    return _set_aside(marked.withColumn("reason", reason).drop("known"))
-
-
 def _one_per_grain(rows: DataFrame) -> DataFrame:
     grain, names = ["full_date", "warehouse_id", "product_id"], ["warehouse_name", "product_name"]
     rest = [name for name in rows.columns if name not in grain + names]
     return materialize(first_per_key(rows, grain, names + rest))
 
 
+@dataclass(frozen=True)
+class _Admitted:
+    """Saved rows, of which ``choose`` keeps those that become facts if not all of them do."""
+
+    saved: DataFrame
+    sightings: DataFrame
+    choose: Callable[[DataFrame], DataFrame] | None = None
+
+    @classmethod
+    def whole(cls, saved: DataFrame) -> _Admitted:
+        return cls(saved, materialize(dimensions.sightings(saved)))
+
+    def first_sales(self) -> DataFrame:
+        return self.sightings.where("is_first")
+
+
 def _admit(
-    run: Run, batch: Transformed, sites: DataFrame, profile: LoadProfile
-) -> tuple[DataFrame, DataFrame]:
-    """The saved rows that become facts, and everything that goes to the quarantine."""
-    if profile.strict:
-        fail_on_any(batch.rejected, "the feeds have rows that cannot be read")
-    accepted, refused = _set_aside(batch.rows.withColumn("reason", reject_reason()))
+    run: Run, accepted: DataFrame, refused: DataFrame, sites: DataFrame, profile: LoadProfile
+) -> tuple[_Admitted, DataFrame]:
+    """The rows that become facts, and the joined rows that do not, with their ``reason``."""
     if profile.listed_sites_only:
-        accepted, unlisted = _admit_listed_sites(run, accepted, sites)
-        refused = stack([refused, unlisted])
-    if profile.strict:
-        fail_on_any(refused, "the warehouse cannot hold some rows")
+        seen = _Admitted.whole(accepted)
+        insert_members(run, DIM_LOCATION, dimensions.listed_locations(seen.first_sales(), sites))
+        known = run.read(DIM_LOCATION.name).selectExpr("location_id AS warehouse_id")
+        listed = partial(join_on, other=known, keys=["warehouse_id"], how="left_semi")
+        unlisted = listed(accepted, how="left_anti")
+        refused = stack([refused, unlisted.withColumn("reason", F.lit("unlisted_warehouse"))])
+        if profile.mode is not FactMode.UPSERT:
+            return _Admitted(accepted, listed(seen.sightings), listed), refused
+        accepted = listed(accepted)
     if profile.mode is FactMode.UPSERT:
         accepted = _one_per_grain(accepted)
-    return accepted, stack([batch.rejected, refused])
+    return _Admitted.whole(accepted), refused
 
 
 def write_load(
     run: Run, batch: Transformed, sites: DataFrame, profile: LoadProfile, run_time: datetime
 ) -> LoadResult:
     """Write and check everything that a load changes. Publishing is left to the caller."""
-    (accepted, rejected), after_key = together(
-        partial(_admit, run, batch, sites, profile),
+    counts = batch.counts
+    if profile.strict and counts.unreadable:
+        fail_on_any(batch.rejected, "the feeds have rows that cannot be read")
+    marked = batch.rows.withColumn("reason", reject_reason())
+    ((accepted, refused), merged), after_key = together(
+        partial(write_measured, marked, "count(*)", partial(split, condition=F.isnull("reason"))),
         lambda: 0 if profile.mode is FactMode.REPLACE else last_key(run, FACT_DAILY),
     )
-
-    def write_facts() -> DataFrame:
-        new_dates = dimensions.new_dates(accepted, run.read(DIM_DATE.name))
-        numbered, _ = together(
-            partial(number_saved_rows, accepted, "fact_id", after_key),
-            partial(run.append, DIM_DATE.name, new_dates),
-        )
-        return fact_writes.write_facts(run, as_facts(numbered, "fact_id"), profile.mode, run_time)
-
-    def write_log() -> int:
-        count = accepted.count()
-        message = profile.message.format(count)
-        log_run(run, run_time, profile.source, SUCCESS, message, count, batch.negative_waste)
-        return count
+    admitted, refused = _admit(run, accepted.drop("reason"), refused, sites, profile)
+    record = as_record(*batch.rows.columns).alias("record")
+    refused = refused.select(F.lit(JOINED).alias("origin"), "reason", record)
+    if profile.strict:
+        fail_on_any(refused, "the warehouse cannot hold some rows")
+    firsts, days = admitted.first_sales(), admitted.sightings.select("full_date")
 
     def write_locations() -> None:
         if not profile.listed_sites_only:
-            insert_members(run, DIM_LOCATION, dimensions.all_locations(accepted, sites))
+            insert_members(run, DIM_LOCATION, dimensions.all_locations(firsts, sites))
         if profile.strict:
             # Cities and regions come from the lookup, which no earlier step has measured.
             broken = rule_violations(run.read(DIM_LOCATION.name), DIM_LOCATION)
             fail_on_any(broken.where("violations > 0"), "locations break column rules")
 
     def write_products() -> None:
-        members = dimensions.products(accepted, prefer_known_category=profile.prefer_known_category)
+        members = dimensions.products(firsts, prefer_known_category=profile.prefer_known_category)
         insert_members(run, DIM_PRODUCT, members)
 
-    def write_quarantine() -> None:
-        if not profile.strict:
-            labelled = rejected.withColumn("run_id", F.lit(run.run_id))
-            run.append(QUARANTINE, labelled.hint("rebalance"))
-
-    changes, count, *_ = together(
-        write_facts, write_log, write_locations, write_products, write_quarantine
+    def write_quarantine() -> int:
+        if profile.strict:
+            return 0
+        labelled = stack([batch.rejected, refused]).withColumn("run_id", F.lit(run.run_id))
+        of_joins = f"count_if(origin = '{JOINED}')"
+        return write_measured(labelled.hint("rebalance"), of_joins, partial(run.append, QUARANTINE))[1]
+
+    def check_keys() -> None:
+        used = firsts.selectExpr("warehouse_id AS location_id", "product_id")
+        star = Star(used, *(run.read(table.name) for table in DIMENSIONS))
+        fail_on_any(key_violations(star), "the load breaks key rules")
+
+    numbered, rejected, *_ = together(
+        partial(number_saved_rows, admitted.saved, "fact_id", after_key, admitted.choose),
+        write_quarantine,
+        write_locations,
+        write_products,
+        partial(run.append, DIM_DATE.name, dimensions.new_dates(days, run.read(DIM_DATE.name))),
+    )
+    facts = as_facts(numbered, "fact_id")
+    (changes, loaded), _ = together(
+        partial(fact_writes.write_facts, run, facts, days, after_key, profile.mode, run_time),
+        check_keys,
     )
-    run.last_keys[FACT_DAILY.name] = after_key + count
+    run.last_keys[FACT_DAILY.name] = after_key + loaded
+    message = profile.message.format(loaded)
+    log_run(run, run_time, profile.source, SUCCESS, message, loaded, counts.negative_waste)
 
-    written = Star(changes, *(run.read(table.name) for table in DIMENSIONS))
-    fail_on_any(key_violations(written), "the load breaks key rules")
-    return LoadResult(run.run_id, count, batch.negative_waste, after_key, changes)
+    unweighed = 0 if profile.keeps_unweighed_waste(counts) else counts.unweighed_waste
+    removed = counts.negative_waste + unweighed
+    return LoadResult(run.run_id, counts, removed, merged, rejected, loaded, after_key, changes)
 
 
 def _now() -> datetime:
@@ -262,7 +287,7 @@ def audited(warehouse: TableStore, source: str) -> Iterator[None]:
 
 def run_load(
     warehouse: TableStore,
-    prepare: Callable[[], Transformed],
+    prepare: Callable[[Run], Transformed],
     sites: DataFrame,
     profile: LoadProfile,
     *,
@@ -281,7 +306,7 @@ def run_load(
     if absent := [table.name for table in WAREHOUSE_TABLES if table.name not in run]:
         raise MissingTableError(f"{warehouse.root} lacks the tables {absent}; create them first")
     with audited(warehouse, profile.source):
-        result = write_load(run, prepare(), sites, profile, _now())
+        result = write_load(run, prepare(run), sites, profile, _now())
         if publish:
             run.publish()
     log.info("run %s wrote %d facts", run.run_id, result.facts_loaded)

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footprint_mart.functions.dates import period_start
 from footprint_mart.functions.numbers import total, total_or_zero
 from footprint_mart.functions.text import category_is_missing
 from footprint_mart.operators.cleaning import dated
 from footprint_mart.operators.constraints import ConstraintError
-from footprint_mart.operators.facts import with_full_date
+from footprint_mart.operators.facts import with_month
 from footprint_mart.operators.joins import join_on, join_summary
 from footprint_mart.operators.picking import commonest_per_key, greatest_per_key
 from footprint_mart.runtime import materialize, scratch_scope, together
@@ -26,6 +23,7 @@ from footprint_mart.schemas import (
     SALES,
 )
 from footprint_mart.sources.store import Periods, Run, Snapshot, TableStore
+from footprint_mart.sources.tables import facts_with_month
 
 
 def newest_facts(facts: DataFrame) -> DataFrame:
@@ -46,7 +44,8 @@ def newest_facts(facts: DataFrame) -> DataFrame:
 def deduplicate_facts(warehouse: TableStore) -> DataFrame:
     """Drop the facts that repeated runs loaded twice; return the kept ones as ``newest_facts``.
 
-    The table ``fact_repairs`` records in favour of which facts copies were dropped.
+    Of a partitioned table only the days with copies are rewritten. The table ``fact_repairs``
+    records in favour of which facts copies were dropped.
     """
     run = warehouse.begin()
     with scratch_scope(warehouse.spark):
@@ -54,54 +53,37 @@ def deduplicate_facts(warehouse: TableStore) -> DataFrame:
         repaired = newest.where("copies_removed > 0").select(
             "fact_id", "copies_removed", F.lit(run.run_id).alias("run_id")
         )
-        facts, repairs = together(
-            lambda: run.replace(FACT_DAILY.name, newest),
-            lambda: run.append("fact_repairs", repaired),
-        )
+        repairs = run.append("fact_repairs", repaired)
+        if run.is_partitioned(FACT_DAILY.name):
+            days = Periods.of(newest.where("copies_removed > 0"), "date_id")
+            kept = with_month(newest.where(days.condition(newest.schema)), run.read(DIM_DATE.name))
+            run.replace_periods(FACT_DAILY.name, kept, days)
+        else:
+            run.replace(FACT_DAILY.name, with_month(newest, run.read(DIM_DATE.name)))
     run.publish()
-    return join_on(facts, repairs.drop("run_id"), ["fact_id"]).fillna(0, "copies_removed")
+    counted = join_on(run.read(FACT_DAILY.name), repairs.drop("run_id"), ["fact_id"])
+    return counted.fillna(0, "copies_removed")
 
 
-def _publish_rewrite(run: Run, table: str, rows: DataFrame, folder_by: str | None = None) -> None:
-    last_keys = dict(run.last_keys)
-    before, after = together(
-        run.read(table).count, lambda: run.replace(table, rows, folder_by).count()
-    )
+def compact_table(warehouse: TableStore, table: str) -> None:
+    """Rewrite a table that grew by many small appends in well-sized files, keeping its partitions.
+
+    Facts go into a folder per month, and those without a known day into one of their own.
+    """
+    run = warehouse.begin()
+    stored, last_keys = run.read(table), dict(run.last_keys)
+    rows = facts_with_month(run) if table == FACT_DAILY.name else stored.hint("rebalance")
+    before, after = together(stored.count, lambda: run.replace(table, rows).count())
     if before != after:
         raise ConstraintError(f"the new layout of {table} has {after} rows instead of {before}")
     run.last_keys.update(last_keys)
     run.publish()
 
 
-def compact_table(warehouse: TableStore, table: str) -> None:
-    """Rewrite a table that grew by many small appends, such as the log, in well-sized files."""
-    run = warehouse.begin()
-    rows, folder_by = run.read(table), run.folder_column(table)
-    _publish_rewrite(run, table, rows if folder_by else rows.hint("rebalance"), folder_by)
-
-
-def _with_month(facts: DataFrame, tables: Snapshot) -> DataFrame:
-    return with_full_date(facts, tables.read(DIM_DATE.name)).select("*", period_start("month"))
-
-
-def compact_facts_by_month(warehouse: TableStore) -> None:
-    """Rewrite the facts into a folder per month; those without a known day get one too."""
-    run = warehouse.begin()
-    facts = _with_month(run.read(FACT_DAILY.name), run)
-    _publish_rewrite(run, FACT_DAILY.name, facts, "month_start")
-
-
-def facts_of_month(tables: Snapshot, month_start: date | None) -> DataFrame:
-    """One month's facts, read from its own folder and from those appended since compaction."""
-    month = Periods("month_start", (month_start and month_start.isoformat(),))
-    facts = _with_month(tables.read_folders(FACT_DAILY.name, month), tables)
-    return facts.where(month.condition(facts.schema)).select(*FACT_DAILY.columns)
-
-
 def monthly_inventory(tables: Snapshot) -> DataFrame:
     """The count, key range and sums of the stored facts of each month."""
     return (
-        _with_month(tables.read(FACT_DAILY.name), tables)
+        facts_with_month(tables)
         .groupBy("month_start")
         .agg(
             F.count("*").alias("facts"),
@@ -137,7 +119,10 @@ def repair_categories(warehouse: TableStore, waste: DataFrame) -> DataFrame:
 
 
 def restate_regions(warehouse: TableStore, sites: DataFrame) -> DataFrame:
-    """Update cities and regions from the lookup; return what moves between which regions."""
+    """Update cities and regions from the lookup; return what moves between which regions.
+
+    The same rows are added to the table ``region_moves``, under the run's id.
+    """
     run = warehouse.begin()
     stored = run.read(DIM_LOCATION.name)
     listed = sites.select("warehouse_name", F.struct("city", "region").alias("listed"))
@@ -145,14 +130,13 @@ def restate_regions(warehouse: TableStore, sites: DataFrame) -> DataFrame:
     written = run.replace(
         DIM_LOCATION.name, join_on(stored, listed, ["warehouse_name"]).withColumns(updates)
     )
-    run.publish()
 
     per_location = (
         run.read(FACT_DAILY.name)
         .groupBy("location_id")
         .agg(F.count("*").alias("facts"), total("co2_kg"), total("revenue"))
     )
-    return (
+    moves = (
         stored.selectExpr("location_id", "region AS old_region")
         .join(written.selectExpr("location_id", "region AS new_region"), "location_id")
         .join(per_location, "location_id", "left")
@@ -164,6 +148,9 @@ def restate_regions(warehouse: TableStore, sites: DataFrame) -> DataFrame:
             total_or_zero("revenue"),
         )
     )
+    moves = run.append("region_moves", moves.withColumn("run_id", F.lit(run.run_id)))
+    run.publish()
+    return moves.drop("run_id")
 
 
 def name_history(sales: DataFrame) -> DataFrame:

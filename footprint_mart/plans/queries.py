@@ -15,6 +15,7 @@ from footprint_mart.operators.facts import DATED_FACT_COLUMNS, with_full_date
 from footprint_mart.operators.joins import join_on
 from footprint_mart.plans import dimension_loads, export, jobs, landing, maintenance
 from footprint_mart.plans.load import BACKFILL, CSV_LOAD, FULL_REFRESH, QUARANTINE, UPSERT
+from footprint_mart.plans.replay import replay_quarantine
 from footprint_mart.plans.staged import StagedLoad
 from footprint_mart.plans.summaries import column_profile, facts_after_key, warehouse_totals
 from footprint_mart.plans.warehouse import copy_in, create_tables, empty_warehouse, working_copy
@@ -29,15 +30,15 @@ from footprint_mart.schemas import (
     SALES,
     WASTE,
 )
-from footprint_mart.sources.csv_files import write_feeds
+from footprint_mart.sources.csv_files import Delivery, write_feeds
 from footprint_mart.sources.database import configured_database, embedded_database
 from footprint_mart.sources.lake import Lake
 from footprint_mart.sources.store import scratch_store
 from footprint_mart.sources.tables import DataFolder, star_of
 
 
-def _csv_delivery(data: DataFolder) -> str:
-    return write_feeds(data.feeds_to_deliver(), scratch_dir(data.spark, "delivery"))
+def _csv_delivery(data: DataFolder) -> Delivery:
+    return write_feeds(data.feeds(), scratch_dir(data.spark, "delivery"))
 
 
 def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def csv_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the feeds as CSV files and load them; returns the new facts with their region."""
     data = DataFolder(spark, data_dir)
     warehouse = working_copy(data)
-    result = jobs.load_csv(warehouse, _csv_delivery(data), data.sites(), missing_text=())
+    result = jobs.load_csv(warehouse, _csv_delivery(data), data.sites())
     tables = warehouse.snapshot()
     return (
         facts_after_key(tables, result.after_key)
@@ -71,7 +72,7 @@ def lake_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace all facts with those of the lake's documents; returns the fact table."""
     data = DataFolder(spark, data_dir)
     warehouse = working_copy(data)
-    jobs.load_lake_dump(warehouse, data.lake_docs(), data.sites())
+    jobs.load_lake(warehouse, data.lake_docs(), data.sites())
     return facts_after_key(warehouse.snapshot())
 
 
@@ -80,7 +81,7 @@ def staged_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = working_copy(data)
     stages = StagedLoad(warehouse, scratch_dir(spark, "stages"), run_id="daily")
-    stages.extract(_csv_delivery(data), missing_text=())
+    stages.extract(_csv_delivery(data))
     stages.transform()
     stages.load(data.sites(), publish=False)
     result = stages.load(data.sites())
@@ -131,6 +132,15 @@ def load_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reasons.agg(F.count("*").alias("row_count"))
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feeds, then repair and load the quarantined sales; returns the replay's facts."""
+    data = DataFolder(spark, data_dir)
+    warehouse = working_copy(data)
+    jobs.load_csv(warehouse, _csv_delivery(data), data.sites())
+    result = replay_quarantine(warehouse, data.feeds(), data.sites())
+    return facts_after_key(warehouse.snapshot(), result.after_key)
+
+
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feeds' latest rows into the facts; returns every fact and what happened to it."""
     data = DataFolder(spark, data_dir)
@@ -229,18 +239,19 @@ def feeds_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV files through lake, warehouse and export to the three dashboard views."""
     data = DataFolder(spark, data_dir)
     root = scratch_dir(spark, "dashboard")
-    return export.build_dashboard(_csv_delivery(data), data.sites(), root, missing_text=())
+    return export.build_dashboard(_csv_delivery(data), data.sites(), root)
 
 
 def fact_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the facts that repeated runs loaded twice; returns the kept ones."""
-    return maintenance.deduplicate_facts(working_copy(DataFolder(spark, data_dir), [FACT_DAILY]))
+    warehouse = working_copy(DataFolder(spark, data_dir), [FACT_DAILY, DIM_DATE])
+    return maintenance.deduplicate_facts(warehouse)
 
 
 def fact_monthly_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the facts into folders by month; returns what each folder holds."""
     warehouse = working_copy(DataFolder(spark, data_dir), [FACT_DAILY, DIM_DATE])
-    maintenance.compact_facts_by_month(warehouse)
+    maintenance.compact_table(warehouse, FACT_DAILY.name)
     return maintenance.monthly_inventory(warehouse.snapshot())
 
 

@@ -1,18 +1,8 @@
 -- fact_id is left out: it runs from 1 in any order.
 WITH
 -- include sources/document_steps
-, run_sales AS (
-    SELECT 1 AS run, warehouse_id, warehouse_name, product_id, product_name, units_sold, revenue,
-        try_strptime(date_text, '%Y-%m-%d')::DATE AS full_date
-    FROM doc_rows WHERE feed = 'sales' AND regexp_full_match(date_text, '\d{4}-\d\d-\d\d')
-), run_energy AS (
-    SELECT 1 AS run, warehouse_name, energy_kwh, try_strptime(date_text, '%d/%m/%Y')::DATE AS full_date
-    FROM doc_rows WHERE feed = 'energy' AND regexp_full_match(date_text, '\d\d?/\d\d?/\d{4}')
-), run_waste AS (
-    SELECT 1 AS run, warehouse_name, product_name, category, waste_kg, co2_kg,
-        try_strptime(date_text, '%Y%m%d')::DATE AS full_date
-    FROM doc_rows WHERE feed = 'waste' AND regexp_full_match(date_text, '\d{8}') AND waste_kg >= 0
-),
+, delivered AS (SELECT *, 1 AS run FROM doc_rows WHERE feed <> 'waste' OR waste_kg >= 0),
+-- include plans/delivered_steps
 -- include plans/load_steps
 SELECT full_date, location_id, product_id, units_sold, revenue, co2_kg, energy_kwh, waste_kg
 FROM new_facts

@@ -6,7 +6,7 @@ cleaned_waste AS (
         SELECT * FROM run_waste WHERE full_date IS NOT NULL
         QUALIFY waste_kg >= 0 OR count(*) FILTER (waste_kg < 0) OVER (PARTITION BY run) = 0)
 ), joined_rows AS (
-    SELECT s.run, s.full_date, warehouse_id AS location_id, s.warehouse_name, product_id,
+    SELECT s AS sale, s.run, s.full_date, warehouse_id AS location_id, s.warehouse_name, product_id,
         s.product_name, category, units_sold,
         try_cast(s.revenue::VARCHAR AS DECIMAL(12, 2)) AS stored_revenue,
         try_cast(coalesce(w.co2_kg, 0)::VARCHAR AS DECIMAL(10, 4)) AS stored_co2,
@@ -27,8 +27,11 @@ cleaned_waste AS (
             WHEN stored_waste IS NULL THEN 'waste_kg_out_of_range'
         END AS reason
     FROM run_sales s
-    LEFT JOIN cleaned_waste w USING (run, full_date, warehouse_name, product_name)
-    LEFT JOIN run_energy e USING (run, full_date, warehouse_name)
+    LEFT JOIN cleaned_waste w ON s.run = w.run AND s.full_date = w.full_date
+        AND s.warehouse_name IS NOT DISTINCT FROM w.warehouse_name
+        AND s.product_name IS NOT DISTINCT FROM w.product_name
+    LEFT JOIN run_energy e ON s.run = e.run AND s.full_date = e.full_date
+        AND s.warehouse_name IS NOT DISTINCT FROM e.warehouse_name
     WHERE s.full_date IS NOT NULL
 ), new_facts AS (
     SELECT * RENAME (

@@ -6,7 +6,7 @@ or nothing, logs its failures in the warehouse, and does nothing when it is call
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote
@@ -15,11 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footprint_mart.plans import load
+from footprint_mart.plans.extract import Extracted, FeedCounts, extract
 from footprint_mart.plans.load import STAGED_LOAD, LoadProfile, LoadResult, Transformed
-from footprint_mart.runtime import together
-from footprint_mart.schemas import FEEDS, MISSING_TOKENS, Feeds
-from footprint_mart.sources.csv_files import read_feeds
-from footprint_mart.sources.store import TableStore
+from footprint_mart.sources.csv_files import Delivery, read_delivery
+from footprint_mart.sources.store import Run, Snapshot, TableStore
+
+
+def _save_counts(run: Run, counts: FeedCounts) -> None:
+    values = (F.lit(count).cast("bigint").alias(name) for name, count in counts._asdict().items())
+    run.replace("counts", run.spark.range(1, numPartitions=1).select(*values))
+
+
+def _extracted(tables: Snapshot) -> Extracted:
+    return Extracted(tables.read("extracted"), FeedCounts(*tables.read("counts").first()))
 
 
 @dataclass(frozen=True)
@@ -39,41 +47,38 @@ class StagedLoad:
     def handover(self) -> TableStore:
         return TableStore(self.spark, f"{self.stage_root}/{quote(self.run_id, safe='')}")
 
-    def _once(self, stage: str, outputs: Callable[[], Mapping[str, DataFrame]]) -> None:
+    def _once(self, stage: str, write: Callable[[Run], None]) -> None:
         run = self.handover.begin(stage)
         if run.is_published:
             return
         with load.audited(self.warehouse, self.profile.source):
-            together(*(partial(run.replace, name, rows) for name, rows in outputs().items()))
+            write(run)
             run.publish()
 
-    def extract(self, folder: str, missing_text: Collection[str] = MISSING_TOKENS) -> None:
-        """Read the delivered CSV files into the tables ``sales``, ``energy`` and ``waste``."""
-        self._once(
-            "extract",
-            lambda: load.screen_feeds(read_feeds(self.spark, folder, missing_text))._asdict(),
-        )
+    def extract(self, delivery: Delivery | str) -> None:
+        """Read the delivered CSV files into the tables ``extracted`` and ``counts``."""
+
+        def write(run: Run) -> None:
+            mixed = read_delivery(self.spark, delivery)
+            _save_counts(run, extract(mixed, partial(run.replace, "extracted")).counts)
+
+        self._once("extract", write)
 
     def transform(self) -> None:
-        """Clean and join the extracted feeds into ``joined``, ``rejected`` and ``counts``."""
+        """Clean and join the extracted feeds into the table ``joined``."""
 
-        def outputs() -> dict[str, DataFrame]:
-            extracted = self.handover.snapshot()
-            batch = load.transform(Feeds(*(extracted.read(f.name) for f in FEEDS)), self.profile)
-            negative = F.lit(batch.negative_waste).cast("bigint").alias("negative_waste")
-            counts = self.spark.range(1, numPartitions=1).select(negative)
-            rejected = batch.rejected.hint("rebalance")
-            return {"joined": batch.rows, "rejected": rejected, "counts": counts}
+        def write(run: Run) -> None:
+            run.replace("joined", load.transform(_extracted(run), self.profile).rows)
 
-        self._once("transform", outputs)
+        self._once("transform", write)
 
     def load(self, sites: DataFrame, *, publish: bool = True) -> LoadResult | None:
         """Write the transformed rows to the warehouse."""
 
-        def saved() -> Transformed:
+        def saved(_: Run) -> Transformed:
             tables = self.handover.snapshot()
-            negative = tables.read("counts").first().negative_waste
-            return Transformed(tables.read("joined"), tables.read("rejected"), negative)
+            extracted = _extracted(tables)
+            return Transformed(tables.read("joined"), extracted.rejected(), extracted.counts)
 
         return load.run_load(
             self.warehouse, saved, sites, self.profile, run_id=self.run_id, publish=publish

@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from footprint_mart.functions.numbers import total_or_zero
 from footprint_mart.operators.facts import DATED_FACT_COLUMNS, with_full_date
+from footprint_mart.plans.load import LoadResult
 from footprint_mart.runtime import stack
-from footprint_mart.schemas import DIM_DATE, ETL_LOG, FACT_DAILY, SUCCESS, WAREHOUSE_TABLES
+from footprint_mart.schemas import (
+    DIM_DATE,
+    ETL_LOG,
+    FACT_DAILY,
+    MEASURES,
+    SUCCESS,
+    WAREHOUSE_TABLES,
+)
 from footprint_mart.sources.store import Snapshot
 from footprint_mart.sources.tables import star_of
 
@@ -21,6 +29,26 @@ def facts_after_key(tables: Snapshot, after_key: int | None = None) -> DataFrame
     return with_full_date(facts, tables.read(DIM_DATE.name)).select("fact_id", *DATED_FACT_COLUMNS)
 
 
+def load_report(result: LoadResult, tables: Snapshot) -> DataFrame:
+    """One row: the counts that a load took, and the sums of its facts as they are stored."""
+    read = result.extracted
+    counts = {
+        "sales_rows": read.sales_rows,
+        "energy_rows": read.energy_rows,
+        "waste_rows": read.waste_rows,
+        "bad_lines": read.unreadable,
+        "waste_removed": result.waste_removed,
+        "merged_rows": result.merged_rows,
+        "merged_rejected": result.merged_rejected,
+        "facts_loaded": result.facts_loaded,
+    }
+    is_new = F.col("fact_id").between(result.after_key + 1, result.after_key + result.facts_loaded)
+    return tables.read(FACT_DAILY.name).where(is_new).agg(
+        *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
+        *map(total_or_zero, MEASURES),
+    )
+
+
 def warehouse_totals(tables: Snapshot) -> DataFrame:
     """One row: the size of each table, the successful runs, and total revenue and CO2."""
 

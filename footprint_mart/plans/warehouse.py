@@ -11,11 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from footprint_mart.functions.dates import moment
+from footprint_mart.operators.constraints import ConstraintError
 from footprint_mart.operators.dimensions import highest_key
+from footprint_mart.operators.facts import with_month
 from footprint_mart.runtime import together
-from footprint_mart.schemas import BIGINT, ETL_LOG, INT, WAREHOUSE_TABLES, Table
+from footprint_mart.schemas import (
+    BIGINT,
+    DIM_DATE,
+    ETL_LOG,
+    FACT_DAILY,
+    FACT_PARTITIONS,
+    INT,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from footprint_mart.sources.store import Run, Snapshot, TableStore, scratch_store
-from footprint_mart.sources.tables import DataFolder
+from footprint_mart.sources.tables import DataFolder, facts_with_month
 
 _LARGEST_INT = 2**31 - 1
 _LOG_WITH_WIDE_COUNTS = StructType(
@@ -23,12 +34,20 @@ _LOG_WITH_WIDE_COUNTS = StructType(
 )
 
 
-def create_tables(warehouse: TableStore) -> TableStore:
-    """Create those of the five tables that are absent. Doing it again changes nothing."""
+def _create(run: Run, table: Table, wide_counts: bool = False) -> None:
+    schema = _LOG_WITH_WIDE_COUNTS if table is ETL_LOG and wide_counts else table.schema
+    run.create(table.name, schema, FACT_PARTITIONS if table is FACT_DAILY else None)
+
+
+def create_tables(warehouse: TableStore, *, wide_counts: bool = False) -> TableStore:
+    """Create those of the five tables that are absent. Doing it again changes nothing.
+
+    ``wide_counts`` gives the log 64-bit counts, which a run of over two billion facts needs.
+    """
     run = warehouse.begin()
     absent = [table for table in WAREHOUSE_TABLES if table.name not in run]
     for table in absent:
-        run.create(table.name, table.schema)
+        _create(run, table, wide_counts)
         run.last_keys[table.name] = 0
     if absent:
         run.publish()
@@ -39,10 +58,18 @@ def copy_in(warehouse: TableStore, stored: DataFolder) -> None:
     """Write the rows of an earlier warehouse into this one, unchanged and only once."""
     run = warehouse.begin(f"copy of {stored.path}")
     if not run.is_published:
-        together(*(partial(run.append, t.name, stored.table(t)) for t in WAREHOUSE_TABLES))
+        tables = {table: stored.table(table) for table in WAREHOUSE_TABLES}
+        tables[FACT_DAILY] = with_month(tables[FACT_DAILY], tables[DIM_DATE])
+        together(*(partial(run.append, table.name, rows) for table, rows in tables.items()))
         run.publish()
 
 
+def partition_facts(run: Run) -> None:
+    """Move facts that were adopted as plain files into partitions, so that days can be replaced."""
+    if not run.is_partitioned(FACT_DAILY.name):
+        run.replace(FACT_DAILY.name, facts_with_month(run))
+
+
 def empty_warehouse(spark: SparkSession) -> TableStore:
     """A scratch warehouse with five empty tables."""
     return create_tables(scratch_store(spark))
@@ -59,7 +86,7 @@ def working_copy(stored: DataFolder, tables: Iterable[Table] = WAREHOUSE_TABLES)
         if table.name in stored.published:
             run.adopt_table(table.name, stored.published)
         else:
-            run.create(table.name, table.schema)
+            _create(run, table)
             run.adopt(table.name, stored.path_of(table.name))
     run.publish()
     return warehouse
@@ -80,9 +107,10 @@ def log_run(
     processed: int = 0,
     failed: int = 0,
 ) -> None:
-    """Add the run's row to the audit log, whose counts widen to 64 bits once a run needs it."""
-    if max(processed, failed) > _LARGEST_INT:
-        run.schemas[ETL_LOG.name] = _LOG_WITH_WIDE_COUNTS
+    """Add the run's row to the audit log; refuse counts that its columns cannot hold."""
+    is_narrow = run.schemas[ETL_LOG.name]["records_processed"].dataType == INT
+    if is_narrow and max(processed, failed) > _LARGEST_INT:
+        raise ConstraintError("a run this large needs a warehouse created with wide counts")
     log_id = last_key(run, ETL_LOG) + 1
     values = [log_id, moment(run_time), source, processed, failed, status, message]
     row = run.spark.range(1, numPartitions=1).select(*map(F.lit, values)).toDF(*ETL_LOG.columns)

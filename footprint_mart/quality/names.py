@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from footprint_mart.functions.text import normal_name
 from footprint_mart.operators.joins import join_summary
 from footprint_mart.operators.picking import first_per_key
-from footprint_mart.runtime import stack
+from footprint_mart.runtime import materialize, stack
 from footprint_mart.schemas import Feeds
 
 # Kinds of key. A positive kind is the blanked-out place.
 _EQUAL, _RAW_IS_LONGER, _LISTED_IS_LONGER = 0, -1, -2
+_KEY = ["high_bits", "low_bits", "kind"]
 
 
 def _edit_keys(names: DataFrame, column: str, when_longer: int, when_shorter: int) -> DataFrame:
@@ -45,6 +46,20 @@ def _edit_keys(names: DataFrame, column: str, when_longer: int, when_shorter: in
     )
 
 
+def similar_names(names: DataFrame, known: DataFrame) -> DataFrame:
+    """Pair each name with the known names of its normal form, or else with all one edit from it.
+
+    Both tables have one column, of different names, and the result has those two.
+    """
+    (name,), (known_name,) = names.columns, known.columns
+    probes = _edit_keys(names, name, _RAW_IS_LONGER, _LISTED_IS_LONGER)
+    offers = _edit_keys(known.distinct(), known_name, _LISTED_IS_LONGER, _RAW_IS_LONGER)
+    pairs = probes.join(offers, _KEY).select(name, known_name, (F.col("kind") != _EQUAL).alias("edited"))
+    pairs = materialize(pairs)
+    nearest = pairs.groupBy(name).agg(F.min("edited").alias("edited"))
+    return join_summary(pairs, nearest, [name, "edited"], "left_semi").drop("edited")
+
+
 def suggest_sites(feeds: Feeds, sites: DataFrame) -> DataFrame:
     """Each unlisted warehouse name of the feeds, with the nearest listed name within one edit."""
     listed = sites.selectExpr("warehouse_name AS matched_name")
@@ -55,16 +70,15 @@ def suggest_sites(feeds: Feeds, sites: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .join(listed, F.expr("raw_name = matched_name"), "left_anti")
     )
-    key = ["high_bits", "low_bits", "kind"]
     offers = (
         _edit_keys(listed, "matched_name", _LISTED_IS_LONGER, _RAW_IS_LONGER)
-        .groupBy(*key)
+        .groupBy(*_KEY)
         .agg(F.min("matched_name").alias("matched_name"), F.count("*").alias("candidates"))
         .withColumn("distance", (F.col("kind") != _EQUAL).cast("int"))
     )
     probes = _edit_keys(unlisted, "raw_name", _RAW_IS_LONGER, _LISTED_IS_LONGER)
     per_distance = (
-        join_summary(probes, offers, key)
+        join_summary(probes, offers, _KEY)
         .groupBy("raw_name", "row_count", "distance")
         .agg(
             F.min("matched_name").alias("matched_name"),

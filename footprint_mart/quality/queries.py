@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footprint_mart.operators.constraints import rule_violations
-from footprint_mart.quality import deliveries, feeds, matching, names, stored
+from footprint_mart.quality import deliveries, feeds, matching, names, recovery, stored
 from footprint_mart.runtime import stack
-from footprint_mart.schemas import ENERGY, ETL_LOG, FACT_DAILY, SALES, WAREHOUSE_TABLES, WASTE
+from footprint_mart.schemas import (
+    DIM_DATE,
+    ENERGY,
+    ETL_LOG,
+    FACT_DAILY,
+    SALES,
+    WAREHOUSE_TABLES,
+    WASTE,
+)
 from footprint_mart.sources.store import scratch_store
 from footprint_mart.sources.tables import DataFolder
 
@@ -60,6 +68,11 @@ def unmatched_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.unmatched_rows(DataFolder(spark, data_dir).feeds())
 
 
+def unmatched_report_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the waste and energy that no sale matches back to the ids of their sales."""
+    return recovery.recover_reports(DataFolder(spark, data_dir).feeds(), scratch_store(spark))
+
+
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days on which a feed says nothing about a warehouse or product."""
     return matching.coverage_gaps(DataFolder(spark, data_dir).feeds())
@@ -120,3 +133,9 @@ def log_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's stored facts equal the count in its audit row."""
     data = DataFolder(spark, data_dir)
     return stored.reconcile_log(data.table(ETL_LOG), data.table(FACT_DAILY))
+
+
+def feed_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored facts are missing, surplus, duplicated or different, going by the feeds."""
+    data = DataFolder(spark, data_dir)
+    return stored.reconcile_feeds(data.feeds(), data.table(FACT_DAILY), data.table(DIM_DATE))

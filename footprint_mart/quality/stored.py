@@ -5,12 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footprint_mart.functions.numbers import total_or_zero, total_type
 from footprint_mart.functions.text import first_label
 from footprint_mart.operators.cleaning import standardize
+from footprint_mart.operators.conform import conform
 from footprint_mart.operators.constraints import orphan_keys
+from footprint_mart.operators.facts import as_facts, storable, with_full_date
 from footprint_mart.operators.star import Star
 from footprint_mart.runtime import stack
-from footprint_mart.schemas import DIMENSIONS, FACT_DAILY, FAILED, SALES, SUCCESS
+from footprint_mart.schemas import DIMENSIONS, FACT_DAILY, FAILED, MEASURES, SALES, SUCCESS
+from footprint_mart.sources.store import materialize_with_periods
+
+_DIFFERENCES = {
+    "units_sold": "units_diff",
+    "revenue": "revenue_diff",
+    "co2_kg": "co2_diff_kg",
+    "energy_kwh": "energy_diff_kwh",
+    "waste_kg": "waste_diff_kg",
+}
 
 
 def missing_dimension_keys(star: Star, sales: DataFrame) -> DataFrame:
@@ -74,3 +86,31 @@ def reconcile_log(log: DataFrame, facts: DataFrame) -> DataFrame:
     )
     runs = logged.join(stored, "run_time", "full").where("run_time IS NOT NULL")
     return runs.fillna(0, "stored").withColumn("outcome", outcome)
+
+
+def reconcile_feeds(feeds: Feeds, facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """Compare the facts that the feeds would give with those stored for the same days.
+
+    One row per day, warehouse and product on either side, with both counts, each measure's expected
+    less its stored sum, and an ``outcome``. Stored facts count negatively in one aggregate, so
+    nothing is joined by grain, and only the partitions of those days are read.
+    """
+    expected, days = materialize_with_periods(as_facts(storable(conform(feeds))), "full_date")
+    stored = with_full_date(facts, dates.where(days.condition(dates.schema)), "inner")
+    negated = stored.withColumns({name: -F.col(name).cast(total_type(name)) for name in MEASURES})
+    sums = (
+        stack([expected, negated.withColumn("is_stored", F.lit(True))])
+        .groupBy("full_date", "location_id", "product_id")
+        .agg(
+            F.count_if(F.isnull("is_stored")).alias("expected_facts"),
+            F.count("is_stored").alias("stored_facts"),
+            *(total_or_zero(measure).alias(name) for measure, name in _DIFFERENCES.items()),
+        )
+    )
+    outcomes = {
+        "not_loaded": F.col("stored_facts") == 0,
+        "not_in_feeds": F.col("expected_facts") == 0,
+        "count_differs": F.col("expected_facts") != F.col("stored_facts"),
+        "value_differs": F.expr(" OR ".join(f"{name} != 0" for name in _DIFFERENCES.values())),
+    }
+    return sums.withColumn("outcome", first_label(outcomes, "match"))

@@ -49,8 +49,7 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     the application does.
     """
     folder = _fresh_path(spark, label)
-    system, location = files.resolve(spark, folder)
-    system.mkdirs(location)
+    files.make_folder(spark, folder)
     _free_later(spark, folder)
     return folder
 

@@ -180,6 +180,8 @@ FACT_DAILY = Table(
     "fact_daily",
     _schema(fact_id=BIGINT, **dict.fromkeys(FACT_GRAIN, BIGINT), **MEASURES, created_at=TIMESTAMP),
 )
+# The folders of the fact table. The month is that of the fact's day, and null if that is unknown.
+FACT_PARTITIONS = _schema(month_start=DATE, date_id=BIGINT)
 ETL_LOG = Table(
     "etl_log",
     _schema(

@@ -1,21 +1,35 @@
-"""Headered CSV files: writing them without loss, and reading feeds from them."""
+"""Headered CSV files: writing them without loss, and reading deliveries of feeds from them.
+
+A delivery is read as lines, so a file of any size is split over many tasks, every file may have a
+header of its own, and a bad line costs no other line.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import posixpath
+from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-from footprint_mart.functions.numbers import parse_number
-from footprint_mart.functions.text import first_label, is_one_of
-from footprint_mart.operators.cleaning import as_record
-from footprint_mart.runtime import together
-from footprint_mart.schemas import DOUBLE, FEEDS, MISSING_TOKENS, TEXT, Feed, Feeds
+from pyspark.sql.types import StructType
+
+from footprint_mart.functions.text import csv_fields
+from footprint_mart.runtime import stack, together, write_measured
+from footprint_mart.schemas import ANY_FEED, CSV_LINES, ENERGY, FEEDS, TEXT, Feed, Feeds
+from footprint_mart.sources import files
+from footprint_mart.sources.csv_lines import (
+    AS_WRITTEN,
+    Spelling,
+    number_lines,
+    parse_records,
+    whole_records,
+)
 
-# A quoted value may span lines, so a file is read by one task; this keeps that task short.
 MAX_ROWS_PER_FILE = 1_000_000
 
 _WRITE_OPTIONS = {
@@ -32,7 +46,39 @@ _READ_OPTIONS = {
     # A Unicode noncharacter. With it an unquoted empty field is null and "" stays empty text.
     "nullValue": "\ufdd0",
 }
-_MALFORMED = "_corrupt_record"
+_HEADERS_AT_ONCE = 16
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Where the CSV files of the feeds lie, and how they are written.
+
+    ``paths`` gives a feed's file, folder or glob, absolute or inside ``folder``, or None if the
+    feed is not delivered. Without an entry, a feed is the subfolder of its name, or else the files
+    like ``*sales*.csv``. Lines filed under a name that is no feed are all rejected.
+    """
+
+    folder: str = "."
+    paths: Mapping[str, str | None] = field(default_factory=dict)
+    spelling: Spelling = Spelling(plain_numbers=False)
+    # The feeds in which a quoted value may hold line breaks; finding those takes a further pass.
+    multiline: Collection[str] = (ENERGY.name,)
+
+    @classmethod
+    def of(cls, given: Delivery | str) -> Delivery:
+        return given if isinstance(given, Delivery) else cls(given)
+
+    def locate(self, spark: SparkSession) -> dict[str, str]:
+        """The path or glob of each delivered feed."""
+        found = dict(self.paths)
+        for name in {feed.name for feed in FEEDS} - found.keys():
+            found[name] = name if files.exists(spark, f"{self.folder}/{name}") else f"*{name}*.csv"
+        return {
+            name: path if ":/" in path else posixpath.join(self.folder, path)
+            for name, path in sorted(found.items())
+            if path
+        }
 
 
 def write_csv(
@@ -49,77 +95,67 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def write_feeds(feeds: Feeds, folder: str) -> str:
-    """Write archived feeds out as a delivery in ``folder``, and return the folder.
+def write_feed(rows: DataFrame, feed: Feed, folder: str) -> bool:
+    """Add an archived feed's rows to its subfolder; return whether any text has a line break."""
+    texts = ", ".join(column.name for column in feed.schema if column.dataType == TEXT)
+    write = partial(write_csv, path=f"{folder}/{feed.name}", mode="append")
+    has_break = rf"count_if(concat_ws('', {texts}) RLIKE '[\r\n]') > 0"
+    return write_measured(rows.select(*feed.columns), has_break, write)[1]
 
-    Null is written as nothing, so read the delivery with ``missing_text=()``: a warehouse that
-    is really called ``NA`` then keeps its name.
-    """
-    together(
-        *(
-            partial(write_csv, rows.select(*feed.columns), f"{folder}/{feed.name}")
-            for rows, feed in feeds.described()
-        )
-    )
-    return folder
-
-
-def _all_text(header: Sequence[str]) -> StructType:
-    return StructType([StructField(name, TEXT) for name in (*header, _MALFORMED)])
-
-
-def _typed(raw: DataFrame, feed: Feed, missing_text: Collection[str]) -> DataFrame:
-    """Cast text fields to the feed's types, and mark the records that do not fit."""
-    values: dict[str, Column] = {}
-    unreadable = []
-    for column in feed.schema:
-        name = column.name
-        if column.dataType == TEXT:
-            values[name] = F.expr(f"if({is_one_of(name, missing_text)}, NULL, {name})")
-            continue
-        if column.dataType == DOUBLE:
-            values[name] = F.expr(f"nanvl(try_cast({name} AS DOUBLE), NULL)")
-        else:
-            values[name] = parse_number(f"trim({name})", column.dataType)
-        unreadable.append(f"typed_{name} IS NULL AND NOT {is_one_of(name, MISSING_TOKENS)}")
-    reason = first_label(
-        {"field_count": F.isnotnull(_MALFORMED), "bad_number": F.expr(" OR ".join(unreadable))}
-    )
-    record = F.when(F.isnotnull("reason"), F.coalesce(_MALFORMED, as_record(*feed.columns)))
-    return (
-        raw.withColumns({f"typed_{name}": value for name, value in values.items()})
-        .withColumn("reason", reason)
-        .withColumn("record", record)
-        .selectExpr(*(f"typed_{name} AS {name}" for name in values), "reason", "record")
-    )
+
+def write_feeds(feeds: Feeds, folder: str) -> Delivery:
+    """Write archived feeds out as a delivery that reads back with every value intact."""
+    broken = together(*(partial(write_feed, *pair, folder) for pair in feeds.described()))
+    multiline = [feed.name for feed, has_break in zip(FEEDS, broken) if has_break]
+    return Delivery(folder, spelling=AS_WRITTEN, multiline=multiline)
+
+
+def _headers(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """Each file's first line. Opening files for one line costs far less than a scan for them."""
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        texts = list(pool.map(partial(files.first_line, spark), map(unquote, uris)))
+    names = [uri.replace(":///", ":/", 1) for uri in uris]
+    columns = [pa.array(names, pa.string()), pa.array(texts, pa.string())]
+    found = spark.createDataFrame(pa.table(columns, ["file_name", "header_text"]))
+    return found.withColumn("header", csv_fields("header_text"))
 
 
-def read_feed(
-    spark: SparkSession, path: str, feed: Feed, missing_text: Collection[str] = MISSING_TOKENS
+def read_files(
+    spark: SparkSession, paths: Mapping[str, str | list[str]], delivery: Delivery
 ) -> DataFrame:
-    """Read a feed's files with its declared types; a bad record has a ``reason`` and a ``record``.
+    """Like ``read_delivery``, for just some paths of some feeds."""
+    texts = {
+        feed: spark.read.text(path, lineSep="\n" if feed in delivery.multiline else None)
+        for feed, path in paths.items()
+    }
+    headers = _headers(spark, sorted({uri for text in texts.values() for uri in text.inputFiles()}))
+
+    def records_of(feed: str) -> DataFrame:
+        if feed in delivery.multiline:
+            return whole_records(number_lines(texts[feed]), headers)
+        return texts[feed].selectExpr("_metadata.file_path AS file_name", "value AS line_text")
+
+    nothing = spark.range(0).select().to(CSV_LINES).drop("line_no").limit(0)
+    lines = stack([nothing, *(records_of(feed).withColumn("feed", F.lit(feed)) for feed in texts)])
+    return parse_records(lines, headers, delivery.spelling).selectExpr(
+        "feed", *ANY_FEED.names, "reason", "if(reason IS NULL, NULL, line_text) AS record"
+    )
 
-    Fields bind by name and unknown columns are ignored. All files must have the same header.
-    ``missing_text`` lists the values that stand for null in a text column.
-    """
-    header = spark.read.options(**_READ_OPTIONS).csv(path).columns
-    if absent := [name for name in feed.columns if name not in header]:
-        raise ValueError(f"the {feed.name} files in {path} lack the columns {absent}")
-    raw = spark.read.options(**_READ_OPTIONS).schema(_all_text(header)).csv(path)
-    return _typed(raw, feed, missing_text)
 
+def read_delivery(spark: SparkSession, delivery: Delivery | str) -> DataFrame:
+    """Each record's ``feed`` and the columns of ``ANY_FEED``, in their declared types.
 
-def read_feeds(
-    spark: SparkSession, folder: str, missing_text: Collection[str] = MISSING_TOKENS
-) -> Feeds:
-    """Read the folders ``sales``, ``energy`` and ``waste`` of a delivery."""
-    readers = [partial(read_feed, spark, f"{folder}/{f.name}", f, missing_text) for f in FEEDS]
-    return Feeds(*together(*readers))
+    Fields bind by name and unknown columns are ignored. A bad record has a ``reason``, as in
+    ``parse_records``, and its text as ``record``.
+    """
+    delivery = Delivery.of(delivery)
+    return read_files(spark, delivery.locate(spark), delivery)
 
 
-def stream_feed(
-    spark: SparkSession, path: str, feed: Feed, missing_text: Collection[str] = MISSING_TOKENS
-) -> DataFrame:
-    """Like ``read_feed``, as a stream of new files whose columns are in the declared order."""
-    raw = spark.readStream.options(**_READ_OPTIONS).schema(_all_text(feed.columns)).csv(path)
-    return _typed(raw, feed, missing_text)
+def stream_files(spark: SparkSession, delivery: Delivery, files_per_batch: int) -> DataFrame:
+    """The ``feed`` and ``path`` of each file, as files arrive; their contents are not read."""
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    return stack(
+        reader.load(path, schema=_BINARY_FILE).select(F.lit(feed).alias("feed"), "path")
+        for feed, path in delivery.locate(spark).items()
+    )

@@ -2,36 +2,43 @@
 
 Senders write numbers as strings, days as integers and missing values in three ways. A typed
 schema would coerce or null these silently, and an all-text schema cannot tell ``"10"`` from
-``10``. So every string of a body first gets a mark in front. Parsed as text, a value then shows
-its JSON type in its first character.
+``10`` and rounds long numbers. So every string and number of a body first becomes a string with a
+mark in front. Parsed as text, a value then keeps its digits and shows its JSON type.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructField
 
 from footprint_mart.functions.numbers import parse_number
-from footprint_mart.functions.text import first_label
+from footprint_mart.functions.text import first_label, is_one_of
 from footprint_mart.operators.cleaning import usable
-from footprint_mart.runtime import stack, with_computed_once
-from footprint_mart.schemas import ANY_FEED, DOUBLE, FEEDS, TEXT, Feed, Feeds
-
-_MARK = "s"
-_AFTER_OPENING_QUOTE = r'"((?:[^"\\]++|\\.)*+"?)'
+from footprint_mart.runtime import with_computed_once
+from footprint_mart.schemas import ANY_FEED, DOUBLE, FEEDS, TEXT
+
+_MARK, _NUMBER_MARK = "s", "#"
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"?'
+_NUMBER = r"-?(?>0|[1-9]\d*)(?>\.\d+)?+(?>[eE][+-]?\d+)?+"
+# Skips whole strings to the next number. One in the place of a name stays bare, and so invalid.
+_NEXT_NUMBER = rf'\G((?:"{_STRING_REST}|[^"\d-]++)*+)({_NUMBER})(?!\s*+:)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No body can have a field of this name, since it lacks the mark.
+_SENTINEL = "last"
 
 
 def _with_document(documents: DataFrame, shape: str) -> DataFrame:
     """Add ``document``: the marked body as ``shape``, or null unless it is one JSON object."""
-    marked = F.regexp_replace("body", _AFTER_OPENING_QUOTE, f'"{_MARK}$1')
+    marked = F.regexp_replace("body", f'"({_STRING_REST})', f'"{_MARK}$1')
+    marked = F.regexp_replace(marked, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     # The parser stops after one complete value and would overlook text behind it. Inside an
-    # array, in front of an empty object, such text is an error.
-    wrapped = F.concat(F.lit("["), marked, F.lit(",{}]"))
+    # array, such text keeps the parser from finding the sentinel in second place.
+    wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_SENTINEL}":"yes"}}]'))
     items = F.from_json(wrapped, f"array<{shape}>", _STRICT_JSON)
+    is_whole = f"size(items) = 2 AND get(items, 1)['{_SENTINEL}'] IS NOT NULL"
     parsed = with_computed_once(documents, {"items": items})
-    return parsed.withColumn("document", F.expr("if(size(items) = 2, items[0], NULL)"))
+    return with_computed_once(parsed, {"document": F.expr(f"if({is_whole}, items[0], NULL)")})
 
 
 def _json_type(value: str) -> str:
@@ -43,7 +50,7 @@ def _json_type(value: str) -> str:
         WHEN 'f' THEN 'boolean'
         WHEN '[' THEN 'array'
         WHEN '{{' THEN 'object'
-        ELSE if({value} RLIKE '^-?[0-9]+$', 'integer', 'float')
+        ELSE if({value} RLIKE '^{_NUMBER_MARK}-?[0-9]+$', 'integer', 'float')
     END"""
 
 
@@ -66,52 +73,72 @@ def field_types(documents: DataFrame) -> DataFrame:
     )
 
 
+def _whole_number(text: str, kind: DataType) -> str:
+    """SQL for a JSON number as an integer, judged by its digits: 1.50e1 is one, 1e-400 is not."""
+    mantissa = f"regexp_extract({text}, '[0-9.]+', 0)"
+    digits = f"replace({mantissa}, '.')"
+    exponent = f"nvl(try_cast(regexp_extract({text}, '[eE](.*)') AS DOUBLE), 0)"
+    before_point = f"length(substring_index({mantissa}, '.', 1)) + {exponent}"
+    significant = f"length(trim(TRAILING '0' FROM {digits}))"
+    return f"""try_cast(CASE
+        WHEN {text} NOT RLIKE '[.eE]' THEN try_cast({text} AS DECIMAL(19))
+        WHEN {significant} = 0 THEN 0
+        WHEN {significant} <= {before_point} THEN try_cast({text} AS DECIMAL(19))
+    END AS {kind.simpleString()})"""
+
+
 def _typed_value(value: str, kind: DataType) -> Column:
     """A marked value as ``kind``, or null if it cannot be one."""
     is_string, text = f"startswith({value}, '{_MARK}')", f"substr({value}, 2)"
     if kind == TEXT:
-        digits = f"if({_json_type(value)} = 'integer', {value}, NULL)"
-        return F.expr(f"if({is_string}, {text}, {digits})")
-    number = F.col(value).try_cast(DOUBLE)
-    if kind != DOUBLE:
-        # By way of a decimal, which reads 10.0 and 1.5E7 and keeps all 19 digits of a large id.
-        whole = F.col(value).try_cast("decimal(19,0)").try_cast(kind)
-        number = F.when(number == F.rint(number), whole)
-    return F.when(F.expr(is_string), parse_number(text, kind)).otherwise(number)
-
-
-def parse_collection(documents: DataFrame, feed: Feed, *keep: str) -> DataFrame:
-    """One feed's documents in its declared schema; a bad one has a ``reason`` and a ``record``.
-
-    A field that is absent, null or the string ``NaN`` is null. A numeric column takes a number or
-    a string holding a plain decimal, and a text column a string or an integer. ``_id`` and
-    unknown fields are ignored.
+        return F.expr(f"if({is_string} OR {_json_type(value)} = 'integer', {text}, NULL)")
+    if kind == DOUBLE:
+        number = f"if(abs(double({text})) < double('Infinity'), double({text}), NULL)"
+    else:
+        number = _whole_number(text, kind)
+    of_string = F.when(F.expr(is_string), parse_number(text, kind))
+    return of_string.when(F.col(value).startswith(_NUMBER_MARK), F.expr(number))
+
+
+def _given(column: StructField, literal_text: bool) -> Column:
+    """The marked value that a document has for a column of ``ANY_FEED``; null if it is missing."""
+    fields = " ".join(
+        f"WHEN '{feed.name}' THEN document.{_MARK}{own}"
+        for feed in FEEDS
+        for own, shared in feed.shared_names.items()
+        if shared == column.name
+    )
+    value = f"CASE feed {fields} END"
+    keeps_nan = literal_text and column.dataType == TEXT
+    return F.expr(value if keeps_nan else f"nullif({value}, '{_MARK}NaN')")
+
+
+def parse_documents(documents: DataFrame, literal_text: bool = False) -> DataFrame:
+    """Replace ``body`` by the columns of ``ANY_FEED``; a bad one has a ``reason`` and a ``record``.
+
+    A field that is absent, null or the string ``NaN`` is null; ``literal_text`` lets a text column
+    keep that string. A numeric column takes a number or a string holding a plain decimal, and a
+    text column a string or an integer. ``_id`` and unknown fields are ignored.
     """
-    shape = "struct<" + ",".join(f"{_MARK}{name}:string" for name in feed.columns) + ">"
-    rows = _with_document(documents.where(F.col("feed") == feed.name), shape).selectExpr(
-        "*", *(f"nullif(document.{_MARK}{n}, '{_MARK}NaN') AS given_{n}" for n in feed.columns)
+    names = [_SENTINEL, *(_MARK + name for feed in FEEDS for name in feed.columns)]
+    rows = _with_document(documents, "struct<" + ",".join(f"{n}:string" for n in names) + ">")
+    rows = with_computed_once(rows, {f"given_{c.name}": _given(c, literal_text) for c in ANY_FEED})
+    typed = {c.name: _typed_value(f"given_{c.name}", c.dataType) for c in ANY_FEED}
+    reason = first_label(
+        {
+            "unknown_feed": F.expr(f"({is_one_of('feed', [f.name for f in FEEDS])}) IS NOT TRUE"),
+            "bad_json": F.isnull("document"),
+            "bad_value": F.expr(" OR ".join(f"{n} IS NULL AND given_{n} IS NOT NULL" for n in typed)),
+        }
     )
-    typed = {c.name: _typed_value(f"given_{c.name}", c.dataType) for c in feed.schema}
-    refused = " OR ".join(f"{name} IS NULL AND given_{name} IS NOT NULL" for name in typed)
-    reason = first_label({"bad_json": F.isnull("document"), "bad_value": F.expr(refused)})
+    others = [name for name in documents.columns if name != "body"]
     return (
         with_computed_once(rows, typed)
         .withColumn("reason", reason)
-        .selectExpr(*keep, *typed, "reason", "if(reason IS NULL, NULL, body) AS record")
+        .selectExpr(*others, *typed, "reason", "if(reason IS NULL, NULL, body) AS record")
     )
 
 
-def parse_feeds(documents: DataFrame) -> Feeds:
-    """The three collections of a lake dump as feeds."""
-    return Feeds(*(parse_collection(documents, feed) for feed in FEEDS))
-
-
 def accepted_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``feed`` and the columns of ``ANY_FEED`` for every good document of a dump."""
-    accepted = [
-        usable(parse_collection(documents, feed, "doc_id", "feed")).withColumnsRenamed(
-            feed.shared_names
-        )
-        for feed in FEEDS
-    ]
-    return stack(accepted).select("doc_id", "feed", *ANY_FEED.fieldNames())
+    """The documents that ``parse_documents`` finds nothing against."""
+    return usable(parse_documents(documents))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -27,15 +28,35 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def make_folder(spark: SparkSession, path: str) -> None:
     system, location = resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    system.mkdirs(location)
+
+
+def without_wildcards(path: str) -> str:
+    """A glob that matches only this very path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``."""
+    """The names directly inside ``folder``; none if it does not exist."""
     system, location = resolve(spark, folder)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, which may be compressed, without a byte order mark."""
+    system, location = resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, stream = codecs(system.getConf()).getCodec(location), system.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        line = getattr(spark._jvm, "org.apache.hadoop.io.Text")()
+        getattr(spark._jvm, "org.apache.hadoop.util.LineReader")(stream).readLine(line)
+        return bytes(line.copyBytes()).decode("utf-8-sig", "replace")
+    finally:
+        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -83,3 +104,9 @@ def replacing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     if exists(spark, target):
         rename(spark, target, f"{parent}/_{name}-superseded-{token}")
     rename(spark, incoming, target)
+
+
+def superseded(spark: SparkSession, parent: str) -> list[str]:
+    """What ``replacing`` has left in ``parent``: earlier contents, and writes that failed."""
+    is_left = re.compile(r"_.+-(incoming|superseded)-[0-9a-f]{32}").fullmatch
+    return [f"{parent}/{name}" for name in list_names(spark, parent) if is_left(name)]

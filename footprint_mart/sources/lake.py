@@ -1,73 +1,105 @@
-"""The raw lake: a folder of JSON-lines documents per feed, under the feed's own field names."""
+"""The raw lake: a collection of JSON documents per feed, under the feed's own field names.
+
+Collections cannot be swapped together, in files or in a document database. So a landing writes new
+ones, named like ``sales_<id>``, and then publishes which are current. Until the first landing a
+collection goes by its plain name, so the lake can start from documents that another tool wrote.
+"""
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from footprint_mart.runtime import write_measured
-from footprint_mart.schemas import FEEDS, TEXT, Feed, Feeds
+from footprint_mart.runtime import stack, together, write_measured
+from footprint_mart.schemas import FEEDS
 from footprint_mart.sources import files
+from footprint_mart.sources.listings import Listings
 
 QUARANTINE = "quarantine"
+COLLECTIONS = (*(feed.name for feed in FEEDS), QUARANTINE)
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Document collections under ``root``."""
+    """Folders of JSON lines under ``root``. ``names`` renames any of ``COLLECTIONS``."""
 
     spark: SparkSession
     root: str
-
-    def replace(self, collection: str, rows: DataFrame) -> int:
-        """Make ``rows`` the whole of a collection, a document each, and count them."""
-        with files.replacing(self.spark, self.root, collection) as path:
-            _, count = write_measured(
-                rows, "count(*)", lambda out: out.write.json(path, ignoreNullFields=False)
-            )
-        return count
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    def current(self) -> dict[str, str]:
+        """The name under which each collection is stored now."""
+        listings = Listings(self.spark, self.root)
+        stored = listings.read(listings.latest())
+        return {each: stored.get(self._name(each), self._name(each)) for each in COLLECTIONS}
+
+    def replace(self, collections: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Replace collections, all or none, by a document per row; return the counts."""
+        listings = Listings(self.spark, self.root)
+        number, token = listings.latest(), uuid.uuid4().hex
+        new = {self._name(each): f"{self._name(each)}_{token}" for each in collections}
+        counts = together(*map(partial(partial, self._write), new.values(), collections.values()))
+        listings.create(number + 1, listings.read(number) | new)
+        return dict(zip(collections, counts))
+
+    def documents(self) -> DataFrame:
+        """``feed`` and ``body`` of every document of the three feeds, all from one landing."""
+        stored = self.current()
+        return stack(
+            self._bodies(stored[feed.name]).select(F.lit(feed.name).alias("feed"), "body")
+            for feed in FEEDS
+        )
 
     def read(self, collection: str, schema: StructType | str) -> DataFrame:
         """The declared fields of a collection; a document that does not fit fails the job."""
-        return self.spark.read.json(f"{self.root}/{collection}", schema, mode="FAILFAST")
+        fields = F.from_json("body", schema, {"mode": "FAILFAST"})
+        return self._bodies(self.current()[collection]).select(F.inline(F.array(fields)))
 
-    def feed(self, feed: Feed) -> DataFrame:
-        """A feed in its declared schema, so without ``_id``; a bad document has a ``reason``."""
-        schema = StructType([*feed.schema, StructField("record", TEXT)])
-        rows = self.spark.read.json(
-            f"{self.root}/{feed.name}", schema, columnNameOfCorruptRecord="record"
-        )
-        return rows.withColumn("reason", F.when(F.isnotnull("record"), "bad_document"))
+    def unused_folders(self) -> list[str]:
+        """Folders of failed and superseded landings, for a retention job to clear."""
+        listings = Listings(self.spark, self.root)
+        used = listings.read(listings.latest()).values()
+        landed = filter(re.compile(r".+_[0-9a-f]{32}").fullmatch, files.list_names(self.spark, self.root))
+        return [f"{self.root}/{name}" for name in landed if name not in used]
 
-    def feeds(self) -> Feeds:
-        return Feeds(*map(self.feed, FEEDS))
+    def _name(self, collection: str) -> str:
+        return self.names.get(collection, collection)
 
+    def _write(self, name: str, rows: DataFrame) -> int:
+        def write(counted: DataFrame) -> None:
+            counted.write.json(f"{self.root}/{name}", ignoreNullFields=False)
 
-@dataclass(frozen=True)
-class ConnectorLake:
+        return write_measured(rows, "count(*)", write)[1]
+
+    def _bodies(self, name: str) -> DataFrame:
+        return self.spark.read.text(f"{self.root}/{name}").toDF("body").where("trim(body) != ''")
+
+
+@dataclass(frozen=True, kw_only=True)
+class ConnectorLake(Lake):
     """A lake kept in a document database, reached through that database's Spark connector.
 
-    It stands in for ``Lake`` in the jobs that land feeds and refresh from them. ``options`` go to
-    the connector as they are, and ``name_option`` is the one that names a collection.
+    ``root`` then holds only the list of current collections. ``options`` go to the connector as
+    they are, and ``name_option`` is the one that names a collection.
     """
 
-    spark: SparkSession
     format: str
     options: Mapping[str, str] = field(repr=False)
     name_option: str = "collection"
 
-    def _options(self, collection: str) -> dict[str, str]:
-        return {**self.options, "format": self.format, self.name_option: collection}
+    def _options(self, name: str) -> dict[str, str]:
+        return {**self.options, "format": self.format, self.name_option: name}
 
-    def replace(self, collection: str, rows: DataFrame) -> int:
-        rows.write.save(mode="overwrite", **self._options(collection))
-        return self.spark.read.load(**self._options(collection)).count()
+    def _write(self, name: str, rows: DataFrame) -> int:
+        rows.write.save(mode="append", **self._options(name))
+        return self.spark.read.load(**self._options(name)).count()
 
-    def feeds(self) -> Feeds:
-        return Feeds(
-            *(self.spark.read.load(schema=f.schema, **self._options(f.name)) for f in FEEDS)
-        )
+    def _bodies(self, name: str) -> DataFrame:
+        return self.spark.read.load(**self._options(name)).selectExpr("to_json(struct(*)) AS body")

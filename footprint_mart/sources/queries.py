@@ -2,42 +2,27 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footprint_mart.operators.cleaning import finite_measures, usable
-from footprint_mart.runtime import scratch_dir, stack, together
-from footprint_mart.schemas import ANY_FEED, Feeds
-from footprint_mart.sources.csv_files import read_feeds, write_feeds
-from footprint_mart.sources.documents import accepted_documents
+from footprint_mart.runtime import scratch_dir
+from footprint_mart.sources.csv_files import read_delivery, write_feeds
+from footprint_mart.sources.documents import accepted_documents, parse_documents
 from footprint_mart.sources.lake import Lake
 from footprint_mart.sources.tables import DataFolder
 
 
-def _side_by_side(feeds: Feeds) -> DataFrame:
-    return stack(
-        finite_measures(usable(rows), feed)
-        .withColumnsRenamed(feed.shared_names)
-        .withColumn("feed", F.lit(feed.name))
-        for rows, feed in feeds.described()
-    ).select("feed", *ANY_FEED.fieldNames())
-
-
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds written as headered CSV files and read back with their declared schemas."""
-    feeds = DataFolder(spark, data_dir).feeds_to_deliver()
-    delivery = write_feeds(feeds, scratch_dir(spark, "delivery"))
-    return _side_by_side(read_feeds(spark, delivery, missing_text=()))
+    delivery = write_feeds(DataFolder(spark, data_dir).feeds(), scratch_dir(spark, "delivery"))
+    return usable(read_delivery(spark, delivery))
 
 
 def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds landed as document collections and read back with their declared schemas."""
-    lake = Lake(spark, scratch_dir(spark, "lake"))
-    feeds = DataFolder(spark, data_dir).feeds_to_deliver()
-    together(*(partial(lake.replace, feed.name, rows) for rows, feed in feeds.described()))
-    return _side_by_side(lake.feeds())
+    lake, feeds = Lake(spark, scratch_dir(spark, "lake")), DataFolder(spark, data_dir).feeds()
+    lake.replace({f.name: finite_measures(rows, f)[f.columns] for rows, f in feeds.described()})
+    return usable(parse_documents(lake.documents(), literal_text=True))
 
 
 def lake_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,21 @@
 """A set of Parquet tables whose changes appear together or not at all.
 
 Spark commits one write at a time, while a load changes several tables. So a run writes its rows
-to new folders that no reader knows of, and ends by creating one small numbered file that lists
-the folders of every table. Readers follow the highest-numbered list. A run that stops early has
-changed nothing, and a run id that is already listed need not be run again.
+to new folders that no reader knows of, and ends by publishing the list of every table's folders.
+A run that stops early has changed nothing, and a run id that is published need not be run again.
 
-No file is ever changed or removed. Runs take turns: of two that start from the same list,
-the second to publish is refused.
+Tables are partitioned by Spark's own ``partitionBy``, and Spark prunes them. Replacing a partition
+just leaves its old folder off the list. No file is ever changed or removed.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,11 +24,14 @@ from pyspark.sql.types import StructType
 
 from footprint_mart.runtime import parquet_writer, scratch_dir, stack, write_measured
 from footprint_mart.sources import files
+from footprint_mart.sources.listings import Listings
 
 MAX_ROWS_PER_FILE = 5_000_000
 
 # What Spark calls the folder of rows whose partition column is null.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Naming a partitioned write's folder like a partition lets one scan cover all writes of a table.
+_WRITE_FOLDER = "/write="
 
 
 class MissingTableError(LookupError):
@@ -37,7 +40,7 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Periods:
-    """Some days, weeks or months: values, as text, of a column that the calendar keeps few."""
+    """Some days, weeks or months: values, as text, of a column that has few distinct ones."""
 
     column: str
     values: tuple[str | None, ...]
@@ -63,22 +66,19 @@ def materialize_with_periods(rows: DataFrame, column: str) -> tuple[DataFrame, P
     return saved, Periods(column, tuple(value for (value,) in json.loads(found)))
 
 
-@dataclass(frozen=True)
-class _Folder:
-    """Rows of a table. ``holds`` names their one period; ``outdated`` those replaced since."""
+def _partition_of(folder: str) -> dict[str, str | None]:
+    """The partition values in the path of a partitioned write, or of a folder inside one."""
+    names = folder.rpartition(_WRITE_FOLDER)[2].split("/")[1:]
+    values = dict(name.split("=") for name in names)
+    return {column: None if v == _NULL_FOLDER else unquote(v) for column, v in values.items()}
+
 
-    path: str
-    holds: dict[str, str | None] = field(default_factory=dict)
-    outdated: dict[str, list[str | None]] = field(default_factory=dict)
+def _from_json(schemas: dict[str, dict]) -> dict[str, StructType]:
+    return {table: StructType.fromJson(schema) for table, schema in schemas.items()}
 
-    def may_hold(self, periods: Periods) -> bool:
-        return periods.column not in self.holds or self.holds[periods.column] in periods.values
 
-    def without(self, periods: Periods) -> _Folder | None:
-        if periods.column in self.holds:
-            return None if self.may_hold(periods) else self
-        values = dict.fromkeys([*self.outdated.get(periods.column, []), *periods.values])
-        return replace(self, outdated={**self.outdated, periods.column: list(values)})
+def _to_json(schemas: dict[str, StructType]) -> dict[str, dict]:
+    return {table: schema.jsonValue() for table, schema in schemas.items()}
 
 
 class Snapshot:
@@ -86,162 +86,187 @@ class Snapshot:
 
     def __init__(self, store: TableStore):
         self.spark, self.root = store.spark, files.qualified(store.spark, store.root)
-        self.version = store.latest_version()
-        listing = {"runs": [], "last_keys": {}, "schemas": {}, "folders": {}}
-        if self.version:
-            listing = json.loads(files.read_text(self.spark, store.listing_path(self.version)))
-        self.runs: list[str] = listing["runs"]
+        self._listings = Listings(self.spark, self.root)
+        self.version = self._listings.latest()
+        listing = self._listings.read(self.version)
         # The highest key of a table where a run noted it, which spares the next run a scan.
-        self.last_keys: dict[str, int] = listing["last_keys"]
-        self.schemas = {name: StructType.fromJson(s) for name, s in listing["schemas"].items()}
-        self._folders = {
-            name: [_Folder(**folder) for folder in folders]
-            for name, folders in listing["folders"].items()
-        }
+        self.last_keys: dict[str, int] = listing.get("last_keys", {})
+        self.schemas = _from_json(listing.get("schemas", {}))
+        self._partitioning = _from_json(listing.get("partitioning", {}))
+        self._folders: dict[str, list[str]] = listing.get("folders", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self.schemas
 
     def read(self, table: str, periods: Periods | None = None) -> DataFrame:
         """A table, or only its rows of some periods."""
-        if periods is None:
-            return self._scan(table, self._folders_of(table))
-        return self.read_folders(table, periods).where(periods.condition(self.schemas[table]))
+        rows = self.read_with_partitions(table)
+        if periods is not None:
+            rows = rows.where(periods.condition(rows.schema))
+        return rows.select(*self.schemas[table].names)
+
+    def read_with_partitions(self, table: str) -> DataFrame:
+        """A table, followed by those of its partition columns that its schema does not have."""
+        return self._scan(table, self._folders_of(table))
+
+    def partition_columns(self, table: str) -> list[str]:
+        return self._partitioning.get(table, StructType()).names
 
-    def read_folders(self, table: str, periods: Periods) -> DataFrame:
-        """A table without the folders that are known to hold only other periods."""
-        return self._scan(table, (f for f in self._folders_of(table) if f.may_hold(periods)))
+    def is_partitioned(self, table: str) -> bool:
+        """Whether all of a table lies in partitions; files that were adopted do not."""
+        folders = self._folders_of(table)
+        return table in self._partitioning and all(_WRITE_FOLDER in path for path in folders)
 
-    def folder_column(self, table: str) -> str | None:
-        """The column of a table by which it is laid out in folders, if any."""
-        columns = {column for folder in self._folders_of(table) for column in folder.holds}
-        return next((name for name in self.schemas[table].names if name in columns), None)
+    def periods(self, table: str, column: str) -> Periods:
+        """The values of a partition column that have a folder."""
+        leaves = (leaf for path in self._folders_of(table) for leaf in self._leaves(table, path))
+        return Periods(column, tuple({_partition_of(leaf)[column] for leaf in leaves}))
 
     def unused_folders(self) -> list[str]:
-        """Folders of stopped or superseded runs, for a retention job to clear."""
-        used = {
-            "/".join(folder.path.split("/")[:2])
-            for folders in self._folders.values()
-            for folder in folders
-        }
-        return [
-            f"{self.root}/{table}/{name}"
-            for table in self.schemas
-            if files.exists(self.spark, f"{self.root}/{table}")
-            for name in files.list_names(self.spark, f"{self.root}/{table}")
-            if f"{table}/{name}" not in used
-        ]
-
-    def _folders_of(self, table: str) -> list[_Folder]:
+        """Folders of stopped runs and of replaced rows, for a retention job to clear."""
+        used = {path for folders in self._folders.values() for path in folders}
+        above = {path.rsplit("/", up)[0] for path in used for up in range(path.count("/") + 1)}
+
+        def unused_in(parent: str) -> Iterable[str]:
+            for name in files.list_names(self.spark, f"{self.root}/{parent}"):
+                if (path := f"{parent}/{name}") not in above:
+                    yield f"{self.root}/{path}"
+                elif path not in used:
+                    yield from unused_in(path)
+
+        return [path for table in self.schemas for path in unused_in(table)]
+
+    def _folders_of(self, table: str) -> list[str]:
         if table not in self:
             raise MissingTableError(f"{self.root} has no table {table}")
         return self._folders[table]
 
-    def _path_of(self, folder: _Folder) -> str:
+    def _path_of(self, folder: str) -> str:
         """The store's own folders are listed relative to it, adopted ones with their scheme."""
-        return folder.path if ":" in folder.path else f"{self.root}/{folder.path}"
-
-    def _scan(self, table: str, folders: Iterable[_Folder]) -> DataFrame:
-        schema = self.schemas[table]
-        alike = defaultdict(list)
-        for folder in folders:
-            alike[json.dumps(folder.outdated)].append(self._path_of(folder))
+        return folder if ":" in folder else f"{self.root}/{folder}"
+
+    def _leaves(self, table: str, folder: str) -> list[str]:
+        """The innermost partition folders at or below a listed folder."""
+        below = self.partition_columns(table)[len(_partition_of(folder)) :]
+        if not below:
+            return [folder]
+        names = files.list_names(self.spark, self._path_of(folder))
+        children = [f"{folder}/{name}" for name in names if name.startswith(f"{below[0]}=")]
+        return [leaf for child in children for leaf in self._leaves(table, child)]
+
+    def _stored_schema(self, table: str) -> StructType:
+        own, partitioning = self.schemas[table], self._partitioning.get(table, [])
+        return StructType([*own, *(c for c in partitioning if c.name not in own.names)])
+
+    def _scan(self, table: str, folders: Iterable[str]) -> DataFrame:
+        schema, by_base = self._stored_schema(table), defaultdict(list)
+        for path in map(self._path_of, folders):
+            by_base[path.rpartition(_WRITE_FOLDER)[0]].append(path)
         scans = []
-        for outdated, paths in alike.items():
-            rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-            for column, values in json.loads(outdated).items():
-                rows = rows.where(~Periods(column, tuple(values)).condition(schema))
-            scans.append(rows)
+        for base, paths in by_base.items():
+            options = {"basePath": base} if base else {"recursiveFileLookup": True}
+            reader = self.spark.read.schema(StructType([*schema]).add("write", "string"))
+            scans.append(reader.options(**options).parquet(*paths).select(*schema.names))
         return stack(scans) if scans else self.spark.range(0).select().to(schema).limit(0)
 
 
 class Run(Snapshot):
     """Changes in the making. The run reads its own writes; others do after ``publish``."""
 
-    def __init__(self, store: TableStore, run_id: str):
+    def __init__(self, store: TableStore, run_id: str | None = None):
         super().__init__(store)
-        self.run_id = run_id
-        self._next_listing = store.listing_path(self.version + 1)
+        self.run_id = run_id or uuid.uuid4().hex
+        # A named run notes here which listings it tried to create, so that a retry can look.
+        digest = hashlib.sha256(self.run_id.encode()).hexdigest()
+        self._attempts = f"{self.root}/_runs/{digest}" if run_id else None
 
     @property
     def is_published(self) -> bool:
-        """Whether a run with this id has already been published."""
-        return self.run_id in self.runs
+        """Whether a run with this id had been published when this one began."""
+        tried = map(int, files.list_names(self.spark, self._attempts)) if self._attempts else ()
+        listed = (self._listings.read(number) for number in tried if number <= self.version)
+        return any(listing["run_id"] == self.run_id for listing in listed)
 
-    def create(self, table: str, schema: StructType) -> None:
+    def create(self, table: str, schema: StructType, partitioning: StructType | None = None) -> None:
         """Add an empty table, unless there is one of that name."""
         self.schemas.setdefault(table, schema.toNullable())
         self._folders.setdefault(table, [])
+        if partitioning:
+            self._partitioning.setdefault(table, partitioning.toNullable())
 
     def adopt(self, table: str, path: str) -> None:
         """Count existing Parquet files as rows of a table, where they lie and without copying."""
-        self._folders_of(table).append(_Folder(files.qualified(self.spark, path)))
+        self._folders_of(table).append(files.qualified(self.spark, path))
         self.last_keys.pop(table, None)
 
     def adopt_table(self, table: str, other: Snapshot) -> None:
         """Start a table as it is in another store, sharing its files."""
-        folders = other._folders_of(table)
-        self._folders[table] = [replace(folder, path=other._path_of(folder)) for folder in folders]
-        self.schemas[table] = other.schemas[table]
+        self._folders[table] = [*map(other._path_of, other._folders_of(table))]
+        self.create(table, other.schemas[table], other._partitioning.get(table))
+
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        *partition_by: str,
+        watch: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add rows to a table, and return them as written.
+
+        A table keeps the partition columns that it is first given. ``watch`` may observe the rows
+        in the very stage that writes them, where Spark counts a repeated task only once.
+        """
+        self.create(table, rows.schema, StructType([rows.schema[name] for name in partition_by]))
+        casts = (f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in self._stored_schema(table))
+        rows, folder = rows.selectExpr(*casts), f"{table}/{uuid.uuid4().hex}"
+        if partitions := self.partition_columns(table):
+            # Rebalancing merges small partitions into one task and cuts a large one into many.
+            rows, folder = rows.hint("rebalance", *partitions), folder.replace("/", _WRITE_FOLDER)
+        writer = parquet_writer(watch(rows), MAX_ROWS_PER_FILE)
+        writer.save(self._path_of(folder), partitionBy=partitions or None)
+        self._folders[table] = [*self._folders[table], folder]
         self.last_keys.pop(table, None)
-
-    def append(self, table: str, rows: DataFrame, folder_by: str | None = None) -> DataFrame:
-        """Add rows to a table, and return them as written."""
-        return self._write(table, rows, folder_by, self._folders.get(table, []))
-
-    def replace(self, table: str, rows: DataFrame, folder_by: str | None = None) -> DataFrame:
+        return self._scan(table, [folder]).select(*self.schemas[table].names)
+
+    def clear(self, table: str) -> None:
+        """Take all rows out of a table."""
+        self._folders[table] = []
+
+    def drop_periods(self, table: str, periods: Periods) -> None:
+        """Take some partitions out of a table. No row is read or written."""
+        if table not in self or not periods.values:
+            return
+        if not self.is_partitioned(table) or periods.column not in self.partition_columns(table):
+            raise ValueError(f"{table} is not partitioned by {periods.column}")
+        dropped, kept = set(periods.values), []
+        for folder in self._folders[table]:
+            leaves = self._leaves(table, folder)
+            staying = [leaf for leaf in leaves if _partition_of(leaf)[periods.column] not in dropped]
+            kept += [folder] if leaves and staying == leaves else staying
+        self._folders[table] = kept
+
+    def replace(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Make ``rows`` the whole of a table, and return them as written."""
-        return self._write(table, rows, folder_by, [])
+        self.clear(table)
+        return self.append(table, rows, *partition_by)
 
-    def replace_periods(
-        self, table: str, rows: DataFrame, periods: Periods, folder_by: str | None = None
-    ) -> DataFrame:
-        """Make ``rows`` the whole of some periods. Other periods are neither read nor rewritten."""
-        kept = [folder.without(periods) for folder in self._folders.get(table, [])]
-        return self._write(table, rows, folder_by, [folder for folder in kept if folder])
+    def replace_periods(self, table: str, rows: DataFrame, periods: Periods) -> DataFrame:
+        """Make ``rows`` the whole of some partitions. Others are neither read nor rewritten."""
+        self.drop_periods(table, periods)
+        return self.append(table, rows, periods.column)
 
     def publish(self) -> None:
         """Show all changes to readers, in one step."""
         listing = {
-            "runs": [*self.runs, self.run_id],
+            "run_id": self.run_id,
             "last_keys": self.last_keys,
-            "schemas": {name: schema.jsonValue() for name, schema in self.schemas.items()},
-            "folders": {name: [*map(asdict, folders)] for name, folders in self._folders.items()},
+            "schemas": _to_json(self.schemas),
+            "partitioning": _to_json(self._partitioning),
+            "folders": self._folders,
         }
-        files.create_text(self.spark, self._next_listing, json.dumps(listing))
-        self.runs.append(self.run_id)
-
-    def _write(
-        self, table: str, rows: DataFrame, folder_by: str | None, kept: list[_Folder]
-    ) -> DataFrame:
-        self.create(table, rows.schema)
-        columns = [
-            f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`"
-            for c in self.schemas[table]
-        ]
-        name = f"{table}/{uuid.uuid4().hex}"
-        path = f"{self.root}/{name}"
-        if folder_by is None:
-            parquet_writer(rows.selectExpr(*columns), MAX_ROWS_PER_FILE).save(path)
-            written = [_Folder(name)]
-        else:
-            labelled = rows.selectExpr(*columns, f"`{folder_by}` AS folder")
-            # Rebalancing merges small periods into one task and cuts a large one into many.
-            balanced = labelled.hint("rebalance", "folder")
-            parquet_writer(balanced, MAX_ROWS_PER_FILE).save(path, partitionBy="folder")
-            written = [
-                _Folder(f"{name}/{child}", {folder_by: _period_of(child)})
-                for child in files.list_names(self.spark, path)
-                if child.startswith("folder=")
-            ]
-        self._folders[table] = [*kept, *written]
-        self.last_keys.pop(table, None)
-        return self._scan(table, written)
-
-
-def _period_of(folder_name: str) -> str | None:
-    value = unquote(folder_name.partition("=")[2])
-    return None if value == _NULL_FOLDER else value
+        if self._attempts:
+            files.make_folder(self.spark, f"{self._attempts}/{self.version + 1}")
+        self._listings.create(self.version + 1, listing)
 
 
 @dataclass(frozen=True)
@@ -251,18 +276,9 @@ class TableStore:
     spark: SparkSession
     root: str
 
-    def listing_path(self, version: int) -> str:
-        return f"{self.root}/_published/{version:010d}.json"
-
     def latest_version(self) -> int:
-        """How many runs are published. Versions have no gaps, so a few probes find the last."""
-        version, step = 0, 1
-        while step:
-            if files.exists(self.spark, self.listing_path(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version
+        """How many runs are published."""
+        return Listings(self.spark, self.root).latest()
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self)
@@ -272,7 +288,7 @@ class TableStore:
         return self.snapshot().read(table)
 
     def begin(self, run_id: str | None = None) -> Run:
-        return Run(self, run_id or uuid.uuid4().hex)
+        return Run(self, run_id)
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the whole of one table, and return them as written."""

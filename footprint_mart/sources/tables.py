@@ -8,21 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footprint_mart import schemas
+from footprint_mart.operators.facts import with_month
 from footprint_mart.operators.star import Star
 from footprint_mart.schemas import FEEDS, STAR_TABLES, WAREHOUSE_TABLES, Feed, Feeds, Table
-from footprint_mart.sources import files
 from footprint_mart.sources.store import Snapshot, TableStore
 
-# Spark gives a task at least 4 MB of files, which is a lot of compressed text to parse or print.
-_SMALLEST_SPLIT = 4 * 2**20
-_TEXT_WORK_PER_TASK = 2**17
-
 
 def star_of(snapshot: Snapshot) -> Star:
     """The star schema of a warehouse, all four tables from the same moment."""
     return Star(*(snapshot.read(table.name) for table in STAR_TABLES))
 
 
+def facts_with_month(snapshot: Snapshot) -> DataFrame:
+    """The facts with their ``month_start``; a filter on it opens only those months' folders."""
+    name = schemas.FACT_DAILY.name
+    if snapshot.is_partitioned(name):
+        return snapshot.read_with_partitions(name)
+    return with_month(snapshot.read(name), snapshot.read(schemas.DIM_DATE.name))
+
+
 class DataFolder:
     """Reads tables with their declared schemas, so that opening one starts no job."""
 
@@ -40,13 +44,6 @@ class DataFolder:
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path_of(name))
 
-    def _read_for_text_work(self, name: str, schema: StructType) -> DataFrame:
-        """Spread a table over the cores if it is too small for Spark to split by itself."""
-        rows, cores = self._read(name, schema), self.spark.sparkContext.defaultParallelism
-        size = files.size_in_bytes(self.spark, self.path_of(name))
-        tasks = min(cores, size // _TEXT_WORK_PER_TASK)
-        return rows.repartition(tasks) if tasks > max(1, size // _SMALLEST_SPLIT) else rows
-
     def table(self, table: Table) -> DataFrame:
         """One of the five warehouse tables."""
         if table.name in self.published:
@@ -57,8 +54,13 @@ class DataFolder:
         return Star(*map(self.table, STAR_TABLES))
 
     def sql(self, query: str) -> DataFrame:
-        """Run a SELECT over the published tables, or else the five stored ones."""
+        """Run a SELECT over the published tables, or else the five stored ones.
+
+        Published facts have the further column ``month_start``, by which they are partitioned.
+        """
         tables = {name: self.published.read(name) for name in self.published.schemas}
+        if schemas.FACT_DAILY.name in tables:
+            tables[schemas.FACT_DAILY.name] = facts_with_month(self.published)
         tables = tables or {table.name: self.table(table) for table in WAREHOUSE_TABLES}
         names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
         escaped = query.replace("{", "{{").replace("}", "}}")
@@ -71,10 +73,6 @@ class DataFolder:
     def feeds(self) -> Feeds:
         return Feeds(*map(self.feed, FEEDS))
 
-    def feeds_to_deliver(self) -> Feeds:
-        """The feeds with only the columns of their files, to be written out as text."""
-        return Feeds(*(self._read_for_text_work(f"{f.name}_feed", f.schema) for f in FEEDS))
-
     def sites(self) -> DataFrame:
         return self._read("site_lookup", schemas.SITE_LOOKUP)
 
@@ -82,7 +80,7 @@ class DataFolder:
         return self._read("emission_factors", schemas.EMISSION_FACTORS)
 
     def csv_lines(self) -> DataFrame:
-        return self._read_for_text_work("csv_lines", schemas.CSV_LINES)
+        return self._read("csv_lines", schemas.CSV_LINES)
 
     def lake_docs(self) -> DataFrame:
-        return self._read_for_text_work("lake_docs", schemas.LAKE_DOCS)
+        return self._read("lake_docs", schemas.LAKE_DOCS)

@@ -66,7 +66,7 @@ def merge_periods(
     changes, periods = materialize_with_periods(combine(changes), period)
     if table in run:
         changes = combine(stack([run.read(table, periods), changes]))
-    run.replace_periods(table, changes, periods, folder_by=period)
+    run.replace_periods(table, changes, periods)
 
 
 def in_slices(tables: Sequence[DataFrame], column: str, slices: int) -> Iterator[list[DataFrame]]:

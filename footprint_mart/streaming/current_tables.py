@@ -23,22 +23,27 @@ CURRENT_READINGS = "current_readings"
 WASTE_QUALITY = "waste_quality"
 DASHBOARD_TOTALS = "dashboard_totals"
 
+_UNDATED_SECTIONS = 64
+
 
 def deduplicate_sales(sales: DataFrame, store: TableStore) -> None:
     """Append each distinct sales record to ``distinct_sales`` the first time that it appears.
 
     Copies have the same date, so a batch is compared only with the stored weeks that it touches.
+    Undated records are spread over sections of their own by a hash, and looked up likewise.
     """
-    week = F.trunc(parse_day(SALES.date_column, SALES.date_pattern), "week").alias("week_start")
+    week = F.trunc(parse_day(SALES.date_column, SALES.date_pattern), "week")
+    bucket = F.pmod(F.xxhash64(*SALES.columns), _UNDATED_SECTIONS)
+    section = F.coalesce(week.cast("string"), F.concat(F.lit("undated-"), bucket)).alias("section")
 
     def append_new(run: Run, batch: DataFrame) -> None:
-        records, weeks = materialize_with_periods(batch.distinct(), "week_start")
+        records, sections = materialize_with_periods(batch.distinct().select("*", section), "section")
         if DISTINCT_SALES in run:
-            seen = run.read(DISTINCT_SALES, weeks)
+            seen = run.read(DISTINCT_SALES, sections)
             records = join_on(records, seen, SALES.columns, "left_anti", match_nulls=True)
-        run.append(DISTINCT_SALES, records, folder_by="week_start")
+        run.append(DISTINCT_SALES, records, "section")
 
-    records = finite_measures(sales, SALES).select(*SALES.columns, week)
+    records = finite_measures(sales, SALES).select(*SALES.columns)
     drain_into(records, store, DISTINCT_SALES, append_new)
 
 

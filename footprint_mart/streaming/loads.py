@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footprint_mart.functions.dates import period_start
-from footprint_mart.operators.cleaning import (
-    fill_from_medians,
-    negative_rows,
-    non_negative_rows,
-    screen_feed,
-    unusable,
-    usable,
-)
+from footprint_mart.operators.cleaning import fill_from_medians, side_by_side
 from footprint_mart.operators.conform import (
     SALE_COLUMNS,
     dated_feeds,
@@ -23,112 +18,126 @@ from footprint_mart.operators.conform import (
     with_weighed_waste,
 )
 from footprint_mart.operators.facts import DATED_FACT_COLUMNS, as_facts, storable
-from footprint_mart.operators.medians import group_medians
-from footprint_mart.plans.load import INCREMENTAL_LOAD, LoadProfile, Transformed, run_load
+from footprint_mart.plans.extract import extract
+from footprint_mart.plans.load import (
+    INCREMENTAL_LOAD,
+    LoadProfile,
+    LoadResult,
+    Transformed,
+    run_load,
+)
 from footprint_mart.runtime import materialize, stack, together
-from footprint_mart.schemas import ENERGY, FEEDS, PRODUCT_DAY, SALES, WASTE, Feeds
-from footprint_mart.sources.store import Periods, Run, TableStore, materialize_with_periods
+from footprint_mart.schemas import FEEDS, PRODUCT_DAY, SITE_DAY, Feeds
+from footprint_mart.sources import files
+from footprint_mart.sources.csv_files import Delivery, read_files, stream_files
+from footprint_mart.sources.store import Periods, Run, TableStore
 from footprint_mart.streaming.batches import Batch, drain, drain_into
+from footprint_mart.streaming.running_medians import MEDIANS, update_medians
+
+# Facts whose CO2 is a median are filed in this many groups, by a hash of their category.
+_FILL_GROUPS = 16
+
 
-# The section of the restated facts whose CO2 is a category median; every other is a week.
-_FILLED = "filled"
+def _filled(run: Run, joined: DataFrame) -> DataFrame:
+    return fill_from_medians(joined, run.read(MEDIANS), "category", "co2_kg").drop("imputed")
 
 
+@dataclass(frozen=True)
 class IncrementalLoad:
-    """Appends streaming sales to a warehouse, against whole energy and waste feeds.
+    """Appends new sales to a warehouse, against all energy and waste that it has been given.
 
-    The two static feeds are cleaned once, when the load is set up. A report that arrives after
-    its sale was loaded does not revise the fact; ``restate_facts`` is the job for that.
+    Every row is parsed, counted and if need be quarantined once, by the run that brings it. Usable
+    reports are kept in the warehouse's ``energy_reports`` and ``waste_reports``, by day. A report
+    that arrives after its sale was loaded does not revise the fact; ``restate_facts`` does that.
     """
 
-    def __init__(
-        self,
-        warehouse: TableStore,
-        energy: DataFrame,
-        waste: DataFrame,
-        sites: DataFrame,
-        profile: LoadProfile = INCREMENTAL_LOAD,
-    ):
-        self.warehouse, self.sites, self.profile = warehouse, sites, profile
-        energy, waste = together(
-            partial(materialize, screen_feed(energy, ENERGY)),
-            partial(materialize, screen_feed(waste, WASTE)),
+    warehouse: TableStore
+    sites: DataFrame
+    profile: LoadProfile = INCREMENTAL_LOAD
+    files_per_batch: int = 100_000
+
+    def run(self, delivery: Delivery | str) -> list[LoadResult]:
+        """Load the files that earlier calls have not seen, a run per batch, then end.
+
+        Every call must watch the same feeds, since the stream's checkpoint lists them.
+        """
+        spark, delivery, results = self.warehouse.spark, Delivery.of(delivery), []
+
+        def prepare(batch: Batch, run: Run) -> Transformed:
+            listed = batch.rows.groupBy("feed").agg(F.collect_list("path")).collect()
+            paths = {feed: [*map(files.without_wildcards, names)] for feed, names in listed}
+            return self._transform(run, read_files(spark, paths, delivery))
+
+        def load(batch: Batch) -> None:
+            if not batch.rows.isEmpty():
+                results.append(self._load(partial(prepare, batch), batch.run_id))
+
+        drain(stream_files(spark, delivery, self.files_per_batch), self.warehouse, "feeds", load)
+        return [result for result in results if result]
+
+    def add(self, feeds: Feeds, run_id: str) -> LoadResult | None:
+        """Load typed tables as one batch, such as an archive of reports before the stream starts."""
+        return self._load(lambda run: self._transform(run, side_by_side(feeds)), run_id)
+
+    def _load(self, prepare: Callable[[Run], Transformed], run_id: str) -> LoadResult | None:
+        return run_load(self.warehouse, prepare, self.sites, self.profile, run_id=run_id)
+
+    def _transform(self, run: Run, arrived: DataFrame) -> Transformed:
+        extracted = extract(arrived)
+        sales, energy, waste = with_weighed_waste(extracted.feeds())
+        energy = energy.select(*SITE_DAY, "energy_kwh")
+        waste = waste.select(*PRODUCT_DAY, "category", "waste_kg", "co2_kg")
+
+        def keep(table: str, reports: DataFrame, count: int) -> None:
+            run.create(table, reports.schema)
+            if count:
+                run.append(table, reports, "full_date")
+
+        days, *_ = together(
+            partial(Periods.of, sales, "full_date"),
+            partial(keep, "energy_reports", energy, extracted.counts.energy_rows),
+            partial(keep, "waste_reports", waste, extracted.counts.waste_rows),
+            partial(update_medians, run, waste),
         )
-        self._bad_reports = [unusable(energy, ENERGY.name), unusable(waste, WASTE.name)]
-        self._negative_waste = negative_rows(usable(waste), "waste_kg")
-        self._energy, self._waste = usable(energy), non_negative_rows(usable(waste), "waste_kg")
-        self._medians = group_medians(self._waste, ["category"], "co2_kg")
-
-    def run(self, sales: DataFrame) -> None:
-        """Load the files that the ``sales`` stream has not seen yet, a run per batch, then end."""
-        drain(sales, self.warehouse, "sales", self._load)
-
-    def _load(self, batch: Batch) -> None:
-        prepare = partial(self._transform, batch)
-        run_load(self.warehouse, prepare, self.sites, self.profile, run_id=batch.run_id)
-
-    def _transform(self, batch: Batch) -> Transformed:
-        screened, days = materialize_with_periods(screen_feed(batch.rows, SALES), "full_date")
-        sales = usable(screened)
-        on_its_days = days.condition(sales.schema)
-        feeds = Feeds(sales, self._energy.where(on_its_days), self._waste.where(on_its_days))
-
-        # A negative report is counted with its sale, and an unreadable one with the first batch.
-        anomalies = self._negative_waste.where(on_its_days).groupBy(*PRODUCT_DAY).count()
-        own = anomalies.join(sales.select(*PRODUCT_DAY).distinct(), list(PRODUCT_DAY))
-        rejected = [unusable(screened, SALES.name)]
-        if batch.number == 0:
-            rejected += self._bad_reports
-
-        joined, (negative,) = together(
-            partial(join_feeds, feeds, divisor=self.profile.energy_divisor, match_nulls=False),
-            own.agg(F.zeroifnull(F.sum("count"))).first,
-        )
-        filled = fill_from_medians(joined, self._medians, "category", "co2_kg").drop("imputed")
-        return Transformed(filled, stack(rejected), negative)
+        feeds = Feeds(sales, run.read("energy_reports", days), run.read("waste_reports", days))
+        joined = join_feeds(feeds, divisor=self.profile.energy_divisor)
+        return Transformed(_filled(run, joined), extracted.rejected(), extracted.counts)
 
 
-def _current_medians(run: Run, arrived: DataFrame) -> DataFrame:
-    """Category medians of all waste so far, from a running tally instead of the whole history."""
-    tally = arrived.where("category IS NOT NULL AND co2_kg IS NOT NULL").selectExpr(
-        "category", "co2_kg", "1L AS copies"
-    )
-    run.create("co2_tally", tally.schema)
-    merged = stack([run.read("co2_tally"), tally]).groupBy("category", "co2_kg")
-    tally = run.replace("co2_tally", merged.agg(F.sum("copies").alias("copies")))
-    return group_medians(tally, ["category"], "co2_kg", copies=F.col("copies"))
+def _fill_group() -> Column:
+    return F.pmod(F.xxhash64("category"), _FILL_GROUPS).alias("fill_group")
 
 
 def _restate(run: Run, batch: DataFrame) -> None:
-    arrived = run.append("feed_rows", batch, folder_by="week_start")
+    arrived = run.append("feed_rows", batch, "week_start")
 
     def rejoin() -> tuple[Periods, DataFrame]:
         weeks = Periods.of(arrived, "week_start")
         known = run.read("feed_rows", weeks)
         feeds = Feeds(*(known.where(F.col("feed") == feed.name) for feed in FEEDS))
-        section = period_start("week").cast("string")
-        joined = join_feeds(feeds, match_nulls=False).withColumn("section", section)
-        return Periods("section", weeks.values), materialize(joined)
-
-    (weeks, joined), medians = together(rejoin, partial(_current_medians, run, arrived))
-    needs_median = F.expr("co2_kg IS NULL AND category IS NOT NULL")
-    run.replace_periods("awaiting_co2", joined.where(needs_median), weeks, folder_by="section")
-    filled = fill_from_medians(run.read("awaiting_co2"), medians, "category", "co2_kg")
-    rows = stack([joined.where(~needs_median), filled.withColumn("section", F.lit(_FILLED))])
-    run.replace_periods(
-        "facts",
-        as_facts(storable(rows), "section"),
-        Periods("section", (*weeks.values, _FILLED)),
-        folder_by="section",
-    )
+        group = F.when(F.isnull("co2_kg") & F.isnotnull("category"), _fill_group())
+        joined = join_feeds(feeds, match_nulls=False).withColumn("fill_group", group)
+        return weeks, materialize(joined.select("*", period_start("week")))
+
+    def moved_groups() -> Periods:
+        return Periods.of(update_medians(run, arrived).select(_fill_group()), "fill_group")
+
+    (weeks, joined), groups = together(rejoin, moved_groups)
+    awaiting = run.replace_periods("awaiting_co2", joined.where("fill_group IS NOT NULL"), weeks)
+    stale = run.read("awaiting_co2", groups).where(~weeks.condition(joined.schema))
+    rows = stack([joined.where("fill_group IS NULL"), _filled(run, stack([awaiting, stale]))])
+    run.drop_periods("facts", weeks)
+    run.drop_periods("facts", groups)
+    partitions = ("week_start", "fill_group")
+    run.append("facts", as_facts(storable(rows), *partitions), *partitions)
 
 
 def restate_facts(streams: Feeds, store: TableStore) -> None:
     """Keep the table ``facts`` equal to a load of everything that the three streams have brought.
 
-    A batch rejoins only the weeks that it has rows for. New waste also moves the medians that
-    fill missing CO2 in every week, so the few facts that depend on them form a section of their
-    own, which each batch rewrites.
+    A batch rejoins only the weeks that it has rows for. New waste may also move a median that fills
+    missing CO2 in any week, so such facts have partitions of their own, by category, which are
+    rewritten only when their median has moved.
     """
     feeds = with_weighed_waste(dated_feeds(streams))
     kept = stack(rows.withColumn("feed", F.lit(feed.name)) for rows, feed in feeds.described())

@@ -3,90 +3,124 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footprint_mart.operators.cleaning import dated, non_negative_rows
+from footprint_mart.operators.joins import join_repeating
 from footprint_mart.runtime import materialize, stack, together
 from footprint_mart.schemas import PRODUCT_DAY, SALES, WASTE
-from footprint_mart.sources.store import Run, TableStore
+from footprint_mart.sources.store import Periods, Run, TableStore
 from footprint_mart.streaming.batches import drain_into
 
 MATCHES = "sales_waste_matches"
-RECENT = "recent_arrivals"
+RECENT_SALES, RECENT_REPORTS = "recent_sales", "recent_reports"
 
 _SALE = ("units_sold", "revenue", "sale_received_at")
 _REPORT = ("waste_kg", "co2_kg", "waste_received_at")
 
 
+def _days_held(run: Run, table: str) -> dict[int, str]:
+    """The arrival days of which a table has rows, by their ordinal numbers."""
+    days = run.periods(table, "arrival_day").values
+    return {date.fromisoformat(day).toordinal(): day for day in days}
+
+
+def _before(limit: int, days: dict[int, str]) -> Periods:
+    return Periods("arrival_day", tuple(day for number, day in days.items() if number < limit))
+
+
 @dataclass(frozen=True)
 class WasteMatcher:
     """An outer join of two streams that come in ``received_at`` order, give or take ``slack_days``.
 
     Pairs are appended to ``sales_waste_matches`` as soon as both rows are there. A sale without
-    a report follows once the waste stream has moved past the time in which one could come.
+    a report follows once the waste stream has moved past the last day on which one could come.
 
-    The state is the table ``recent_arrivals``, about two windows' worth of rows. Joining it in
-    bulk is many times faster than Spark's stream-to-stream join, which visits a state store for
-    each row, cannot split a hot key, and never releases the sales of the last window.
+    The state is the tables ``recent_sales`` and ``recent_reports``, by day of arrival. A batch adds
+    its own rows and drops whole days, and never compares two old rows again. Joining in bulk is
+    many times faster than Spark's stream-to-stream join, which visits a state store for each row,
+    cannot split a hot key, and never releases the sales of the last window.
     """
 
     store: TableStore
     within_days: int = 7
     slack_days: int = 1
 
+    def __post_init__(self) -> None:
+        if self.within_days < 1:
+            raise ValueError("the window must be at least one day")
+
     def run(self, sales: DataFrame, waste: DataFrame) -> None:
         """Append what the available files of both streams settle, then end."""
-        sales = dated(sales, SALES).withColumnRenamed("received_at", "sale_received_at")
-        waste = dated(waste, WASTE).withColumnRenamed("received_at", "waste_received_at")
-        arrivals = stack([sales, non_negative_rows(waste, "waste_kg")])
-        named = arrivals.dropna(subset=list(PRODUCT_DAY)).select(*PRODUCT_DAY, *_SALE, *_REPORT)
-        drain_into(named, self.store, MATCHES, self._update)
+        sales = dated(sales, SALES).withColumn("sale_received_at", F.col("received_at"))
+        waste = dated(waste, WASTE).withColumn("waste_received_at", F.col("received_at"))
+        named = stack([sales, non_negative_rows(waste, "waste_kg")]).dropna(subset=[*PRODUCT_DAY])
+        arrivals = named.selectExpr(*PRODUCT_DAY, *_SALE, *_REPORT, "date(received_at) AS arrival_day")
+        drain_into(arrivals, self.store, MATCHES, self._update)
 
     def close(self) -> None:
         """Release the sales that still wait, once both feeds have ended for good."""
         run = self.store.begin()
-        recent = run.read(RECENT)
-        run.append(MATCHES, self._settled(recent.withColumn("is_new", F.lit(False)), F.lit(True)))
-        run.replace(RECENT, recent.limit(0))
+        run.append(MATCHES, self._alone(run.read(RECENT_SALES), run.read(RECENT_REPORTS)))
+        run.clear(RECENT_SALES)
+        run.clear(RECENT_REPORTS)
         run.publish()
 
-    def _settled(self, rows: DataFrame, wait_is_over: Column) -> DataFrame:
-        """The pairs that a new row completes, and the unmatched sales whose wait is over."""
-        sales = rows.where("sale_received_at IS NOT NULL").drop(*_REPORT)
-        reports = rows.where("waste_received_at IS NOT NULL").selectExpr(
-            *(f"{name} AS report_{name}" for name in (*PRODUCT_DAY, "is_new")), *_REPORT
+    def _in_time(self) -> Column:
+        return F.expr(f"abs(waste_received_at - sale_received_at) <= INTERVAL {self.within_days} DAYS")
+
+    def _pairs(self, sales: DataFrame, reports: DataFrame) -> DataFrame:
+        joined = join_repeating(sales, reports.select(*PRODUCT_DAY, *_REPORT), PRODUCT_DAY)
+        return joined.where(self._in_time())
+
+    def _alone(self, sales: DataFrame, reports: DataFrame) -> DataFrame:
+        """The sales that no report matches, with nulls for one.
+
+        A window spans days, so if it holds any of a day's reports it holds the first or the last.
+        """
+        ends = F.array(F.min("waste_received_at"), F.max("waste_received_at")).alias("ends")
+        arrivals = reports.groupBy(*PRODUCT_DAY, "arrival_day").agg(ends).selectExpr(
+            *(f"{key} AS report_{key}" for key in PRODUCT_DAY), "explode(ends) AS waste_received_at"
         )
-        conditions = [
-            *(f"{key} = report_{key}" for key in PRODUCT_DAY),
-            f"abs(waste_received_at - sale_received_at) <= INTERVAL {self.within_days} DAYS",
-        ]
-        belong_together = F.expr(" AND ".join(conditions))
-        # Two joins instead of one outer join, of which Spark could split only the sales side.
-        pairs = sales.join(reports, belong_together).where("is_new OR report_is_new")
-        arrivals = reports.drop("waste_kg", "co2_kg", "report_is_new").distinct()
-        alone = sales.where(wait_is_over).join(arrivals, belong_together, "left_anti")
-        return stack([pairs, alone]).select(*PRODUCT_DAY, *_SALE, *_REPORT)
+        same_key = F.expr(" AND ".join(f"{key} = report_{key}" for key in PRODUCT_DAY))
+        alone = sales.join(arrivals, same_key & self._in_time(), "left_anti")
+        return stack([alone, reports.limit(0)])
 
     def _update(self, run: Run, batch: DataFrame) -> None:
-        run.create(RECENT, batch.schema)
-        rows = stack([run.read(RECENT), materialize(batch).withColumn("is_new", F.lit(True))])
-
-        # Nothing that is still to come on a stream was received before that stream's clock.
-        window = F.expr(f"INTERVAL {self.within_days} DAYS")
-        clocks = rows.selectExpr(
-            *(
-                f"string(max({side}_received_at) - INTERVAL {self.slack_days} DAYS)"
-                for side in ("sale", "waste")
-            )
-        ).first()
-        sale_clock, waste_clock = (F.lit(c or "0001-01-01").cast("timestamp_ntz") for c in clocks)
-        wait_is_over = F.col("sale_received_at") < waste_clock - window
+        def keep(table: str, columns: tuple[str, ...]) -> DataFrame:
+            own = saved.where(F.isnotnull(columns[-1])).select(*PRODUCT_DAY, *columns, "arrival_day")
+            return run.append(table, own, "arrival_day")
+
+        saved = materialize(batch)
+        old_sales = [run.read(RECENT_SALES)] if RECENT_SALES in run else []
+        new_sales, new_reports = together(
+            partial(keep, RECENT_SALES, _SALE), partial(keep, RECENT_REPORTS, _REPORT)
+        )
+        reports = run.read(RECENT_REPORTS)
+        pairs = together(
+            partial(self._pairs, new_sales, reports),
+            *(partial(self._pairs, sales, new_reports) for sales in old_sales),
+        )
+
+        # Nothing that is still to come on a stream arrived before the day of that stream's clock.
+        sale_days, report_days = _days_held(run, RECENT_SALES), _days_held(run, RECENT_REPORTS)
+        clocks = run.read("clocks").first() if "clocks" in run else (0, 0)
+        latest = [max([clock, *days]) for clock, days in zip(clocks, (sale_days, report_days))]
+        sale_clock, waste_clock = (day - self.slack_days for day in latest)
+        still_waiting = waste_clock - self.within_days
+        done = _before(still_waiting, sale_days)
         # A report stays while a sale that is waiting, or still to come, could match it.
-        is_needed = F.col("waste_received_at") >= F.least(waste_clock - window, sale_clock) - window
+        needless = _before(min(still_waiting, sale_clock) - self.within_days, report_days)
+
+        settled = stack([*pairs, self._alone(run.read(RECENT_SALES, done), reports)])
+        noted = run.spark.range(1, numPartitions=1).select(*map(F.lit, latest))
         together(
-            partial(run.append, MATCHES, self._settled(rows, wait_is_over)),
-            partial(run.replace, RECENT, rows.where(~wait_is_over | is_needed)),
+            partial(run.append, MATCHES, settled.select(*PRODUCT_DAY, *_SALE, *_REPORT)),
+            partial(run.replace, "clocks", noted.toDF("last_sale_day", "last_report_day")),
         )
+        run.drop_periods(RECENT_SALES, done)
+        run.drop_periods(RECENT_REPORTS, needless)

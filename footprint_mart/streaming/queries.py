@@ -10,12 +10,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footprint_mart.operators.dimensions import highest_key
 from footprint_mart.plans.summaries import facts_after_key
 from footprint_mart.plans.warehouse import working_copy
 from footprint_mart.runtime import scratch_dir, together
-from footprint_mart.schemas import ENERGY, FACT_DAILY, SALES, WASTE, Feeds
-from footprint_mart.sources.csv_files import stream_feed, write_csv
+from footprint_mart.schemas import ENERGY, SALES, WASTE, Feeds
+from footprint_mart.sources.csv_files import Delivery, write_feed
+from footprint_mart.sources.csv_lines import AS_WRITTEN
 from footprint_mart.sources.store import scratch_store
 from footprint_mart.sources.tables import DataFolder
 from footprint_mart.streaming import current_tables, loads
@@ -40,11 +40,13 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load sales CSV files as they arrive, each batch once; returns the appended facts."""
     data = DataFolder(spark, data_dir)
     warehouse, inbox = working_copy(data), scratch_dir(spark, "inbox")
-    job = loads.IncrementalLoad(warehouse, data.feed(ENERGY), data.feed(WASTE), data.sites())
-    for (sales,) in in_slices([data.feed(SALES)], "received_at", DELIVERIES):
-        write_csv(sales.select(*SALES.columns), inbox, "append")
-        job.run(stream_feed(spark, inbox, SALES, missing_text=()))
-    return facts_after_key(warehouse.snapshot(), highest_key(data.table(FACT_DAILY), "fact_id"))
+    job, feeds = loads.IncrementalLoad(warehouse, data.sites()), data.feeds()
+    start = job.add(feeds._replace(sales=feeds.sales.limit(0)), "reports")
+    only_sales = {ENERGY.name: None, WASTE.name: None}
+    for (sales,) in in_slices([feeds.sales], "received_at", DELIVERIES):
+        multiline = [SALES.name] if write_feed(sales, SALES, inbox) else []
+        job.run(Delivery(inbox, only_sales, AS_WRITTEN, multiline))
+    return facts_after_key(warehouse.snapshot(), start.after_key)
 
 
 def stream_late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from footprint_mart.schemas import ENERGY
 from footprint_mart.sources.database import embedded_database
 from tests.building import settings, write_files
 from tests.comparing import rows_of
-from tests.small_delivery import SALES_CSV, deliver
+from tests.small_delivery import ENERGY_CSV, SALES_CSV, WASTE_CSV, deliver
 
 
 @pytest.fixture
@@ -54,10 +54,31 @@ def test_a_refused_load_ends_with_an_error_status(cli, tmp_path):
 
 def test_land_and_refresh(cli):
     cli("create --warehouse @wh")
-    assert "waste: 8 documents" in cli("land --input @in --lake @lake --mixed-headers")
+    assert "waste: 8 documents" in cli("land --input @in --lake @lake")
     report = cli("refresh --lake @lake --warehouse @wh --sites @sites.csv --dry-run")
     assert "Would load 4" in report
-    assert "/wh/fact_daily/" in cli("unused --warehouse @wh")
+    assert "/wh/fact_daily/" in cli("unused @wh")
+
+
+def test_three_plain_files_are_loaded_and_accounted_for(cli, tmp_path):
+    # Two made-up bad sales: one without a date, one without units.
+    sales = SALES_CSV + "soon,1,North,1,Kettle,1,1\n2026-01-05,1,North,1,Kettle,,1\n"
+    texts = {"source1_sales.csv": sales, "source2_energy.csv": ENERGY_CSV, "bins.txt": WASTE_CSV}
+    write_files(tmp_path / "plain", texts)
+    cli("create --warehouse @wh")
+    report = cli("load --input @plain --waste bins.txt --warehouse @wh --sites @sites.csv")
+    assert "Extracted 8 sales, 4 energy, 8 waste.\nMerged 8 rows; quarantined 2.\nLoaded 7" in report
+
+
+def test_land_and_refresh_through_a_connector_with_own_collection_names(spark, cli):
+    cli("create --warehouse @wh")
+    with embedded_database(spark) as database:
+        lake = "--lake @lake --collections till meter bins --format jdbc --name-option dbtable"
+        lake += f" --option url={database.url}"
+        cli(f"land --input @in {lake}")
+        assert "Loaded 4 facts" in cli(f"refresh {lake} --warehouse @wh --sites @sites.csv")
+        tables = rows_of(database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'"))
+    assert [name.split("_")[0] for (name,) in tables] == ["BINS", "METER", "QUARANTINE", "TILL"]
 
 
 def test_stages_and_increments(cli):
@@ -71,8 +92,10 @@ def test_stages_and_increments(cli):
 
 
 def test_the_whole_path_in_one_command(spark, cli, tmp_path):
-    cli("dashboard --input @in --sites @sites.csv --output @out --save @views")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/views")) == [
+    write_files(tmp_path, {"out/extract/earlier.csv": ""})
+    assert "views: 5 rows" in cli("dashboard --input @in --sites @sites.csv --output @out")
+    assert "/out/_extract-superseded-" in cli("unused @out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/views")) == [
         ("co2_by_category", "Electronics", None, None, 3),
         ("co2_by_category", "Lighting", None, None, 0),
         ("co2_trend_by_region", "West", 2025, 12, 0),
@@ -85,7 +108,8 @@ def test_maintenance_commands(cli, odd):
     warehouse = working_copy(odd)
     target, log = f"--warehouse {warehouse.root}", rows_of(warehouse.read("etl_log"))
     assert "Repaired 2 products" in cli(f"repair-categories {target} --data {odd.path}")
-    assert "East" in cli(f"restate-regions {target} --sites {odd.path_of('site_lookup')}")
+    cli(f"restate-regions {target} --sites {odd.path_of('site_lookup')}")
+    assert "East" in cli(f"sql {target}", "SELECT * FROM region_moves")
     version = warehouse.latest_version()
     assert "copies_removed" in cli(f"query fact_deduplicate --data {warehouse.root}")
     assert warehouse.latest_version() == version

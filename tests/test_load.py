@@ -11,15 +11,20 @@ import pytest
 from footprint_mart.operators import dimensions
 from footprint_mart.operators.constraints import ConstraintError
 from footprint_mart.operators.facts import DATED_FACT_COLUMNS
-from footprint_mart.plans import dimension_loads
-from footprint_mart.plans.jobs import load_csv, load_lake_dump, load_tables
+from footprint_mart.plans import dimension_loads, load
+from footprint_mart.plans.jobs import load_csv, load_lake, load_tables
 from footprint_mart.plans.load import BACKFILL, CSV_LOAD, FULL_REFRESH, STAGED_LOAD, UPSERT
-from footprint_mart.plans.maintenance import compact_facts_by_month
+from footprint_mart.plans.maintenance import compact_table
+from footprint_mart.plans.replay import replay_quarantine
 from footprint_mart.plans.staged import StagedLoad
 from footprint_mart.plans.summaries import facts_after_key
 from footprint_mart.plans.warehouse import copy_in, create_tables, log_run, working_copy
-from footprint_mart.schemas import FACT_DAILY, SALES, STAR_TABLES, WAREHOUSE_TABLES, WASTE
+from footprint_mart.quality.stored import reconcile_feeds
+from footprint_mart.schemas import ENERGY, FEEDS, SALES, STAR_TABLES, WAREHOUSE_TABLES, WASTE, Feeds
+from footprint_mart.sources.lake import Lake
 from footprint_mart.sources.store import TableStore
+from footprint_mart.sources.tables import DataFolder
+from tests.building import frame
 from tests.comparing import rows_of
 from tests.small_delivery import (
     DECEMBER,
@@ -169,7 +174,11 @@ def test_a_load_needs_a_created_warehouse(spark, sites, tmp_path):
         load_csv(TableStore(spark, str(tmp_path / "typo")), deliver(tmp_path), sites)
 
 
-def test_the_log_holds_counts_beyond_32_bits(warehouse):
+def test_the_log_keeps_the_schema_that_it_was_created_with(spark, warehouse, tmp_path):
+    with pytest.raises(ConstraintError, match="wide counts"):
+        log_run(warehouse.begin(), datetime(2026, 1, 1), "nightly", "SUCCESS", "", 2**31)
+    warehouse = create_tables(TableStore(spark, str(tmp_path / "wide")), wide_counts=True)
+    assert dict(warehouse.read("etl_log").dtypes)["records_processed"] == "bigint"
     for count in (7, 2**40, 8):
         run = warehouse.begin()
         log_run(run, datetime(2026, 1, 1), "nightly", "SUCCESS", "", count)
@@ -198,7 +207,7 @@ def test_a_stopped_load_stage_is_retried_alone(warehouse, sites, tmp_path):
 
 def test_a_lake_refresh_numbers_facts_from_one_and_quarantines_documents(odd):
     warehouse = working_copy(odd)
-    result = load_lake_dump(warehouse, odd.lake_docs(), odd.sites())
+    result = load_lake(warehouse, odd.lake_docs(), odd.sites())
     assert keys_of(warehouse) == list(range(1, result.facts_loaded + 1))
     reasons = {reason for (reason,) in rows_of(warehouse.read("quarantine"), "reason")}
     assert {"bad_json", "bad_value", "unknown_feed", "undated", "unlisted_warehouse"} <= reasons
@@ -208,7 +217,7 @@ def test_merging_again_leaves_the_table_the_same(odd):
     warehouse = working_copy(odd)
     load_tables(warehouse, odd.feeds(), odd.sites(), UPSERT)
     once = star_rows(warehouse)
-    compact_facts_by_month(warehouse)
+    compact_table(warehouse, "fact_daily")
     again = load_tables(warehouse, odd.feeds(), odd.sites(), UPSERT)
     assert star_rows(warehouse) == once
     assert set(rows_of(again.changes, "action")) == {("updated",)}
@@ -218,11 +227,13 @@ def test_merging_again_leaves_the_table_the_same(odd):
 def test_a_backfill_can_be_rerun_and_rewrites_no_other_day(odd):
     warehouse = working_copy(odd)
     load_tables(warehouse, odd.feeds(), odd.sites(), BACKFILL)
-    once = facts_of(warehouse)
-    load_tables(warehouse, odd.feeds(), odd.sites(), BACKFILL)
+    once, files = facts_of(warehouse), set(warehouse.read("fact_daily").inputFiles())
+    again = load_tables(warehouse, odd.feeds(), odd.sites(), BACKFILL)
     assert facts_of(warehouse) == once
     assert len(set(keys_of(warehouse))) == len(once)
-    assert set(odd.table(FACT_DAILY).inputFiles()) <= set(warehouse.read("fact_daily").inputFiles())
+    facts, dates = warehouse.read("fact_daily"), warehouse.read("dim_date")
+    assert files >= set(facts.inputFiles()) - set(again.changes.inputFiles()) != set()
+    assert set(rows_of(reconcile_feeds(odd.feeds(), facts, dates), "outcome")) == {("match",)}
 
 
 def test_loading_a_dimension_again_adds_nothing(odd):
@@ -230,11 +241,65 @@ def test_loading_a_dimension_again_adds_nothing(odd):
     listed = dimension_loads.load_listed_locations(warehouse, sales, odd.sites())
     written = listed.where("status != 'left_out'").drop("status")
     assert rows_of(warehouse.read("dim_location")) == rows_of(written)
-    for load in (
+    for job in (
         lambda: dimension_loads.load_locations(warehouse, sales, odd.sites()),
         lambda: dimension_loads.load_products(warehouse, sales, odd.feed(WASTE)),
         lambda: dimension_loads.load_dates(warehouse, sales),
     ):
-        first = rows_of(load())
+        first = rows_of(job())
         assert any(is_new for *_, is_new in first)
-        assert rows_of(load()) == [(*member, False) for *member, _ in first]
+        assert rows_of(job()) == [(*member, False) for *member, _ in first]
+
+
+def test_a_stray_quote_costs_only_its_own_line(warehouse, sites, tmp_path):
+    lines = [f"2026-01-05,1,North,{n},Product {n},1,1" for n in range(1_000)]
+    # Corrupted for the test.
+    lines[10] = lines[10].replace("North", '"North')
+    sales = "\n".join([",".join(SALES.columns), *lines])
+    result = load_csv(warehouse, deliver(tmp_path, sales=sales), sites)
+    assert (result.extracted.sales_rows, result.facts_loaded, result.quarantined) == (999, 999, 1)
+    assert keys_of(warehouse) == list(range(1, 1_000))
+    assert rows_of(warehouse.read("quarantine"), "reason", "record") == [("bad_quote", lines[10])]
+
+
+def test_facts_with_repeated_keys_are_not_published(warehouse, sites, tmp_path, monkeypatch):
+    monkeypatch.setattr(load, "number_saved_rows", lambda rows, *_: rows.selectExpr("*", "1L fact_id"))
+    with pytest.raises(ConstraintError, match="are not 1 to 7"):
+        load_csv(warehouse, deliver(tmp_path), sites)
+    assert keys_of(warehouse) == []
+
+
+def test_the_lake_and_its_dump_give_the_same_facts(spark, data_root, tmp_path):
+    data = DataFolder(spark, str(data_root / "sf0.001"))
+    for feed in FEEDS:
+        bodies = data.lake_docs().where(f"feed = '{feed.name}'").select("body")
+        bodies.write.text(str(tmp_path / feed.name))
+    from_lake, from_dump = working_copy(data), working_copy(data)
+    load_lake(from_lake, Lake(spark, str(tmp_path)), data.sites())
+    load_lake(from_dump, data.lake_docs(), data.sites())
+    assert facts_of(from_lake) == facts_of(from_dump) != []
+
+
+def test_a_replay_loads_each_repairable_sale_once(spark, warehouse, sites):
+    members = [
+        *[(1, "North", 1, "Kettle"), (1, "North", 2, "Lamp"), (1, "north", 3, "Lamp")],
+        # Two copies whose warehouse has one id, and a sale whose names are both known by id.
+        *[(None, "North", 1, "Kettle")] * 2,
+        (1, None, 1, "K" * 201),
+        # Lamp has two ids, and nothing tells which product this last one is.
+        *[(1, "North", None, "Lamp"), (1, "North", None, None)],
+    ]
+    feeds = Feeds(
+        frame(spark, SALES.schema, [("2026-01-02", *member, 1, 5.0) for member in members]),
+        frame(spark, ENERGY.schema, [("2/1/2026", "North", None, 10.0, None, None)] * 2),
+        frame(spark, WASTE.schema, [("20260102", "North", "Kettle", "Kitchen", 4.0, 3.0)]),
+    )
+    load_tables(warehouse, feeds, sites, CSV_LOAD)
+    earlier = rows_of(warehouse.read("fact_daily"))
+
+    result = replay_quarantine(warehouse, feeds, sites)
+    replayed = rows_of(facts_after_key(warehouse.snapshot(), result.after_key))
+    assert replayed == [(key, JANUARY, 1, 1, 1, 5, 3, 2, 4) for key in range(6, 12)]
+    assert replay_quarantine(warehouse, feeds, sites).facts_loaded == 0
+    assert rows_of(warehouse.read("fact_daily"))[:-6] == earlier
+    assert rows_of(warehouse.read("quarantine"), "reason") == [("missing_product_id",)] * 4

@@ -13,11 +13,12 @@ from footprint_mart.operators.constraints import ConstraintError
 from footprint_mart.operators.star import EXTRACT_COLUMNS
 from footprint_mart.plans import maintenance
 from footprint_mart.plans.export import export_extract
-from footprint_mart.plans.warehouse import working_copy
+from footprint_mart.plans.warehouse import copy_in, working_copy
 from footprint_mart.quality.feeds import quarantine_waste
 from footprint_mart.schemas import DIM_DATE, DIM_LOCATION, FACT_DAILY, WASTE
 from footprint_mart.sources.store import Periods, scratch_store
-from tests.building import settings
+from footprint_mart.sources.tables import DataFolder
+from tests.building import frame, settings
 from tests.comparing import rows_of
 
 
@@ -30,15 +31,51 @@ def test_deduplication_accounts_for_every_fact_and_then_finds_nothing(odd):
     assert rows_of(maintenance.deduplicate_facts(warehouse)) == [(*row[:-1], 0) for row in kept]
 
 
-def test_compaction_keeps_every_fact_and_lets_one_month_be_read_alone(odd):
+def spoil_other_months(warehouse, month: str) -> None:
+    """Corrupt, for the test, every fact file outside a month, so that opening one would fail."""
+    files = Path(warehouse.root.removeprefix("file:")).glob("fact_daily/**/*.parquet")
+    others = [path for path in files if f"month_start={month}" not in path.parts]
+    assert others
+    for path in others:
+        path.write_text("not Parquet")
+
+
+def test_compaction_keeps_every_fact_and_lets_one_month_be_read_alone(spark, odd):
+    by_dimension = "SELECT fact_id FROM fact_daily JOIN dim_date USING (date_id) "
+    by_dimension += "WHERE full_date BETWEEN '2024-01-01' AND '2024-01-31'"
+    by_folder = "SELECT fact_id FROM fact_daily WHERE month_start = '2024-01-01'"
     warehouse = working_copy(odd)
-    before = warehouse.snapshot()
-    maintenance.compact_facts_by_month(warehouse)
+    maintenance.compact_table(warehouse, "fact_daily")
     assert rows_of(warehouse.read("fact_daily")) == rows_of(odd.table(FACT_DAILY))
-    for month in (date(2024, 1, 1), None):
-        facts = maintenance.facts_of_month(warehouse.snapshot(), month)
-        assert rows_of(facts) == rows_of(maintenance.facts_of_month(before, month)) != []
-        assert len({Path(name).parent for name in facts.inputFiles() if "fact_daily" in name}) == 1
+
+    spoil_other_months(warehouse, "2024-01-01")
+    for query in (by_folder, by_dimension):
+        found = rows_of(DataFolder(spark, warehouse.root).sql(query))
+        assert found == rows_of(odd.sql(by_dimension)) != []
+
+
+def test_deduplication_keeps_the_layout_and_the_files_of_days_without_copies(warehouse, odd):
+    copy_in(warehouse, odd)
+    before = set(warehouse.read("fact_daily").inputFiles())
+    kept = rows_of(maintenance.deduplicate_facts(warehouse))
+    assert kept == rows_of(maintenance.newest_facts(odd.table(FACT_DAILY)))
+    after = set(warehouse.read("fact_daily").inputFiles())
+    assert after & before and after - before
+    assert {Path(name).parts[-3:-1] for name in after} == {Path(n).parts[-3:-1] for n in before}
+
+
+def test_the_facts_stay_one_scan_however_many_days_are_replaced(spark, warehouse, odd, capsys):
+    fact = frame(spark, FACT_DAILY.schema, rows_of(odd.table(FACT_DAILY))[:1])
+    for night in range(30):
+        day = {"date_id": F.lit(night % 20), "month_start": F.lit(date(2024, 1, 1))}
+        run, rows = warehouse.begin(), fact.withColumns({"fact_id": F.lit(night), **day})
+        run.replace_periods("fact_daily", rows, Periods("date_id", (str(night % 20),)))
+        run.publish()
+    facts = warehouse.read("fact_daily")
+    assert rows_of(facts, "fact_id") == [(night,) for night in range(10, 30)]
+    facts.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "DataFilters: []" in plan
 
 
 def test_a_layout_with_another_row_count_is_not_published(odd):
@@ -46,7 +83,7 @@ def test_a_layout_with_another_row_count_is_not_published(odd):
     warehouse.save("dim_date", odd.table(DIM_DATE).union(odd.table(DIM_DATE)))
     version = warehouse.latest_version()
     with pytest.raises(ConstraintError, match="rows instead of"):
-        maintenance.compact_facts_by_month(warehouse)
+        maintenance.compact_table(warehouse, "fact_daily")
     assert warehouse.latest_version() == version
 
 
@@ -102,8 +139,9 @@ def test_compacting_a_table_merges_its_appends_and_keeps_its_folders_by_period(s
     store = scratch_store(spark)
     for _ in range(3):
         run = store.begin()
-        run.append("t", spark.range(2).toDF("week"), folder_by="week")
+        run.append("t", spark.range(2).selectExpr("id AS week", "7 AS n"), "week")
         run.publish()
     maintenance.compact_table(store, "t")
-    first_week = store.snapshot().read_folders("t", Periods("week", ("0",)))
-    assert rows_of(first_week) == [(0,)] * 3 and len(first_week.inputFiles()) == 1
+    assert rows_of(store.snapshot().read("t", Periods("week", ("0",)))) == [(0, 7)] * 3
+    folders = [Path(name).parent.name for name in store.read("t").inputFiles()]
+    assert sorted(folders) == ["week=0", "week=1"]

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from footprint_mart.operators import joins
-from footprint_mart.operators.conform import join_energy
+from footprint_mart.operators.conform import join_energy, join_feeds
 from footprint_mart.operators.joins import join_summary
 from footprint_mart.operators.ordering import sort_evenly
 from footprint_mart.reports import dashboard, estimates, rankings
+from footprint_mart.schemas import Feeds
 from tests.building import frame, settings
 from tests.comparing import rows_of
 
@@ -55,16 +56,34 @@ def test_a_hub_is_split_when_it_meets_its_reading(spark, hub_heavy, final_plan):
         assert "skew=true" in final_plan(join_energy(hub_heavy, energy))
 
 
-def test_a_flood_of_repeated_reports_is_split_and_nothing_is_lost(
-    spark, hub_heavy, final_plan, monkeypatch
-):
-    sales = frame(spark, "warehouse_name string", [("Hub",), ("Hub",), ("1",), ("Quiet",), (None,)])
-    expected = rows_of(joins.join_on(sales, hub_heavy, ["warehouse_name"]))
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1_000)
-    with settings(spark, NOTHING_IS_SMALL):
-        joined = joins.join_repeating(sales, hub_heavy, ["warehouse_name"])
-        assert "skew=true" in final_plan(joined)
-        assert rows_of(joined) == expected
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_a_join_in_tiles_loses_and_invents_nothing(spark, monkeypatch, match_nulls):
+    repeats = {"both": (40, 50), "left": (300, 0), "right": (0, 300), "wide": (2, 400)}
+    repeats |= {"tall": (300, 1), "few": (2, 2), "alone": (1, 0), None: (30, 30)}
+    left, right = (
+        frame(spark, f"key string, n{side} int", [(k, n) for k in repeats for n in range(repeats[k][side])])
+        for side in (0, 1)
+    )
+    expected = rows_of(joins.join_on(left, right, ["key"], match_nulls=match_nulls))
+    monkeypatch.setattr(joins, "TILE_ROWS", 100)
+    assert rows_of(joins.join_repeating(left, right, ["key"], match_nulls=match_nulls)) == expected
+
+
+@pytest.mark.parametrize("repeated", ["waste", "energy"])
+def test_no_task_makes_a_large_share_of_a_key_that_repeats_on_both_sides(spark, repeated):
+    def feed(copies: int):
+        return spark.range(-copies, 1_000).selectExpr(
+            "DATE '2024-01-01' AS full_date",
+            *(f"string(greatest(id, -1)) AS {member}_name" for member in ("warehouse", "product")),
+            *(f"1 AS {name}" for name in ("warehouse_id", "product_id", "units_sold", "revenue")),
+            *(f"1D AS {name}" for name in ("category", "waste_kg", "co2_kg", "energy_kwh")),
+        )
+
+    feeds = Feeds(feed(5_000), feed(1), feed(1))._replace(**{repeated: feed(5_000)})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        per_task = join_feeds(feeds).groupBy(F.spark_partition_id()).agg(F.count("energy_kwh"))
+        sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 5_000**2 + 1_000 and max(sizes) < sum(sizes) / 10
 
 
 def test_a_hub_is_split_when_it_meets_its_own_aggregate(spark, hub_heavy, final_plan):

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from footprint_mart.operators.cleaning import with_feed_names
+from footprint_mart.operators.constraints import ConstraintError
 from footprint_mart.plans.landing import land_delivery, land_lines, landed_lines
-from footprint_mart.schemas import DIM_LOCATION, DIM_PRODUCT, SALES, WASTE
-from footprint_mart.sources.csv_files import read_csv, read_feed, write_csv
-from footprint_mart.sources.csv_lines import read_lines
+from footprint_mart.schemas import DIM_LOCATION, DIM_PRODUCT, ENERGY, WASTE
+from footprint_mart.sources import csv_lines
+from footprint_mart.sources.csv_files import (
+    Delivery,
+    read_csv,
+    read_files,
+    write_csv,
+    write_feed,
+)
+from footprint_mart.sources.csv_lines import AS_WRITTEN, number_lines
 from footprint_mart.sources.database import Database, configured_database, embedded_database
-from footprint_mart.sources.documents import field_types, parse_collection
+from footprint_mart.sources.documents import accepted_documents, field_types, parse_documents
 from footprint_mart.sources.lake import ConnectorLake, Lake
 from tests.building import frame, settings, write_files
 from tests.comparing import assert_same_rows, rows_of
@@ -23,6 +34,12 @@ AWKWARD_TEXTS = [
     *("a\nb", "a\r\nb", "\r", "a\x00b", "\ufeffx", "long " * 5_000),
 ]
 WASTE_HEADER = ",".join(WASTE.columns)
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 4_000}
+
+
+def read_feed(spark, folder: str, feed, **options):
+    rows = read_files(spark, {feed.name: folder}, Delivery(**options))
+    return with_feed_names(rows, feed).select(*feed.columns, "reason", "record")
 
 
 def test_csv_keeps_every_text(spark, tmp_path):
@@ -50,21 +67,54 @@ def test_feed_fields_bind_by_name_and_bad_records_are_marked(spark, tmp_path):
     assert tuple(good) == ("20240101", "North", "Lamp, red", None, 2.5, None, None, None)
     assert [row.reason for row in bad] == ["bad_number", "field_count", "field_count"]
     assert "heavy" in bad[0].record and "surplus" in bad[2].record
-    assert read_feed(spark, folder, WASTE, missing_text=()).first().category == "NA"
-
-
-def test_a_feed_that_lacks_a_column_is_refused(spark, tmp_path):
-    folder = write_files(tmp_path, {"waste.csv": "trans_date,wh_name\n20240101,North\n"})
-    with pytest.raises(ValueError, match="prod_name"):
-        read_feed(spark, folder, WASTE)
+    assert read_feed(spark, folder, WASTE, spelling=AS_WRITTEN).first().category == "NA"
 
 
-def test_files_with_different_headers_are_refused_rather_than_misread(spark, tmp_path):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     swapped = WASTE_HEADER.replace("waste_kg,co2_kg", "co2_kg,waste_kg")
     record = "\n20240101,North,Kettle,Kitchen,1,2\n"
-    folder = write_files(tmp_path, {"a.csv": WASTE_HEADER + record, "b.csv": swapped + record})
-    with pytest.raises(Exception, match="header does not conform"):
-        read_feed(spark, folder, WASTE).collect()
+    texts = {"a.csv": WASTE_HEADER + record, "b 100%.csv": swapped + record, "empty.csv": ""}
+    folder = write_files(tmp_path, {**texts, "c.csv": "trans_date,wh_name\n20240101,North\n"})
+    (tmp_path / "d.csv.gz").write_bytes(gzip.compress(texts["a.csv"].encode()))
+    assert rows_of(read_feed(spark, folder, WASTE), "waste_kg", "co2_kg", "reason") == [
+        (None, None, "bad_header"),
+        (1, 2, None),
+        (1, 2, None),
+        (2, 1, None),
+    ]
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    lines = [WASTE_HEADER, *(f'20240101,North,"Lamp, red",Kitchen,{n},1' for n in range(1_000))]
+    folder = write_files(tmp_path, {"waste.csv": "\n".join(lines)})
+    with settings(spark, SMALL_SPLITS):
+        rows = rows_of(read_feed(spark, folder, WASTE).select("waste_kg", F.spark_partition_id()))
+    assert [kg for kg, _ in rows] == list(range(1_000)) and len({task for _, task in rows}) > 8
+
+
+def test_text_with_line_breaks_survives_any_split(spark, tmp_path, monkeypatch):
+    dice = random.Random(5)
+    texts = AWKWARD_TEXTS + ["".join(dice.choices('a,"\n\r', k=n % 7)) for n in range(1_500)]
+    texts.append("see below\n2/1/2024,North,Tacoma,1.0,1.0,quoted row\nend")
+    rows = [("1/1/2024", texts[-n], None, float(n), None, text) for n, text in enumerate(texts)]
+    assert write_feed(frame(spark, ENERGY.schema, rows).coalesce(1), ENERGY, str(tmp_path))
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_LINES", 50)
+    monkeypatch.setattr(csv_lines, "_LINES_PER_BLOCK", 200)
+    with settings(spark, SMALL_SPLITS):
+        found = rows_of(read_feed(spark, f"{tmp_path}/energy", ENERGY, spelling=AS_WRITTEN))
+    assert_same_rows(found, [(*row, None, None) for row in rows])
+
+
+def test_an_unclosed_quote_among_multiline_records_costs_only_its_own_line(spark, tmp_path):
+    notes = ['"never closed', "plain", '"two\r\nlines"', '"open again', "plain", 'size 12",surplus']
+    lines = [f"1/1/2024,North,Tacoma,{n},0,{note}" for n, note in enumerate(notes)]
+    folder = write_files(tmp_path, {"a.csv": "\r\n".join([",".join(ENERGY.columns), *lines, ""])})
+    assert rows_of(read_feed(spark, folder, ENERGY), "energy_kwh", "notes", "reason", "record") == [
+        *((None, None, "bad_quote", lines[n]) for n in (0, 3, 5)),
+        (1, "plain", None, None),
+        (2, "two\r\nlines", None, None),
+        (4, "plain", None, None),
+    ]
 
 
 def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
@@ -80,13 +130,13 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
         "waste/a.csv": ["one"],
     }
     folder = write_files(tmp_path, {name: "\n".join(lines) for name, lines in texts.items()})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4_000}):
-        lines = read_lines(spark, folder)
+    with settings(spark, SMALL_SPLITS):
+        lines = number_lines(spark.read.text(f"{folder}/*"))
     found = lines.withColumn("file_name", F.substring_index("file_name", "/", -2))
     assert_same_rows(
         rows_of(found),
         [
-            (name, number, name.split("/")[0], line)
+            (name, number, line)
             for name, lines in texts.items()
             for number, line in enumerate(lines, 1)
         ],
@@ -104,26 +154,54 @@ def test_landing_replaces_each_collection_and_counts_it(spark, tmp_path):
     assert counts == {"sales": 0, "energy": 0, "waste": 2, "quarantine": 1}
     assert land("someday, New ,K,,1,NA")["quarantine"] == 0
     assert rows_of(landed_lines(lake), "warehouse_name") == [(" New ",)]
-    document = json.loads("".join(path.read_text() for path in tmp_path.glob("waste/*.json")))
+    stored = (tmp_path / lake.current()["waste"]).glob("*.json")
+    document = json.loads("".join(path.read_text() for path in stored))
     assert [document[name] for name in WASTE.columns] == ["someday", " New ", "K", None, 1, None]
 
 
-def test_a_failed_landing_keeps_the_earlier_documents(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path))
-    lake.replace("numbers", spark.range(2))
+def test_a_failed_landing_keeps_all_earlier_collections(spark, tmp_path):
+    lake, names = Lake(spark, str(tmp_path)), ["energy", "sales", "waste"]
+    lake.replace(dict.fromkeys(names, spark.range(1)))
+    new = dict.fromkeys(names, spark.range(1, 2))
     with pytest.raises(Exception, match="cut off"):
-        lake.replace("numbers", spark.range(1).selectExpr("bigint(raise_error('cut off')) AS id"))
-    assert rows_of(lake.read("numbers", "id bigint")) == [(0,), (1,)]
+        lake.replace(new | {"waste": spark.range(1).selectExpr("bigint(raise_error('cut off'))")})
+    assert rows_of(lake.documents()) == [(name, '{"id":0}') for name in names]
+    lake.replace(new)
+    assert rows_of(lake.documents()) == [(name, '{"id":1}') for name in names]
+    assert len(lake.unused_folders()) == 6
 
 
 def test_lake_feeds_drop_the_id_and_mark_unreadable_documents(spark, tmp_path):
-    text = '{"_id": "a1", "trans_date": 20240101, "category": "NaN"}\n{"waste_kg": "heavy"}\n{"cut'
-    rows = Lake(spark, write_files(tmp_path, {"waste/a.json": text})).feed(WASTE)
+    text = '{"_id": "a1", "trans_date": 20240101, "category": "NaN", "waste_kg": "2.5"}\n\n'
+    texts = {"own/a.json": text + '{"waste_kg": "heavy"}\n{"cut', "sales/a": "", "energy/a": ""}
+    lake = Lake(spark, write_files(tmp_path, texts), {"waste": "own"})
+    rows = parse_documents(lake.documents())
     assert "_id" not in rows.columns
-    assert [(row.trans_date, row.category, row.reason) for row in rows.collect()] == [
-        ("20240101", "NaN", None),
-        (None, None, "bad_document"),
-        (None, None, "bad_document"),
+    assert rows_of(rows, "date_text", "category", "waste_kg", "reason") == [
+        (None, None, None, "bad_json"),
+        (None, None, None, "bad_value"),
+        ("20240101", None, 2.5, None),
+    ]
+    assert rows_of(parse_documents(lake.documents(), literal_text=True), "category")[-1] == ("NaN",)
+
+
+def test_numbers_in_documents_are_judged_by_their_own_digits(spark):
+    ids = {
+        "9007199254740993.0": 2**53 + 1,
+        "9223372036854775807.0": 2**63 - 1,
+        "-1.50e1": -15,
+        "1200E-2": 12,
+        "0e999999999999": 0,
+        **dict.fromkeys(["1e-400", "1.000000000000000000001", "9223372036854775808", "1e99"]),
+    }
+    bodies = [f'{{"date":"a-1\\"2","product_id":{number},"x":[1,{{"y":-2}}]}}' for number in ids]
+    bodies += ['{"revenue":1e999}', '{"units_sold":1},{}] junk', '{"a":1},{"last":"yes"}] junk']
+    bodies += ["{1:2}", '{"a":01}', '{"a":1.}', '{"a":-}', '{"a":1 2}', '{"a":NaN}']
+    documents = frame(spark, "n int, body string", enumerate(bodies))
+    parsed = parse_documents(documents.withColumn("feed", F.lit("sales")))
+    assert [row[1:] for row in rows_of(parsed, "n", "product_id", "reason")] == [
+        *((value, "bad_value" if value is None else None) for value in [*ids.values(), None]),
+        *[(None, "bad_json")] * 8,
     ]
 
 
@@ -148,7 +226,7 @@ def test_documents_keep_every_text(spark):
         for text in texts
         for escaped in (True, False)
     ]
-    parsed = parse_collection(frame(spark, "feed string, body string", bodies), SALES)
+    parsed = parse_documents(frame(spark, "feed string, body string", bodies))
     assert_same_rows(rows_of(parsed, "product_name", "reason"), [(t, None) for t in texts * 2])
 
 
@@ -172,6 +250,13 @@ def test_the_database_keeps_every_text_and_is_replaced_whole(spark, database):
     assert rows_of(tables) == [("DIM_PRODUCT",)]
 
 
+def test_text_that_the_database_would_cut_short_is_refused(spark, database):
+    database.publish({DIM_PRODUCT: _products(spark, "x" * 32_672)})
+    with pytest.raises(ConstraintError, match="category has text too long"):
+        database.publish({DIM_PRODUCT: _products(spark, "😀" * 16_337)})
+    assert rows_of(database.query("SELECT * FROM dim_product"), "category") == [("x" * 32_672,)]
+
+
 def test_no_database_table_changes_if_one_is_refused(spark, database):
     database.publish({DIM_PRODUCT: _products(spark, "old")})
     nameless = frame(spark, DIM_LOCATION.schema, [(1, None, None, None, None)])
@@ -188,11 +273,13 @@ def test_rows_that_a_repeated_task_inserts_twice_are_published_once(spark, datab
 
 
 def test_a_lake_can_live_behind_a_connector(spark, database, tmp_path):
-    lake = ConnectorLake(spark, "jdbc", {"url": database.url}, name_option="dbtable")
+    connector = {"format": "jdbc", "options": {"url": database.url}, "name_option": "dbtable"}
+    lake = ConnectorLake(spark, str(tmp_path / "lake"), **connector)
     for _ in range(2):
         counts = land_delivery(lake, deliver(tmp_path))
     assert counts == {"sales": 7, "energy": 4, "waste": 8, "quarantine": 0}
-    assert rows_of(lake.feeds().sales)[0] == ("2025-12-31", 1, "North", 1, "Kettle", 10, 100.0)
+    sales = rows_of(accepted_documents(lake.documents()).where("feed = 'sales'"))
+    assert len(sales) == 7 and sales[0][1:8] == ("2025-12-31", 1, "North", 1, "Kettle", 10, 100.0)
 
 
 def test_connection_settings_come_from_the_session_and_are_not_shown(spark):

@@ -59,12 +59,11 @@ def test_a_missing_table_is_named(store):
         store.read("facts")
 
 
-@pytest.mark.parametrize("folder_by", [None, "day"])
-def test_replacing_periods_leaves_the_other_periods_alone(spark, store, folder_by):
+def test_replacing_periods_leaves_the_other_periods_alone(spark, store):
     def replace(*rows):
         saved, periods = materialize_with_periods(frame(spark, "day date, n int", rows), "day")
         run = store.begin()
-        run.replace_periods("t", saved, periods, folder_by)
+        run.replace_periods("t", saved, periods)
         run.publish()
 
     replace((MONDAY, 1), (TUESDAY, 2), (None, 3))
@@ -75,8 +74,23 @@ def test_replacing_periods_leaves_the_other_periods_alone(spark, store, folder_b
 
     monday = store.snapshot().read("t", Periods("day", (str(MONDAY),)))
     assert rows_of(monday) == [(MONDAY, 1)]
-    if folder_by:
-        assert all(str(MONDAY) in path for path in monday.inputFiles())
+    assert len(store.snapshot().unused_folders()) == 3
+
+
+def test_periods_of_a_table_without_partitions_cannot_be_replaced(spark, store):
+    store.save("t", spark.range(2))
+    with pytest.raises(ValueError, match="not partitioned by id"):
+        store.begin().replace_periods("t", spark.range(1), Periods("id", ("0",)))
+
+
+def test_run_ids_are_remembered_without_making_the_listing_grow(store):
+    beaten = store.begin("beaten")
+    for number in range(10):
+        store.begin(f"run {number}").publish()
+    with pytest.raises(FileExistsError):
+        beaten.publish()
+    assert store.begin("run 0").is_published and not store.begin("beaten").is_published
+    assert len({path.stat().st_size for path in Path(store.root).glob("_published/*.json")}) == 1
 
 
 def test_a_scope_frees_only_the_working_tables_made_inside_it(spark):

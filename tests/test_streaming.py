@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from pathlib import Path
+from statistics import median
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,14 +15,14 @@ from footprint_mart.catalog import expected_sql
 from footprint_mart.operators.facts import DATED_FACT_COLUMNS
 from footprint_mart.plans.summaries import facts_after_key
 from footprint_mart.schemas import ENERGY, SALES, WASTE, Feeds
-from footprint_mart.sources.csv_files import read_feeds, stream_feed
 from footprint_mart.sources.store import Run, scratch_store
 from footprint_mart.streaming import current_tables, loads, queries
-from footprint_mart.streaming.matching import MATCHES, RECENT, WasteMatcher
+from footprint_mart.streaming.matching import MATCHES, RECENT_REPORTS, RECENT_SALES, WasteMatcher
+from footprint_mart.streaming.running_medians import MEDIANS, update_medians
 from footprint_mart.streaming.silence import SilenceWatch
 from tests.building import frame, write_files
 from tests.comparing import assert_matches_sql, rows_of
-from tests.small_delivery import FACTS, SALES_CSV, deliver
+from tests.small_delivery import FACTS, SALES_CSV, WASTE_CSV, deliver
 
 START = datetime(2024, 3, 5, 2, 30)
 
@@ -62,14 +65,18 @@ def scattered(rows, part: int):
     return rows.where(F.pmod(F.hash(F.monotonically_increasing_id()), 2) == part)
 
 
-def test_increments_and_replays_equal_one_load(spark, warehouse, sites, tmp_path, despite_crashes):
+def rows_written(store) -> int:
+    files = Path(store.root.removeprefix("file:")).rglob("*.parquet")
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
+def test_increments_and_replays_equal_one_load(warehouse, sites, tmp_path, despite_crashes):
     header, *lines = SALES_CSV.splitlines(keepends=True)
     folder = deliver(tmp_path, sales="".join([header, *lines[:3]]))
-    feeds = read_feeds(spark, folder)
-    job = loads.IncrementalLoad(warehouse, feeds.energy, feeds.waste, sites)
-    job.run(stream_feed(spark, f"{folder}/sales", SALES))
+    job = loads.IncrementalLoad(warehouse, sites)
+    job.run(folder)
     write_files(tmp_path, {"sales/b.csv": "".join([header, *lines[3:], "soon,1,N,1,K,1,1\n"])})
-    despite_crashes(lambda: job.run(stream_feed(spark, f"{folder}/sales", SALES)))
+    despite_crashes(lambda: job.run(folder))
 
     facts = facts_after_key(warehouse.snapshot())
     assert rows_of(facts, *DATED_FACT_COLUMNS) == FACTS
@@ -79,6 +86,57 @@ def test_increments_and_replays_equal_one_load(spark, warehouse, sites, tmp_path
     assert rows_of(warehouse.read("quarantine"), "reason") == [("undated",)]
 
 
+def test_each_report_is_counted_or_quarantined_once_and_never_parsed_again(warehouse, sites, tmp_path):
+    job, folder = loads.IncrementalLoad(warehouse, sites), deliver(tmp_path)
+    job.run(folder)
+    # Made up: two unreadable reports, a negative one without a sale, and a sale sent again.
+    late = ["soon,North,Lamp,Lighting,1,1", "20260105,North", "20260105,Pier,Lamp,Lighting,-1,1"]
+    resent = "\n".join(SALES_CSV.splitlines()[:3])
+    waste = "\n".join([WASTE_CSV.splitlines()[0], *late])
+    spoilt = {"waste/a.csv": "would be\nrejected", "energy/a.csv": "would be\nrejected"}
+    write_files(tmp_path, {"waste/b[1].csv": waste, "sales/b.csv": resent, **spoilt})
+    assert [result.facts_loaded for result in job.run(folder)] == [2]
+    assert job.run(folder) == []
+
+    facts = rows_of(facts_after_key(warehouse.snapshot()), *DATED_FACT_COLUMNS)
+    assert facts == sorted(FACTS + FACTS[:2])
+    assert rows_of(warehouse.read("etl_log"), "log_id", "records_failed") == [(1, 1), (2, 1)]
+    assert rows_of(warehouse.read("quarantine"), "reason") == [("field_count",), ("undated",)]
+
+
+def test_running_medians_stay_exact_and_name_what_moved(spark):
+    run, seen = scratch_store(spark).begin(), {"a": [], "b": []}
+    batches = [
+        ({"a": [1.0, 900.0], "b": [5 + n / 1e6 for n in range(50)]}, ["a", "b"]),
+        ({"a": [-3.0, 0.0, 0.0], "b": [1.0, 9.0]}, ["a"]),
+        ({"b": [5.0000251] * 3}, ["b"]),
+    ]
+    for batch, moved in batches:
+        rows = [(name, value) for name, values in batch.items() for value in values]
+        arrived = frame(spark, "category string, co2_kg double", [*rows, (None, 1.0), ("a", None)])
+        assert rows_of(update_medians(run, arrived)) == [*zip(moved)]
+        seen = {name: values + batch.get(name, []) for name, values in seen.items()}
+        assert rows_of(run.read(MEDIANS)) == [(name, median(seen[name])) for name in seen]
+
+
+def test_a_batch_that_moves_no_median_writes_no_more_after_a_long_history(spark, arrive):
+    def cost_after(weeks: int) -> int:
+        def restate(days: list[datetime]) -> int:
+            sales = [(f"{day:%Y-%m-%d}", 1, "N", 1, "K", 1, 1.0) for day in days]
+            reported = [(day, kg) for day in days for kg in (None, 99.0, 99.0 - day.day, 99.0 + day.day)]
+            waste = [(f"{day:%Y%m%d}", "N", "K", "Kitchen", 1.0, kg) for day, kg in reported]
+            rows = {SALES: sales, ENERGY: [], WASTE: waste}
+            streams = [arrive(f"{f.name}{weeks}", frame(spark, f.schema, rows[f])) for f in rows]
+            loads.restate_facts(Feeds(*streams), store)
+            return rows_written(store)
+
+        store = scratch_store(spark)
+        history = restate([START - timedelta(weeks=back + 1) for back in range(weeks)])
+        return restate([START]) - history
+
+    assert cost_after(weeks=20) == cost_after(weeks=1)
+
+
 def test_facts_are_restated_whatever_the_order_of_arrival(spark, odd, arrive):
     store, seen = scratch_store(spark), []
     for part in (0, 1):
@@ -165,9 +223,12 @@ def test_matches_appear_while_the_streams_run_and_old_rows_are_forgotten(spark,
     sold = dict.fromkeys(["early", "in time", "too late"], timedelta(0))
     assert step(sold, {"early": timedelta(-7)}) == [("early", 2.0)]
     matched = [("early", 2.0), ("in time", 2.0)]
+    written = rows_written(matcher.store)
     assert step({}, {"in time": timedelta(7), "too late": timedelta(7, 0, 1)}) == matched
+    assert rows_written(matcher.store) - written == len(["in time", "too late", "pair", "clocks"])
     assert step({"last": timedelta(40)}, {"other": timedelta(40)}) == [*matched, ("too late", None)]
-    assert rows_of(matcher.store.read(RECENT), "product_name") == [("last",), ("other",)]
+    assert rows_of(matcher.store.read(RECENT_SALES), "product_name") == [("last",)]
+    assert rows_of(matcher.store.read(RECENT_REPORTS), "product_name") == [("other",)]
     for _ in range(2):
         matcher.close()
     unmatched = matcher.store.read(MATCHES).where("waste_kg IS NULL")
