@@ -20,6 +20,7 @@ from footprint_mart.runtime import materialize, stack, together, write_measured
 MANY_REPEATS = 32
 # A key that would give more rows than this is joined in tiles of about this size.
 TILE_ROWS = 250_000
+_TILE = ["_grid", "_across", "_down"]
 _MOST_TILE_TASKS = 20_000
 _BROADCAST_BYTES = 32 * 2**20
 
@@ -61,6 +62,7 @@ def _hot_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[D
         .where("_tiles > 1")
         .withColumn("_across", F.expr(f"least(ceil(_left / sqrt({TILE_ROWS})), _tiles)"))
         .selectExpr(*keys, "_matches", "_across", "ceil(_tiles / _across) AS _down")
+        .withColumn("_grid", F.monotonically_increasing_id())
     )
     size = f"sum(octet_length(concat_ws('', {', '.join(keys)})) + 64)"
     hot, (tiles, size) = write_measured(grids, f"struct(sum(_across * _down), nvl({size}, 0))")
@@ -89,15 +91,14 @@ def join_in_tiles(
         sliced = join_on(side, hot, keys, "inner", match_nulls=True)
         saved = materialize(sliced.withColumn(own, F.monotonically_increasing_id() % F.col(own)))
         copied = saved.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
-        tile = F.struct(*keys, "_across", "_down")
-        return copied.withColumn("_tile", tile).repartition(tasks, "_tile")
+        return copied.repartition(tasks, *_TILE)
 
     left, right = together(
         partial(tiled, rows, "_across", "_down"), partial(tiled, other, "_down", "_across")
     )
     # Copies compress so well that their file size could mislead Spark into a broadcast.
-    right = right.drop(*hot.columns).withColumn("_found", F.lit(True)).hint("merge")
-    paired = left.join(right, "_tile", "left").where("_found OR _matches = 0")
+    right = right.drop(*keys, "_matches").withColumn("_found", F.lit(True)).hint("merge")
+    paired = left.join(right, _TILE, "left").where("_found OR _matches = 0")
     is_cool = partial(join_on, other=hot.select(*keys), keys=keys, how="left_anti", match_nulls=True)
     cool = join(is_cool(rows), is_cool(other), keys)
     return cool.union(paired.select(*cool.columns))
