@@ -72,7 +72,7 @@ class CharacterModel:
         return cls(np.flatnonzero(counts), counts[counts > 0])
 
     def costs(self) -> np.ndarray:
-        """For every gram, minus the log probability of its last symbol, by Witten-Bell smoothing."""
+        """Minus the log probability of each gram's last symbol, by Witten-Bell smoothing."""
         counts = np.zeros(SYMBOLS**ORDER, np.float32)
         counts[self.grams] = self.counts
         chances = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)

@@ -37,6 +37,7 @@ from footprint_mart.llm.tokenizing import ID_TYPE, Vocabulary
 PART_KEY = ("conv_id", "block", "part")
 
 _PART = "conv_id long, block long, part long"
+_TURN = "struct<role string, text string, learned string>"
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, "
     "loss_chars long, loss_sha256 string, formatted_chars long"
@@ -47,7 +48,7 @@ _LAST_BLOCK = 2**63 - 1
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The three marks, which take the first ids beyond the vocabulary, and whose text is learned."""
+    """The marks, which take the first ids beyond the vocabulary, and whose text is learned."""
 
     marks: tuple[str, str, str] = ("<turn>", "<text>", "</turn>")
     learned_roles: tuple[str, ...] = ("assistant",)
@@ -79,7 +80,7 @@ def _in_parts(turns: DataFrame, block_turns: int, part_chars: int) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     before = F.zeroifnull(F.sum(F.length("role") + F.length("text") + 1).over(earlier))
-    placed = rows.withColumn("before", before).withColumn("part", F.expr(f"before DIV {part_chars:d}"))
+    placed = rows.withColumn("before", before).selectExpr("*", f"before DIV {part_chars:d} AS part")
     gathered = F.expr("sort_array(collect_list(struct(before, role, text))) AS turns")
     return placed.groupBy(*PART_KEY).agg(gathered)
 
@@ -107,8 +108,8 @@ def _assemble(parts: pa.RecordBatch, encoder: ByteEncoder, template: ChatTemplat
     opening, middle, closing = template.marks
     rendered = [f"{opening}{r}{middle}{t}{closing}" for r, t in zip(segments[::2], segments[1::2])]
     joined = ["".join(rendered[first:last]) for first, last in zip(first_turns, first_turns[1:])]
-    bounds = offsets[5 * first_turns]
-    return [*parts.select(PART_KEY).columns, joined, to_binary(ids, bounds), to_binary(mask, bounds)]
+    keys, bounds = parts.select(PART_KEY).columns, offsets[5 * first_turns]
+    return [*keys, joined, to_binary(ids, bounds), to_binary(mask, bounds)]
 
 
 def format_conversations(
@@ -150,7 +151,8 @@ def _take_apart(parts: pa.RecordBatch, decoder: ByteDecoder, template: ChatTempl
     whole = after_each_mark(is_content)
     masked = after_each_mark(is_content & from_binary(parts["loss_mask"], bool)[0])
     learned = ["".join(masked[first : first + 3]) for first in range(0, len(marks), 3)]
-    turns = pa.StructArray.from_arrays([whole[::3], whole[1::3], learned], ["role", "text", "learned"])
+    turns = pa.record_batch({"role": whole[::3], "text": whole[1::3], "learned": learned})
+    turns = turns.to_struct_array()
     return [*parts.columns[:-2], nest(turns, np.searchsorted(marks[::3], bounds))]
 
 
@@ -165,7 +167,7 @@ def read_turns(
     return map_batches(
         formatted.select(*PART_KEY, F.length("text").cast("long"), "ids", "loss_mask"),
         lambda parts: _take_apart(parts, vocabulary.load(ByteDecoder), template),
-        f"{_PART}, formatted_chars long, turns array<struct<role string, text string, learned string>>",
+        f"{_PART}, formatted_chars long, turns array<{_TURN}>",
     )
 
 

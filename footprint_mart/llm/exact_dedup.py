@@ -181,8 +181,9 @@ class HashIndex:
             .withColumn("owner", F.pmod(first_owner + F.col("lane"), owners).cast("int"))
             .repartitionById(owners, "owner")
         )
-        chain = Window.partitionBy("owner", "bucket", "key", "lane")
-        best_first = chain.orderBy("bytes", F.desc("chars"), F.asc_nulls_last("doc_id"), "text_hash")
+        best_first = Window.partitionBy("owner", "bucket", "key", "lane").orderBy(
+            "bytes", F.desc("chars"), F.asc_nulls_last("doc_id"), "text_hash"
+        )
         so_far = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         is_head = ~F.col("bytes").eqNullSafe(F.lag("bytes").over(best_first))
         head_bytes = F.when(F.col("is_head"), F.col("bytes"))

@@ -69,9 +69,10 @@ def group_bits(together: np.ndarray, points: int, parts: int) -> list[list[int]]
 
     ``together[i, j]`` counts the fingerprints that have both bits set.
     """
-    shares = np.diag(together) / max(points, 1)
+    joint = together / max(points, 1)
+    shares = np.diag(joint)
     spread = np.sqrt(np.maximum(shares * (1 - shares), 1e-12))
-    affinity = np.abs(together / max(points, 1) - np.outer(shares, shares)) / np.outer(spread, spread)
+    affinity = np.abs(joint - np.outer(shares, shares)) / np.outer(spread, spread)
     free, partitions = list(range(BITS)), []
     for width in map(len, np.array_split(free, parts)):
         chosen: list[int] = []
@@ -132,13 +133,13 @@ class ProbePlanner:
         at_distance[:, 0] = self._count
         for (part, field), rings in zip(self._fields, self._rings):
             shares, so_far = rings[:, _value_of(bits, field)] / self._count, at_distance[part]
-            at_distance[part] = [(so_far[: d + 1] * shares[d::-1]).sum(axis=0) for d in range(levels)]
+            at_distance[part] = [sum(so_far[: d + 1] * shares[d::-1]) for d in range(levels)]
         probes = [[[comb(len(bits), d)] for d in range(levels)] for bits in self.partitions]
         costs = np.cumsum(at_distance + _PROBE_COST * np.array(probes, float), axis=1)
         return allocate_thresholds(np.pad(costs, ((0, 0), (1, 0), (0, 0))))
 
     def entries(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """Each fingerprint under its own value in every partition, and under those that it probes."""
+        """Each fingerprint under its own value in every partition, and under those it probes."""
         fingerprints = _fingerprints(batch)
         for part, thresholds in enumerate(self.thresholds(fingerprints)):
             bits = self.partitions[part]
@@ -146,7 +147,8 @@ class ProbePlanner:
             for radius in range(min(thresholds.max(), len(bits)) + 1):
                 flips = [_mask(chosen) for chosen in combinations(bits, radius)]
                 probing = fingerprints[thresholds >= radius]
-                for some in np.array_split(probing, len(probing) * len(flips) // _PAIRS_AT_ONCE + 1):
+                portions = len(probing) * len(flips) // _PAIRS_AT_ONCE + 1
+                for some in np.array_split(probing, portions):
                     yield _entries(part, some, _mask(bits), flips, True)
 
 
@@ -235,7 +237,8 @@ def spanning_links(
     if not 0 <= max_distance < BITS:
         raise ValueError("the distance must be between 0 and 63 bits")
     count = points.count()
-    planner = ProbePlanner(points, count, max_distance, parts or partition_count(count, max_distance))
+    parts = parts or partition_count(count, max_distance)
+    planner = ProbePlanner(points, count, max_distance, parts)
     shared = points.sparkSession.sparkContext.broadcast(planner)
     schema = "part byte, value long, fingerprint long, is_probe boolean"
     entries = flat_map_batches(points, lambda batch: shared.value.entries(batch), schema)

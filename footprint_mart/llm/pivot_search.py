@@ -2,8 +2,8 @@
 
 Every vector is keyed by its nearest pivot and its distance to it, and stored in that order
 (Jagadish et al., "iDistance", 2005). A query first searches the cell of its own pivot, annulus by
-annulus, starting at its own distance. Its k-th best score so far gives a radius, and by the triangle
-inequality no annulus or cell further away than that can hold a better vector.
+annulus, starting at its own distance. Its k-th best score so far gives a radius, and by the
+triangle inequality no annulus or cell further away than that can hold a better vector.
 
 Inner products become distances by one more coordinate that brings all indexed vectors to the same
 length M. Then ``distance(q, x)**2 = |q|**2 + M**2 - 2 * score(q, x)``. Distances only decide what

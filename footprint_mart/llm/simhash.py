@@ -62,7 +62,8 @@ def group_fingerprints(marked: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     """Add ``component_id`` and ``kept`` to a saved result of ``fingerprints``."""
     order = F.expr("struct(isnull(doc_id) AS is_null, doc_id, text_hash)")
     points = materialize(marked.groupBy("fingerprint").agg(F.min(order).alias("first")))
-    roots = lowest_connected(spanning_links(points.select("fingerprint"), max_distance), "high", "low")
+    links = spanning_links(points.select("fingerprint"), max_distance)
+    roots = lowest_connected(links, "high", "low")
     rooted = points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.selectExpr("fingerprint", "nvl(parent, fingerprint) AS root", "first")
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))

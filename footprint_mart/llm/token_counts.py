@@ -90,7 +90,7 @@ class TokenLedger:
             return False
         with scratch_scope(run.spark):
             earlier = run.read("deltas")
-            new = earlier.limit(0) if counts is None else materialize(counts.select(*earlier.columns))
+            new = earlier.limit(0) if counts is None else materialize(counts[earlier.columns])
             gone = [] if deleted is None else [deleted.select(doc_id())]
             touched = stack([new.select("doc_id", "tokenizer"), *gone]).toDF("id", "version")
             is_touched = F.expr("doc_id <=> id AND (version IS NULL OR version = tokenizer)")
@@ -99,7 +99,7 @@ class TokenLedger:
         return True
 
     def commit_deltas(self, batch_id: str, signed: DataFrame) -> bool:
-        """Like ``commit``, for a change feed whose counts are signed already; it reads no history."""
+        """Like ``commit``, for a change feed of signed counts; this reads no history."""
         run = self._begin(batch_id)
         if run.is_published:
             return False

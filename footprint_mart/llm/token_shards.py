@@ -1,9 +1,9 @@
 """A tokenised corpus as wavelet-matrix files, which serve both as training data and as an index.
 
 Each shard is one zstd-compressed Parquet file of one row: the bit planes of its tokens, their rank
-directories, and the ids and sizes of its documents. Spark's writers commit the files, so a task that
-is lost leaves nothing behind. The ``manifest`` table is written last and gives every shard's
-position in the whole token stream.
+directories, and the ids and sizes of its documents. Spark's writers commit the files, so a lost
+task leaves nothing behind. The ``manifest`` table is written last and gives every shard's position
+in the whole token stream.
 """
 
 from __future__ import annotations
@@ -151,7 +151,7 @@ class TokenShards:
         return placed.withColumn("position", F.expr("shard_start + offset")).drop("shard_start")
 
     def documents(self) -> DataFrame:
-        """``doc_id``, ``shard``, ``offset``, ``n_tokens`` and the binary ``ids`` of each document."""
+        """Each document's ``doc_id``, ``shard``, ``offset``, ``n_tokens`` and binary ``ids``."""
 
         def decode(shard: _Shard) -> Iterator[Columns]:
             ids = to_binary(shard.matrix.decode().astype(ID_TYPE), shard.offsets)
@@ -161,7 +161,7 @@ class TokenShards:
         return _map_shards(self.files(), decode, schema)
 
     def tokens(self, start: int, stop: int) -> DataFrame:
-        """The ``token`` and ``doc_id`` at each ``position`` of a range; other shards are skipped."""
+        """The ``token`` and ``doc_id`` at each ``position`` of a range, from its shards alone."""
         overlaps = (F.col("shard_start") < stop) & (F.expr("shard_start + size") > start)
         touched, ends = self.manifest().where(overlaps), F.struct("shard", "shard_start")
         first, last = (end or (-1, 0) for end in touched.agg(F.min(ends), F.max(ends)).first())

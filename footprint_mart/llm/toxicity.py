@@ -76,7 +76,8 @@ class _TermCounter:
         found = pa.table({"text": texts_of_words, "word": words.take(places)})
         distinct = found.group_by(["text", "word"], use_threads=False).aggregate([])
         owners, terms = self._listed(distinct["word"].combine_chunks())
-        cells, counts = np.unique(distinct["text"].to_numpy()[owners] << 32 | terms, return_counts=True)
+        cells = distinct["text"].to_numpy()[owners] << 32 | terms
+        cells, counts = np.unique(cells, return_counts=True)
         return cells >> 32, cells & (2**32 - 1), counts
 
     def _listed(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +119,9 @@ def _candidate_terms(examples: DataFrame, most: int) -> pa.Table:
         return [terms, words["hits"].take(owners), words["uses"].take(owners)]
 
     words = examples.selectExpr("toxic", "explode(array_distinct(split(text, ' '))) AS word")
-    tallies = words.groupBy("word").agg(F.expr("count_if(toxic) AS hits"), F.expr("count(*) AS uses"))
+    tallies = words.groupBy("word").agg(
+        F.count_if("toxic").alias("hits"), F.count("*").alias("uses")
+    )
     terms = map_batches(tallies, spread, "term string, hits long, uses long").groupBy("term")
     totals = terms.agg(F.sum("hits").alias("hits"), F.sum("uses").alias("uses"))
     leaning = totals.where(f"hits >= {_LEAST_SUPPORT} AND hits >= {_LEAST_SHARE} * uses")
@@ -148,7 +151,8 @@ def _least_rates(toxic: DataFrame, candidates: pa.Table) -> np.ndarray:
     found = dict(counted.collect())
     hits, uses = candidates["hits"].to_numpy(), candidates["uses"].to_numpy()
     contexts = np.minimum([found.get(term, 0) for term in candidates["term"].to_pylist()], hits)
-    is_proven = (contexts >= np.maximum(_PROVEN_CONTEXTS, hits / 2)) & (hits >= _PROVEN_SHARE * uses)
+    is_varied = contexts >= np.maximum(_PROVEN_CONTEXTS, hits / 2)
+    is_proven = is_varied & (hits >= _PROVEN_SHARE * uses)
     return -np.log1p(-contexts * is_proven / (uses + _PROVEN_PRIOR))
 
 
@@ -182,7 +186,12 @@ class ToxicityModel:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, labels: DataFrame, *, max_examples: int = 50_000, max_terms: int = 4_096
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        *,
+        max_examples: int = 50_000,
+        max_terms: int = 4_096,
     ) -> ToxicityModel:
         """Count characters in all ``docs``, and learn from ``labels`` of ``doc_id`` and ``toxic``.
 

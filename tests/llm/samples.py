@@ -53,7 +53,7 @@ ODD_DOCUMENTS = [
     (9, "twice the same row"),
     (10, "one id"),
     (10, "with two texts"),
-    (11, "Ünïcödé ΟΔΟΣ 日本語のテキスト 🙂🙂 é ́x İi no break\x1c\x00\x85 end"),
+    (11, "Ünïcödé ΟΔΟΣ 日本語のテキスト 🙂🙂 e\u0301 \u0301x İi\u00a0no\u2003break\x1c\x00\x85 end"),
     (12, "before<|endoftext|>after <|startoftext|>"),
     (13, "x" * 3_000 + " " * 1_500 + "!?" * 900),
     (2**62, prose(1, 30_000)),
@@ -91,4 +91,4 @@ def library_ids(text: str | None, path: str = WORD_TOKENIZER) -> list[int]:
 @cache
 def tiktoken_of(path: str) -> tiktoken.Encoding:
     ranks = parse_ranks(Path(path).read_bytes())
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

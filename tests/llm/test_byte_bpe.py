@@ -40,7 +40,7 @@ def assert_encodes_alike(encoder: ByteEncoder, texts: list[str]) -> None:
     assert [*map(unpacked, found)] == [*map(expected_ids, texts)]
 
 
-@given(st.lists(st.text() | st.text(" \n\t\x1c 'estl1.é日"), min_size=1))
+@given(st.lists(st.text() | st.text(" \n\t\x1c\u00a0'estl1.é日"), min_size=1))
 def test_any_text_gets_the_ids_of_tiktoken(encoder, texts):
     assert_encodes_alike(encoder, texts)
 

@@ -15,8 +15,8 @@ from tests.llm.samples import ODD_DOCUMENTS, documents, prose
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 COPIES = [
-    (20, "a b"), (21, "a\tb\n"), (22, " a\vb"), (23, "a b"), (24, "A b"), (None, " ab "),
-    (25, "é"), (26, "é"),
+    (20, "a b"), (21, "a\tb\n"), (22, " a\vb"), (23, "a\u00a0b"), (24, "A b"), (None, " ab "),
+    (25, "é"), (26, "e\u0301"),
 ]
 
 

@@ -36,10 +36,9 @@ def assert_packs(pieces: list[tuple], rows: list[tuple], window: int) -> list[in
     return list(filled.values())
 
 
-@given(st.sampled_from([1, 7, 8, 100]).flatmap(lambda w: st.tuples(st.just(w), st.lists(st.integers(1, w)))))
-def test_each_piece_goes_to_the_tightest_window_that_holds_it(case):
-    window, lengths = case
-    room = []
+@given(st.sampled_from([1, 7, 8, 100]), st.data())
+def test_each_piece_goes_to_the_tightest_window_that_holds_it(window, data):
+    lengths, room = data.draw(st.lists(st.integers(1, window))), []
     for length, (number, offset) in zip(lengths, best_fit(lengths, window), strict=True):
         if not (fitting := [left for left in room if left >= length]):
             room.append(window)
@@ -76,4 +75,5 @@ def test_the_longest_go_first_and_only_uneven_lengths_are_padded(spark):
 
 
 def test_no_documents_give_no_sequences(spark):
-    assert rows_of(list_pieces(pack_documents(documents(spark, []), WORD_TOKENIZER, end_id=1))) == []
+    sequences = pack_documents(documents(spark, []), WORD_TOKENIZER, end_id=1)
+    assert rows_of(list_pieces(sequences)) == []

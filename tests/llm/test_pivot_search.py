@@ -47,7 +47,8 @@ def test_a_crowded_cell_is_searched_in_lanes(spark, monkeypatch):
     rows = [(number, [5, 5] if number % 3 else [number % 17, 3]) for number in range(25_000)]
     index = PivotIndex.build(frame(spark, VECTORS, rows))
     assert index.cells[:, 2].max() > 1
-    assert rows_of(index.search(frame(spark, VECTORS, rows[:4]), 5)) == brute_force(rows, rows[:4], 5)
+    found = index.search(frame(spark, VECTORS, rows[:4]), 5)
+    assert rows_of(found) == brute_force(rows, rows[:4], 5)
 
 
 def test_a_query_stops_at_the_first_annulus_beyond_its_radius(monkeypatch):

@@ -60,7 +60,8 @@ def test_the_shuffle_depends_on_the_seed_and_not_on_the_partitioning(spark):
     first = shuffled(ODD_DOCUMENTS, 1, seed=1)
     assert first == shuffled(ODD_DOCUMENTS[::-1], 5, seed=1) != shuffled(ODD_DOCUMENTS, 1, seed=2)
     assert [row[:2] for row in first] == dealt(len(ODD_DOCUMENTS), 4)
-    assert Counter(row[2:] for row in first) == Counter((*d, "extra", "extra") for d in ODD_DOCUMENTS)
+    whole_rows = [(*row, "extra", "extra") for row in ODD_DOCUMENTS]
+    assert Counter(row[2:] for row in first) == Counter(whole_rows)
 
 
 def test_the_row_in_a_slot_can_be_computed_and_files_are_in_slot_order(spark, tmp_path):

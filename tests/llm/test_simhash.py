@@ -64,12 +64,13 @@ def crowded_fingerprints() -> list[int]:
     for _ in range(40):
         found.append(chance.getrandbits(64))
         for _ in range(15):
-            found.append(found[-1] ^ sum(1 << b for b in chance.sample(range(64), chance.randint(1, 5))))
+            flips = chance.sample(range(64), chance.randint(1, 5))
+            found.append(found[-1] ^ sum(1 << bit for bit in flips))
     found += [found[0] ^ chance.getrandbits(24) << 20 for _ in range(1_200)]
     return sorted({mark - 2**63 for mark in found})
 
 
-@given(st.text() | st.text("aAbÉ \n\v \x1c"))
+@given(st.text() | st.text("aAbÉ \n\v\u00a0\x1c"))
 def test_a_fingerprint_is_the_majority_of_its_shingles_hashes(text):
     assert fingerprint_of(text.encode()) == plain_fingerprint(text)
 
@@ -89,7 +90,8 @@ def test_thresholds_are_the_cheapest_that_the_pigeonhole_principle_allows():
 
 def test_correlated_bits_share_a_partition():
     chance = np.random.default_rng(0)
-    bits = (np.tile(chance.random((900, 4)) < 0.5, 16) ^ (chance.random((900, 64)) < 0.2)).astype(int)
+    causes, noise = chance.integers(2, size=(900, 4)), chance.random((900, 64)) < 0.2
+    bits = np.tile(causes, 16) ^ noise
     partitions = group_bits(bits.T @ bits, len(bits), 4)
     assert sorted(map(sorted, partitions)) == [[*range(first, 64, 4)] for first in range(4)]
 

@@ -54,7 +54,8 @@ def test_odd_rows_are_all_written_with_null_ids_last(spark, tmp_path):
 
 def test_access_counts_and_occurrences_span_the_shards(spark, tmp_path):
     rows = [(doc_id, prose(doc_id)) for doc_id in range(30)]
-    write_token_shards(documents(spark, rows), str(tmp_path), WORD_TOKENIZER, end_id=1, shard_tokens=200)
+    docs = documents(spark, rows)
+    write_token_shards(docs, str(tmp_path), WORD_TOKENIZER, end_id=1, shard_tokens=200)
     shards = TokenShards(spark, str(tmp_path))
     pairs = [(token, doc_id) for doc_id, text in rows for token in [*library_ids(text), 1]]
     stream = [(position, *pair) for position, pair in enumerate(pairs)]

@@ -16,7 +16,7 @@ from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.samples import BYTE_TOKENIZER, WORD_TOKENIZER, library_ids
 
-_TRICKY = [*" \t\n\r\v\f\x1c\x85 ́'sΣİa1.", "'ll", "<|endoftext|>"]
+_TRICKY = [*" \t\n\r\v\f\x1c\x85\u00a0\u0301'sΣİa1.", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(_TRICKY)).map("".join), min_size=1)
 
 
@@ -51,7 +51,7 @@ def test_a_cache_computes_each_word_once():
 def test_bytes_that_are_no_utf8_become_replacement_characters(spark):
     # The text is deliberately corrupted for this test.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.expr("string(x'61FF62') AS text"))
-    assert rows_of(texts_of(docs)) == [(0, "a�b")]
+    assert rows_of(texts_of(docs)) == [(0, "a\ufffdb")]
 
 
 def test_one_row_is_kept_of_those_with_the_same_id_and_text(spark):

@@ -11,13 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from footprint_mart.llm.character_model import (
-    SYMBOLS,
-    CharacterModel,
-    code_points,
-    from_code_points,
-    grams_of,
-)
+from footprint_mart.llm.character_model import SYMBOLS, code_points, from_code_points, grams_of
 from footprint_mart.llm.corpus import read_table
 from footprint_mart.llm.deobfuscation import Deobfuscator, lattice, viterbi
 from footprint_mart.llm.queries import toxicity_scores
@@ -32,10 +26,23 @@ from tests.comparing import rows_of
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose, stored
 
 DISGUISES = {
-    "1d10t": "idiot", "$tup1d": "stupid", "M0R0N!!!": "moron", "l0$3r": "loser", "tr@sh,": "trash",
-    "i d i o t": "idiot", "s.t.u.p.i.d": "stupid", "c-l-0-w-n": "clown", "p a t h 3 t 1 c": "pathetic",
-    "stuuuuupid": "stupid", "looooserrrr": "loser", "wooorthless": "worthless", "sc*m": "scum",
-    "ｉｄｉｏｔ": "idiot", "ïdïot": "idiot", "mo​ron": "moron", "trаsh": "trash",
+    "1d10t": "idiot",
+    "$tup1d": "stupid",
+    "M0R0N!!!": "moron",
+    "l0$3r": "loser",
+    "tr@sh,": "trash",
+    "i d i o t": "idiot",
+    "s.t.u.p.i.d": "stupid",
+    "c-l-0-w-n": "clown",
+    "p a t h 3 t 1 c": "pathetic",
+    "stuuuuupid": "stupid",
+    "looooserrrr": "loser",
+    "wooorthless": "worthless",
+    "sc*m": "scum",
+    "ｉｄｉｏｔ": "idiot",
+    "ïdïot": "idiot",
+    "mo\N{ZERO WIDTH SPACE}ron": "moron",
+    "tr\N{CYRILLIC SMALL LETTER A}sh": "trash",
 }
 LABELS = "doc_id long, toxic int"
 
@@ -130,7 +137,8 @@ def test_held_out_labels_do_not_reach_the_model(spark):
     docs = documents(spark, [(n, prose(n) + " blockhead" * (n % 4 == 0)) for n in range(120)])
 
     def train(label_of) -> ToxicityModel:
-        return train_on_open_folds(docs, frame(spark, LABELS, [(n, label_of(n)) for n in range(120)]))
+        labels = [(n, label_of(n)) for n in range(120)]
+        return train_on_open_folds(docs, frame(spark, LABELS, labels))
 
     true = train(lambda n: int(n % 4 == 0))
     flipped = train(lambda n: int((n % 4 == 0) != is_held_out(n)))
