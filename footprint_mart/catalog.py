@@ -44,7 +44,7 @@ def _with_includes(sql: str) -> str:
 
 
 def complete_sql(statement: str) -> str:
-    """A statement with its includes, after the steps that ``operators/sql/shared_steps.sql`` names."""
+    """A statement with its includes, after the steps of ``operators/sql/shared_steps.sql``."""
     return _with_includes(f"-- include operators/shared_steps\nSELECT * FROM (\n{statement})")
 
 

@@ -358,8 +358,8 @@ def _restate_regions(spark: SparkSession, args: Args) -> None:
 def _unused(spark: SparkSession, args: Args) -> None:
     """List the folders of stopped and superseded runs, landings and exports."""
     for root in (args.folder, f"{args.folder}/warehouse", f"{args.folder}/lake"):
-        tables, lake = TableStore(spark, root).snapshot(), Lake(spark, root)
-        for folder in tables.unused_folders() + lake.unused_folders() + files.superseded(spark, root):
+        unused = TableStore(spark, root).snapshot().unused_folders()
+        for folder in unused + Lake(spark, root).unused_folders() + files.superseded(spark, root):
             print(folder)
 
 

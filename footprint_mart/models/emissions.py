@@ -127,11 +127,11 @@ def _recency(half_life: int) -> Column:
 def _weekday_effects(history: DataFrame) -> list[float]:
     """How far each weekday, from Monday on, lies above a warehouse's level that month, in logs."""
     month = Window.partitionBy("location_id", F.expr(f"age DIV {HORIZON_DAYS}"))
-    weighted = history.where("log_kg IS NOT NULL").withColumns(
-        {"above": F.col("log_kg") - F.avg("log_kg").over(month), "weight": _recency(PATTERN_HALF_LIFE)}
-    )
-    means = weighted.groupBy("weekday").agg(F.expr("round(sum(above * weight) / sum(double(weight)), 6)"))
-    effects = dict(means.collect())
+    above = F.col("log_kg") - F.avg("log_kg").over(month)
+    days = history.where("log_kg IS NOT NULL").withColumn("above", above)
+    weight = _recency(PATTERN_HALF_LIFE).cast("double")
+    mean = F.round(F.sum(F.col("above") * weight) / F.sum(weight), 6)
+    effects = dict(days.groupBy("weekday").agg(mean).collect())
     return [effects.get(day, 0.0) for day in range(7)]
 
 
@@ -170,7 +170,9 @@ def _forecast_after(daily: DataFrame, cutoff: date) -> DataFrame:
     days = sites.where("baseline_kg IS NOT NULL").withColumn("full_date", F.explode(horizon))
     # Days on which nothing at all was loaded say nothing about any one warehouse.
     quiet_days = F.col("quiet_days") - history.agg(last_active).scalar()
-    opens_that_day = F.expr(f"2 * open_days[weekday(full_date)] + {_FULL_WEIGHT} >= array_max(open_days)")
+    opens_that_day = F.expr(
+        f"2 * open_days[weekday(full_date)] + {_FULL_WEIGHT} >= array_max(open_days)"
+    )
     is_open = (quiet_days < CLOSED_AFTER_DAYS) & opens_that_day
     forecast = F.when(is_open, F.exp(F.col("level") + effect)).otherwise(0.0)
     return days.select("location_id", "full_date", "baseline_kg", forecast.alias("forecast_kg"))

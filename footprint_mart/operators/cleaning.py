@@ -53,7 +53,8 @@ def side_by_side(feeds: Feeds) -> DataFrame:
     return stack(
         finite_measures(rows, feed)
         .withColumnsRenamed(feed.shared_names)
-        .selectExpr("*", f"'{feed.name}' AS feed", "string(NULL) AS reason", "string(NULL) AS record")
+        .withColumn("feed", F.lit(feed.name))
+        .selectExpr("*", "string(NULL) AS reason", "string(NULL) AS record")
         for rows, feed in feeds.described()
     )
 

@@ -99,8 +99,8 @@ def join_in_tiles(
     # Copies compress so well that their file size could mislead Spark into a broadcast.
     right = right.drop(*keys, "_matches").withColumn("_found", F.lit(True)).hint("merge")
     paired = left.join(right, _TILE, "left").where("_found OR _matches = 0")
-    is_cool = partial(join_on, other=hot.select(*keys), keys=keys, how="left_anti", match_nulls=True)
-    cool = join(is_cool(rows), is_cool(other), keys)
+    sides = (join_on(side, hot, keys, "left_anti", match_nulls=True) for side in (rows, other))
+    cool = join(*sides, keys)
     return cool.union(paired.select(*cool.columns))
 
 

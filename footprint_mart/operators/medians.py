@@ -27,7 +27,7 @@ _CELLS_PER_RANGE = 16_384
 
 
 def magnitude_cell(value: str) -> str:
-    """SQL for a cell number that rises with the value and needs no knowledge of the data's range."""
+    """SQL for a cell number that rises with the value, whatever the range of the data."""
     doublings = f"log2(abs({value})) - ({_SMALLEST_EXPONENT})"
     return f"if({value} = 0, 0, signum({value}) * ceil(({doublings}) * {_CELLS_PER_DOUBLING}))"
 

@@ -30,7 +30,7 @@ class FactMode(Enum):
 
 
 class _KeyCheck:
-    """Checks, from figures taken during a write, that new keys follow ``after_key`` without gaps."""
+    """Checks, by figures taken during a write, that keys follow ``after_key`` without gaps."""
 
     def __init__(self, after_key: int):
         self._after_key, self._seen = after_key, Observation()

@@ -236,8 +236,8 @@ def write_load(
         if profile.strict:
             return 0
         labelled = stack([batch.rejected, refused]).withColumn("run_id", F.lit(run.run_id))
-        of_joins = f"count_if(origin = '{JOINED}')"
-        return write_measured(labelled.hint("rebalance"), of_joins, partial(run.append, QUARANTINE))[1]
+        of_joins, append = f"count_if(origin = '{JOINED}')", partial(run.append, QUARANTINE)
+        return write_measured(labelled.hint("rebalance"), of_joins, append)[1]
 
     def check_keys() -> None:
         used = firsts.selectExpr("warehouse_id AS location_id", "product_id")

@@ -22,7 +22,7 @@ from footprint_mart.schemas import (
     MEASURES,
     SALES,
 )
-from footprint_mart.sources.store import Periods, Run, Snapshot, TableStore
+from footprint_mart.sources.store import Periods, Snapshot, TableStore
 from footprint_mart.sources.tables import facts_with_month
 
 

@@ -54,8 +54,8 @@ def similar_names(names: DataFrame, known: DataFrame) -> DataFrame:
     (name,), (known_name,) = names.columns, known.columns
     probes = _edit_keys(names, name, _RAW_IS_LONGER, _LISTED_IS_LONGER)
     offers = _edit_keys(known.distinct(), known_name, _LISTED_IS_LONGER, _RAW_IS_LONGER)
-    pairs = probes.join(offers, _KEY).select(name, known_name, (F.col("kind") != _EQUAL).alias("edited"))
-    pairs = materialize(pairs)
+    edited = (F.col("kind") != _EQUAL).alias("edited")
+    pairs = materialize(probes.join(offers, _KEY).select(name, known_name, edited))
     nearest = pairs.groupBy(name).agg(F.min("edited").alias("edited"))
     return join_summary(pairs, nearest, [name, "edited"], "left_semi").drop("edited")
 

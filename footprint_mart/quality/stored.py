@@ -13,7 +13,7 @@ from footprint_mart.operators.constraints import orphan_keys
 from footprint_mart.operators.facts import as_facts, storable, with_full_date
 from footprint_mart.operators.star import Star
 from footprint_mart.runtime import stack
-from footprint_mart.schemas import DIMENSIONS, FACT_DAILY, FAILED, MEASURES, SALES, SUCCESS
+from footprint_mart.schemas import DIMENSIONS, FACT_DAILY, FAILED, MEASURES, SALES, SUCCESS, Feeds
 from footprint_mart.sources.store import materialize_with_periods
 
 _DIFFERENCES = {

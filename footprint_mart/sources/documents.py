@@ -124,11 +124,12 @@ def parse_documents(documents: DataFrame, literal_text: bool = False) -> DataFra
     rows = _with_document(documents, "struct<" + ",".join(f"{n}:string" for n in names) + ">")
     rows = with_computed_once(rows, {f"given_{c.name}": _given(c, literal_text) for c in ANY_FEED})
     typed = {c.name: _typed_value(f"given_{c.name}", c.dataType) for c in ANY_FEED}
+    refused = " OR ".join(f"{name} IS NULL AND given_{name} IS NOT NULL" for name in typed)
     reason = first_label(
         {
             "unknown_feed": F.expr(f"({is_one_of('feed', [f.name for f in FEEDS])}) IS NOT TRUE"),
             "bad_json": F.isnull("document"),
-            "bad_value": F.expr(" OR ".join(f"{n} IS NULL AND given_{n} IS NOT NULL" for n in typed)),
+            "bad_value": F.expr(refused),
         }
     )
     others = [name for name in documents.columns if name != "body"]

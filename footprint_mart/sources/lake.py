@@ -25,6 +25,8 @@ from footprint_mart.sources.listings import Listings
 QUARANTINE = "quarantine"
 COLLECTIONS = (*(feed.name for feed in FEEDS), QUARANTINE)
 
+_LANDED = re.compile(r".+_[0-9a-f]{32}")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -34,6 +36,10 @@ class Lake:
     root: str
     names: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if len({*map(self._name, COLLECTIONS)}) < len(COLLECTIONS):
+            raise ValueError("every collection needs a name of its own")
+
     def current(self) -> dict[str, str]:
         """The name under which each collection is stored now."""
         listings = Listings(self.spark, self.root)
@@ -45,7 +51,8 @@ class Lake:
         listings = Listings(self.spark, self.root)
         number, token = listings.latest(), uuid.uuid4().hex
         new = {self._name(each): f"{self._name(each)}_{token}" for each in collections}
-        counts = together(*map(partial(partial, self._write), new.values(), collections.values()))
+        writes = (partial(self._write, *pair) for pair in zip(new.values(), collections.values()))
+        counts = together(*writes)
         listings.create(number + 1, listings.read(number) | new)
         return dict(zip(collections, counts))
 
@@ -66,7 +73,7 @@ class Lake:
         """Folders of failed and superseded landings, for a retention job to clear."""
         listings = Listings(self.spark, self.root)
         used = listings.read(listings.latest()).values()
-        landed = filter(re.compile(r".+_[0-9a-f]{32}").fullmatch, files.list_names(self.spark, self.root))
+        landed = filter(_LANDED.fullmatch, files.list_names(self.spark, self.root))
         return [f"{self.root}/{name}" for name in landed if name not in used]
 
     def _name(self, collection: str) -> str:

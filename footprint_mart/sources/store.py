@@ -14,7 +14,7 @@ import hashlib
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -187,7 +187,9 @@ class Run(Snapshot):
         listed = (self._listings.read(number) for number in tried if number <= self.version)
         return any(listing["run_id"] == self.run_id for listing in listed)
 
-    def create(self, table: str, schema: StructType, partitioning: StructType | None = None) -> None:
+    def create(
+        self, table: str, schema: StructType, partitioning: StructType | None = None
+    ) -> None:
         """Add an empty table, unless there is one of that name."""
         self.schemas.setdefault(table, schema.toNullable())
         self._folders.setdefault(table, [])
@@ -217,7 +219,8 @@ class Run(Snapshot):
         in the very stage that writes them, where Spark counts a repeated task only once.
         """
         self.create(table, rows.schema, StructType([rows.schema[name] for name in partition_by]))
-        casts = (f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in self._stored_schema(table))
+        stored = self._stored_schema(table)
+        casts = (f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in stored)
         rows, folder = rows.selectExpr(*casts), f"{table}/{uuid.uuid4().hex}"
         if partitions := self.partition_columns(table):
             # Rebalancing merges small partitions into one task and cuts a large one into many.
@@ -241,7 +244,7 @@ class Run(Snapshot):
         dropped, kept = set(periods.values), []
         for folder in self._folders[table]:
             leaves = self._leaves(table, folder)
-            staying = [leaf for leaf in leaves if _partition_of(leaf)[periods.column] not in dropped]
+            staying = [f for f in leaves if _partition_of(f)[periods.column] not in dropped]
             kept += [folder] if leaves and staying == leaves else staying
         self._folders[table] = kept
 

@@ -37,7 +37,8 @@ def deduplicate_sales(sales: DataFrame, store: TableStore) -> None:
     section = F.coalesce(week.cast("string"), F.concat(F.lit("undated-"), bucket)).alias("section")
 
     def append_new(run: Run, batch: DataFrame) -> None:
-        records, sections = materialize_with_periods(batch.distinct().select("*", section), "section")
+        distinct = batch.distinct().select("*", section)
+        records, sections = materialize_with_periods(distinct, "section")
         if DISTINCT_SALES in run:
             seen = run.read(DISTINCT_SALES, sections)
             records = join_on(records, seen, SALES.columns, "left_anti", match_nulls=True)

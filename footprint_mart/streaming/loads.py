@@ -76,7 +76,7 @@ class IncrementalLoad:
         return [result for result in results if result]
 
     def add(self, feeds: Feeds, run_id: str) -> LoadResult | None:
-        """Load typed tables as one batch, such as an archive of reports before the stream starts."""
+        """Load typed tables as one batch, such as archived reports before the stream starts."""
         return self._load(lambda run: self._transform(run, side_by_side(feeds)), run_id)
 
     def _load(self, prepare: Callable[[Run], Transformed], run_id: str) -> LoadResult | None:

@@ -59,7 +59,8 @@ class WasteMatcher:
         sales = dated(sales, SALES).withColumn("sale_received_at", F.col("received_at"))
         waste = dated(waste, WASTE).withColumn("waste_received_at", F.col("received_at"))
         named = stack([sales, non_negative_rows(waste, "waste_kg")]).dropna(subset=[*PRODUCT_DAY])
-        arrivals = named.selectExpr(*PRODUCT_DAY, *_SALE, *_REPORT, "date(received_at) AS arrival_day")
+        day = F.to_date("received_at").alias("arrival_day")
+        arrivals = named.select(*PRODUCT_DAY, *_SALE, *_REPORT, day)
         drain_into(arrivals, self.store, MATCHES, self._update)
 
     def close(self) -> None:
@@ -71,7 +72,8 @@ class WasteMatcher:
         run.publish()
 
     def _in_time(self) -> Column:
-        return F.expr(f"abs(waste_received_at - sale_received_at) <= INTERVAL {self.within_days} DAYS")
+        window = f"INTERVAL {self.within_days} DAYS"
+        return F.expr(f"abs(waste_received_at - sale_received_at) <= {window}")
 
     def _pairs(self, sales: DataFrame, reports: DataFrame) -> DataFrame:
         joined = join_repeating(sales, reports.select(*PRODUCT_DAY, *_REPORT), PRODUCT_DAY)
@@ -92,8 +94,8 @@ class WasteMatcher:
 
     def _update(self, run: Run, batch: DataFrame) -> None:
         def keep(table: str, columns: tuple[str, ...]) -> DataFrame:
-            own = saved.where(F.isnotnull(columns[-1])).select(*PRODUCT_DAY, *columns, "arrival_day")
-            return run.append(table, own, "arrival_day")
+            own = saved.where(F.isnotnull(columns[-1]))
+            return run.append(table, own[[*PRODUCT_DAY, *columns, "arrival_day"]], "arrival_day")
 
         saved = materialize(batch)
         old_sales = [run.read(RECENT_SALES)] if RECENT_SALES in run else []

@@ -1,8 +1,8 @@
 """Exact CO2 medians per category that a batch updates without rereading the history.
 
-Two tables only grow, each by what a batch brings. ``co2_cells`` counts values in narrow cells, which
-tells in which cell a median lies. ``co2_tally`` holds the values, partitioned by bands of cells, and
-only the bands with a median in them are opened.
+Two tables only grow, each by what a batch brings. ``co2_cells`` counts values in narrow cells,
+which tells in which cell a median lies. ``co2_tally`` holds the values, partitioned by bands of
+cells, and only the bands with a median in them are opened.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ def update_medians(run: Run, arrived: DataFrame) -> DataFrame:
     values = arrived.dropna(subset=["category", "co2_kg"]).groupBy("category", "co2_kg")
     counted = values.agg(F.count("*").alias("copies"))
     placed = counted.withColumn("cell", F.expr(f"int({magnitude_cell('co2_kg')})"))
-    tally, size = write_measured(placed.selectExpr("*", f"cell DIV {_CELLS_PER_BAND} AS band"), "count(*)")
+    banded = placed.selectExpr("*", f"cell DIV {_CELLS_PER_BAND} AS band")
+    tally, size = write_measured(banded, "count(*)")
     if not size:
         return before.select("category").limit(0)
     together(

@@ -67,7 +67,8 @@ def test_three_plain_files_are_loaded_and_accounted_for(cli, tmp_path):
     write_files(tmp_path / "plain", texts)
     cli("create --warehouse @wh")
     report = cli("load --input @plain --waste bins.txt --warehouse @wh --sites @sites.csv")
-    assert "Extracted 8 sales, 4 energy, 8 waste.\nMerged 8 rows; quarantined 2.\nLoaded 7" in report
+    assert "Extracted 8 sales, 4 energy, 8 waste.\nMerged 8 rows; quarantined 2." in report
+    assert "Loaded 7 facts" in report
 
 
 def test_land_and_refresh_through_a_connector_with_own_collection_names(spark, cli):
@@ -77,7 +78,7 @@ def test_land_and_refresh_through_a_connector_with_own_collection_names(spark, c
         lake += f" --option url={database.url}"
         cli(f"land --input @in {lake}")
         assert "Loaded 4 facts" in cli(f"refresh {lake} --warehouse @wh --sites @sites.csv")
-        tables = rows_of(database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'"))
+        tables = rows_of(database.query("SELECT tablename FROM sys.systables WHERE tabletype='T'"))
     assert [name.split("_")[0] for (name,) in tables] == ["BINS", "METER", "QUARANTINE", "TILL"]
 
 

@@ -263,7 +263,10 @@ def test_a_stray_quote_costs_only_its_own_line(warehouse, sites, tmp_path):
 
 
 def test_facts_with_repeated_keys_are_not_published(warehouse, sites, tmp_path, monkeypatch):
-    monkeypatch.setattr(load, "number_saved_rows", lambda rows, *_: rows.selectExpr("*", "1L fact_id"))
+    def number_all_alike(rows, *_):
+        return rows.selectExpr("*", "1L AS fact_id")
+
+    monkeypatch.setattr(load, "number_saved_rows", number_all_alike)
     with pytest.raises(ConstraintError, match="are not 1 to 7"):
         load_csv(warehouse, deliver(tmp_path), sites)
     assert keys_of(warehouse) == []

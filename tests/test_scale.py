@@ -60,10 +60,8 @@ def test_a_hub_is_split_when_it_meets_its_reading(spark, hub_heavy, final_plan):
 def test_a_join_in_tiles_loses_and_invents_nothing(spark, monkeypatch, match_nulls):
     repeats = {"both": (40, 50), "left": (300, 0), "right": (0, 300), "wide": (2, 400)}
     repeats |= {"tall": (300, 1), "few": (2, 2), "alone": (1, 0), None: (30, 30)}
-    left, right = (
-        frame(spark, f"key string, n{side} int", [(k, n) for k in repeats for n in range(repeats[k][side])])
-        for side in (0, 1)
-    )
+    sides = [[(key, n) for key in repeats for n in range(repeats[key][side])] for side in (0, 1)]
+    left, right = (frame(spark, f"key string, n{n} int", rows) for n, rows in enumerate(sides))
     expected = rows_of(joins.join_on(left, right, ["key"], match_nulls=match_nulls))
     monkeypatch.setattr(joins, "TILE_ROWS", 100)
     assert rows_of(joins.join_repeating(left, right, ["key"], match_nulls=match_nulls)) == expected

@@ -86,7 +86,7 @@ def test_increments_and_replays_equal_one_load(warehouse, sites, tmp_path, despi
     assert rows_of(warehouse.read("quarantine"), "reason") == [("undated",)]
 
 
-def test_each_report_is_counted_or_quarantined_once_and_never_parsed_again(warehouse, sites, tmp_path):
+def test_each_report_is_parsed_counted_and_quarantined_once(warehouse, sites, tmp_path):
     job, folder = loads.IncrementalLoad(warehouse, sites), deliver(tmp_path)
     job.run(folder)
     # Made up: two unreadable reports, a negative one without a sale, and a sale sent again.
@@ -123,7 +123,7 @@ def test_a_batch_that_moves_no_median_writes_no_more_after_a_long_history(spark,
     def cost_after(weeks: int) -> int:
         def restate(days: list[datetime]) -> int:
             sales = [(f"{day:%Y-%m-%d}", 1, "N", 1, "K", 1, 1.0) for day in days]
-            reported = [(day, kg) for day in days for kg in (None, 99.0, 99.0 - day.day, 99.0 + day.day)]
+            reported = [(d, kg) for d in days for kg in (None, 99.0, 99.0 - d.day, 99.0 + d.day)]
             waste = [(f"{day:%Y%m%d}", "N", "K", "Kitchen", 1.0, kg) for day, kg in reported]
             rows = {SALES: sales, ENERGY: [], WASTE: waste}
             streams = [arrive(f"{f.name}{weeks}", frame(spark, f.schema, rows[f])) for f in rows]

@@ -28,7 +28,7 @@ def january(day: int) -> date:
     return date(2024, 1, day)
 
 
-def fact(day: date, location=1, product=1, units=None, revenue=None, co2=None, kwh=None, waste=None):
+def fact(day, location=1, product=1, units=None, revenue=None, co2=None, kwh=None, waste=None):
     amounts = (None if value is None else Decimal(value) for value in (revenue, co2, kwh, waste))
     return (day, location, product, units, *amounts)
 
@@ -244,7 +244,8 @@ def test_lost_reports_find_their_sales_through_misspellings_and_renames(answer):
     names = ["Old Pier", " NORTH", "Worth", "North", "Nowhere", None]
     reports = [report(2, product="Ketle"), report(2, product="Lamp"), report(4, warehouse="north")]
     readings = [reading(2, warehouse=name) for name in names]
-    rows = answer("unmatched_report_recovery", sales_feed=sales, energy_feed=readings, waste_feed=reports)
+    feeds = {"sales_feed": sales, "energy_feed": readings, "waste_feed": reports}
+    rows = answer("unmatched_report_recovery", **feeds)
     assert [row[2:4] + row[7:] for row in rows] == [
         (None, None, None, None, "no_sale"),
         (" NORTH", None, 1, None, "covered"),
