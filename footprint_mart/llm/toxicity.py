@@ -8,6 +8,7 @@ from labels, so it works in any language that has some; no word list is built in
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ from footprint_mart.llm.deobfuscation import Deobfuscator
 from footprint_mart.llm.word_cache import WordCache
 from footprint_mart.llm.worker_state import per_worker
 from footprint_mart.runtime import scratch_scope, write_measured
+from footprint_mart.sources import files
 
 THRESHOLD = 0.5
 FOLDS = 5
@@ -210,6 +212,17 @@ class ToxicityModel:
         base, rates = _fit_rates(counts, candidates["uses"].to_numpy(), count, least)
         return cls(characters, base, {t: r for t, r in zip(terms, rates.round(4).tolist()) if r})
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file, so that later deliveries are judged alike."""
+        counts = {name: values.tolist() for name, values in vars(self.characters).items()}
+        files.create_text(spark, path, json.dumps({**vars(self), "characters": counts}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        stored = json.loads(files.read_text(spark, path))
+        counts = {name: np.array(values, np.int64) for name, values in stored["characters"].items()}
+        return cls(CharacterModel(**counts), stored["base_rate"], stored["rates"])
+
     def score(self, spark: SparkSession) -> Column:
         """The chance, from 0 to 1, that the ``text`` column is toxic; it sees nothing else."""
         prepare_workers(spark)

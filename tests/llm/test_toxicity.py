@@ -123,6 +123,13 @@ def test_odd_rows_get_scores_and_are_kept(spark, model):
     assert rows_of(score_toxicity(documents(spark, []), model)) == []
 
 
+def test_a_saved_model_loads_unchanged(spark, model, gram_costs, tmp_path):
+    model.save(spark, str(tmp_path / "model.json"))
+    loaded = ToxicityModel.load(spark, str(tmp_path / "model.json"))
+    assert (loaded.base_rate, loaded.rates) == (model.base_rate, model.rates)
+    assert np.array_equal(loaded.characters.costs(), gram_costs)
+
+
 def test_held_out_documents_are_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
     labels = dict(stored(folder, "labels", "doc_id", "toxic"))
