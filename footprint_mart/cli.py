@@ -83,6 +83,7 @@ _OPTIONS = {
     "--stages": {"required": True, "help": "folder for the tables that the stages hand over"},
     "--run": {"required": True, "help": "name of the run, the same for all its stages"},
     "--run-id": {"help": "name of the run; one that is already published loads nothing"},
+    "--of-run": {"help": "take only what this run quarantined; by default that of all runs"},
     "--copy-from": {"help": "folder of stored tables whose rows to move in"},
     "--save": {"help": "write the whole result to this new Parquet folder"},
     "--mode": {"choices": [mode.value for mode in FactMode], "help": "fate of the stored facts"},
@@ -217,10 +218,11 @@ def _refresh(spark: SparkSession, args: Args) -> None:
     _load(job, lake, load.LAKE_REFRESH, spark, args)
 
 
-@_command("replay", "--data", "--warehouse", "--sites", "--run-id", "--dry-run")
+@_command("replay", "--data", "--warehouse", "--sites", "--of-run", "--run-id", "--dry-run")
 def _replay(spark: SparkSession, args: Args) -> None:
     """Repair quarantined sales from the archived feeds, and load them."""
-    _load(replay_quarantine, DataFolder(spark, args.data).feeds(), REPLAY, spark, args)
+    job = partial(replay_quarantine, of_run=args.of_run)
+    _load(job, DataFolder(spark, args.data).feeds(), REPLAY, spark, args)
 
 
 @_command("upsert", "--data", *_LOAD_OPTIONS)

@@ -64,9 +64,9 @@ def _hot_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[D
         .selectExpr(*keys, "_matches", "_across", "ceil(_tiles / _across) AS _down")
         .withColumn("_grid", F.monotonically_increasing_id())
     )
-    size = f"sum(octet_length(concat_ws('', {', '.join(keys)})) + 64)"
-    hot, (tiles, size) = write_measured(grids, f"struct(sum(_across * _down), nvl({size}, 0))")
-    return F.broadcast(hot) if size <= _BROADCAST_BYTES else hot, tiles
+    width = f"octet_length(concat_ws('', {', '.join(keys)})) + 64"
+    hot, (tiles, size) = write_measured(grids, f"struct(sum(_across * _down), sum({width}))")
+    return (F.broadcast(hot) if (size or 0) <= _BROADCAST_BYTES else hot), tiles or 0
 
 
 def join_in_tiles(

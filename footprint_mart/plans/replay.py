@@ -66,12 +66,15 @@ def replay_quarantine(
     feeds: Feeds,
     sites: DataFrame,
     profile: LoadProfile = REPLAY,
+    *,
+    of_run: str | None = None,
     **options: Any,
 ) -> LoadResult | None:
     """Take the repairable sales out of the quarantine and load them again, as one run.
 
     ``feeds`` are those that were loaded. Each sale is replayed once, however many joined rows it
     gave. What is rejected again returns to the quarantine, so a second replay adds nothing.
+    Where the same days were loaded more than once, ``of_run`` names the run whose sales to take.
     """
 
     def prepare(run: Run) -> Transformed:
@@ -84,6 +87,8 @@ def replay_quarantine(
         held = run.read(QUARANTINE).select("*", F.inline(F.array(record)))
         broken = [F.isnull(f"{member}_id") | _lacks_name(member) for member in _MEMBERS]
         is_candidate = (F.col("origin") == JOINED) & (broken[0] | broken[1])
+        if of_run:
+            is_candidate &= F.col("run_id") == of_run
         run.replace(QUARANTINE, held.where(~is_candidate))
 
         candidates = held.where(is_candidate).select("run_id", *sales.columns).distinct()

@@ -300,6 +300,7 @@ def test_a_replay_loads_each_repairable_sale_once(spark, warehouse, sites):
     load_tables(warehouse, feeds, sites, CSV_LOAD)
     earlier = rows_of(warehouse.read("fact_daily"))
 
+    assert replay_quarantine(warehouse, feeds, sites, of_run="another").facts_loaded == 0
     result = replay_quarantine(warehouse, feeds, sites)
     replayed = rows_of(facts_after_key(warehouse.snapshot(), result.after_key))
     assert replayed == [(key, JANUARY, 1, 1, 1, 5, 3, 2, 4) for key in range(6, 12)]
