@@ -12,7 +12,7 @@ to skip; scores are exact integers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +22,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footprint_mart.llm.batches import Columns, expand, flat_map_batches, map_batches, unnest
+from footprint_mart.llm.batches import (
+    Columns,
+    expand,
+    flat_map_batches,
+    map_batches,
+    map_partitions,
+    unnest,
+)
 from footprint_mart.operators.ordering import sort_evenly
 from footprint_mart.runtime import materialize, write_measured
 
@@ -31,6 +38,7 @@ _LARGEST_SQUARED_NORM = 2.0**62
 _K_MEANS_STEPS = 8
 _VALUES_PER_BAND = 2**19
 _VALUES_PER_BLOCK = 2**16
+_MATCHES_HELD = 2**19
 # A crowded cell is searched by one task for each this many of its bands.
 _BANDS_PER_LANE = 8
 # Covers the rounding of distances, relative to the lengths of the vectors.
@@ -147,6 +155,14 @@ def _search_band(pair: dict, k: int, squared_length: float, skip_own_id: bool) -
     return [query_ids[row], leaders.ids[row, place], leaders.scores[row, place]]
 
 
+def _best_of(found: Sequence[Columns], k: int) -> Columns:
+    """Each query's ``k`` best of the matches from several bands."""
+    query_ids, ids, scores = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids, ~scores, query_ids))
+    ahead = np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order])
+    return [column[order[ahead < k]] for column in (query_ids, ids, scores)]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     """The rows with an id and a whole vector, short enough that any score fits 64 bits."""
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>) AS vector")
@@ -278,15 +294,23 @@ class PivotIndex:
         bands = self.bands.withColumn("lane", F.pmod(F.xxhash64("ids"), lanes))
         # The work is far greater than the bytes suggest, so Spark must not merge these partitions.
         tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(tasks, int(self.cells[:, 2].sum()) + 1)
         bands, probes = (side.repartition(tasks, "pivot", "lane") for side in (bands, probes))
         pairs = probes.join(bands.hint("merge"), ["pivot", "lane"])
 
-        def scan(batch: pa.RecordBatch) -> Iterator[Columns]:
-            for pair in batch.to_pylist():
-                yield _search_band(pair, k, squared_length, skip_own_id)
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            """A task's bands meet the same queries, so it merges their matches before they go."""
+            held, size = [], 0
+            for pair in (pair for batch in batches for pair in batch.to_pylist()):
+                held.append(_search_band(pair, k, squared_length, skip_own_id))
+                if (size := size + len(held[-1][0]) + k) > _MATCHES_HELD:
+                    yield _best_of(held, k)
+                    held, size = [], 0
+            if held:
+                yield _best_of(held, k)
 
         in_reach = pairs.where("low <= array_max(outers) AND high >= array_min(inners)")
-        return flat_map_batches(in_reach, scan, _MATCHES)
+        return map_partitions(in_reach, scan, _MATCHES)
 
 
 def _bands(keyed: pa.RecordBatch, width: int, annulus_rows: int) -> Iterator[Columns]:
