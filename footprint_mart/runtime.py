@@ -140,3 +140,12 @@ def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFr
     """
     named = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(named)))
+
+
+def with_compiled_apart(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``with_computed_once``, for one step of a parser that has many.
+
+    Spark generates one method for consecutive steps, and the JVM only interprets a method of over
+    8,000 bytes, which is several times slower. A coalesce that merges nothing ends the method.
+    """
+    return with_computed_once(rows, columns).coalesce(2**31 - 1)

@@ -16,11 +16,11 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from footprint_mart.functions.text import csv_fields
 from footprint_mart.runtime import stack, together, write_measured
-from footprint_mart.schemas import ANY_FEED, CSV_LINES, ENERGY, FEEDS, TEXT, Feed, Feeds
+from footprint_mart.schemas import ANY_FEED, ENERGY, FEEDS, TEXT, Feed, Feeds
 from footprint_mart.sources import files
 from footprint_mart.sources.csv_lines import (
     AS_WRITTEN,
@@ -46,6 +46,7 @@ _READ_OPTIONS = {
     # A Unicode noncharacter. With it an unquoted empty field is null and "" stays empty text.
     "nullValue": "\ufdd0",
 }
+_PARSED = StructType([StructField("feed", TEXT), *ANY_FEED]).add("reason", TEXT).add("record", TEXT)
 _HEADERS_AT_ONCE = 16
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -130,16 +131,17 @@ def read_files(
     }
     headers = _headers(spark, sorted({uri for text in texts.values() for uri in text.inputFiles()}))
 
-    def records_of(feed: str) -> DataFrame:
-        if feed in delivery.multiline:
-            return whole_records(number_lines(texts[feed]), headers)
-        return texts[feed].selectExpr("_metadata.file_path AS file_name", "value AS line_text")
-
-    nothing = spark.range(0).select().to(CSV_LINES).drop("line_no").limit(0)
-    lines = stack([nothing, *(records_of(feed).withColumn("feed", F.lit(feed)) for feed in texts)])
-    return parse_records(lines, headers, delivery.spelling).selectExpr(
-        "feed", *ANY_FEED.names, "reason", "if(reason IS NULL, NULL, line_text) AS record"
-    )
+    def parsed(name: str) -> DataFrame:
+        lines = texts[name].selectExpr("_metadata.file_path AS file_name", "value AS line_text")
+        if name in delivery.multiline:
+            lines = whole_records(number_lines(texts[name]), headers)
+        own = [feed for feed in FEEDS if feed.name == name] or FEEDS
+        rows = parse_records(lines.withColumn("feed", F.lit(name)), headers, delivery.spelling, own)
+        return rows.withColumn("record", F.when(F.isnotnull("reason"), F.col("line_text")))
+
+    if not texts:
+        return spark.range(0).select().to(_PARSED)
+    return stack(together(*(partial(parsed, name) for name in texts))).select(*_PARSED.names)
 
 
 def read_delivery(spark: SparkSession, delivery: Delivery | str) -> DataFrame:

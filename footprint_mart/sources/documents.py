@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, StructField
 from footprint_mart.functions.numbers import parse_number
 from footprint_mart.functions.text import first_label, is_one_of
 from footprint_mart.operators.cleaning import usable
-from footprint_mart.runtime import with_computed_once
+from footprint_mart.runtime import with_compiled_apart, with_computed_once
 from footprint_mart.schemas import ANY_FEED, DOUBLE, FEEDS, TEXT
 
 _MARK, _NUMBER_MARK = "s", "#"
@@ -122,9 +122,11 @@ def parse_documents(documents: DataFrame, literal_text: bool = False) -> DataFra
     """
     names = [_SENTINEL, *(_MARK + name for feed in FEEDS for name in feed.columns)]
     rows = _with_document(documents, "struct<" + ",".join(f"{n}:string" for n in names) + ">")
-    rows = with_computed_once(rows, {f"given_{c.name}": _given(c, literal_text) for c in ANY_FEED})
-    typed = {c.name: _typed_value(f"given_{c.name}", c.dataType) for c in ANY_FEED}
-    refused = " OR ".join(f"{name} IS NULL AND given_{name} IS NOT NULL" for name in typed)
+    rows = with_compiled_apart(rows, {f"given_{c.name}": _given(c, literal_text) for c in ANY_FEED})
+    for kind in dict.fromkeys(column.dataType for column in ANY_FEED):
+        alike = [column.name for column in ANY_FEED if column.dataType == kind]
+        rows = with_compiled_apart(rows, {n: _typed_value(f"given_{n}", kind) for n in alike})
+    refused = " OR ".join(f"{n} IS NULL AND given_{n} IS NOT NULL" for n in ANY_FEED.names)
     reason = first_label(
         {
             "unknown_feed": F.expr(f"({is_one_of('feed', [f.name for f in FEEDS])}) IS NOT TRUE"),
@@ -133,10 +135,8 @@ def parse_documents(documents: DataFrame, literal_text: bool = False) -> DataFra
         }
     )
     others = [name for name in documents.columns if name != "body"]
-    return (
-        with_computed_once(rows, typed)
-        .withColumn("reason", reason)
-        .selectExpr(*others, *typed, "reason", "if(reason IS NULL, NULL, body) AS record")
+    return rows.withColumn("reason", reason).selectExpr(
+        *others, *ANY_FEED.names, "reason", "if(reason IS NULL, NULL, body) AS record"
     )
 
 
