@@ -38,12 +38,10 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
     Of rows that agree in both, the one whose other columns sort first as text stays.
     """
+    # Plain keys without nulls let the join reuse the aggregate's shuffle of the texts.
+    names, own = ["id", "lacks_id", "text_hash"], [F.zeroifnull(doc_id()), F.isnull("doc_id")]
     others = F.struct(docs.colRegex("`(?!text$).*`")).cast("string")
-    keyed = docs.select(
-        F.struct(doc_id(), text_hash()).alias("key"),
-        F.struct("*").alias("row"),
-        others.alias("others"),
-    )
-    once = keyed.groupBy("key").agg(F.min_by("row", "others").alias("row"))
-    keys = chosen.select(F.struct("doc_id", "text_hash").alias("key"))
-    return once.join(keys, "key", "left_semi").select("row.*")
+    keyed = docs.select(*own, text_hash(), F.struct("*"), others).toDF(*names, "row", "others")
+    once = keyed.groupBy(*names).agg(F.min_by("row", "others").alias("row"))
+    keys = chosen.select(*own, "text_hash").toDF(*names)
+    return once.join(keys, names, "left_semi").select("row.*")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footprint_mart.llm.corpus import keep_documents, text_hash, texts_of
 from footprint_mart.llm.tokenizing import TextEncoder
 from footprint_mart.llm.word_cache import WordCache
-from tests.building import frame
+from tests.building import frame, settings
 from tests.comparing import rows_of
 from tests.llm.samples import BYTE_TOKENIZER, WORD_TOKENIZER, library_ids
 
@@ -59,3 +59,10 @@ def test_one_row_is_kept_of_those_with_the_same_id_and_text(spark):
     docs = frame(spark, "doc_id long, text string, lang string", rows)
     chosen = docs.where("text <=> NULL OR text = 'a'").select("doc_id", text_hash())
     assert rows_of(keep_documents(docs, chosen)) == [(None, None, None), (1, "a", "de")]
+
+
+def test_keeping_documents_shuffles_their_texts_once(spark, capsys):
+    docs = frame(spark, "doc_id long, text string", [(1, "a"), (None, "b")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        keep_documents(docs, docs.select("doc_id", text_hash())).explain()
+    assert capsys.readouterr().out.count("Exchange") == len(["texts", "chosen keys"])
