@@ -121,6 +121,15 @@ def test_maintenance_commands(cli, odd):
     assert rows_of(warehouse.read("etl_log")) == log
 
 
+def test_quarantined_sales_and_lost_reports_are_recovered(cli, odd):
+    warehouse = working_copy(odd)
+    target = f"--data {odd.path} --warehouse {warehouse.root} --sites {odd.path_of('site_lookup')}"
+    cli(f"backfill {target} --run-id monday")
+    assert "Loaded" in cli(f"replay {target} --of-run monday")
+    assert rows_of(warehouse.read("etl_log"), "log_id", "source")[-1][1] == "quarantine_replay"
+    assert "no_sale: " in cli(f"recover-reports --data {odd.path} --output @out")
+
+
 @pytest.mark.parametrize(
     ("job", "table"), [("silences", "last_seen"), ("current-readings", "current_readings")]
 )
