@@ -1,22 +1,26 @@
 """Exact de-duplication through an extendible-hash index on shared files.
 
 Texts are equal if their bytes are, after deleting ASCII white space; null counts as empty. The
-index (Fagin et al., "Extendible Hashing", 1979) is two Parquet tables:
+index (Fagin et al., "Extendible Hashing", 1979) is three Parquet tables:
 
 * ``directory`` has a slot for every value of a key's first ``global_depth`` bits. Each slot points
   to a bucket, and a bucket of ``local_depth`` bits is shared by all slots that start with them.
 * ``entries`` has a row per document. Different texts with one key form a chain, and ``link`` is a
   text's place in it. The hash only finds the chain; the bytes decide what is equal.
+* ``sizes`` has the bytes under each key, which tell when a bucket is overfull.
 
 Each task owns a range of buckets and so of keys. The copies of a key that would fill a bucket alone
 are dealt to lanes with different owners, and only one text per lane is compared across lanes.
-Only Spark's own functions run.
+
+Every batch of documents adds a segment of these tables, with lanes of its own. Entries lie in key
+order, so splitting a bucket or doubling the directory moves no stored text. Only Spark's own
+functions run.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,10 +31,11 @@ from footprint_mart.runtime import (
     materialize,
     scratch_dir,
     scratch_scope,
+    stack,
     with_computed_once,
     write_measured,
 )
-from footprint_mart.sources import files
+from footprint_mart.sources.listings import Listings
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _ENTRY_BYTES = 100
@@ -38,6 +43,8 @@ _SMALLEST_BUCKET_BYTES = 2**18
 _BUCKETS_AT_SCALE = 2**19
 # Slots and crowded keys together, at some 30 bytes each.
 _BROADCAST_ITEMS = 2**22
+_LANES_PER_SEGMENT = 2**32
+_UNLISTED = ("spark", "path")
 
 
 def _keyed(docs: DataFrame, key_bits: int) -> DataFrame:
@@ -97,16 +104,26 @@ def _directory(sizes: DataFrame, key_bits: int, depth: int, bucket_bytes: int) -
 
 @dataclass(frozen=True)
 class HashIndex:
-    """The index in the folder ``path``. Its description is written last, and marks it complete."""
+    """One version of the index in the folder ``path``; later inserts do not change it."""
 
     spark: SparkSession
     path: str
     key_bits: int
-    global_depth: int
+    bucket_bytes: int | None
+    global_depth: int = 0
+    total_bytes: int = 0
+    # The subfolder of each batch, oldest first.
+    segments: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def build(
-        cls, docs: DataFrame, path: str, *, bucket_bytes: int | None = None, key_bits: int = 63
+        cls,
+        docs: DataFrame,
+        path: str,
+        *,
+        batch_id: str = "first",
+        bucket_bytes: int | None = None,
+        key_bits: int = 63,
     ) -> HashIndex:
         """Index every row of ``docs`` in a new folder; the texts are shuffled once.
 
@@ -115,31 +132,48 @@ class HashIndex:
         """
         if not 1 <= key_bits <= 63:
             raise ValueError("keys have 1 to 63 bits")
-        spark, keyed = docs.sparkSession, _keyed(docs, key_bits)
-        with scratch_scope(spark):
-            size = F.sum(F.length("bytes").cast("long") + _ENTRY_BYTES).alias("size")
-            sizes, total = write_measured(keyed.groupBy("key").agg(size), "nvl(sum(size), 0)")
-            bucket_bytes = bucket_bytes or max(_SMALLEST_BUCKET_BYTES, total // _BUCKETS_AT_SCALE)
-            depth = _global_depth(sizes, key_bits, bucket_bytes)
-            directory = _directory(sizes, key_bits, depth, bucket_bytes)
-            directory.repartition(1 + 2**depth // 2**20).write.parquet(f"{path}/directory")
-        index = cls(spark, path, key_bits, depth)
-        is_small = 2**depth + total // bucket_bytes <= _BROADCAST_ITEMS
-        directory = F.broadcast(index.directory()) if is_small else index.directory()
-        index._chained(keyed, directory).write.parquet(f"{path}/entries", compression="zstd")
-        description = {"key_bits": key_bits, "global_depth": depth}
-        files.create_text(spark, f"{path}/index.json", json.dumps(description))
-        return index
+        return cls(docs.sparkSession, path, key_bits, bucket_bytes).insert(docs, batch_id)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> HashIndex:
-        return cls(spark, path, **json.loads(files.read_text(spark, f"{path}/index.json")))
+        """The latest complete version."""
+        listings = Listings(spark, path)
+        if not (version := listings.latest()):
+            raise FileNotFoundError(f"{path} holds no index")
+        return cls(spark, path, **listings.read(version))
+
+    def insert(self, docs: DataFrame, batch_id: str) -> HashIndex:
+        """Add every row of ``docs``, splitting the buckets that they overfill; no old text is read.
+
+        Returns the next version, which appears whole or not at all. A ``batch_id`` that the index
+        has adds nothing, and of two inserts into one version the second is refused.
+        """
+        if batch_id in self.segments:
+            return self
+        grown = replace(self, segments={**self.segments, batch_id: uuid.uuid4().hex})
+        folder, keyed = grown._folders()[-1], _keyed(docs, self.key_bits)
+        size = F.sum(F.length("bytes").cast("long") + _ENTRY_BYTES).alias("size")
+        _, added = write_measured(
+            keyed.groupBy("key").agg(size),
+            "nvl(sum(size), 0)",
+            lambda sizes: sizes.write.parquet(f"{folder}/sizes"),
+        )
+        total = self.total_bytes + added
+        bucket_bytes = self.bucket_bytes or max(_SMALLEST_BUCKET_BYTES, total // _BUCKETS_AT_SCALE)
+        depth = grown._write_directory(bucket_bytes)
+        grown = replace(grown, global_depth=depth, total_bytes=total)
+        is_small = 2**depth + total // bucket_bytes <= _BROADCAST_ITEMS
+        directory = F.broadcast(grown.directory()) if is_small else grown.directory()
+        grown._chained(keyed, directory).write.parquet(f"{folder}/entries", compression="zstd")
+        listing = {name: value for name, value in vars(grown).items() if name not in _UNLISTED}
+        Listings(self.spark, self.path).create(len(grown.segments), listing)
+        return grown
 
     def directory(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/directory")
+        return self.spark.read.parquet(f"{self._folders()[-1]}/directory")
 
     def entries(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/entries")
+        return self._read("entries")
 
     def duplicates(self) -> DataFrame:
         """A row per indexed row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, the
@@ -163,10 +197,32 @@ class HashIndex:
         )
 
     def unseen(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` whose text is not in the index; a repeated row is returned once."""
-        heads = self.entries().where("is_head").select("key", "bytes")
-        new = _keyed(docs, self.key_bits).join(heads, ["key", "bytes"], "left_anti")
-        return keep_documents(docs, new)
+        """The rows of ``docs`` whose text is not in the index; a repeated row is returned once.
+
+        Their keys are saved first. If those are few, only the chains that they name are shuffled.
+        """
+        keyed = _keyed(docs, self.key_bits)
+        asked = materialize(keyed.select("key").distinct())
+        heads = self.entries().where("is_head").join(asked, "key", "left_semi")
+        return keep_documents(docs, keyed.join(heads, ["key", "bytes"], "left_anti"))
+
+    def _folders(self) -> list[str]:
+        return [f"{self.path}/{name}" for name in self.segments.values()]
+
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(*(f"{folder}/{table}" for folder in self._folders()))
+
+    def _write_directory(self, bucket_bytes: int) -> int:
+        """Give the last segment a directory for the keys of all, and return its global depth."""
+        with scratch_scope(self.spark):
+            sizes = self._read("sizes")
+            if len(self.segments) > 1:
+                sizes = materialize(sizes.groupBy("key").agg(F.sum("size").alias("size")))
+            depth = _global_depth(sizes, self.key_bits, bucket_bytes)
+            directory = _directory(sizes, self.key_bits, depth, bucket_bytes)
+            writer = directory.repartition(1 + 2**depth // 2**20).write
+            writer.parquet(f"{self._folders()[-1]}/directory")
+        return depth
 
     def _chained(self, keyed: DataFrame, directory: DataFrame) -> DataFrame:
         """Send rows to their owners, who chain each key's texts and keep each text's bytes once."""
@@ -179,6 +235,7 @@ class HashIndex:
             .withColumn("lanes", F.expr("nvl(try_element_at(lanes, key), 1)"))
             .withColumn("lane", F.pmod(F.xxhash64("doc_id", "origin"), "lanes"))
             .withColumn("owner", F.pmod(first_owner + F.col("lane"), owners).cast("int"))
+            .withColumn("lane", F.col("lane") + (len(self.segments) - 1) * _LANES_PER_SEGMENT)
             .repartitionById(owners, "owner")
         )
         best_first = Window.partitionBy("owner", "bucket", "key", "lane").orderBy(
@@ -188,7 +245,6 @@ class HashIndex:
         is_head = ~F.col("bytes").eqNullSafe(F.lag("bytes").over(best_first))
         head_bytes = F.when(F.col("is_head"), F.col("bytes"))
         return routed.withColumn("is_head", is_head).select(
-            "bucket",
             "key",
             "lanes",
             "lane",
@@ -202,9 +258,14 @@ class HashIndex:
         )
 
     def _members(self) -> DataFrame:
-        """The entries, with the links of crowded keys numbered alike in all their lanes."""
+        """The entries, with the links of a key numbered alike in all its lanes and segments."""
         entries = self.entries()
-        heads = entries.where("lanes > 1 AND is_head").select("key", "lane", "link", "bytes")
+        heads = entries.where("lanes > 1 AND is_head")
+        if len(self.segments) > 1:
+            recurring = materialize(self._read("sizes").groupBy("key").count().where("count > 1"))
+            alone = entries.where("lanes = 1 AND is_head")
+            heads = stack([heads, alone.join(recurring, "key", "left_semi")])
+        heads = heads.select("key", "lane", "link", "bytes")
         place = F.row_number().over(Window.partitionBy("key").orderBy("bytes"))
         chains = heads.select("key", "bytes").distinct().withColumn("shared_link", place)
         relinked = join_summary(heads, chains, ["key", "bytes"], "inner").drop("bytes")

@@ -14,6 +14,7 @@ from tests.comparing import assert_matches_sql, in_order, rows_of
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+SLOTS = ("slot", "local_depth", "bucket")
 COPIES = [
     (20, "a b"), (21, "a\tb\n"), (22, " a\vb"), (23, "a\u00a0b"), (24, "A b"), (None, " ab "),
     (25, "é"), (26, "e\u0301"),
@@ -64,7 +65,7 @@ def test_the_directory_is_the_one_that_splitting_bucket_by_bucket_gives(spark, t
     prefixes = buckets("", [f"{xxh64_intdigest(text.encode(), 42):064b}" for text in texts])
     depth = max(map(len, prefixes))
     assert index.global_depth == depth > min(map(len, prefixes))
-    assert rows_of(index.directory(), "slot", "local_depth", "bucket") == [
+    assert rows_of(index.directory(), *SLOTS) == [
         (first + slot, len(prefix), first)
         for prefix in prefixes
         for first in [int(prefix.ljust(depth, "0"), 2)]
@@ -88,6 +89,34 @@ def test_a_stored_index_recognises_texts_that_arrive_later(spark, tmp_path):
     assert rows_of(unseen, "doc_id") == [(2,), (3,)]
 
 
+@pytest.mark.parametrize("key_bits", [2, 63], ids=["colliding keys", "whole keys"])
+def test_inserting_batches_gives_the_index_of_all_their_rows(spark, tmp_path, key_bits):
+    rows = [(number, prose(number % 90, 5) + " " * (number % 7)) for number in range(150)]
+    batches = [rows[:10] + COPIES, [], rows[10:] + COPIES]
+    options = {"key_bits": key_bits, "bucket_bytes": 1_200}
+    first = index = HashIndex.build(documents(spark, batches[0]), f"{tmp_path}/grown", **options)
+    for number, batch in enumerate(batches[1:]):
+        index = index.insert(documents(spark, batch), f"batch {number}")
+
+    whole = HashIndex.build(documents(spark, sum(batches, [])), f"{tmp_path}/whole", **options)
+    assert HashIndex.open(spark, index.path) == index
+    assert rows_of(index.directory(), *SLOTS) == rows_of(whole.directory(), *SLOTS)
+    assert key_bits == 2 or index.global_depth > first.global_depth
+    assert set(first.entries().inputFiles()) < set(index.entries().inputFiles())
+    assert rows_of(index.duplicates(), *COLUMNS) == brute_force(sum(batches, []))
+
+
+def test_an_insert_that_fails_repeats_or_comes_second_adds_nothing(spark, tmp_path):
+    first, docs = HashIndex.build(documents(spark, []), str(tmp_path)), documents(spark, COPIES)
+    with pytest.raises(Exception, match="executor lost"):
+        first.insert(docs.selectExpr("int(raise_error('executor lost')) AS doc_id", "text"), "a")
+    for _ in range(2):
+        HashIndex.open(spark, str(tmp_path)).insert(docs, "a")
+    with pytest.raises(FileExistsError):
+        first.insert(docs, "b")
+    assert HashIndex.open(spark, str(tmp_path)).entries().count() == len(COPIES)
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     docs = documents(spark, ODD_DOCUMENTS + COPIES)
     kept = drop_exact_duplicates(docs)
