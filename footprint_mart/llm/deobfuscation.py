@@ -6,13 +6,16 @@ the path through this lattice with the least sum of channel cost and character-m
 
 The model forgets at word ends, so spans between white space are decoded independently, and each
 distinct span once. Three or more single characters in a row form one span. White space between
-longer fragments is always taken as a real boundary, and a stretched letter shrinks to whichever of
-one or two is likelier after the three letters before it, which may turn ``ssss`` into one ``s``.
+longer fragments is always taken as a real boundary.
+
+Three letters of history cannot tell whether ``ssss`` or ``$$`` ends a word in one ``s`` or two. So
+the model can be given whole words to expect, which it follows letter by letter in a trie.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
@@ -47,8 +50,11 @@ _SIGN_AS_BOUNDARY = 1.0
 _SIGN_AS_FILLER = 2.0
 _SPACE_AS_BOUNDARY = 3.0
 _SPACE_AS_FILLER = 0.05
-_DOUBLED = 6.0
 _STRETCHED = 0.2
+# What a reading gains by being an expected word. A double letter is ordinary spelling, so dropping
+# one of the two costs that gain again: "looser" comes no nearer to "loser".
+EXPECTED_WORD_GAIN = 8.0
+_DOUBLED = 6.0 + EXPECTED_WORD_GAIN
 
 # Paths this much dearer than the best one of their span are given up.
 _BEAM = 25.0
@@ -58,6 +64,22 @@ _CHARACTERS_AT_ONCE = 2**16
 _SENTENCE_SIGNS = ".,;:?\"'"
 _STATES = SYMBOLS ** (ORDER - 1)
 _NOTHING = 0
+_OFF_TRIE, _ROOT = 0, 1
+
+
+class ExpectedWords:
+    """A trie over the character model's symbols; words with other letters are left out."""
+
+    def __init__(self, words: Iterable[str] = ()):
+        spelt = [word for word in words if word and not word.strip(ALPHABET)]
+        prefixes = {word[:end] for word in spelt for end in range(1, len(word) + 1)}
+        nodes = {prefix: node for node, prefix in enumerate(["", *sorted(prefixes)], _ROOT)}
+        self.after = np.full((_ROOT + len(nodes), SYMBOLS), _OFF_TRIE, np.int32)
+        self.after[:, BOUNDARY] = _ROOT
+        for prefix in prefixes:
+            self.after[nodes[prefix[:-1]], symbol_table()[ord(prefix[-1])]] = nodes[prefix]
+        self.gains = np.zeros(len(self.after))
+        self.gains[[nodes[word] for word in spelt]] = EXPECTED_WORD_GAIN
 
 
 @cache
@@ -98,34 +120,42 @@ def lattice(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def viterbi(
-    readings: np.ndarray, costs: np.ndarray, starts: np.ndarray, ends: np.ndarray, model: np.ndarray
+    readings: np.ndarray,
+    costs: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    model: np.ndarray,
+    expected: ExpectedWords,
 ) -> np.ndarray:
     """Each character's reading on the best path of its window; outside windows, the plain one.
 
     All windows advance together, a character at a time. A path's state is the last letters of its
-    word, and of the paths of a window that reach one state only the cheapest survives.
+    word and its node in the trie. Of the paths of a window that reach one state only the cheapest
+    survives.
     """
-    window = np.arange(len(starts))
+    window, node = np.arange(len(starts)), np.full(len(starts), _ROOT)
     state, total, trail = np.zeros(len(starts), np.int64), np.zeros(len(starts)), []
     for step in range((ends - starts).max(initial=0)):
         going = np.flatnonzero(starts[window] + step < ends[window])
         path, arc = np.nonzero(np.isfinite(costs[starts[window[going]] + step]))
         parent = going[path]
-        window, before = window[parent], state[parent]
+        window, before, node = window[parent], state[parent], node[parent]
         place = starts[window] + step
         read, is_last = readings[place, arc], place + 1 == ends[window]
         symbol = symbol_table()[read]
         gram = before * SYMBOLS + symbol
-        total = total[parent] + costs[place, arc] + np.where(read == _NOTHING, 0, model[gram])
+        surprise = model[gram] - expected.gains[node] * (symbol == BOUNDARY)
+        total = total[parent] + costs[place, arc] + np.where(read == _NOTHING, 0, surprise)
         state = np.where(read == _NOTHING, before, gram % _STATES * (symbol != BOUNDARY))
+        node = np.where(read == _NOTHING, node, expected.after[node, symbol])
 
         lowest = np.full(len(starts), np.inf)
         np.minimum.at(lowest, window, total)
-        merged = window * _STATES + state * ~is_last
+        merged = (window * _STATES + state * ~is_last) * len(expected.gains) + node * ~is_last
         order = np.lexsort((total, merged))
         kept = order[np.diff(merged[order], prepend=-1) != 0]
         kept = kept[total[kept] <= lowest[window[kept]] + _BEAM]
-        window, state, total = window[kept], state[kept], total[kept]
+        window, state, node, total = window[kept], state[kept], node[kept], total[kept]
         trail.append((parent[kept], place[kept], read[kept], np.flatnonzero(is_last[kept])))
 
     chosen, on_path = readings[:, 0].copy(), np.zeros(0, np.int64)
@@ -151,8 +181,8 @@ def _spans(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
 class Deobfuscator:
     """Turns texts into their likeliest plain reading: lower-case words and numbers, and spaces."""
 
-    def __init__(self, model: CharacterModel):
-        self._model = model.costs()
+    def __init__(self, model: CharacterModel, expected: Iterable[str] = ()):
+        self._model, self._expected = model.costs(), ExpectedWords(expected)
         self._by_span = WordCache(self._restore_spans)
 
     def restore(self, texts: pa.StringArray) -> pa.StringArray:
@@ -182,4 +212,5 @@ class Deobfuscator:
         has_choice = np.logical_or.reduceat(np.isfinite(costs[:, 1:]).any(axis=1), starts)
         has_letter = np.logical_or.reduceat(symbol_table()[codes] != BOUNDARY, starts)
         unclear = has_choice & has_letter
-        return viterbi(readings, costs, starts[unclear], stops[unclear], self._model)
+        starts, stops = starts[unclear], stops[unclear]
+        return viterbi(readings, costs, starts, stops, self._model, self._expected)

@@ -44,6 +44,8 @@ _FIT_STEPS = 400
 _PROVEN_SHARE = 0.9
 _PROVEN_CONTEXTS = 8
 _PROVEN_PRIOR = 12
+# The decoder expects the words whose rate is at least this.
+_EXPECTED_RATE = 0.4
 
 
 def is_held_out() -> Column:
@@ -223,6 +225,11 @@ class ToxicityModel:
         counts = {name: np.array(values, np.int64) for name, values in stored["characters"].items()}
         return cls(CharacterModel(**counts), stored["base_rate"], stored["rates"])
 
+    def reader(self) -> Deobfuscator:
+        """A decoder that expects the lexicon's offences, since those are what gets disguised."""
+        offences = [term for term, rate in self.rates.items() if rate >= _EXPECTED_RATE]
+        return Deobfuscator(self.characters, offences)
+
     def score(self, spark: SparkSession) -> Column:
         """The chance, from 0 to 1, that the ``text`` column is toxic; it sees nothing else."""
         prepare_workers(spark)
@@ -232,7 +239,7 @@ class ToxicityModel:
         def chance(texts: pa.Array) -> pa.Array:
             model = shared.value
             reader, counter = per_worker(
-                key, lambda: (Deobfuscator(model.characters), _TermCounter(list(model.rates)))
+                key, lambda: (model.reader(), _TermCounter(list(model.rates)))
             )
             text, term, counts = counter.count(reader.restore(texts))
             rates = np.bincount(text, counts * np.array([*model.rates.values()])[term], len(texts))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from itertools import product
 
@@ -11,9 +12,21 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from footprint_mart.llm.character_model import SYMBOLS, code_points, from_code_points, grams_of
+from footprint_mart.llm.character_model import (
+    SYMBOLS,
+    CharacterModel,
+    code_points,
+    from_code_points,
+    grams_of,
+)
 from footprint_mart.llm.corpus import read_table
-from footprint_mart.llm.deobfuscation import Deobfuscator, lattice, viterbi
+from footprint_mart.llm.deobfuscation import (
+    EXPECTED_WORD_GAIN,
+    Deobfuscator,
+    ExpectedWords,
+    lattice,
+    viterbi,
+)
 from footprint_mart.llm.queries import toxicity_scores
 from footprint_mart.llm.toxicity import (
     ToxicityModel,
@@ -73,18 +86,20 @@ def test_the_character_model_counts_all_texts_and_is_a_distribution(model, gram_
     assert np.allclose(np.exp(-gram_costs).reshape(-1, SYMBOLS)[1:].sum(axis=1), 1, atol=1e-4)
 
 
-@given(st.lists(st.text("ido1t0$. ", min_size=1, max_size=5), min_size=1, max_size=3))
-def test_viterbi_finds_the_cheapest_of_all_paths(gram_costs, spans):
+@pytest.mark.parametrize("expected", [[], ["id", "idiot", "dot", "sot", "toss", "lots"]])
+@given(spans=st.lists(st.text("ido1t0$. ", min_size=1, max_size=5), min_size=1, max_size=3))
+def test_viterbi_finds_the_cheapest_of_all_paths(gram_costs, expected, spans):
     ends = np.cumsum([len(span) + 1 for span in spans])
     starts = np.append(0, ends[:-1])
     readings, costs = lattice(code_points("".join(f"{span} " for span in spans)), ends)
-    chosen = viterbi(readings, costs, starts, ends, gram_costs)
+    chosen = viterbi(readings, costs, starts, ends, gram_costs, ExpectedWords(expected))
     for places in map(range, starts, ends):
 
         def total(path) -> float:
             text = from_code_points(np.array(path)).replace("\0", "")
             channel = sum(costs[at][readings[at] == read].min() for at, read in zip(places, path))
-            return channel + gram_costs[grams_of(text)].sum()
+            gain = EXPECTED_WORD_GAIN * sum(word in expected for word in re.findall("[a-z]+", text))
+            return channel + gram_costs[grams_of(text)].sum() - gain
 
         paths = product(*(set(readings[at][np.isfinite(costs[at])]) for at in places))
         assert total(chosen[places]) == pytest.approx(min(map(total, paths)), abs=1e-3)
@@ -95,6 +110,23 @@ def test_disguised_words_are_restored(reader):
     assert restored == [f"the {word} is" for word in DISGUISES.values()]
 
 
+def test_learned_offences_are_restored_where_letters_alone_cannot_decide(model):
+    cases = DISGUISES | {
+        "worthlessss": "worthless",
+        "w0rthl3$$": "worthless",
+        "wooorrrthleeessss": "worthless",
+        "i d i o t a m o r o n": "idiot a moron",
+    }
+    assert model.reader().restore(pa.array(list(cases))).to_pylist() == list(cases.values())
+
+
+def test_words_of_the_corpus_are_not_bent_into_expected_ones():
+    text = "a looser knot, a closer look, an oxymoron and a loser"
+    characters = CharacterModel(*np.unique(grams_of(text), return_counts=True))
+    restored = Deobfuscator(characters, ["loser", "moron"]).restore(pa.array([text]))
+    assert restored.to_pylist() == [text.replace(",", "")]
+
+
 def test_plain_words_and_numbers_are_left_alone(reader):
     restored = reader.restore(pa.array(["It was (in 2024) the worthless one!", "", "a", "b", "c"]))
     assert restored.to_pylist() == ["it was in 2024 the worthless one", "", "a", "b", "c"]
