@@ -1,7 +1,7 @@
 """Token totals by source, language and tokenizer version, kept current by signed deltas.
 
-A ledger has two tables. ``deltas`` only grows: an insert adds a document's counts, a delete adds
-their negatives, and a revision adds the difference. ``totals`` is their sum, and a batch updates it
+A ledger has two tables. To ``deltas`` an insert adds a document's counts, a delete adds their
+negatives, and a revision adds the difference. ``totals`` is their sum, and a batch updates it
 from its own deltas alone, so no stored text is ever tokenised again. A batch's changes to both
 tables appear together, under an id that makes a second attempt do nothing.
 """
@@ -21,6 +21,7 @@ from footprint_mart.llm.corpus import doc_id, whole_text
 from footprint_mart.llm.tokenizing import TextEncoder, Vocabulary
 from footprint_mart.runtime import materialize, scratch_scope, stack
 from footprint_mart.sources.store import Run, TableStore
+from footprint_mart.streaming.batches import Batch, drain
 
 GROUP = ("source", "lang", "tokenizer")
 MEASURES = ("documents", "bytes", "tokens")
@@ -106,6 +107,24 @@ class TokenLedger:
         _publish(run, signed)
         return True
 
+    def follow(self, docs: DataFrame, tokenizer_file: str, name: str = "documents") -> None:
+        """Count and commit what a stream of documents has brought since the last call.
+
+        A document that comes again in a later micro-batch is a revision. Each ``name`` has its own
+        checkpoint in the ledger's folder, and a replayed micro-batch changes nothing.
+        """
+
+        def commit(batch: Batch) -> None:
+            self.commit(batch.run_id, count_tokens(batch.rows, tokenizer_file))
+
+        drain(docs, self._store, name, commit)
+
+    def compact(self) -> None:
+        """Net the deltas to a row per document and group, so that commits scan no dead history."""
+        run = self._begin()
+        run.replace("deltas", _net(run.read("deltas"), ["doc_id", *GROUP]))
+        run.publish()
+
     def _begin(self, batch_id: str | None = None) -> Run:
         run = self._store.begin(batch_id)
         for table, schema in _SCHEMAS.items():

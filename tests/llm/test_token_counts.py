@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footprint_mart.llm.token_counts import MEASURES, TokenLedger, count_tokens
-from footprint_mart.sources.store import Run
+from footprint_mart.sources.store import Run, TableStore
 from tests.building import frame
 from tests.comparing import in_order, rows_of
 from tests.llm.samples import BYTE_TOKENIZER, ODD_DOCUMENTS, WORD_TOKENIZER, library_ids, stored
@@ -78,3 +78,23 @@ def test_odd_rows_are_counted_and_can_all_be_deleted(spark, ledger):
         assert totals_of(ledger) == recount(rows)
     ledger.commit("purge", deleted=frame(spark, DOCUMENTS, rows))
     assert totals_of(ledger) == []
+
+
+def test_a_stream_commits_each_file_once_and_later_rows_revise(spark, ledger, tmp_path):
+    inbox, revised = str(tmp_path / "inbox"), [(1, "now it is longer", "books", "en")]
+    for rows in (FIRST, revised):
+        frame(spark, DOCUMENTS, rows).write.parquet(inbox, mode="append")
+        for _ in range(2):
+            ledger.follow(spark.readStream.schema(DOCUMENTS).parquet(inbox), WORD_TOKENIZER)
+    assert totals_of(ledger) == recount(revised + FIRST[1:])
+    assert TableStore(spark, str(tmp_path / "ledger")).latest_version() == 2
+
+
+def test_compacting_forgets_dead_deltas_but_no_batch_id(spark, ledger, tmp_path):
+    ledger.commit("first", counted(spark, FIRST))
+    ledger.commit("second", deleted=frame(spark, "doc_id long", [[1]]))
+    ledger.compact()
+    assert TableStore(spark, str(tmp_path / "ledger")).read("deltas").count() == 2
+    assert not ledger.commit("first", counted(spark, FIRST))
+    ledger.commit("third", deleted=frame(spark, "doc_id long", [[2]]))
+    assert totals_of(ledger) == recount(FIRST[2:])
