@@ -4,14 +4,15 @@ A document longer than the window is cut into full windows and a remainder; no o
 pieces are placed from the longest to the shortest, each in the open window that it leaves the least
 room in (Ding et al., "Fewer Truncations Improve Language Modeling", 2024).
 
-Pieces are dealt by hash into groups of some thousand, and each task packs one group. Every group
-sees the corpus's whole mix of lengths, so little is lost against packing all pieces at once.
+Pieces are dealt by hash into groups of some thousand, and a task packs its groups one by one. Every
+group sees the corpus's whole mix of lengths, so little is lost against packing all pieces at once.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ _SEQUENCES = (
 _PACKING_ORDER = [("length", "descending"), *((c, "ascending") for c in ("doc_id", "start", "ids"))]
 # A group that a flood of repeated rows swells beyond this is packed in several goes.
 _MOST_HELD_BYTES = 64 * 2**20
+# A task for every group would give a large corpus millions of shuffle partitions.
+_MOST_GROUPS_PER_TASK = 64
 
 
 class OpenWindows:
@@ -92,6 +95,16 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, window: int) -
     return [doc_ids.take(doc), starts, lengths, sizes[doc], to_binary(ids, offsets_from(lengths))]
 
 
+def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each group's number and its stretches of the batches, which are sorted by ``group``."""
+    stretches = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise(np.flatnonzero(np.diff(batch["group"], prepend=-1, append=-1)))
+    )
+    return groupby(stretches, lambda stretch: stretch["group"][0].as_py())
+
+
 def _held_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
@@ -135,8 +148,8 @@ def pack_documents(
     power of two. Sequence ids are unique but have gaps.
 
     Every row is packed, also with a null or repeated ``doc_id``. Equal lengths are placed by
-    ``doc_id``, so the input's partitioning does not matter. An empty table gives no sequences.
-    ``group_bytes`` is about how much text one task packs.
+    ``doc_id``, so neither the input's partitioning nor the number of tasks matters. An empty table
+    gives no sequences. ``group_bytes`` is about how much text is packed together.
     """
     if window < 1:
         raise ValueError("a window holds at least one token")
@@ -144,23 +157,29 @@ def pack_documents(
     id_type = narrowest_id_type(tokenizer_file, end_id)
     size = texts.agg(F.sum(F.octet_length("text") + 8 * len(_PIECE_FIELDS))).first()[0] or 0
     groups = size // group_bytes + 1
+    usual_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(groups, usual_tasks), -(-groups // _MOST_GROUPS_PER_TASK))
 
     def cut(batch: pa.RecordBatch) -> Columns:
         ids, offsets = vocabulary.load(TextEncoder).encode(batch["text"], end_id)
         return _cut(batch["doc_id"], ids.astype(id_type), offsets, window)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        packed = 0
-        for pieces in _held_together(batches):
-            columns = _fill(pieces.sort_by(_PACKING_ORDER), id_type, window, pad_id)
-            numbers = packed + np.arange(len(columns[0]))
-            packed += len(numbers)
-            yield [numbers * groups + pieces["group"][0].as_py(), *columns]
+        for group, stretches in _by_group(batches):
+            packed = 0
+            for pieces in _held_together(stretches):
+                columns = _fill(pieces.sort_by(_PACKING_ORDER), id_type, window, pad_id)
+                numbers = packed + np.arange(len(columns[0]))
+                packed += len(numbers)
+                yield [numbers * groups + group, *columns]
 
     schema = ", ".join(f"{name} long" for name in _PIECE_FIELDS) + ", ids binary"
-    group = F.pmod(F.xxhash64("doc_id", "start", "ids"), groups).cast("int")
-    pieces = map_batches(texts, cut, schema).withColumn("group", group)
-    return map_partitions(pieces.repartitionById(groups, "group"), pack, _SEQUENCES)
+    drawn = F.pmod(F.xxhash64("doc_id", "start", "ids"), groups).cast("int")
+    pieces = map_batches(texts, cut, schema).withColumn("group", drawn)
+    dealt = pieces.repartitionById(tasks, F.col("group") % tasks)
+    # With a full order, a task that is run again cuts a swollen group at the same places.
+    ordered = dealt.sortWithinPartitions("group", *_PIECE_FIELDS, "ids")
+    return map_partitions(ordered, pack, _SEQUENCES)
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from footprint_mart.llm.packing import best_fit, list_pieces, pack_documents
 from footprint_mart.llm.queries import packed_pieces
+from tests.building import settings
 from tests.comparing import rows_of
 from tests.llm.samples import (
     ODD_DOCUMENTS,
@@ -64,6 +65,23 @@ def test_odd_rows_are_packed_alike_under_any_partitioning(spark):
     assert found == pieces(4)
 
 
+def test_many_groups_share_few_tasks_without_changing_the_sequences(spark):
+    rows = [(number, prose(number, number % 90)) for number in range(600)]
+
+    def pieces_and_tasks(partitions: int) -> tuple[list[tuple], int]:
+        small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions, **small_batches}):
+            options = {"end_id": 1, "window": 64, "group_bytes": 1_500}
+            sequences = pack_documents(documents(spark, rows), WORD_TOKENIZER, **options)
+            tasks = sequences.selectExpr("spark_partition_id()").distinct().count()
+            return rows_of(list_pieces(sequences)), tasks
+
+    pieces, tasks = pieces_and_tasks(1)
+    assert_packs(pieces, rows, 64)
+    assert tasks == 2
+    assert pieces_and_tasks(5) == (pieces, 5)
+
+
 def test_the_longest_go_first_and_only_uneven_lengths_are_padded(spark):
     docs = documents(spark, [(1, "a"), (2, "a a a a a a a"), (3, "a a a a a a a a")])
     sequences = pack_documents(docs, WORD_TOKENIZER, end_id=1, window=12, pad_id=7)
