@@ -5,11 +5,12 @@ cost: itself, a letter that it resembles, a word boundary, or nothing. The Viter
 the path through this lattice with the least sum of channel cost and character-model cost.
 
 The model forgets at word ends, so spans between white space are decoded independently, and each
-distinct span once. Three or more single characters in a row form one span. White space between
-longer fragments is always taken as a real boundary.
+distinct span once. Three or more single characters in a row form one span.
 
 Three letters of history cannot tell whether ``ssss`` or ``$$`` ends a word in one ``s`` or two. So
-the model can be given whole words to expect, which it follows letter by letter in a trie.
+the model can be given whole words to expect, which it follows letter by letter in a trie. Longer
+fragments that together look like such a word (``stu p1d``) form one span too. Closing their gaps is
+dear, so they stay apart where they make likely words on their own.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from footprint_mart.llm.batches import expand, nest, offsets_from, unnest
+from footprint_mart.llm.batches import expand, from_binary, nest, offsets_from, unnest
 from footprint_mart.llm.character_model import (
     ALPHABET,
     BOUNDARY,
@@ -55,6 +56,9 @@ _STRETCHED = 0.2
 # one of the two costs that gain again: "looser" comes no nearer to "loser".
 EXPECTED_WORD_GAIN = 8.0
 _DOUBLED = 6.0 + EXPECTED_WORD_GAIN
+# Stands for the white space between longer fragments, which nearly always ends a word.
+_GAP = "\t"
+_GAP_AS_FILLER = 6.0 + EXPECTED_WORD_GAIN
 
 # Paths this much dearer than the best one of their span are given up.
 _BEAM = 25.0
@@ -67,19 +71,51 @@ _NOTHING = 0
 _OFF_TRIE, _ROOT = 0, 1
 
 
+def _trie(words: list[bytes], values: int) -> tuple[np.ndarray, np.ndarray]:
+    """The node that follows each node and value, and whether a word ends at each node."""
+    prefixes = {word[:end] for word in words for end in range(1, len(word) + 1)}
+    nodes = {prefix: node for node, prefix in enumerate([b"", *sorted(prefixes)], _ROOT)}
+    after = np.full((_ROOT + len(nodes), values), _OFF_TRIE, np.int32)
+    for prefix in prefixes:
+        after[nodes[prefix[:-1]], prefix[-1]] = nodes[prefix]
+    return after, np.isin(np.arange(len(after)), [nodes[word] for word in words])
+
+
+def _outline(text: bytes) -> bytes:
+    """UTF-8 with ASCII lookalikes as letters, and ``l`` as ``i``, since the two share theirs."""
+    plain = {sign: read[0] for sign, read in LOOKALIKES.items() if sign.isascii()} | {"l": "i"}
+    signs, letters = "".join(plain).encode(), "".join(plain.values()).encode()
+    return text.translate(bytes.maketrans(signs, letters))
+
+
 class ExpectedWords:
     """A trie over the character model's symbols; words with other letters are left out."""
 
     def __init__(self, words: Iterable[str] = ()):
         spelt = [word for word in words if word and not word.strip(ALPHABET)]
-        prefixes = {word[:end] for word in spelt for end in range(1, len(word) + 1)}
-        nodes = {prefix: node for node, prefix in enumerate(["", *sorted(prefixes)], _ROOT)}
-        self.after = np.full((_ROOT + len(nodes), SYMBOLS), _OFF_TRIE, np.int32)
+        symbols = [symbol_table()[code_points(word)].tobytes() for word in spelt]
+        self.after, is_whole = _trie(symbols, SYMBOLS)
         self.after[:, BOUNDARY] = _ROOT
-        for prefix in prefixes:
-            self.after[nodes[prefix[:-1]], symbol_table()[ord(prefix[-1])]] = nodes[prefix]
-        self.gains = np.zeros(len(self.after))
-        self.gains[[nodes[word] for word in spelt]] = EXPECTED_WORD_GAIN
+        self.gains = EXPECTED_WORD_GAIN * is_whole
+        self._outlines = _trie([_outline(word.encode()) for word in spelt], 256)
+
+    def gaps_inside(self, words: pa.StringArray, text_offsets: np.ndarray) -> np.ndarray:
+        """Whether the gap before each word lies within a text's outline of an expected word."""
+        (after, is_whole), (letters, bounds) = self._outlines, from_binary(words, np.uint8)
+        letters = np.frombuffer(_outline(letters.tobytes()) + b" ", np.uint8)
+        node = after[_ROOT][letters[bounds[:-1]]]
+        first = np.flatnonzero((node != _OFF_TRIE) & (bounds[:-1] < bounds[1:]))
+        node, length, inside = node[first], 1, np.zeros(len(words), bool)
+        while len(first):
+            node, length = after[node, letters[bounds[first] + length]], length + 1
+            first, node = first[node != _OFF_TRIE], node[node != _OFF_TRIE]
+            start = first[is_whole[node]]
+            stop = np.searchsorted(bounds, bounds[start] + length)
+            text_end = text_offsets[np.searchsorted(text_offsets, start, side="right")]
+            fits = (bounds[stop] == bounds[start] + length) & (stop <= text_end)
+            match, gap = expand((stop - start - 1) * fits)
+            inside[start[match] + gap + 1] = True
+        return inside
 
 
 @cache
@@ -94,6 +130,8 @@ def _readings(character: str) -> list[tuple[int, float]]:
         plain = [(ord(character), _DIGIT_IN_WORD)]
     elif character == " ":
         plain = [(ord(" "), _SPACE_AS_BOUNDARY), (_NOTHING, _SPACE_AS_FILLER)]
+    elif character == _GAP:
+        plain = [(ord(" "), 0.0), (_NOTHING, _GAP_AS_FILLER)]
     else:
         plain = [(ord(" "), _SIGN_AS_BOUNDARY), (_NOTHING, _SIGN_AS_FILLER)]
     return plain + [(ord(letter), _LOOKALIKE) for letter in letters]
@@ -166,7 +204,7 @@ def viterbi(
     return chosen
 
 
-def _spans(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+def _spans(texts: pa.StringArray, expected: ExpectedWords) -> tuple[pa.StringArray, np.ndarray]:
     """The spans of all texts, and the offsets of the texts among them."""
     words, offsets = unnest(pc.ascii_split_whitespace(texts))
     words = pc.ascii_trim(words, _SENTENCE_SIGNS)
@@ -174,7 +212,12 @@ def _spans(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     # Whether the gap before each word, and the one after the last, lies between single characters.
     between = np.concatenate([[False], single[:-1] & single[1:], [False]])
     between[offsets] = False
-    cuts = np.flatnonzero(~(between & (np.roll(between, 1) | np.roll(between, -1))))
+    spaced = between & (np.roll(between, 1) | np.roll(between, -1))
+    broken = expected.gaps_inside(words, offsets) & ~spaced[:-1]
+    if broken.any():
+        marked = pc.binary_join_element_wise(_GAP, words.filter(broken), "")
+        words = pc.replace_with_mask(words, broken, marked)
+    cuts = np.flatnonzero(~(spaced | np.append(broken, False)))
     return pc.binary_join(nest(words, cuts), " "), np.searchsorted(cuts, offsets)
 
 
@@ -186,10 +229,11 @@ class Deobfuscator:
         self._by_span = WordCache(self._restore_spans)
 
     def restore(self, texts: pa.StringArray) -> pa.StringArray:
-        spans, offsets = _spans(pc.ascii_lower(texts))
+        spans, offsets = _spans(pc.ascii_lower(texts), self._expected)
         return pc.binary_join(nest(self._by_span(spans), offsets), " ")
 
     def _restore_spans(self, spans: pa.StringArray) -> pa.StringArray:
+        spans = pc.replace_substring(spans, f" {_GAP}", _GAP)
         plain = [unicodedata.normalize("NFKC", span).lower() + " " for span in spans.to_pylist()]
         codes, offsets = code_points("".join(plain)), offsets_from([*map(len, plain)])
         span, number = expand(-(-np.diff(offsets) // _WINDOW))

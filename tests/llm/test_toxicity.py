@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +87,7 @@ def test_the_character_model_counts_all_texts_and_is_a_distribution(model, gram_
 
 
 @pytest.mark.parametrize("expected", [[], ["id", "idiot", "dot", "sot", "toss", "lots"]])
-@given(spans=st.lists(st.text("ido1t0$. ", min_size=1, max_size=5), min_size=1, max_size=3))
+@given(spans=st.lists(st.text("ido1t0$. \t", min_size=1, max_size=5), min_size=1, max_size=3))
 def test_viterbi_finds_the_cheapest_of_all_paths(gram_costs, expected, spans):
     ends = np.cumsum([len(span) + 1 for span in spans])
     starts = np.append(0, ends[:-1])
@@ -120,6 +120,42 @@ def test_learned_offences_are_restored_where_letters_alone_cannot_decide(model):
     assert model.reader().restore(pa.array(list(cases))).to_pylist() == list(cases.values())
 
 
+def test_learned_offences_are_rejoined_from_longer_fragments(model):
+    cases = {
+        "you id iot": "you idiot",
+        "STU P1D idea": "stupid idea",
+        "a mor\non and a cl own": "a moron and a clown",
+        "1d 10t": "idiot",
+        "i d iot": "idiot",
+        "i d i o t rash": "idiot rash",
+        "ends in stu": "ends in stu",
+        "pid starts the next": "pid starts the next",
+    }
+    assert model.reader().restore(pa.array(list(cases))).to_pylist() == list(cases.values())
+
+
+def test_ordinary_words_that_spell_an_offence_together_stay_apart():
+    text = "it is worth less now and less worth the trouble but not worthless"
+    characters = CharacterModel(*np.unique(grams_of(text), return_counts=True))
+    assert Deobfuscator(characters, ["worthless"]).restore(pa.array([text])).to_pylist() == [text]
+
+
+@given(st.lists(st.lists(st.text("ab4é", max_size=3), min_size=1, max_size=6), min_size=1))
+def test_every_run_of_fragments_that_outlines_an_expected_word_is_found(texts):
+    expected = ["ab", "aba", "béa", "aaa"]
+    words, offsets = sum(texts, []), np.cumsum([0, *map(len, texts)])
+    inside = {
+        gap
+        for text in map(range, offsets, offsets[1:])
+        for first, last in combinations(text, 2)
+        if words[first] and words[last]
+        if "".join(words[first : last + 1]).replace("4", "a") in expected
+        for gap in range(first + 1, last + 1)
+    }
+    found = ExpectedWords(expected).gaps_inside(pa.array(words), offsets)
+    assert set(np.flatnonzero(found)) == inside
+
+
 def test_words_of_the_corpus_are_not_bent_into_expected_ones():
     text = "a looser knot, a closer look, an oxymoron and a loser"
     characters = CharacterModel(*np.unique(grams_of(text), return_counts=True))
