@@ -105,18 +105,25 @@ def restored_text(spark: SparkSession, characters: CharacterModel) -> Column:
     return restore(whole_text())
 
 
-def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """``text`` and ``toxic`` of the labelled documents; if too many, of those of lowest hash."""
+def _examples(docs: DataFrame, labels: DataFrame, restored: Column, most: int) -> DataFrame:
+    """The ``restored`` ``text`` and ``toxic`` of labelled documents, once for each group of copies.
+
+    Of too many, those of lowest hash are taken. Equal texts are merged before that, so that they
+    take one place in the sample, and texts that only read alike once they are restored.
+    """
     marks = labels.where("toxic IS NOT NULL").groupBy(doc_id())
-    marks = marks.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    present = marks.join(docs.select(doc_id()), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id")).limit(most)
-    labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
-    return labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    marks = marks.agg(F.expr("if(max(CAST(toxic AS BOOLEAN)), 1, -1) AS votes"))
+    digest, votes = F.sha2("text", 256), F.sum("votes").alias("votes")
+    present = marks.join(texts_of(docs).select("doc_id", digest.alias("digest")), "doc_id")
+    distinct = present.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), votes)
+    chosen = distinct.orderBy(F.xxhash64("doc_id"), "digest").limit(most)
+    labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id").where(digest == F.col("digest"))
+    merged = labelled.select(restored.alias("text"), "votes").groupBy("text").agg(votes)
+    return merged.selectExpr("text", "votes >= 0 AS toxic")
 
 
-def _candidate_terms(examples: DataFrame, most: int) -> pa.Table:
-    """The terms that lean most to toxic examples, with their ``uses`` in all examples."""
+def _candidate_terms(examples: DataFrame) -> pa.Table:
+    """Every term that leans to toxic examples, with its ``uses`` in all examples."""
 
     def spread(words: pa.RecordBatch) -> Columns:
         owners, terms = _terms(words["word"])
@@ -129,7 +136,7 @@ def _candidate_terms(examples: DataFrame, most: int) -> pa.Table:
     terms = map_batches(tallies, spread, "term string, hits long, uses long").groupBy("term")
     totals = terms.agg(F.sum("hits").alias("hits"), F.sum("uses").alias("uses"))
     leaning = totals.where(f"hits >= {_LEAST_SUPPORT} AND hits >= {_LEAST_SHARE} * uses")
-    return leaning.orderBy(F.expr("-hits * pow(hits / uses, 2)"), "term").limit(most).toArrow()
+    return leaning.toArrow().sort_by("term")
 
 
 def _term_counts(examples: DataFrame, terms: list[str]) -> pa.Table:
@@ -190,25 +197,20 @@ class ToxicityModel:
 
     @classmethod
     def train(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        *,
-        max_examples: int = 50_000,
-        max_terms: int = 4_096,
+        cls, docs: DataFrame, labels: DataFrame, *, max_examples: int = 50_000
     ) -> ToxicityModel:
         """Count characters in all ``docs``, and learn from ``labels`` of ``doc_id`` and ``toxic``.
 
-        The lexicon is fitted on at most ``max_examples`` labelled documents and has at most
-        ``max_terms`` terms. Null labels are ignored, and an id labelled both ways counts as toxic.
-        Without a toxic example every score is 0.
+        The lexicon is fitted on at most ``max_examples`` distinct labelled texts. Null labels are
+        ignored, and an id labelled both ways counts as toxic. Texts that are restored alike are one
+        example, which is toxic if at least half of their ids are. Without a toxic example every
+        score is 0.
         """
         spark, characters = docs.sparkSession, CharacterModel.count(docs)
         with scratch_scope(spark):
-            restored = restored_text(spark, characters).alias("text")
-            labelled = _examples(docs, labels, max_examples).select(restored, "toxic")
+            labelled = _examples(docs, labels, restored_text(spark, characters), max_examples)
             examples, count = write_measured(labelled, "count(*)")
-            candidates = _candidate_terms(examples, max_terms)
+            candidates = _candidate_terms(examples)
             terms, toxic = candidates["term"].to_pylist(), examples.where("toxic")
             counts, least = _term_counts(toxic, terms), _least_rates(toxic, candidates)
         base, rates = _fit_rates(counts, candidates["uses"].to_numpy(), count, least)

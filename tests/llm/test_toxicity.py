@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from itertools import combinations, product
+from itertools import combinations, permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -208,6 +208,44 @@ def test_held_out_documents_are_classified_well(spark, data_root):
     assert hits / (hits + wronged) > 0.9 and hits / (hits + missed) > 0.8
 
 
+def test_labelled_copies_of_a_long_toxic_text_leave_held_out_recall_unchanged(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    texts = dict(stored(folder, "documents", "doc_id", "text"))
+    toxic = {n for n, mark in stored(folder, "labels", "doc_id", "toxic") if mark}
+    richest = max((len(set(texts[n].split())), n) for n in toxic if not is_held_out(n))[1]
+    new_ids = "explode(sequence(1000000L, 1000299L))"
+    copies = docs.where(f"doc_id = {richest}").selectExpr(f"{new_ids} AS doc_id", "text")
+
+    def recalled(known, marks) -> set[int]:
+        scores = rows_of(score_toxicity(docs, train_on_open_folds(known, marks)))
+        return {n for n, _, predicted in scores if predicted and n in toxic and is_held_out(n)}
+
+    more_labels = labels.union(copies.selectExpr("doc_id", "1"))
+    assert recalled(docs.union(copies), more_labels) == recalled(docs, labels) != set()
+
+
+def test_every_term_that_leans_to_toxic_examples_gets_a_rate(spark):
+    words = ["".join(letters) for letters in permutations("bcdfghjklmnpqrstvw", 3)]
+    rows = [(n, " ".join(words[n:] + words[:n]) if n < 3 else prose(n)) for n in range(60)]
+    labels = frame(spark, LABELS, [(n, int(n < 3)) for n in range(60)])
+    assert not set(words) - set(ToxicityModel.train(documents(spark, rows), labels).rates)
+
+
+def test_copies_are_one_example_with_the_label_of_most(spark):
+    rows = [(n, prose(n) + " blockhead" * (n % 4 == 0), int(n % 4 == 0)) for n in range(40)]
+    copies = [(n, prose(1), int(n == 100)) for n in range(100, 400)]
+    alike = [(400, rows[0][1].upper(), 1), (401, rows[0][1].replace(" ", " \n"), 1)]
+
+    def train(examples) -> dict[str, float]:
+        table = frame(spark, "doc_id long, text string, toxic int", examples)
+        model = ToxicityModel.train(table, table, max_examples=len(rows) + len(alike))
+        return {"": model.base_rate, **model.rates}
+
+    assert train(rows + copies + alike) == pytest.approx(train(rows))
+
+
 def test_held_out_labels_do_not_reach_the_model(spark):
     docs = documents(spark, [(n, prose(n) + " blockhead" * (n % 4 == 0)) for n in range(120)])
 
