@@ -62,7 +62,7 @@ _GAP_AS_FILLER = 6.0 + EXPECTED_WORD_GAIN
 
 # Paths this much dearer than the best one of their span are given up.
 _BEAM = 25.0
-# A longer span is decoded as consecutive windows of this many characters.
+# Paths are traced back and stored compactly after this many characters, and then go on.
 _WINDOW = 128
 _CHARACTERS_AT_ONCE = 2**16
 _SENTENCE_SIGNS = ".,;:?\"'"
@@ -97,6 +97,11 @@ class ExpectedWords:
         self.after, is_whole = _trie(symbols, SYMBOLS)
         self.after[:, BOUNDARY] = _ROOT
         self.gains = EXPECTED_WORD_GAIN * is_whole
+        # Whether each history of the character model occurs inside an expected word.
+        self.has_history = np.zeros([SYMBOLS] * (ORDER - 1), bool)
+        for word in symbols:
+            for history in zip(*(word[n:] for n in range(ORDER - 1))):
+                self.has_history[history] = True
         self._outlines = _trie([_outline(word.encode()) for word in spelt], 256)
 
     def gaps_inside(self, words: pa.StringArray, text_offsets: np.ndarray) -> np.ndarray:
@@ -157,6 +162,22 @@ def lattice(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return readings, costs
 
 
+def _trace(trail: list[tuple[np.ndarray, ...]], chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Follow a window's paths back, and put the arcs of those that finished in it into ``chosen``.
+
+    Returns where those entered the window. Then, for each path at its end: where that entered, its
+    last place, and its arcs from there backwards.
+    """
+    last_place = trail[-1][1]
+    on_path, surviving, arcs = np.zeros(0, np.int64), np.arange(len(last_place)), []
+    for parent, place, arc, finished in reversed(trail):
+        on_path = np.concatenate([on_path, finished])
+        chosen[place[on_path]] = arc[on_path]
+        arcs.append(arc[surviving])
+        on_path, surviving = parent[on_path], parent[surviving]
+    return on_path, surviving, last_place, np.array(arcs, np.uint8)
+
+
 def viterbi(
     readings: np.ndarray,
     costs: np.ndarray,
@@ -165,21 +186,22 @@ def viterbi(
     model: np.ndarray,
     expected: ExpectedWords,
 ) -> np.ndarray:
-    """Each character's reading on the best path of its window; outside windows, the plain one.
+    """Each character's reading on the best path of its span; outside spans, the plain one.
 
-    All windows advance together, a character at a time. A path's state is the last letters of its
-    word and its node in the trie. Of the paths of a window that reach one state only the cheapest
-    survives.
+    All spans advance together, a character at a time. A path's state is the last letters of its
+    word and its node in the trie. Of the paths of a span that reach one state only the cheapest
+    survives. However long the span is, the choice among the survivors waits for its end.
     """
-    window, node = np.arange(len(starts)), np.full(len(starts), _ROOT)
+    span, node = np.arange(len(starts)), np.full(len(starts), _ROOT)
     state, total, trail = np.zeros(len(starts), np.int64), np.zeros(len(starts)), []
-    for step in range((ends - starts).max(initial=0)):
-        going = np.flatnonzero(starts[window] + step < ends[window])
-        path, arc = np.nonzero(np.isfinite(costs[starts[window[going]] + step]))
+    chosen, windows, steps = np.zeros(len(readings), np.uint8), [], (ends - starts).max(initial=0)
+    for step in range(steps):
+        going = np.flatnonzero(starts[span] + step < ends[span])
+        path, arc = np.nonzero(np.isfinite(costs[starts[span[going]] + step]))
         parent = going[path]
-        window, before, node = window[parent], state[parent], node[parent]
-        place = starts[window] + step
-        read, is_last = readings[place, arc], place + 1 == ends[window]
+        span, before, node = span[parent], state[parent], node[parent]
+        place = starts[span] + step
+        read, is_last = readings[place, arc], place + 1 == ends[span]
         symbol = symbol_table()[read]
         gram = before * SYMBOLS + symbol
         surprise = model[gram] - expected.gains[node] * (symbol == BOUNDARY)
@@ -188,20 +210,22 @@ def viterbi(
         node = np.where(read == _NOTHING, node, expected.after[node, symbol])
 
         lowest = np.full(len(starts), np.inf)
-        np.minimum.at(lowest, window, total)
-        merged = (window * _STATES + state * ~is_last) * len(expected.gains) + node * ~is_last
+        np.minimum.at(lowest, span, total)
+        merged = (span * _STATES + state * ~is_last) * len(expected.gains) + node * ~is_last
         order = np.lexsort((total, merged))
         kept = order[np.diff(merged[order], prepend=-1) != 0]
-        kept = kept[total[kept] <= lowest[window[kept]] + _BEAM]
-        window, state, node, total = window[kept], state[kept], node[kept], total[kept]
-        trail.append((parent[kept], place[kept], read[kept], np.flatnonzero(is_last[kept])))
+        kept = kept[total[kept] <= lowest[span[kept]] + _BEAM]
+        span, state, node, total = span[kept], state[kept], node[kept], total[kept]
+        trail.append((parent[kept], place[kept], arc[kept], np.flatnonzero(is_last[kept])))
+        if len(trail) == _WINDOW or step + 1 == steps:
+            windows.append(_trace(trail, chosen))
+            trail = []
 
-    chosen, on_path = readings[:, 0].copy(), np.zeros(0, np.int64)
-    for parent, place, read, finished in reversed(trail):
-        on_path = np.concatenate([on_path, finished])
-        chosen[place[on_path]] = read[on_path]
-        on_path = parent[on_path]
-    return chosen
+    on_path = np.zeros(0, np.int64)
+    for finished, entered, last_place, arcs in reversed(windows):
+        chosen[last_place[on_path] - np.arange(len(arcs))[:, None]] = arcs[:, on_path]
+        on_path = np.concatenate([finished, entered[on_path]])
+    return readings[np.arange(len(readings)), chosen]
 
 
 def _spans(texts: pa.StringArray, expected: ExpectedWords) -> tuple[pa.StringArray, np.ndarray]:
@@ -235,26 +259,35 @@ class Deobfuscator:
     def _restore_spans(self, spans: pa.StringArray) -> pa.StringArray:
         spans = pc.replace_substring(spans, f" {_GAP}", _GAP)
         plain = [unicodedata.normalize("NFKC", span).lower() + " " for span in spans.to_pylist()]
+        # Spans of like length are decoded together, so that the long ones share their steps.
+        order = np.argsort([*map(len, plain)])
+        plain = [plain[n] for n in order]
         codes, offsets = code_points("".join(plain)), offsets_from([*map(len, plain)])
-        span, number = expand(-(-np.diff(offsets) // _WINDOW))
-        bounds = np.append(offsets[span] + number * _WINDOW, len(codes))
-        cuts = np.searchsorted(bounds, np.arange(0, len(codes), _CHARACTERS_AT_ONCE))
-        cuts = np.unique(np.append(cuts, len(span)))
+        cuts = np.searchsorted(offsets, np.arange(0, len(codes), _CHARACTERS_AT_ONCE))
+        cuts = np.unique(np.append(cuts, len(plain)))
         read = np.concatenate(
-            [self._decode(codes, bounds[a : b + 1], offsets[1:]) for a, b in zip(cuts, cuts[1:])]
+            [self._decode(codes, offsets[a : b + 1]) for a, b in zip(cuts, cuts[1:])]
         )
         read[offsets[1:] - 1] = ord("\n")
         lines = from_code_points(read[read != _NOTHING]).split("\n")[:-1]
-        return pa.array([" ".join(line.split()) for line in lines], pa.string())
-
-    def _decode(self, codes: np.ndarray, bounds: np.ndarray, span_ends: np.ndarray) -> np.ndarray:
-        """Read consecutive windows. Those without a letter or without a choice are read plainly."""
-        first, last = bounds[0], bounds[-1]
-        ends = span_ends[(span_ends > first) & (span_ends <= last)] - first
-        codes, starts, stops = codes[first:last], bounds[:-1] - first, bounds[1:] - first
-        readings, costs = lattice(codes, ends)
-        has_choice = np.logical_or.reduceat(np.isfinite(costs[:, 1:]).any(axis=1), starts)
-        has_letter = np.logical_or.reduceat(symbol_table()[codes] != BOUNDARY, starts)
-        unclear = has_choice & has_letter
+        return pa.array([" ".join(lines[n].split()) for n in np.argsort(order)], pa.string())
+
+    def _decode(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Read consecutive spans. Those without a letter or without a choice are read plainly.
+
+        All paths meet after three letters that offer no choice and lie in no expected word. So the
+        parts of a span that overlap in such a joint are decoded side by side, with the same result.
+        """
+        codes, bounds = codes[bounds[0] : bounds[-1]], bounds - bounds[0]
+        readings, costs = lattice(codes, bounds[1:])
+        symbols, has_choice = symbol_table()[codes], np.isfinite(costs[:, 1:]).any(axis=1)
+        certain = np.where(has_choice, BOUNDARY, symbols)
+        ahead = np.array([np.roll(certain, -n) for n in range(ORDER - 1)])
+        is_joint = (ahead != BOUNDARY).all(axis=0) & ~self._expected.has_history[tuple(ahead)]
+        joints = np.flatnonzero(is_joint)
+        starts = np.sort(np.append(bounds[:-1], joints))
+        stops = np.sort(np.append(bounds[1:], joints + ORDER - 1))
+        choices, letters = offsets_from(has_choice), offsets_from(symbols != BOUNDARY)
+        unclear = (choices[stops] > choices[starts]) & (letters[stops] > letters[starts])
         starts, stops = starts[unclear], stops[unclear]
         return viterbi(readings, costs, starts, stops, self._model, self._expected)

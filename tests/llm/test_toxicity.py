@@ -134,6 +134,24 @@ def test_learned_offences_are_rejoined_from_longer_fragments(model):
     assert model.reader().restore(pa.array(list(cases))).to_pylist() == list(cases.values())
 
 
+def test_an_offence_is_restored_at_every_place_of_a_long_span(model):
+    texts = [" ".join(("theriver" * 20)[-n:] + "$tup1dandthe") for n in range(8, 160)]
+    restored = model.reader().restore(pa.array(texts)).to_pylist()
+    assert [text for text in restored if "stupid" not in text.split()] == []
+
+
+def test_a_long_span_is_read_as_one_lattice(model, gram_costs):
+    parts = np.random.default_rng(3).choice([*"ido1t$.-", "river", "idi0t", "stup1d"], 2_000)
+    span, expected = f"the{''.join(parts)}end", ["idiot", "stupid"]
+    ends = np.array([len(span) + 1])
+    readings, costs = lattice(code_points(f"{span} "), ends)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("footprint_mart.llm.deobfuscation._WINDOW", len(readings))
+        read = viterbi(readings, costs, np.array([0]), ends, gram_costs, ExpectedWords(expected))
+    restored = Deobfuscator(model.characters, expected).restore(pa.array([span]))
+    assert restored[0].as_py().split() == from_code_points(read[read != 0]).split()
+
+
 def test_ordinary_words_that_spell_an_offence_together_stay_apart():
     text = "it is worth less now and less worth the trouble but not worthless"
     characters = CharacterModel(*np.unique(grams_of(text), return_counts=True))
