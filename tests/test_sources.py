@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,7 +99,7 @@ def test_text_with_line_breaks_survives_any_split(spark, tmp_path, monkeypatch):
     texts.append("see below\n2/1/2024,North,Tacoma,1.0,1.0,quoted row\nend")
     rows = [("1/1/2024", texts[-n], None, float(n), None, text) for n, text in enumerate(texts)]
     assert write_feed(frame(spark, ENERGY.schema, rows).coalesce(1), ENERGY, str(tmp_path))
-    monkeypatch.setattr(csv_lines, "MAX_RECORD_LINES", 50)
+    monkeypatch.setattr(csv_lines, "_LINES_GATHERED_UNCHECKED", 50)
     monkeypatch.setattr(csv_lines, "_LINES_PER_BLOCK", 200)
     with settings(spark, SMALL_SPLITS):
         found = rows_of(read_feed(spark, f"{tmp_path}/energy", ENERGY, spelling=AS_WRITTEN))
@@ -117,6 +118,42 @@ def test_an_unclosed_quote_among_multiline_records_costs_only_its_own_line(spark
     ]
 
 
+def test_a_record_of_very_many_lines_is_rejoined(spark, tmp_path):
+    note = "\n".join(f"line {n}" for n in range(25_000))
+    lines = [f"1/1/2024,North,Tacoma,{n},0,{text}" for n, text in enumerate([f'"{note}"', "plain"])]
+    folder = write_files(tmp_path, {"a.csv": "\r\n".join([",".join(ENERGY.columns), *lines, ""])})
+    found = rows_of(read_feed(spark, folder, ENERGY), "energy_kwh", "notes", "reason")
+    assert len(found) == 2
+    assert found == [(0, note, None), (1, "plain", None)]
+
+
+def test_lines_are_paired_across_blocks_as_if_read_in_sequence(spark, monkeypatch):
+    monkeypatch.setattr(csv_lines, "_LINES_PER_BLOCK", 3)
+    monkeypatch.setattr(csv_lines, "_LINES_GATHERED_UNCHECKED", 2)
+    openers, closers = ['a,"b', '"'], ['b"', 'b"\r', 'b",a', '"']
+    kinds = [*openers, *closers, 'a"b', "plain", "", 'a""b', 'a","b', 'a,"b"']
+    field, dice = r'(?:"(?:[^"]|"")*"|[^",]*)', random.Random(7)
+    texts = {
+        "mixed": dice.choices(kinds, k=1_500),
+        "sparse": dice.choices(kinds + ["plain"] * 40, k=1_500),
+        "chained": dice.choices(['"'] * 9 + ['a,"b', 'a","b', 'a","b'], k=500),
+    }
+    expected = []
+    for name, lines in texts.items():
+        marks, records = [n for n, line in enumerate(lines) if line.count('"') % 2], list(lines)
+        while len(marks) > 1:
+            if lines[first := marks.pop(0)] in openers and lines[marks[0]] in closers:
+                joined = "\n".join(lines[first : (last := marks.pop(0)) + 1])
+                if re.fullmatch(rf"{field},{field}\r?", joined):
+                    records[first : last + 1] = [joined] + [None] * (last - first)
+        expected += [(name, text.removesuffix("\r")) for text in records if text is not None]
+    rows = [(name, n, line) for name, lines in texts.items() for n, line in enumerate(lines, 1)]
+    numbered = frame(spark, "file_name string, line_no long, line_text string", rows)
+    names = [(name, ["a", "b"]) for name in texts]
+    headers = frame(spark, "file_name string, header array<string>", names)
+    assert_same_rows(rows_of(csv_lines.whole_records(numbered, headers)), expected)
+
+
 def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": f"\ufeff{WASTE_HEADER}\n20240101,N,K,C,1,2\n"})
     assert read_feed(spark, folder, WASTE).first().trans_date == "20240101"
