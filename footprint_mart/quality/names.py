@@ -27,7 +27,11 @@ _KEY = ["high_bits", "low_bits", "kind"]
 
 
 def _edit_keys(names: DataFrame, column: str, when_longer: int, when_shorter: int) -> DataFrame:
-    """Each row once per key of its name, as ``kind`` and a 128-bit digest of the text."""
+    """Each row once per key of its name, as ``kind`` and a 128-bit digest of the text.
+
+    Spark takes the result to be as small as ``names``, though it has two rows per character. Its
+    joins therefore need a hint that rules out a broadcast.
+    """
     places = names.withColumn("form", normal_name(column)).withColumn(
         "place", F.expr("explode(sequence(0, length(form)))")
     )
@@ -55,7 +59,7 @@ def similar_names(names: DataFrame, known: DataFrame) -> DataFrame:
     probes = _edit_keys(names, name, _RAW_IS_LONGER, _LISTED_IS_LONGER)
     offers = _edit_keys(known.distinct(), known_name, _LISTED_IS_LONGER, _RAW_IS_LONGER)
     edited = (F.col("kind") != _EQUAL).alias("edited")
-    pairs = materialize(probes.join(offers, _KEY).select(name, known_name, edited))
+    pairs = materialize(probes.join(offers.hint("merge"), _KEY).select(name, known_name, edited))
     nearest = pairs.groupBy(name).agg(F.min("edited").alias("edited"))
     return join_summary(pairs, nearest, [name, "edited"], "left_semi").drop("edited")
 
@@ -78,7 +82,7 @@ def suggest_sites(feeds: Feeds, sites: DataFrame) -> DataFrame:
     )
     probes = _edit_keys(unlisted, "raw_name", _RAW_IS_LONGER, _LISTED_IS_LONGER)
     per_distance = (
-        join_summary(probes, offers, _KEY)
+        join_summary(probes, offers.hint("merge"), _KEY)
         .groupBy("raw_name", "row_count", "distance")
         .agg(
             F.min("matched_name").alias("matched_name"),

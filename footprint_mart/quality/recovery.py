@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from footprint_mart.functions.text import first_label
 from footprint_mart.operators.conform import dated_feeds, with_weighed_waste
-from footprint_mart.operators.joins import join_summary
+from footprint_mart.operators.joins import join_on, join_summary
+from footprint_mart.operators.sieve import Sieve
 from footprint_mart.quality.names import similar_names
 from footprint_mart.runtime import materialize, stack, together
 from footprint_mart.schemas import PRODUCT_DAY, Feeds
@@ -35,7 +36,7 @@ def _ids_behind(lost: DataFrame, sold: DataFrame, member: str) -> DataFrame:
     key, name = f"{member}_id", f"{member}_name"
     known = materialize(sold.select(F.col(name).alias("known_name"), key).dropna().distinct())
     similar = similar_names(lost.select(name).dropna().distinct(), known.select("known_name"))
-    return materialize(similar.join(known, "known_name").select(name, key).distinct())
+    return materialize(similar.join(known.hint("merge"), "known_name").select(name, key).distinct())
 
 
 def _trace(
@@ -44,16 +45,21 @@ def _trace(
     """Give one feed's lost reports their ``status`` and, where just one candidate sold, its ids."""
     names, keys = zip(*(table.columns for table in ids))
     grain = ["full_date", *names]
-    reported = reports.select(*grain).distinct().withColumn("reported", F.lit(True))
-    sellers = join_summary(sold, reported, grain, match_nulls=True).groupBy("full_date", *keys)
-    sellers = sellers.agg(F.expr("count(reported) > 0 AS covered"))
-
     guesses = lost.select(*grain).distinct()
     for table, name in zip(ids, names):
         guesses = guesses.join(table, name)
+    guesses = materialize(guesses)
+
+    sold = Sieve.of(guesses, ["full_date", *keys]).keep(sold)
+    sold = materialize(sold.select(*grain, *keys).distinct())
+    reported = Sieve.of(sold, grain).keep(reports).select(*grain).distinct()
+    reported = reported.withColumn("reported", F.lit(True)).hint("merge")
+    sellers = join_summary(sold, reported, grain, match_nulls=True).groupBy("full_date", *keys)
+    sellers = sellers.agg(F.expr("count(reported) > 0 AS covered")).hint("merge")
+
     candidates = join_summary(guesses, sellers, ["full_date", *keys], "inner").groupBy(*grain)
     only = F.when(F.count("*") == 1, F.max(F.struct(*keys, "covered")))
-    found = candidates.agg(only.alias("only"), F.count("*").alias("candidates"))
+    found = candidates.agg(only.alias("only"), F.count("*").alias("candidates")).hint("merge")
     status = first_label(
         {
             "no_sale": F.isnull("candidates"),
@@ -73,14 +79,18 @@ def trace_unmatched(feeds: Feeds) -> DataFrame:
     ``recovered``.
     """
     sales, energy, waste = with_weighed_waste(dated_feeds(feeds))
-    sold = materialize(sales.select(*PRODUCT_DAY, "warehouse_id", "product_id").distinct())
+    sold = materialize(sales.select(*PRODUCT_DAY, "warehouse_id", "product_id"))
     waste = waste.select(F.lit("waste").alias("feed"), *PRODUCT_DAY, "waste_kg", "co2_kg")
     energy = energy.select(F.lit("energy").alias("feed"), *PRODUCT_DAY[:2], "energy_kwh")
 
     def unmatched(reports: DataFrame) -> DataFrame:
         grain = [name for name in PRODUCT_DAY if name in reports.columns]
-        keys = sold.select(*grain).distinct()
-        return materialize(join_summary(reports, keys, grain, "left_anti", match_nulls=True))
+        both = stack([sold.selectExpr(*grain, "true AS is_sale"), reports.select(*grain)])
+        sales_per_key = both.groupBy(*grain).agg(F.count("is_sale").alias("sales"))
+        unsold = materialize(sales_per_key.where("sales = 0").select(*grain))
+        likely = Sieve.of(unsold, grain).keep(reports)
+        lost = join_on(likely, unsold.hint("merge"), grain, "left_semi", match_nulls=True)
+        return materialize(lost)
 
     lost_waste, lost_energy = together(partial(unmatched, waste), partial(unmatched, energy))
     lost = stack([lost_waste, lost_energy])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -85,3 +85,15 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def calls_to(monkeypatch, owner: object, name: str, note: Callable[..., object]) -> list:
+    """What ``note`` makes of the arguments of each later call to a function, which still runs."""
+    noted, original = [], getattr(owner, name)
+
+    def watched(*arguments, **options):
+        noted.append(note(*arguments))
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, watched)
+    return noted
