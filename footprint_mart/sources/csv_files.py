@@ -7,13 +7,15 @@ header of its own, and a bad line costs no other line.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Collection, Mapping, Sequence
+import re
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -48,6 +50,10 @@ _READ_OPTIONS = {
 }
 _PARSED = StructType([StructField("feed", TEXT), *ANY_FEED]).add("reason", TEXT).add("record", TEXT)
 _HEADERS_AT_ONCE = 16
+# Up to this many files are looked at one by one; more are left to a scan.
+_FEW_FILES = 256
+_BROADCAST_HEADER_BYTES = 2**20
+_WILDCARD = re.compile(r"[][{}*?\\]")
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -111,13 +117,62 @@ def write_feeds(feeds: Feeds, folder: str) -> Delivery:
     return Delivery(folder, spelling=AS_WRITTEN, multiline=multiline)
 
 
-def _headers(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """Each file's first line. Opening files for one line costs far less than a scan for them."""
+def _scan_text(spark: SparkSession, path: str | list[str], line_end: str | None) -> DataFrame:
+    """The lines of some files.
+
+    Spark looks up every match of a glob again, in up to 10,000 tasks. Where the matches are many
+    and lie in one folder without subfolders, a filter on that folder finds them in one listing.
+    """
+    if isinstance(path, str):
+        folder, pattern = posixpath.split(path)
+        if (
+            _WILDCARD.search(pattern)
+            and not _WILDCARD.search(folder)
+            and files.count_matches(spark, path) > _FEW_FILES
+            and not files.count_matches(spark, posixpath.join(folder, "*/*"))
+        ):
+            return spark.read.text(folder or ".", lineSep=line_end, pathGlobFilter=pattern)
+    return spark.read.text(path, lineSep=line_end)
+
+
+def _scanned_headers(texts: Collection[DataFrame]) -> DataFrame:
+    """Each file's first line, found by the tasks that read the start of a file."""
+
+    def first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = ""
+        for batch in filter(len, batches):
+            names = batch["file_name"]
+            before = pa.concat_arrays([pa.array([last], names.type), names[:-1]])
+            last = names[-1].as_py()
+            yield batch.filter(pc.not_equal(names, before))
+
+    starts = stack(
+        text.where("_metadata.file_block_start = 0")
+        .selectExpr("_metadata.file_path AS file_name", "value")
+        .mapInArrow(first_lines, "file_name string, value string")
+        for text in texts
+    )
+    firsts = starts.selectExpr("file_name", r"substring_index(value, '\r', 1) AS header_text")
+    saved, size = write_measured(firsts.distinct(), "sum(octet_length(file_name || header_text))")
+    # Headers repeat, so the size of their files says little about the memory that they need.
+    return saved.hint("broadcast" if (size or 0) <= _BROADCAST_HEADER_BYTES else "merge")
+
+
+def _opened_headers(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """Each file's first line. Opening a few files for one line costs far less than a scan."""
     with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
         texts = list(pool.map(partial(files.first_line, spark), map(unquote, uris)))
     names = [uri.replace(":///", ":/", 1) for uri in uris]
     columns = [pa.array(names, pa.string()), pa.array(texts, pa.string())]
-    found = spark.createDataFrame(pa.table(columns, ["file_name", "header_text"]))
+    return spark.createDataFrame(pa.table(columns, ["file_name", "header_text"]))
+
+
+def _headers(spark: SparkSession, texts: Collection[DataFrame]) -> DataFrame:
+    # The files are counted in the JVM, since fetching their names takes a call for each.
+    if sum(len(text._jdf.inputFiles()) for text in texts) > _FEW_FILES:
+        found = _scanned_headers(texts)
+    else:
+        found = _opened_headers(spark, sorted({uri for text in texts for uri in text.inputFiles()}))
     return found.withColumn("header", csv_fields("header_text"))
 
 
@@ -126,10 +181,10 @@ def read_files(
 ) -> DataFrame:
     """Like ``read_delivery``, for just some paths of some feeds."""
     texts = {
-        feed: spark.read.text(path, lineSep="\n" if feed in delivery.multiline else None)
+        feed: _scan_text(spark, path, "\n" if feed in delivery.multiline else None)
         for feed, path in paths.items()
     }
-    headers = _headers(spark, sorted({uri for text in texts.values() for uri in text.inputFiles()}))
+    headers = _headers(spark, texts.values())
 
     def parsed(name: str) -> DataFrame:
         lines = texts[name].selectExpr("_metadata.file_path AS file_name", "value AS line_text")
