@@ -11,6 +11,7 @@ from footprint_mart.functions.numbers import round_half_even
 from footprint_mart.operators.cleaning import dated, fill_from_medians, non_negative_rows
 from footprint_mart.operators.joins import join_each, join_summary
 from footprint_mart.operators.medians import group_medians
+from footprint_mart.operators.sieve import Sieve
 from footprint_mart.runtime import together
 from footprint_mart.schemas import PRODUCT_DAY, PRODUCTS_PER_SITE, QUANTITY, SITE_DAY, Feeds
 
@@ -77,16 +78,30 @@ def join_feeds(
     return allocate_energy(join_each(sales, *sides, match_nulls=match_nulls), divisor)
 
 
+def _with_likely_reports(feeds: Feeds) -> Feeds:
+    """The feeds without most of the reports that match no sale."""
+    energy, waste = together(
+        lambda: Sieve.of(feeds.sales, SITE_DAY).keep(feeds.energy),
+        lambda: Sieve.of(feeds.sales, PRODUCT_DAY).keep(feeds.waste),
+    )
+    return feeds._replace(energy=energy, waste=waste)
+
+
 def join_and_fill(
-    feeds: Feeds, *, divisor: int | None = PRODUCTS_PER_SITE, match_nulls: bool = True
+    feeds: Feeds,
+    *,
+    divisor: int | None = PRODUCTS_PER_SITE,
+    match_nulls: bool = True,
+    few_sales: bool = False,
 ) -> DataFrame:
     """Join dated feeds, and fill missing CO2 with the median of its category.
 
     Medians are taken over the reports, not over the joined rows: a report counts once, whether
-    it matches several sales or none.
+    it matches several sales or none. ``few_sales`` keeps the latter out of the shuffle.
     """
+    joinable = _with_likely_reports(feeds) if few_sales else feeds
     joined, medians = together(
-        lambda: join_feeds(feeds, divisor=divisor, match_nulls=match_nulls),
+        lambda: join_feeds(joinable, divisor=divisor, match_nulls=match_nulls),
         lambda: group_medians(feeds.waste, ["category"], "co2_kg"),
     )
     return fill_from_medians(joined, medians, "category", "co2_kg").drop("imputed")

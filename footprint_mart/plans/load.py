@@ -125,17 +125,16 @@ class LoadResult:
         return self.extracted.unreadable + self.merged_rejected
 
 
-def _join(feeds: Feeds, counts: FeedCounts, profile: LoadProfile) -> DataFrame:
+def _join(
+    feeds: Feeds, counts: FeedCounts, profile: LoadProfile, few_sales: bool = False
+) -> DataFrame:
     kept = feeds if profile.keeps_unweighed_waste(counts) else with_weighed_waste(feeds)
-    return join_and_fill(kept, divisor=profile.energy_divisor)
+    return join_and_fill(kept, divisor=profile.energy_divisor, few_sales=few_sales)
 
 
-def join_extracted(
-    extracted: Extracted, profile: LoadProfile, sales: DataFrame | None = None
-) -> DataFrame:
-    """Join the extracted sales, or other dated ones, to the extracted energy and waste."""
-    feeds = extracted.feeds()
-    return _join(feeds if sales is None else feeds._replace(sales=sales), extracted.counts, profile)
+def join_extracted(extracted: Extracted, profile: LoadProfile, sales: DataFrame) -> DataFrame:
+    """Join a selection of dated sales to the extracted energy and waste."""
+    return _join(extracted.feeds()._replace(sales=sales), extracted.counts, profile, few_sales=True)
 
 
 def transform(extracted: Extracted, profile: LoadProfile) -> Transformed:

@@ -6,7 +6,9 @@ same day. Those rows, if they became facts, supply what is missing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,7 @@ from footprint_mart.operators.conform import SALE_COLUMNS
 from footprint_mart.operators.facts import MAX_LENGTH, storable
 from footprint_mart.operators.joins import join_summary
 from footprint_mart.operators.picking import commonest_per_key
+from footprint_mart.operators.sieve import Sieve
 from footprint_mart.plans.extract import FeedCounts, extract
 from footprint_mart.plans.load import (
     CSV_LOAD,
@@ -28,8 +31,8 @@ from footprint_mart.plans.load import (
     join_extracted,
     run_load,
 )
-from footprint_mart.runtime import materialize, write_measured
-from footprint_mart.schemas import Feeds
+from footprint_mart.runtime import materialize, together, write_measured
+from footprint_mart.schemas import SITE_DAY, Feeds
 from footprint_mart.sources.store import Run, TableStore
 
 REPLAY = replace(CSV_LOAD, source="quarantine_replay", message="Replayed {} fact records")
@@ -42,6 +45,23 @@ def _lacks_name(member: str) -> Column:
     return F.isnull(name) | (F.length(name) > MAX_LENGTH[name])
 
 
+def _asked_about(candidates: DataFrame, member: str) -> list[Sieve]:
+    """The names whose id, and the ids whose name, the candidates lack on some day."""
+    key, name = f"{member}_id", f"{member}_name"
+    return together(
+        partial(Sieve.of, candidates.where(F.isnull(key)), ["full_date", name]),
+        partial(Sieve.of, candidates.where(_lacks_name(member)), ["full_date", key]),
+    )
+
+
+def _witnesses(sales: DataFrame, asked: Sequence[Sieve]) -> DataFrame:
+    """The sales that may have a name or an id that is asked about."""
+    marks = [f"_asked{number}" for number in range(len(asked))]
+    for sieve, mark in zip(asked, marks):
+        sales = sieve.mark(sales, mark)
+    return sales.where(" OR ".join(marks)).drop(*marks)
+
+
 def repair_member(sales: DataFrame, loaded: DataFrame, member: str) -> DataFrame:
     """Mend the ``warehouse`` or ``product`` of sales from the same day's ``loaded`` sales.
 
@@ -80,8 +100,6 @@ def replay_quarantine(
     def prepare(run: Run) -> Transformed:
         extracted = extract(side_by_side(feeds))
         sales = extracted.feeds().sales.select("row_id", *SALE_COLUMNS)
-        gave_facts = storable(join_extracted(extracted, profile)).select(*sales.columns)
-        loaded = materialize(gave_facts.distinct())
 
         record = F.when(F.col("origin") == JOINED, F.from_json("record", sales.schema))
         held = run.read(QUARANTINE).select("*", F.inline(F.array(record)))
@@ -92,8 +110,16 @@ def replay_quarantine(
         run.replace(QUARANTINE, held.where(~is_candidate))
 
         candidates = held.where(is_candidate).select("run_id", *sales.columns).distinct()
-        for member in _MEMBERS:
-            candidates = repair_member(candidates, loaded, member)
+        candidates = materialize(candidates)
+        asked = together(*(partial(_asked_about, candidates, member) for member in _MEMBERS))
+        witnesses = _witnesses(sales, [sieve for sieves in asked for sieve in sieves])
+        if profile.energy_divisor is None:
+            # Whether a share of energy can be stored then depends on all sales of its warehouse.
+            witnesses = Sieve.of(witnesses, SITE_DAY).keep(sales)
+        gave_facts = storable(join_extracted(extracted, profile, materialize(witnesses)))
+        loaded = materialize(gave_facts.select(*sales.columns).distinct())
+        for member, sieves in zip(_MEMBERS, asked):
+            candidates = repair_member(candidates, _witnesses(loaded, sieves), member)
         renumbered = candidates.withColumn("row_id", F.monotonically_increasing_id())
         repaired, count = write_measured(renumbered, "count(*)")
         # The loads have already counted and quarantined what is wrong with the reports.
