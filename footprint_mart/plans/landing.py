@@ -27,7 +27,7 @@ def _replace_all(lake: Lake, parsed: DataFrame, rejected: DataFrame, *keep: str)
 def land_delivery(lake: Lake, delivery: Delivery | str) -> dict[str, int]:
     """Replace the lake's collections, all or none, with a CSV delivery; count their documents."""
     with scratch_scope(lake.spark):
-        parsed = materialize(read_delivery(lake.spark, delivery), "feed")
+        parsed = materialize(read_delivery(lake.spark, delivery))
         return _replace_all(lake, parsed, unusable(parsed))
 
 

@@ -89,10 +89,17 @@ class Delivery:
 
 
 def write_csv(
-    rows: DataFrame, path: str, mode: str = "error", max_rows_per_file: int = MAX_ROWS_PER_FILE
+    rows: DataFrame,
+    path: str,
+    mode: str = "error",
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    *,
+    compressed: bool = False,
 ) -> None:
     """Write RFC 4180 files that keep white space, line breaks, and null apart from empty text."""
     writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=max_rows_per_file)
+    if compressed:
+        writer = writer.options(**files.gzip_options(max_rows_per_file))
     writer.mode(mode).csv(path)
 
 

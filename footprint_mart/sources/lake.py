@@ -30,11 +30,15 @@ _LANDED = re.compile(r".+_[0-9a-f]{32}")
 
 @dataclass(frozen=True)
 class Lake:
-    """Folders of JSON lines under ``root``. ``names`` renames any of ``COLLECTIONS``."""
+    """Folders of JSON lines under ``root``. ``names`` renames any of ``COLLECTIONS``.
+
+    A ``compressed`` lake writes gzip files; any lake reads both kinds.
+    """
 
     spark: SparkSession
     root: str
     names: Mapping[str, str] = field(default_factory=dict)
+    compressed: bool = False
 
     def __post_init__(self) -> None:
         if len({*map(self._name, COLLECTIONS)}) < len(COLLECTIONS):
@@ -81,7 +85,8 @@ class Lake:
 
     def _write(self, name: str, rows: DataFrame) -> int:
         def write(counted: DataFrame) -> None:
-            counted.write.json(f"{self.root}/{name}", ignoreNullFields=False)
+            options = files.gzip_options() if self.compressed else {}
+            counted.write.options(**options).json(f"{self.root}/{name}", ignoreNullFields=False)
 
         return write_measured(rows, "count(*)", write)[1]
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from footprint_mart.plans import jobs, load, replay
+from footprint_mart.plans.export import build_dashboard
 from footprint_mart.schemas import ENERGY, SALES, WASTE, Feeds
 from tests.building import calls_to, frame
 from tests.comparing import rows_of
+from tests.small_delivery import deliver
 
 
 def feeds_with(spark, *further_sales: tuple) -> Feeds:
@@ -26,3 +28,10 @@ def test_a_replay_joins_only_the_sales_that_can_repair_one(spark, warehouse, sit
     assert rows_of(changes, "location_id", "product_id", "units_sold", "co2_kg") == [(0, 0, 9, 50)]
     # First the broken sale and the one that shares its name, then the repaired sale alone.
     assert joined == [2, 1]
+
+
+def test_the_dashboard_compresses_its_documents_and_its_extract(sites, tmp_path):
+    assert build_dashboard(deliver(tmp_path / "in"), sites, f"{tmp_path}/out").count() == 5
+    for folder, ending in (("lake", ".json.gz"), ("extract", ".csv.gz")):
+        parts = [path.name for path in (tmp_path / "out" / folder).rglob("part-*")]
+        assert parts and all(name.endswith(ending) for name in parts)
