@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from footprint_mart.functions.dates import period_start
 from footprint_mart.operators.constraints import ConstraintError
 from footprint_mart.operators.facts import stamped, with_date_id, with_month
-from footprint_mart.operators.joins import join_repeating
+from footprint_mart.operators.sieve import join_sparse
 from footprint_mart.plans.warehouse import partition_facts
 from footprint_mart.runtime import materialize, stack
 from footprint_mart.schemas import DIM_DATE, FACT_DAILY, FACT_GRAIN, MEASURES
@@ -85,7 +85,7 @@ def fact_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     so merging the same rows again leaves the table as it is.
     """
     earlier = stored.select(*FACT_GRAIN, F.struct("fact_id", "created_at").alias("earlier"))
-    return join_repeating(incoming, earlier, FACT_GRAIN).selectExpr(
+    return join_sparse(incoming, earlier, FACT_GRAIN).selectExpr(
         "coalesce(earlier.fact_id, fact_id) AS fact_id",
         *FACT_GRAIN,
         *MEASURES,

@@ -24,6 +24,7 @@ from footprint_mart.operators.facts import as_facts, reject_reason
 from footprint_mart.operators.joins import join_on
 from footprint_mart.operators.ordering import number_saved_rows
 from footprint_mart.operators.picking import first_per_key
+from footprint_mart.operators.sieve import reduce_repeats
 from footprint_mart.operators.star import Star
 from footprint_mart.plans import fact_writes
 from footprint_mart.plans.extract import Extracted, FeedCounts
@@ -47,6 +48,7 @@ from footprint_mart.schemas import (
     PRODUCTS_PER_SITE,
     SUCCESS,
     WAREHOUSE_TABLES,
+    Feed,
     Feeds,
     Table,
 )
@@ -137,6 +139,13 @@ def join_extracted(extracted: Extracted, profile: LoadProfile, sales: DataFrame)
     return _join(extracted.feeds()._replace(sales=sales), extracted.counts, profile, few_sales=True)
 
 
+def _save_latest(rows: DataFrame, feed: Feed) -> tuple[DataFrame, int]:
+    """The last version of each row of a feed, and how many of them have a negative weight."""
+    latest = reduce_repeats(rows, feed.grain, partial(latest_versions, feed=feed))
+    is_negative = "waste_kg < 0" if "waste_kg" in latest.columns else "false"
+    return write_measured(latest, f"count_if({is_negative})")
+
+
 def transform(extracted: Extracted, profile: LoadProfile) -> Transformed:
     """Clean and join extracted feeds.
 
@@ -144,11 +153,8 @@ def transform(extracted: Extracted, profile: LoadProfile) -> Transformed:
     """
     feeds, counts = extracted.feeds(), extracted.counts
     if profile.mode is FactMode.UPSERT:
-        sales, energy, waste = (latest_versions(*pair) for pair in feeds.described())
-        sales, energy, (waste, negative) = together(
-            partial(materialize, sales),
-            partial(materialize, energy),
-            partial(write_measured, waste, "count_if(waste_kg < 0)"),
+        (sales, _), (energy, _), (waste, negative) = together(
+            *(partial(_save_latest, *pair) for pair in feeds.described())
         )
         feeds, counts = Feeds(sales, energy, waste), counts._replace(negative_waste=negative)
     return Transformed(_join(feeds, counts, profile), extracted.rejected(), counts)
@@ -162,7 +168,8 @@ def insert_members(run: Run, table: Table, members: DataFrame) -> DataFrame:
 def _one_per_grain(rows: DataFrame) -> DataFrame:
     grain, names = ["full_date", "warehouse_id", "product_id"], ["warehouse_name", "product_name"]
     rest = [name for name in rows.columns if name not in grain + names]
-    return materialize(first_per_key(rows, grain, names + rest))
+    first = partial(first_per_key, keys=grain, order=names + rest)
+    return materialize(reduce_repeats(rows, grain, first))
 
 
 @dataclass(frozen=True)

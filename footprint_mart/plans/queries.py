@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from footprint_mart.functions.numbers import total_or_zero
 from footprint_mart.operators.facts import DATED_FACT_COLUMNS, with_full_date
 from footprint_mart.operators.joins import join_on
+from footprint_mart.operators.sieve import join_sparse
 from footprint_mart.plans import dimension_loads, export, jobs, landing, maintenance
 from footprint_mart.plans.load import BACKFILL, CSV_LOAD, FULL_REFRESH, QUARANTINE, UPSERT
 from footprint_mart.plans.replay import replay_quarantine
@@ -147,11 +148,12 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(data)
     result = jobs.load_tables(warehouse, data.feeds(), data.sites(), UPSERT)
     star = star_of(warehouse.snapshot())
-    actions = result.changes.select("fact_id", "action")
-    return join_on(with_full_date(star.facts, star.dates), actions, ["fact_id"]).selectExpr(
-        "if(action = 'inserted', NULL, fact_id) AS stored_fact_id",
+    updated = result.changes.where("action = 'updated'").select("fact_id", "action")
+    is_new = f"fact_id > {result.after_key}"
+    return with_full_date(join_sparse(star.facts, updated, ["fact_id"]), star.dates).selectExpr(
+        f"if({is_new}, NULL, fact_id) AS stored_fact_id",
         *DATED_FACT_COLUMNS,
-        "coalesce(action, 'unchanged') AS action",
+        f"if({is_new}, 'inserted', coalesce(action, 'unchanged')) AS action",
     )
 
 

@@ -35,3 +35,14 @@ def test_the_dashboard_compresses_its_documents_and_its_extract(sites, tmp_path)
     for folder, ending in (("lake", ".json.gz"), ("extract", ".csv.gz")):
         parts = [path.name for path in (tmp_path / "out" / folder).rglob("part-*")]
         assert parts and all(name.endswith(ending) for name in parts)
+
+
+def test_an_upsert_compares_only_the_rows_that_have_a_rival(spark, warehouse, sites, monkeypatch):
+    resent = ("2024-01-01", 1, "W1", 1, "P1", 9, 2.0)
+    renamed = ("2024-01-01", 2, "Annex", 2, "P2", 9, 2.0)
+    versions = calls_to(monkeypatch, load, "latest_versions", lambda rows, *_: rows.count())
+    of_grain = calls_to(monkeypatch, load, "first_per_key", lambda rows, *_: rows.count())
+    jobs.load_tables(warehouse, feeds_with(spark, resent, renamed), sites, load.UPSERT)
+    facts = rows_of(warehouse.read("fact_daily"), "location_id", "units_sold")
+    assert sorted(facts) == [(n, 9 if n in (1, 2) else 1) for n in range(100)]
+    assert sorted(versions) == [0, 0, 2] and of_grain == [2]
