@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footprint_mart.operators.cleaning import dated, non_negative_rows
 from footprint_mart.operators.joins import join_repeating
+from footprint_mart.operators.sieve import Sieve
 from footprint_mart.runtime import materialize, stack, together
 from footprint_mart.schemas import PRODUCT_DAY, SALES, WASTE
 from footprint_mart.sources.store import Periods, Run, TableStore
@@ -75,9 +76,15 @@ class WasteMatcher:
         window = f"INTERVAL {self.within_days} DAYS"
         return F.expr(f"abs(waste_received_at - sale_received_at) <= {window}")
 
-    def _pairs(self, sales: DataFrame, reports: DataFrame) -> DataFrame:
-        joined = join_repeating(sales, reports.select(*PRODUCT_DAY, *_REPORT), PRODUCT_DAY)
-        return joined.where(self._in_time())
+    def _compared(self, sales: DataFrame, reports: DataFrame) -> DataFrame:
+        """Each sale with every report of its key, whenever that came, or else with nulls."""
+        # Reports take many times more memory than their files suggest, so they are not broadcast.
+        offered = reports.select(*PRODUCT_DAY, *_REPORT).hint("merge")
+        return join_repeating(sales, offered, PRODUCT_DAY)
+
+    def _late_pairs(self, waiting: DataFrame, reports: DataFrame) -> DataFrame:
+        likely = Sieve.of(waiting, PRODUCT_DAY).keep(reports)
+        return self._compared(waiting, likely).where(self._in_time())
 
     def _alone(self, sales: DataFrame, reports: DataFrame) -> DataFrame:
         """The sales that no report matches, with nulls for one.
@@ -89,7 +96,7 @@ class WasteMatcher:
             *(f"{key} AS report_{key}" for key in PRODUCT_DAY), "explode(ends) AS waste_received_at"
         )
         same_key = F.expr(" AND ".join(f"{key} = report_{key}" for key in PRODUCT_DAY))
-        alone = sales.join(arrivals, same_key & self._in_time(), "left_anti")
+        alone = sales.join(arrivals.hint("merge"), same_key & self._in_time(), "left_anti")
         return stack([alone, reports.limit(0)])
 
     def _update(self, run: Run, batch: DataFrame) -> None:
@@ -103,9 +110,9 @@ class WasteMatcher:
             partial(keep, RECENT_SALES, _SALE), partial(keep, RECENT_REPORTS, _REPORT)
         )
         reports = run.read(RECENT_REPORTS)
-        pairs = together(
-            partial(self._pairs, new_sales, reports),
-            *(partial(self._pairs, sales, new_reports) for sales in old_sales),
+        compared, *late_pairs = together(
+            lambda: materialize(self._compared(new_sales, reports)),
+            *(partial(self._late_pairs, sales, new_reports) for sales in old_sales),
         )
 
         # Nothing that is still to come on a stream arrived before the day of that stream's clock.
@@ -118,7 +125,11 @@ class WasteMatcher:
         # A report stays while a sale that is waiting, or still to come, could match it.
         needless = _before(min(still_waiting, sale_clock) - self.within_days, report_days)
 
-        settled = stack([*pairs, self._alone(run.read(RECENT_SALES, done), reports)])
+        # A new sale that met only timely reports needs no second look.
+        doubtful = stack([compared.where(~self._in_time().eqNullSafe(True)), *old_sales])
+        sieve = Sieve.of(doubtful.where(done.condition(doubtful.schema)), PRODUCT_DAY)
+        alone = self._alone(sieve.keep(run.read(RECENT_SALES, done)), sieve.keep(reports))
+        settled = stack([compared.where(self._in_time()), *late_pairs, alone])
         noted = run.spark.range(1, numPartitions=1).select(*map(F.lit, latest))
         together(
             partial(run.append, MATCHES, settled.select(*PRODUCT_DAY, *_SALE, *_REPORT)),

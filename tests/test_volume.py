@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from footprint_mart.plans import jobs, load, replay
 from footprint_mart.plans.export import build_dashboard
 from footprint_mart.schemas import ENERGY, SALES, WASTE, Feeds
+from footprint_mart.streaming.matching import MATCHES, WasteMatcher
 from tests.building import calls_to, frame
 from tests.comparing import rows_of
 from tests.small_delivery import deliver
@@ -46,3 +49,21 @@ def test_an_upsert_compares_only_the_rows_that_have_a_rival(spark, warehouse, si
     facts = rows_of(warehouse.read("fact_daily"), "location_id", "units_sold")
     assert sorted(facts) == [(n, 9 if n in (1, 2) else 1) for n in range(100)]
     assert sorted(versions) == [0, 0, 2] and of_grain == [2]
+
+
+def test_sales_that_met_their_report_are_not_joined_again(spark, warehouse, tmp_path, monkeypatch):
+    first, later = datetime(2024, 1, 2), datetime(2024, 3, 1)
+    sales = [("2024-01-01", 1, "W", n, f"P{n}", 1, 2.0, first) for n in range(50)]
+    # P0 has no report, and that of P1 comes too late.
+    arrivals = {n: later if n == 1 else first for n in range(1, 50)}
+    waste = [("20240101", "W", f"P{n}", "Kitchen", 3.0, 4.0, at) for n, at in arrivals.items()]
+    streams = []
+    for feed, rows in ((SALES, sales), (WASTE, waste)):
+        inbox = str(tmp_path / feed.name)
+        frame(spark, feed.archive_schema, rows).write.parquet(inbox)
+        streams.append(spark.readStream.schema(feed.archive_schema).parquet(inbox))
+    again = calls_to(monkeypatch, WasteMatcher, "_alone", lambda _, rows, __: rows.count())
+    WasteMatcher(warehouse).run(*streams)
+    matches = warehouse.read(MATCHES)
+    assert rows_of(matches.where("waste_kg IS NULL"), "product_name") == [("P0",), ("P1",)]
+    assert matches.count() == 50 and again == [2]
