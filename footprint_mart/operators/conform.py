@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footprint_mart.functions.numbers import round_half_even
 from footprint_mart.operators.cleaning import dated, fill_from_medians, non_negative_rows
-from footprint_mart.operators.joins import join_each, join_summary
+from footprint_mart.operators.joins import join_each, join_nested, join_summary
 from footprint_mart.operators.medians import group_medians
 from footprint_mart.operators.sieve import Sieve
 from footprint_mart.runtime import together
@@ -75,7 +75,7 @@ def join_feeds(
     """Join dated sales to waste and energy as reported; no sale is ever lost."""
     sales = feeds.sales.select(*SALE_COLUMNS, *{"row_id"}.intersection(feeds.sales.columns))
     sides = _reports(feeds.waste), _readings(feeds.energy)
-    return allocate_energy(join_each(sales, *sides, match_nulls=match_nulls), divisor)
+    return allocate_energy(join_nested(sales, *sides, match_nulls=match_nulls), divisor)
 
 
 def _with_likely_reports(feeds: Feeds) -> Feeds:

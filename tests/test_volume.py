@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
+from footprint_mart.operators import joins
+from footprint_mart.operators.conform import dated_feeds, join_feeds
 from footprint_mart.plans import jobs, load, replay
 from footprint_mart.plans.export import build_dashboard
 from footprint_mart.schemas import ENERGY, SALES, WASTE, Feeds
@@ -67,3 +71,30 @@ def test_sales_that_met_their_report_are_not_joined_again(spark, warehouse, tmp_
     matches = warehouse.read(MATCHES)
     assert rows_of(matches.where("waste_kg IS NULL"), "product_name") == [("P0",), ("P1",)]
     assert matches.count() == 50 and again == [2]
+
+
+def test_sales_meet_waste_and_energy_in_one_shuffle(spark, capsys):
+    join_feeds(dated_feeds(feeds_with(spark))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Sort ") == 1
+
+
+@pytest.mark.parametrize("match_nulls", [False, True])
+@pytest.mark.parametrize(("slice_rows", "copies"), [(10_000, 0), (100, 0), (100, 500)])
+def test_a_nested_join_equals_joins_in_turn(spark, monkeypatch, match_nulls, slice_rows, copies):
+    keys = [(site, item) for site in ("hub", "a", "b", "c", None) for item in (1, 2, None)]
+    keys += [("hub", item) for item in range(400)]
+    left = [(*key, n) for n, key in enumerate(keys + [("a", 1)] * copies)]
+    details = [(*key, n or None) for at, key in enumerate(keys) for n in range(at % 4)]
+    shared = [("hub", 1), ("hub", 1), ("a", None), ("a", 2), (None, 3), ("unsold", 4)]
+    rows = frame(spark, "site string, item int, n int", left)
+    fine = frame(spark, "site string, item int, x int", details), ["site", "item"]
+    coarse = frame(spark, "site string, y int", shared), ["site"]
+    expected = rows
+    for side in (fine, coarse):
+        expected = joins.join_on(expected, *side, match_nulls=match_nulls)
+    monkeypatch.setattr(joins, "SLICE_ROWS", slice_rows)
+    in_turn = calls_to(monkeypatch, joins, "_join_in_turn", lambda *_: True)
+    joined = joins.join_nested(rows, fine, coarse, match_nulls=match_nulls)
+    assert joined.columns == expected.columns and rows_of(joined) == rows_of(expected)
+    assert bool(in_turn) == bool(copies)
