@@ -45,6 +45,7 @@ from footprint_mart.schemas import (
     DIMENSIONS,
     FACT_DAILY,
     FAILED,
+    MEASURES,
     PRODUCTS_PER_SITE,
     SUCCESS,
     WAREHOUSE_TABLES,
@@ -174,11 +175,10 @@ def _one_per_grain(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Admitted:
-    """Saved rows, of which ``choose`` keeps those that become facts if not all of them do."""
+    """The saved rows that become facts, and what the dimensions need to know of them."""
 
     saved: DataFrame
     sightings: DataFrame
-    choose: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def whole(cls, saved: DataFrame) -> _Admitted:
@@ -200,7 +200,9 @@ def _admit(
         unlisted = listed(accepted, how="left_anti")
         refused = stack([refused, unlisted.withColumn("reason", F.lit("unlisted_warehouse"))])
         if profile.mode is not FactMode.UPSERT:
-            return _Admitted(accepted, listed(seen.sightings), listed), refused
+            # Saved without the others, the rows can be numbered where they lie.
+            kept = listed(accepted).select("full_date", "warehouse_id", "product_id", *MEASURES)
+            return _Admitted(materialize(kept), listed(seen.sightings)), refused
         accepted = listed(accepted)
     if profile.mode is FactMode.UPSERT:
         accepted = _one_per_grain(accepted)
@@ -251,7 +253,7 @@ def write_load(
         fail_on_any(key_violations(star), "the load breaks key rules")
 
     numbered, rejected, *_ = together(
-        partial(number_saved_rows, admitted.saved, "fact_id", after_key, admitted.choose),
+        partial(number_saved_rows, admitted.saved, "fact_id", after_key),
         write_quarantine,
         write_locations,
         write_products,

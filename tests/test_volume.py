@@ -98,3 +98,10 @@ def test_a_nested_join_equals_joins_in_turn(spark, monkeypatch, match_nulls, sli
     joined = joins.join_nested(rows, fine, coarse, match_nulls=match_nulls)
     assert joined.columns == expected.columns and rows_of(joined) == rows_of(expected)
     assert bool(in_turn) == bool(copies)
+
+
+def test_facts_of_listed_sites_are_numbered_where_they_lie(warehouse, sites, tmp_path, monkeypatch):
+    saved = calls_to(monkeypatch, load, "number_saved_rows", lambda rows, *_: rows.count())
+    jobs.load_csv(warehouse, deliver(tmp_path), sites, load.STAGED_LOAD)
+    assert rows_of(warehouse.read("fact_daily"), "fact_id") == [(1,), (2,), (3,), (4,)]
+    assert saved == [4]
