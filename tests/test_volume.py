@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from footprint_mart.operators import joins
@@ -105,3 +106,9 @@ def test_facts_of_listed_sites_are_numbered_where_they_lie(warehouse, sites, tmp
     jobs.load_csv(warehouse, deliver(tmp_path), sites, load.STAGED_LOAD)
     assert rows_of(warehouse.read("fact_daily"), "fact_id") == [(1,), (2,), (3,), (4,)]
     assert saved == [4]
+
+
+def test_tables_are_written_with_zstd(spark, warehouse, tmp_path):
+    assert warehouse.save("numbers", spark.range(100, numPartitions=1)).count() == 100
+    (part,) = tmp_path.rglob("part-*.parquet")
+    assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
