@@ -54,15 +54,12 @@ class Extracted:
         return unusable(self.rows.where("section = 'rejected'"))
 
 
-def _in_sections(rows: DataFrame) -> DataFrame:
-    return materialize(rows, "section")
-
-
-def extract(mixed: DataFrame, save: Callable[[DataFrame], DataFrame] = _in_sections) -> Extracted:
+def extract(mixed: DataFrame, save: Callable[[DataFrame], DataFrame] = materialize) -> Extracted:
     """Screen and save rows of ``feed`` and ``ANY_FEED``, so that their text is parsed only once.
 
     Each row gets a ``row_id``, by which the rows that one sale is multiplied into can be told from
-    those of its copies.
+    those of its copies. The sections get no folders, for which Spark would sort all rows: feeds
+    that are read apart end in files of their own anyway, which Parquet's statistics tell apart.
     """
     rows = screen(mixed).selectExpr(
         "*", "monotonically_increasing_id() AS row_id", "nvl2(reason, 'rejected', feed) AS section"

@@ -48,7 +48,8 @@ def update_medians(run: Run, arrived: DataFrame) -> DataFrame:
     category = Window.partitionBy("category")
     through, whole = F.sum("copies").over(category.orderBy("cell")), F.sum("copies").over(category)
     is_middle = (2 * through >= whole) & (2 * (through - F.col("copies")) <= whole)
-    touched = _in_cells(run.read("co2_cells").join(tally, "category", "left_semi"))
+    categories = tally.select("category").distinct()
+    touched = _in_cells(run.read("co2_cells").join(categories, "category", "left_semi"))
     marked = touched.withColumn("band", F.when(is_middle, F.col("band")))
     cells, bands = materialize_with_periods(marked, "band")
     middle = run.read("co2_tally", bands).join(cells, ["category", "band", "cell"], "left_semi")

@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from footprint_mart.operators import joins
+from footprint_mart.operators.cleaning import side_by_side
 from footprint_mart.operators.conform import dated_feeds, join_feeds
 from footprint_mart.plans import jobs, load, replay
 from footprint_mart.plans.export import build_dashboard
+from footprint_mart.plans.extract import extract
 from footprint_mart.schemas import ENERGY, SALES, WASTE, Feeds
 from footprint_mart.streaming.matching import MATCHES, WasteMatcher
 from tests.building import calls_to, frame
@@ -112,3 +114,10 @@ def test_tables_are_written_with_zstd(spark, warehouse, tmp_path):
     assert warehouse.save("numbers", spark.range(100, numPartitions=1)).count() == 100
     (part,) = tmp_path.rglob("part-*.parquet")
     assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_extracted_rows_are_not_sorted_into_folders(spark):
+    extracted = extract(side_by_side(feeds_with(spark, ("soon", 1, "W", 1, "P", 1, 2.0))))
+    assert [rows.count() for rows in extracted.feeds()] == [100, 100, 100]
+    assert rows_of(extracted.rejected(), "origin", "reason") == [("sales", "undated")]
+    assert not any("section=" in path for path in extracted.rows.inputFiles())
