@@ -110,9 +110,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def write_feed(rows: DataFrame, feed: Feed, folder: str) -> bool:
-    """Add an archived feed's rows to its subfolder; return whether any text has a line break."""
+    """Add a feed's rows, gzipped, to its subfolder; return whether any text has a line break."""
     texts = ", ".join(column.name for column in feed.schema if column.dataType == TEXT)
-    write = partial(write_csv, path=f"{folder}/{feed.name}", mode="append")
+    write = partial(write_csv, path=f"{folder}/{feed.name}", mode="append", compressed=True)
     has_break = rf"count_if(concat_ws('', {texts}) RLIKE '[\r\n]') > 0"
     return write_measured(rows.select(*feed.columns), has_break, write)[1]
 

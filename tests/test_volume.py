@@ -14,6 +14,7 @@ from footprint_mart.plans import jobs, load, replay
 from footprint_mart.plans.export import build_dashboard
 from footprint_mart.plans.extract import extract
 from footprint_mart.schemas import ENERGY, SALES, WASTE, Feeds
+from footprint_mart.sources.csv_files import read_delivery, write_feeds
 from footprint_mart.streaming.matching import MATCHES, WasteMatcher
 from tests.building import calls_to, frame
 from tests.comparing import rows_of
@@ -121,3 +122,10 @@ def test_extracted_rows_are_not_sorted_into_folders(spark):
     assert [rows.count() for rows in extracted.feeds()] == [100, 100, 100]
     assert rows_of(extracted.rejected(), "origin", "reason") == [("sales", "undated")]
     assert not any("section=" in path for path in extracted.rows.inputFiles())
+
+
+def test_a_written_delivery_is_compressed_and_reads_back_whole(spark, tmp_path):
+    rows = read_delivery(spark, write_feeds(feeds_with(spark), str(tmp_path)))
+    counts = rows_of(rows.groupBy("feed", "reason").count())
+    assert counts == [("energy", None, 100), ("sales", None, 100), ("waste", None, 100)]
+    assert {path.suffix for path in tmp_path.rglob("part-*")} == {".gz"}
