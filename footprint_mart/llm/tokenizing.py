@@ -105,13 +105,12 @@ class TextEncoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        # Unlike ``encode``, this does not work out each token's text and place.
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        calls = (
-            "\n".join([*words[first : first + _WORDS_PER_CALL].to_pylist(), ""])
-            for first in range(0, len(words), _WORDS_PER_CALL)
-        )
-        ids = np.concatenate([np.array(self._ids(text), ID_TYPE) for text in calls])
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        calls = pc.binary_join(pa.LargeListArray.from_arrays(bounds, words), "\n").to_pylist()
+        ids = np.concatenate([np.array(self._ids(f"{text}\n"), ID_TYPE) for text in calls])
         ends = np.flatnonzero(ids == self._word_end)
         return nest(np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))]))
